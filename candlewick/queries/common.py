@@ -1,0 +1,91 @@
+"""What the queries share: default parameters, the trial warehouse and pieces of DuckDB SQL."""
+
+from datetime import date
+
+from candlewick.plans import tables
+from candlewick.schemas import BAR, MART, MEASURES
+from candlewick.sources.inputs import Inputs
+from candlewick.sources.warehouse import Warehouse
+
+RUN_DATE = date(2025, 7, 1)
+LEAD_SYMBOL = "QORVU-USD"
+
+
+def trial_warehouse(inputs: Inputs, raw: str | None = None, history: str | None = None) -> Warehouse:
+    """A scratch warehouse whose raw table and history start as copies of the named input tables."""
+    warehouse = Warehouse.scratch(inputs.spark)
+    for spec, seed in ((tables.RAW_PRICES, raw), (tables.HISTORY, history)):
+        if seed:
+            warehouse.table(spec).create_if_absent(inputs.path(seed))
+    return warehouse
+
+
+MEASURE_LIST = ", ".join(MEASURES)
+BAR_LIST = ", ".join(BAR.names)
+MART_LIST = ", ".join(MART.names)
+GREATEST_MEASURES = ", ".join(f"{measure} DESC NULLS LAST" for measure in MEASURES)
+
+
+def strip_sql(text: str) -> str:
+    """``text`` without surrounding white space."""
+    return rf"regexp_replace({text}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
+
+
+def date_sql(text: str) -> str:
+    """The valid ISO date that starts ``text``."""
+    return rf"TRY_CAST(regexp_extract({strip_sql(text)}, '^\d{{4}}-\d\d-\d\d') AS DATE)"
+
+
+def measure_sql(text: str) -> str:
+    """Decimal or exponent text as a measure."""
+    number = rf"regexp_extract({strip_sql(text)}, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')"
+    return f"TRY_CAST({number} AS DECIMAL(38, 8))"
+
+
+def mean_sql(rows: int) -> str:
+    """The mean close of the last rows of window ``w``, rounded half up in whole-number arithmetic."""
+    frame = f"OVER (w ROWS {rows - 1} PRECEDING)"
+    total, count = f"sum((close * 100000000)::HUGEINT) {frame}", f"count(close) {frame}"
+    units = f"sign({total}) * ((abs({total}) * 20000 + {count}) // (2 * {count}))"
+    return f"(({units})::DECIMAL(38, 0) * 0.000000000001)::DECIMAL(38, 12)"
+
+
+def percent_sql(earlier: str, later: str) -> str:
+    """The change between two closes in percent."""
+    return f"(({later})::DOUBLE / nullif({earlier}, 0)::DOUBLE - 1) * 100"
+
+
+def series_sql(raw: str = "raw_prices") -> str:
+    """The mart of a table of bars, with ``row_no``."""
+    return f"""(
+    SELECT *, coalesce(sma_5 > sma_20, false)::INT AS bull_signal_cross
+    FROM (
+        SELECT *, {mean_sql(5)} AS sma_5, {mean_sql(20)} AS sma_20, {mean_sql(50)} AS sma_50,
+            {percent_sql("lag(close, 5) OVER w", "close")} AS momentum_5d_pct
+        FROM (
+            SELECT upper(symbol) AS symbol, price_date, close, row_number() OVER (
+                PARTITION BY upper(symbol) ORDER BY price_date NULLS LAST, close NULLS LAST
+            ) AS row_no
+            FROM {raw})
+        WINDOW w AS (PARTITION BY symbol ORDER BY row_no)))"""
+
+
+def upserted_sql(stored: str, incoming: str, order: str) -> str:
+    """A table of bars after an upsert in which each key's first incoming row by ``order`` wins."""
+    return f"""(
+    WITH old AS (FROM {stored}),
+    winners AS (
+        FROM {incoming} WHERE symbol IS NOT NULL AND price_date IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY symbol, price_date ORDER BY {order}) = 1)
+    SELECT {BAR_LIST} FROM old ANTI JOIN winners USING (symbol, price_date)
+    UNION ALL
+    SELECT {BAR_LIST}
+    FROM winners LEFT JOIN (SELECT symbol, price_date FROM old) USING (symbol, price_date))"""
+
+
+MERGED_BATCHES_SQL = upserted_sql("raw_prices", "price_batches", "run_date DESC, row_id DESC")
+
+TICKER_MENTIONS_SQL = f"""(
+    SELECT list_id, upper({strip_sql("entry")}) AS symbol
+    FROM (SELECT list_id, unnest(string_split(tickers, ',')) AS entry FROM ticker_lists)
+    WHERE symbol <> '')"""
