@@ -30,6 +30,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_as(spark: SparkSession, frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """All rows of any number of frames, each conformed to ``schema``."""
+    return union_all([empty_frame(spark, schema), *(conform(df, schema) for df in frames)])
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The union of named frames, with each row's origin in a leading column ``label``."""
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
