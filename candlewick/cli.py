@@ -11,11 +11,10 @@ from pyspark.sql import SparkSession
 from candlewick.functions.times import LOOKBACK_DAYS
 from candlewick.operators.quality import DataQualityError
 from candlewick.plans import daily, history, ingest, load, models, sessions, tables
-from candlewick.prices.tickers import ticker_list
 from candlewick.runtime import start_spark
 from candlewick.sources.exports import as_downloads, read_export
 from candlewick.sources.handoff import landed_files
-from candlewick.sources.inputs import Inputs
+from candlewick.sources.inputs import Inputs, ticker_list
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming import prices as price_streams
 from candlewick.streaming import sessions as session_streams

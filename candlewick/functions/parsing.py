@@ -1,44 +1,56 @@
-"""Lenient parsing of feed text: what can't be read becomes null and never fails a job."""
+"""Lenient parsing of feed text: what can't be read becomes null and never fails a job.
+
+Patterns decide what is readable, because Spark's casts accept more than a feed may contain, such
+as digits of other scripts or a year without a day.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlewick.functions.text import strip
+from candlewick.functions.text import PADDING, strip
 from candlewick.schemas import DATE, MEASURE, TIME
 
-_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_NUMBER = rf"^{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?$"
+_PLAIN_NUMBER = r"\A[0-9.]++\z"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"\A{PADDING}{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?{PADDING}\z"
 # Spark's cast refuses zero under a large exponent, and would spell out a vanishingly small number
 # digit by digit before rounding it away.
-_ZERO = rf"^(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{_DIGITS}[eE]-0*+\d{{5,}})$"
+_SCALED_ZERO = r"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++"
+_VANISHING = rf"{_MANTISSA}[eE]-0*+\d{{5,}}"
+_ZERO = rf"\A{PADDING}(?:{_SCALED_ZERO}|{_VANISHING}){PADDING}\z"
 
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_TIME = (
-    rf"^({_ISO_DATE}[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
-    r" ?(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?$"
+    rf"\A{PADDING}({_ISO_DATE}[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
+    rf" ?(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?{PADDING}\z"
 )
 
 
-def parse_measure(text: Column | str) -> Column:
+def parse_measure(text: Column) -> Column:
     """Decimal or exponent text as a measure, rounded half up to 8 places.
 
     NaN, infinity, thousands separators and numbers that don't fit give null.
     """
-    number = strip(text)
-    return F.coalesce(
-        F.when(number.rlike(_NUMBER), number.try_cast(MEASURE)),
-        F.when(number.rlike(_ZERO), F.lit(0).cast(MEASURE)),
+    number = (
+        F.when(text.rlike(_PLAIN_NUMBER), text)
+        .when(text.rlike(_ZERO), "0")
+        .when(text.rlike(_NUMBER), strip(text))
     )
+    return number.try_cast(MEASURE)
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(text: Column) -> Column:
     """The valid ``yyyy-MM-dd`` that starts ``text``. A time or offset after it is ignored."""
-    return F.regexp_extract(strip(text), f"^{_ISO_DATE}", 0).try_cast(DATE)
+    return _captured(text, rf"\A{PADDING}({_ISO_DATE})").try_cast(DATE)
 
 
-def parse_utc_time(text: Column | str) -> Column:
+def parse_utc_time(text: Column) -> Column:
     """An ISO date and time, moved to UTC if it carries an offset."""
-    local, offset = (F.regexp_extract(strip(text), _ISO_TIME, group) for group in (1, 2))
-    hhmm = F.rpad(F.translate(offset, "Z:", ""), 5, "0").cast("int")
+    offset = F.translate(F.regexp_extract(text, _ISO_TIME, 2), "Z:", "")
+    hhmm = F.when(text.endswith("+00:00"), 0).otherwise(F.rpad(offset, 5, "0").cast("int"))
     ahead_of_utc = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
-    return local.try_cast(TIME) - ahead_of_utc
+    return _captured(text, _ISO_TIME).try_cast(TIME) - ahead_of_utc
+
+
+def _captured(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Every white-space character of Unicode; U+3000 is the last. Spark's trim removes spaces only.
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+# Any run of the same characters, as a regular expression.
+PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 
 
 def strip(text: Column | str) -> Column:
@@ -12,9 +14,9 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: Column) -> Column:
     """True for null, empty and all-white-space text."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return text.isNull() | text.rlike(rf"\A{PADDING}\z")
 
 
 def ticker_symbol(ticker: Column | str) -> Column:

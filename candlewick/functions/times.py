@@ -17,8 +17,8 @@ def instant(moment: datetime) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """The exact number of seconds from ``start`` to ``end``, as a decimal."""
-    return (end - start).cast("decimal(19,6)")
+    """The seconds from ``start`` to ``end``, with their fraction."""
+    return (end - start).cast("decimal(18,6)").cast("double")
 
 
 def time_slot(time: Column, seconds: int) -> Column:

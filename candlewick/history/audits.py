@@ -9,8 +9,8 @@ from candlewick.functions.times import instant
 from candlewick.history.versions import IS_OPEN
 from candlewick.operators.columns import stack
 from candlewick.operators.merge import greatest_per_key
-from candlewick.operators.ordered import max_before, running_sum
-from candlewick.operators.skew import profile_groups, profile_pairings, salted_join
+from candlewick.operators.ordered import in_order
+from candlewick.operators.skew import grid_join, split_hot
 from candlewick.prices.mart import bull_signal, moving_averages
 from candlewick.schemas import BAR_KEY, MEASURES, UNSTAMPED_BAR
 
@@ -18,12 +18,11 @@ IS_SOUND = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_fro
 
 
 def prices_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The bars as the history knew them at ``moment``. Of overlapping versions the newest counts."""
-    then = instant(moment)
-    valid = history.where((F.col("valid_from") <= then) & (F.expr(IS_OPEN) | (F.col("valid_to") > then)))
-    return greatest_per_key(
-        valid.select(*UNSTAMPED_BAR.names, "valid_from"), BAR_KEY, ["valid_from", *MEASURES]
-    )
+    """The bars as the history knew them at ``moment``. Of overlapping versions, the newest counts."""
+    started = F.col("valid_from") <= instant(moment)
+    lasting = F.expr(IS_OPEN) | (F.col("valid_to") > instant(moment))
+    valid = history.where(started & lasting).select(*UNSTAMPED_BAR.names, "valid_from")
+    return greatest_per_key(valid, BAR_KEY, ["valid_from", *MEASURES])
 
 
 def signal_restatements(history: DataFrame, then: datetime, now: datetime) -> DataFrame:
@@ -34,19 +33,18 @@ def signal_restatements(history: DataFrame, then: datetime, now: datetime) -> Da
     closes = states.select("state", *BAR_KEY, "close").repartition("symbol")
     series = Window.partitionBy("symbol", "state").orderBy("price_date")
     published = F.struct("close", "sma_20", bull_signal().alias("flag"))
+    side_by_side = [
+        F.col(state)[column].alias(f"{column}_{state}")
+        for column in ("close", "sma_20", "flag")
+        for state in moments
+    ]
     return (
         moving_averages(closes, series, {"sma_5": 5, "sma_20": 20})
+        .withColumns({name: F.when(F.col("state") == name, published) for name in moments})
         .groupBy(*BAR_KEY)
-        .agg(*(F.max(F.when(F.col("state") == name, published)).alias(name) for name in moments))
+        .agg(*(F.max(name).alias(name) for name in moments))
         .where(F.col("then") != F.col("now"))
-        .select(
-            *BAR_KEY,
-            *(
-                F.col(state)[column].alias(f"{column}_{state}")
-                for column in ("close", "sma_20", "flag")
-                for state in moments
-            ),
-        )
+        .select(*BAR_KEY, *side_by_side)
     )
 
 
@@ -55,7 +53,8 @@ def price_revisions(history: DataFrame) -> DataFrame:
     succession = [*BAR_KEY, "revised_at"]
 
     def side(versions: DataFrame, time: str, name: str) -> DataFrame:
-        return versions.select(*BAR_KEY, F.col(time).alias("revised_at"), F.struct(*MEASURES).alias(name))
+        revised_at = F.col(time).alias("revised_at")
+        return versions.select(*BAR_KEY, revised_at, F.struct(*MEASURES).alias(name))
 
     ending = side(history.where("valid_to > valid_from"), "valid_to", "old")
     starting = side(history, "valid_from", "new")
@@ -67,9 +66,8 @@ def price_revisions(history: DataFrame) -> DataFrame:
         )
         for measure in MEASURES
     ]
-    moments = profile_pairings(starting, succession)
     return (
-        salted_join(ending.distinct(), starting.distinct(), moments, F.col("new"))
+        grid_join(ending, starting, succession, copies_matter=False)
         .where("old <> new")
         .select(*succession, F.inline(F.array(*changes)))
         .where("old_value IS DISTINCT FROM new_value")
@@ -78,27 +76,33 @@ def price_revisions(history: DataFrame) -> DataFrame:
 
 
 def compact_versions(history: DataFrame) -> DataFrame:
-    """The sound versions, with those of equal values merged wherever they touch or overlap."""
-    sound = history.where(IS_SOUND).select(*UNSTAMPED_BAR.names, "valid_from", _end().alias("end"))
-    same_values = profile_groups(sound, UNSTAMPED_BAR.names)
-    marked = max_before(sound, same_values, ["valid_from"], F.col("end"), "reach").withColumn(
-        "opens", (F.col("reach").isNull() | (F.col("reach") < _start())).cast("int")
+    """The sound versions, with those of equal values merged wherever they touch or overlap.
+
+    A key's versions are ordered by their values and then by time. A new stretch begins where a
+    version starts beyond everything that the versions before it reach, in that same order.
+    """
+    sound = history.where(IS_SOUND).select(
+        *BAR_KEY, F.struct(*MEASURES).alias("measures"), "valid_from", "valid_to"
     )
+    start, end = (F.struct("measures", edge.alias("edge")) for edge in (_start(), _end()))
     return (
-        running_sum(marked, same_values, ["valid_from", F.desc("opens")], F.col("opens"), "stretch")
-        .groupBy(*UNSTAMPED_BAR.names, "stretch")
+        in_order(split_hot(sound, BAR_KEY), ["measures", "valid_from"])
+        .max_before(end, "reach")
+        .running_sum(F.when(F.col("reach") >= start, 0).otherwise(1), "stretch")
+        .rows()
+        .groupBy(*BAR_KEY, "stretch")
         .agg(
+            F.any_value("measures").alias("measures"),
             F.min("valid_from").alias("valid_from"),
-            F.when(~F.bool_or("end.never"), F.max("end.time")).alias("valid_to"),
+            F.max(_end())["time"].alias("valid_to"),
             F.count("*").alias("n_versions"),
         )
-        .drop("stretch")
+        .select(*BAR_KEY, "measures.*", "valid_from", "valid_to", "n_versions")
     )
 
 
 def timeline_problems(history: DataFrame) -> DataFrame:
     """Per key, every way in which its versions aren't one unbroken timeline with one open end."""
-    versions = history.select(*BAR_KEY, "valid_from", "valid_to")
     sound, n_open = F.expr(IS_SOUND), F.count_if(F.expr(IS_OPEN))
     problems = {
         "no_open": n_open == 0,
@@ -107,9 +111,11 @@ def timeline_problems(history: DataFrame) -> DataFrame:
         "overlap": F.bool_or(sound & (F.col("reach") > _start())),
         "gap": F.bool_or(sound & (F.col("reach") < _start())),
     }
-    keys = profile_groups(versions, BAR_KEY)
+    versions = history.select(*BAR_KEY, "valid_from", "valid_to")
     return (
-        max_before(versions, keys, ["valid_from"], F.when(sound, _end()), "reach")
+        in_order(split_hot(versions, BAR_KEY), ["valid_from"])
+        .max_before(F.when(sound, _end()), "reach")
+        .rows()
         .groupBy(*BAR_KEY)
         .agg(
             F.array(*(F.when(found, name) for name, found in problems.items())).alias("problems"),
@@ -126,13 +132,16 @@ def reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
     ``missed_change`` marks what a snapshot judged by load time can't see: values that changed in
     the raw table without a newer ``ingested_at``.
     """
-    sides = raw.select(*UNSTAMPED_BAR.names, "ingested_at", F.lit(True).alias("is_raw")).unionByName(
-        history.where(IS_OPEN).select(*UNSTAMPED_BAR.names, "valid_from", F.lit(False).alias("is_raw")),
+    bar = UNSTAMPED_BAR.names
+    sides = raw.select(*bar, "ingested_at", F.lit(True).alias("is_raw")).unionByName(
+        history.where(IS_OPEN).select(*bar, "valid_from", F.lit(False).alias("is_raw")),
         allowMissingColumns=True,
     )
-    newest = [F.max(time).alias(time) for time in ("ingested_at", "valid_from")]
-    variants = sides.groupBy(*UNSTAMPED_BAR.names).agg(
-        F.bool_or("is_raw").alias("in_raw"), F.bool_or(~F.col("is_raw")).alias("in_history"), *newest
+    variants = sides.groupBy(*bar).agg(
+        F.bool_or("is_raw").alias("in_raw"),
+        F.bool_or(~F.col("is_raw")).alias("in_history"),
+        F.max("ingested_at").alias("ingested_at"),
+        F.max("valid_from").alias("valid_from"),
     )
     status = (
         F.when(~F.bool_or("in_history"), "not_in_history")

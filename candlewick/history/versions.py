@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.columns import stack, union_all
 from candlewick.operators.merge import greatest_per_key
-from candlewick.operators.ordered import earlier_rows, min_before
+from candlewick.operators.ordered import earlier_rows, in_order
 from candlewick.operators.quality import has_null
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import lookup_join, split_hot
 from candlewick.prices.bars import current_bars
-from candlewick.schemas import BAR, BAR_KEY, TIME, TIMELINE, UNSTAMPED_BAR, VERSION
+from candlewick.schemas import BAR, BAR_KEY, MEASURES, TIME, VERSION
 
 IS_OPEN = "valid_to IS NULL"
 IS_CLOSED = "valid_to IS NOT NULL"
@@ -44,9 +44,9 @@ def take_snapshot(history: DataFrame, raw: DataFrame, generation: int) -> DataFr
     open_versions = history.where(IS_OPEN)
     return union_all(
         [
-            history.where(IS_CLOSED),
-            _close_superseded(open_versions, raw),
             _new_versions(open_versions, raw).withColumn("scd_id", version_id(generation)),
+            _close_superseded(open_versions, raw),
+            history.where(IS_CLOSED),
         ]
     )
 
@@ -58,22 +58,20 @@ def apply_edits(history: DataFrame, edits: DataFrame, known: DataFrame | None =
     removed. An ``insert`` counts if its id is new. Where ``history`` is only a part of the table,
     ``known`` is the whole, which decides what is new.
     """
-    version_id = ["scd_id"]
-    open_versions = history.where(IS_OPEN).drop("valid_to")
+    by_id = ["scd_id"]
     endings = (
         edits.where(F.col("change_type").isin("update", "delete"))
-        .groupBy(version_id)
+        .groupBy(by_id)
         .agg(F.min("valid_to").alias("valid_to"))
     )
     inserts = edits.where("change_type = 'insert'").select(VERSION.names)
-    # Narrowing the ids to those being inserted keeps the rest of the history out of the shuffle.
-    ids = (history if known is None else known).select(version_id)
-    taken = ids.intersect(inserts.select(version_id))
+    known_ids = (history if known is None else known).select(by_id).distinct()
+    taken = known_ids.join(inserts.select(by_id).distinct(), by_id, "left_semi")
     return union_all(
         [
             history.where(IS_CLOSED),
-            lookup_join(open_versions, endings, profile_groups(open_versions, version_id), "left"),
-            lookup_join(inserts, taken, profile_groups(inserts, version_id), "left_anti"),
+            lookup_join(history.where(IS_OPEN).drop("valid_to"), endings, by_id, "left"),
+            lookup_join(inserts, taken, by_id, "left_anti"),
         ]
     )
 
@@ -86,11 +84,11 @@ def replay_batches(batches: DataFrame) -> DataFrame:
     """
     runs = Window.partitionBy(*BAR_KEY).orderBy("run_date")
     return (
-        greatest_per_key(_dated(batches), [*BAR_KEY, "run_date"], ["row_id"])
+        greatest_per_key(_as_versions(batches), [*BAR_KEY, "run_date"], ["row_id"])
         .withColumn("current_from", F.max("valid_from").over(earlier_rows(runs)))
         .where("current_from IS NULL OR valid_from > current_from")
         .withColumn("valid_to", F.lead("valid_from").over(runs))
-        .select(TIMELINE.names)
+        .select(*BAR_KEY, "measures.*", "valid_from", "valid_to")
     )
 
 
@@ -100,27 +98,41 @@ def fit_versions(timeline: DataFrame, batches: DataFrame) -> DataFrame:
     Versions keep their ``row_id``. The highest stands for a load time, so the outcome is the same
     in whatever order and however often rows are fitted. Only the keys in ``batches`` are reworked.
     """
-    columns = [*UNSTAMPED_BAR.names, "valid_from", "row_id"]
-    arrivals = _dated(batches).select(columns)
+    arrivals = _as_versions(batches).drop("run_date")
     touched = arrivals.select(*BAR_KEY).distinct()
-    keys = profile_groups(timeline.select(columns).union(arrivals), BAR_KEY)
-
-    rivals = lookup_join(timeline.select(columns), touched, keys, "left_semi").unionByName(arrivals)
-    standing = greatest_per_key(rivals, [*BAR_KEY, "valid_from"], ["row_id"])
-    refitted = min_before(standing, keys, [F.desc("valid_from")], F.col("valid_from"), "valid_to")
-    return lookup_join(timeline, touched, keys, "left_anti").unionByName(refitted)
+    stored = split_hot(timeline, BAR_KEY)
+    rivals = stored.lookup(touched, "left_semi").rows().withColumn("measures", F.struct(*MEASURES))
+    candidates = arrivals.union(rivals.select(arrivals.columns))
+
+    all_keys = arrivals.select(*BAR_KEY).union(timeline.select(*BAR_KEY))
+    newest_first = [F.desc("valid_from"), F.desc("row_id")]
+    refitted = (
+        in_order(split_hot(candidates, BAR_KEY, like=all_keys), newest_first)
+        .min_before(F.col("valid_from"), "valid_to")
+        .where("valid_to IS DISTINCT FROM valid_from")
+        .rows()
+        .select(*BAR_KEY, "measures.*", "valid_from", "valid_to", "row_id")
+    )
+    return stored.lookup(touched, "left_anti").rows().unionByName(refitted)
 
 
-def _dated(batches: DataFrame) -> DataFrame:
-    usable = batches.where(~has_null([*BAR_KEY, "ingested_at"]))
-    return usable.withColumnRenamed("ingested_at", "valid_from")
+def _as_versions(batches: DataFrame) -> DataFrame:
+    """The batch rows that can start a version, with their measures packed into one column."""
+    return batches.where(~has_null([*BAR_KEY, "ingested_at"])).select(
+        *BAR_KEY,
+        "run_date",
+        "row_id",
+        F.col("ingested_at").alias("valid_from"),
+        F.struct(*MEASURES).alias("measures"),
+    )
 
 
 def _close_superseded(open_versions: DataFrame, raw: DataFrame) -> DataFrame:
+    loaded_at = F.col("loaded_at")
     loads = raw.groupBy(*BAR_KEY).agg(F.max("ingested_at").alias("loaded_at"))
     return (
-        lookup_join(open_versions, loads, profile_groups(open_versions, BAR_KEY), "left")
-        .withColumn("valid_to", F.when(F.col("valid_from") < F.col("loaded_at"), F.col("loaded_at")))
+        lookup_join(open_versions, loads, BAR_KEY, "left")
+        .withColumn("valid_to", F.when(F.col("valid_from") < loaded_at, loaded_at))
         .drop("loaded_at")
     )
 

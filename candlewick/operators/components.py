@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.quality import duplicate_keys
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import lookup_join
 from candlewick.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``edges`` has two bigint columns. Direction and repeats don't matter, and loops are ignored.
     """
-    links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.where("parent < node").distinct())
     tasks = links.count() // links_per_task + 1
 
@@ -47,7 +48,7 @@ def _are_stars(links: DataFrame) -> bool:
 def _skip_a_generation(links: DataFrame) -> DataFrame:
     """Point every link at its parent's least parent, where there is one."""
     grandparents = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    joined = lookup_join(links, grandparents, profile_groups(links, ["parent"]), "left")
+    joined = lookup_join(links, grandparents, ["parent"], "left")
     return joined.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 

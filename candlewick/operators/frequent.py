@@ -1,22 +1,24 @@
-"""The values that hold a large share of a table, found without shuffling all the others."""
+"""The values that hold a large share of a table, found in one scan without shuffling its rows."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
-    """The values on at least ``share`` of the rows where ``column`` isn't null, with ``n_rows``.
+    """Every value on at least ``share`` of the rows where ``column`` isn't null.
 
-    A first scan keeps a fixed number of counters per task and yields at most ``2 / share``
-    candidates, among them every such value. A second scan counts only those, exactly.
+    Each task fills a mergeable sketch of ``10 / share`` counters. ``estimated_rows`` is never too
+    low, and too high by less than a third of ``share`` of the rows; a value that close to the
+    threshold may be listed as well.
     """
-    values = df.select(column).where(F.col(column).isNotNull())
-    sketch = values.freqItems([column], share / 2)
-    candidates = sketch.select(F.explode(sketch.columns[0]).alias(column))
-    total = values.agg(F.count("*")).scalar()
+    listed, counters = ceil(2 / share), ceil(10 / share)
+    sketch = F.call_function("approx_top_k", F.col(column), F.lit(listed), F.lit(counters))
     return (
-        values.join(F.broadcast(candidates), column)
-        .groupBy(column)
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") / total >= share)
+        df.where(F.col(column).isNotNull())
+        .agg(sketch.alias("_top"), F.count("*").alias("_total"))
+        .select("_total", F.inline("_top").alias(column, "estimated_rows"))
+        .where(F.col("estimated_rows") / F.col("_total") >= share)
+        .drop("_total")
     )

@@ -1,11 +1,15 @@
-"""Keeping one row per key, and merging such rows into a stored table."""
+"""Keeping one row per key, and merging such rows into a stored table.
+
+Rows travel packed in a struct. Spark copies that as plain bytes, whereas it decodes and encodes a
+wide decimal column anew at every sort, shuffle and join.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import lookup_join
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,27 +19,34 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     hot key to one row per task before the shuffle.
     """
     rest = [name for name in df.columns if name not in (*keys, *order)]
-    best = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_best"))
-    return best.select(*(name if name in keys else f"_best.{name}" for name in df.columns))
+    packed = df.select(*keys, F.struct(*order, *rest).alias("_row"))
+    return _unpack(packed.groupBy(*keys).agg(F.max("_row").alias("_row")), df.columns)
 
 
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], rank: str | None = None
 ) -> DataFrame:
-    """``stored`` after merging in ``incoming``, which holds each key once and no null key.
+    """``stored`` after merging in ``incoming``, which has no null key.
 
     An incoming row overwrites all other columns, with nulls too, of every stored row with its
-    key; a new key adds a row; other rows stay, repeats included. With ``rank``, a stored row whose
-    value in that column is higher stays as well, which makes merges independent of their order.
+    key; a new key adds a row; other rows stay, repeats included.
+
+    Without ``rank``, ``incoming`` must hold each key once. With it, the row that is highest in that
+    column wins. If ``stored`` has the column too, a stored row of higher rank isn't overwritten,
+    which makes merges independent of their order.
     """
     values = [name for name in stored.columns if name not in keys]
-    offers = incoming.select(*keys, F.struct(*values).alias("_new"))
-    joined = lookup_join(stored, offers, profile_groups(stored, keys), "full")
-
-    overwrite = F.col("_new").isNotNull()
+    old, new = F.col("_old"), F.col("_new")
+    offers = incoming.withColumn("_new", F.struct(*values))
     if rank:
-        overwrite &= F.col(rank).isNull() | (F.col(f"_new.{rank}") >= F.col(rank))
-    row = F.when(overwrite, F.col("_new")).otherwise(F.struct(*values))
-    return joined.select(*keys, row.alias("_row")).select(
-        *(name if name in keys else f"_row.{name}" for name in stored.columns)
-    )
+        offers = offers.groupBy(*keys).agg(F.max_by(new, rank).alias("_new"))
+    if rank in values:
+        new = F.when(old[rank].isNull() | (new[rank] >= old[rank]), new)
+
+    packed = stored.select(*keys, F.struct(*values).alias("_old"))
+    joined = lookup_join(packed, offers.select(*keys, "_new"), keys, "full")
+    return _unpack(joined.select(*keys, F.coalesce(new, old).alias("_row")), stored.columns)
+
+
+def _unpack(packed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return packed.select([name if name in packed.columns else f"_row.{name}" for name in columns])

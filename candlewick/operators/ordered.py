@@ -4,20 +4,23 @@ A plain window hands a whole group to one task. Here ordinary groups get just th
 group is cut into ranges that are worked on in parallel and stitched together exactly.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import Groups, broadcast_join, hot_group_rows
+from candlewick.operators.skew import Split, broadcast_join, hot_group_rows
 from candlewick.sources.scratch import materialize
 
+ROW_NO = "row_no"
+
 Order = Sequence[Column | str]
 
 
-def earlier_rows(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def earlier_rows(window: WindowSpec, back: int = 1) -> WindowSpec:
+    """The frame of all rows that lie at least ``back`` rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -back)
 
 
 def rows_so_far(window: WindowSpec) -> WindowSpec:
@@ -25,107 +28,157 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def number_rows(df: DataFrame, groups: Groups, order: Order, name: str) -> DataFrame:
-    """Add each row's position in its group, from 1. Rows that tie take their places in any order."""
-    return running_sum(df, groups, order, F.lit(1), name)
-
-
-def running_sum(df: DataFrame, groups: Groups, order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of the non-null ``value`` over a row and those before it in its group."""
-    return _accumulate(
-        df, groups, order, value, name, F.sum, rows_so_far, lambda own, carry: own + F.zeroifnull(carry)
+def in_order(split: Split, order: Order) -> "Series":
+    """Order every group and add ``row_no``, from 1. Rows that tie take their places in any order."""
+    window = Window.partitionBy(*split.keys).orderBy(*order)
+    numbered = split.map(
+        lambda rows: rows.withColumn(ROW_NO, F.row_number().over(window).cast("long")),
+        lambda rows: _number_by_ranges(rows, split.keys, order),
     )
+    return Series(numbered, order)
 
 
-def max_before(df: DataFrame, groups: Groups, order: Order, value: Column, name: str) -> DataFrame:
-    """Add the greatest ``value`` among the earlier rows of a row's group; null without any."""
-    return _accumulate(df, groups, order, value, name, F.max, earlier_rows, F.greatest)
-
+@dataclass(frozen=True)
+class Series:
+    """Ordered groups, as :func:`in_order` makes them. Calculations chain like those of a DataFrame.
 
-def min_before(df: DataFrame, groups: Groups, order: Order, value: Column, name: str) -> DataFrame:
-    """Add the least ``value`` among the earlier rows of a row's group; null without any."""
-    return _accumulate(df, groups, order, value, name, F.min, earlier_rows, F.least)
-
-
-def sliding(
-    df: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    calculate: Callable[[DataFrame, WindowSpec], DataFrame],
-    before: int = 0,
-    after: int = 0,
-) -> DataFrame:
-    """Run window calculations that look at most ``before`` rows back and ``after`` rows ahead.
-
-    ``position`` numbers each group's rows without gaps, as :func:`number_rows` does. Groups are
-    cut into blocks of positions, and a row near an edge is lent to the block next to it, so no
-    window partition outgrows a block. Data that is already partitioned by ``keys`` stays put.
+    However many are chained, ordinary groups are shuffled once. The first shares its pass with the
+    numbering, and later ones go by ``row_no``, so all agree on the order of rows that tie.
     """
-    block_rows = max(hot_group_rows(df.sparkSession) // 10, before + after, 1)
 
-    def block(offset: int) -> Column:
-        return F.floor(F.greatest(F.col(position) + offset, F.lit(0)) / block_rows)
+    split: Split
+    order: Order
+    has_gaps: bool = False
 
-    lent = df.withColumn("_block", F.explode(F.sequence(block(-after), block(before))))
-    window = Window.partitionBy(*keys, "_block").orderBy(position)
-    return calculate(lent, window).where(F.col("_block") == block(0)).drop("_block")
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.split.map(lambda rows: rows.drop("_range")).rows()
 
+    def with_columns(self, columns: Mapping[str, Column]) -> "Series":
+        """Add columns that each row works out by itself."""
+        return replace(self, split=self.split.map(lambda rows: rows.withColumns(columns)))
 
-def with_neighbours(
-    df: DataFrame, keys: Sequence[str], position: str, column: str, **offsets: int
-) -> DataFrame:
-    """Add ``column`` as it stands some rows away: ``previous=-1`` adds it from the row before."""
+    def where(self, condition: Column | str) -> "Series":
+        """Keep some rows. They keep their ``row_no``."""
+        kept = self.split.map(lambda rows: rows.where(condition))
+        return replace(self, split=kept, has_gaps=True)
 
-    def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns(
-            {name: F.lead(column, offset).over(window) for name, offset in offsets.items()}
+    def running_sum(self, value: Column, name: str) -> "Series":
+        """Add the sum of the non-null ``value`` over a row and those before it."""
+        return self._accumulate(
+            value, name, F.sum, rows_so_far, lambda own, carry: own + F.zeroifnull(carry)
         )
 
-    reach = [0, *offsets.values()]
-    return sliding(df, keys, position, look_around, before=-min(reach), after=max(reach))
-
+    def max_before(self, value: Column, name: str) -> "Series":
+        """Add the greatest ``value`` among a row's earlier rows; null without any."""
+        return self._accumulate(value, name, F.max, earlier_rows, F.greatest)
+
+    def min_before(self, value: Column, name: str) -> "Series":
+        """Add the least ``value`` among a row's earlier rows; null without any."""
+        return self._accumulate(value, name, F.min, earlier_rows, F.least)
+
+    def with_neighbours(self, column: str, **offsets: int) -> "Series":
+        """Add ``column`` as it stands some rows away: ``previous=-1`` adds it from the row before."""
+
+        def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumns(
+                {name: F.lead(column, offset).over(window) for name, offset in offsets.items()}
+            )
+
+        reach = [0, *offsets.values()]
+        return self.sliding(look_around, before=-min(reach), after=max(reach))
+
+    def sliding(
+        self,
+        calculate: Callable[[DataFrame, WindowSpec], DataFrame],
+        before: int = 0,
+        after: int = 0,
+    ) -> "Series":
+        """Add window columns that depend on at most ``before`` earlier and ``after`` later rows.
+
+        A hot group is cut into blocks of row numbers, and a row near an edge is lent to the block
+        next to it, so no window partition outgrows a block.
+        """
+        if self.has_gaps:
+            raise ValueError("a sliding calculation needs every row, so filter after it")
+        block_rows = max(hot_group_rows(self.split.ordinary.sparkSession) // 10, before + after, 1)
+
+        def block(offset: int) -> Column:
+            return F.floor(F.greatest(F.col(ROW_NO) + offset, F.lit(0)) / block_rows)
+
+        def by_blocks(rows: DataFrame) -> DataFrame:
+            lent = rows.withColumn("_block", F.explode(F.sequence(block(-after), block(before))))
+            window = Window.partitionBy(*self.split.keys, "_block").orderBy(ROW_NO)
+            return calculate(lent, window).where(F.col("_block") == block(0)).drop("_block")
+
+        return self._then(calculate, by_blocks)
+
+    def _accumulate(
+        self,
+        value: Column,
+        name: str,
+        aggregate: Callable[[Column], Column],
+        frame: Callable[[WindowSpec], WindowSpec],
+        combine: Callable[[Column, Column], Column],
+    ) -> "Series":
+        """A running aggregate, in which each range of a hot group starts from those before it."""
+        keys = self.split.keys
+        piece = [*keys, "_range"]
+
+        def accumulate(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumn(name, aggregate(value).over(frame(window)))
+
+        def by_ranges(rows: DataFrame) -> DataFrame:
+            carries = _carries(rows.groupBy(piece).agg(aggregate(value).alias("_own")), aggregate)
+            carried = broadcast_join(rows, carries, piece, "inner")
+            return (
+                accumulate(carried, Window.partitionBy(piece).orderBy(ROW_NO))
+                .withColumn(name, combine(F.col(name), F.col("_carry")))
+                .drop("_own", "_carry")
+            )
+
+        return self._then(accumulate, by_ranges)
+
+    def _then(
+        self,
+        calculate: Callable[[DataFrame, WindowSpec], DataFrame],
+        hot_step: Callable[[DataFrame], DataFrame],
+    ) -> "Series":
+        window = Window.partitionBy(*self.split.keys).orderBy(*self.order)
+        done = self.split.map(lambda rows: calculate(rows, window), hot_step)
+        return replace(self, split=done, order=[ROW_NO])
+
+
+def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Number hot groups with a distributed sort, and note each row's ``_range`` of that sort.
 
-def _accumulate(
-    df: DataFrame,
-    groups: Groups,
-    order: Order,
-    value: Column,
-    name: str,
-    aggregate: Callable[[Column], Column],
-    frame: Callable[[WindowSpec], WindowSpec],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """A running aggregate in which each range of a hot group starts from the ranges before it."""
-    keys = list(groups.keys)
-
-    def within(partition: list[str]) -> Column:
-        return aggregate(value).over(frame(Window.partitionBy(*partition).orderBy(*order)))
-
-    ordinary = groups.ordinary_rows(df).withColumn(name, within(keys))
-    if groups.hot is None:
-        return ordinary
-
-    piece = [*keys, "_range"]
-    ranged = _cut_into_ranges(groups.hot_rows(df), [*keys, *order])
-    earlier_ranges = earlier_rows(Window.partitionBy(*keys).orderBy("_range"))
-    # Ranges follow the key order, so there are at most as many pieces as hot keys plus ranges.
-    carries = (
-        ranged.groupBy(*piece)
-        .agg(aggregate(value).alias("_total"))
-        .select(*piece, aggregate(F.col("_total")).over(earlier_ranges).alias("_carry"))
+    Rows that tie, even exact copies, are spread by values that a retried task reproduces. Range
+    bounds come from a sample, so the sorted rows are stored before anything relies on them.
+    """
+    tie_breaks = {"_content": F.xxhash64(*rows.columns), "_origin": F.spark_partition_id()}
+    positions = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialize(
+        rows.withColumns(tie_breaks)
+        .repartitionByRange(*keys, *order, *tie_breaks)
+        .drop(*tie_breaks)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns(positions)
     )
-    stitched = broadcast_join(ranged, carries, piece, "inner").withColumn(
-        name, combine(within(piece), F.col("_carry"))
+    piece = [*keys, "_range"]
+    extents = F.struct(F.count("*").alias("size"), F.min("_place").alias("start")).alias("_own")
+    offsets = _carries(ranged.groupBy(piece).agg(extents), lambda own: F.sum(own["size"]))
+    row_no = F.zeroifnull("_carry") + F.col("_place") - F.col("_own.start") + 1
+    return broadcast_join(ranged, offsets, piece, "inner").select(
+        *rows.columns, "_range", row_no.alias(ROW_NO)
     )
-    return ordinary.unionByName(stitched.drop("_range", "_carry"))
 
 
-def _cut_into_ranges(df: DataFrame, order: Order) -> DataFrame:
-    """Label rows with ``_range``, a number that rises along ``order`` in even steps.
+def _carries(pieces: DataFrame, aggregate: Callable[[Column], Column]) -> DataFrame:
+    """To each group's ranges, add ``_carry``: the aggregate of ``_own`` over its earlier ranges.
 
-    Rows that tie, even exact copies, are spread by values that a retried task reproduces. Range
-    bounds come from a sample, so the labels are stored before anything relies on them.
+    Ranges follow the key order, so there are at most as many pieces as hot keys plus ranges. That
+    bounds this window and the broadcast of its result.
     """
-    tie_breaks = {"_content": F.xxhash64(*df.columns), "_origin": F.spark_partition_id()}
-    ranged = df.withColumns(tie_breaks).repartitionByRange(*order, *tie_breaks)
-    return materialize(ranged.select(*df.columns, F.spark_partition_id().alias("_range")))
+    keys = [name for name in pieces.columns if name not in ("_range", "_own")]
+    earlier_ranges = earlier_rows(Window.partitionBy(keys).orderBy("_range"))
+    return pieces.withColumn("_carry", aggregate(F.col("_own")).over(earlier_ranges))

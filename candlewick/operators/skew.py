@@ -1,30 +1,31 @@
-"""Finding groups that are too large for one task, and joins that route around them.
+"""Setting apart the groups that are too large for one task, and joins that route around them.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
-rules out a join against an aggregate, and it never splits a window. The operators here and in
-:mod:`candlewick.operators.ordered` therefore sample the key columns first. The sample only picks
-the route that a row takes; results are exact on either route.
+rules out a join against an aggregate, and it never splits a window. So the key columns are sampled
+first. Ordinary groups then take the plain, cheapest plan, and *hot* groups one that spreads them
+over many tasks. The sample only picks the route; results are exact on either.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import isqrt
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.sources.scratch import materialize
-
 HOT_ROWS_SETTING = "spark.candlewick.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
 # Bounds every broadcast of hot keys. Only the largest groups are listed, so one that misses the
-# list holds at most 1/100,000 of the rows, and it takes the ordinary route.
-MAX_HOT_KEYS = 100_000
+# list holds at most 1/50,000 of the rows, and it takes the ordinary route.
+MAX_HOT_KEYS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+_STORED_BYTES_PER_ROW = 40
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -33,39 +34,87 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True)
-class Groups:
-    """Grouping columns, with the values of them that are hot; ``hot`` is None if none is."""
+class Split:
+    """A table as the rows of its ordinary groups and, if it has any, those of its hot groups."""
 
     keys: Sequence[str]
-    hot: DataFrame | None
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    hot_keys: DataFrame | None = None
+
+    def map(self, step: Step, hot_step: Step | None = None) -> "Split":
+        """Apply ``step`` to both parts, or ``hot_step`` to the hot one. The keys must remain."""
+        hot = None if self.hot is None else (hot_step or step)(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
 
-    def ordinary_rows(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df`` outside the hot groups."""
-        return df if self.hot is None else broadcast_join(df, self.hot, self.keys, "left_anti")
+    def lookup(self, table: DataFrame, how: str) -> "Split":
+        """Join a table that has at most one row per key.
 
-    def hot_rows(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df`` in the hot groups."""
-        return broadcast_join(df, self.hot, self.keys, "left_semi")
+        Hot rows aren't shuffled: their partners, one per hot key, are broadcast to them.
+        """
+        keys, partners = list(self.keys), _divide(table, self.keys, self.hot_keys)
+        # Every hot key has rows on this side, so none of their partners is left over.
+        hot_how = "left" if how == "full" else how
+        return self.map(
+            lambda rows: rows.join(partners.ordinary, keys, how),
+            lambda rows: rows.join(F.broadcast(partners.hot), keys, hot_how),
+        )
 
+    def rows(self) -> DataFrame:
+        """Both parts as one table again."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-def profile_groups(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Groups:
-    """Find the groups of ``df`` with more than about ``limit`` rows. Null is a key like any other.
 
-    This runs one job, which reads the key columns and shuffles a small sample of them.
+def split_hot(df: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> Split:
+    """Split ``df`` by the size of its groups. Null is a key like any other.
+
+    Where ``df`` is costly to compute, ``like`` is a table with much the same keys to sample instead.
     """
-    limit = limit or hot_group_rows(df.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    oversized = (
-        df.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_sampled"))
-        .where(F.col("_sampled") > limit * fraction)
-    )
-    if oversized.isEmpty():
-        return Groups(keys, None)
-    largest = oversized.orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS)
-    return Groups(keys, materialize(largest.select(*keys)))
+    limit = hot_group_rows(df.sparkSession)
+    return _divide(df, keys, _find_hot_keys(df if like is None else like, keys, limit))
+
+
+def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join ``facts``, however skewed, to a table that has at most one row per key."""
+    return split_hot(facts, keys).lookup(table, how).rows()
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], copies_matter: bool = True
+) -> DataFrame:
+    """Inner join in which both sides may repeat a key.
+
+    For a key whose matches would swamp a task, each side is dealt into shares by its content, and
+    every two shares meet in a task of their own. Unless ``copies_matter``, such a key's repeated
+    rows are dropped first.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    share_rows = isqrt(10 * hot_group_rows(spark))
+    hot_keys = _find_hot_keys(left.select(keys).union(right.select(keys)), keys, share_rows)
+    sides = {"_left": _divide(left, keys, hot_keys), "_right": _divide(right, keys, hot_keys)}
+    joined = sides["_left"].ordinary.join(sides["_right"].ordinary, keys)
+    if hot_keys is None:
+        return joined
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = {name: side.hot if copies_matter else side.hot.distinct() for name, side in sides.items()}
+    n_shares = F.least(F.ceil(F.count("*") / share_rows), F.lit(tasks))
+    left_shares, right_shares = (hot[name].groupBy(keys).agg(n_shares.alias(name)) for name in hot)
+    # One row per hot key.
+    grid = F.broadcast(left_shares.join(right_shares, keys))
+    cell = [*keys, *sides]
+
+    def deal(own: str, other: str) -> DataFrame:
+        return (
+            hot[own]
+            .join(grid, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*hot[own].columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *cell)
+        )
+
+    paired = deal("_left", "_right").join(deal("_right", "_left").hint("merge"), cell)
+    return joined.unionByName(paired.drop(*sides))
 
 
 def broadcast_join(df: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -76,40 +125,38 @@ def broadcast_join(df: DataFrame, bounded: DataFrame, keys: Sequence[str], how:
     return df.join(renamed, same_key, how).drop(*twins.values())
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, groups: Groups, how: str) -> DataFrame:
-    """Join ``facts`` to a table with at most one row per key.
-
-    Facts of a hot key aren't shuffled: their lookup rows, one per hot key, are broadcast to them.
-    For a ``full`` join, ``groups`` must be the profile of ``facts`` itself.
-    """
-    keys = list(groups.keys)
-    joined = groups.ordinary_rows(facts).join(groups.ordinary_rows(lookup), keys, how)
-    if groups.hot is None:
-        return joined
-    hot_lookup = F.broadcast(groups.hot_rows(lookup))
-    return joined.unionByName(
-        groups.hot_rows(facts).join(hot_lookup, keys, "left" if how == "full" else how)
-    )
+def _divide(df: DataFrame, keys: Sequence[str], hot_keys: DataFrame | None) -> Split:
+    if hot_keys is None:
+        return Split(keys, df)
+    ordinary, hot = (broadcast_join(df, hot_keys, keys, how) for how in ("left_anti", "left_semi"))
+    return Split(keys, ordinary, hot, hot_keys)
 
 
-def profile_pairings(df: DataFrame, keys: Sequence[str]) -> Groups:
-    """Find the groups of ``df`` that become hot when joined to as many rows again."""
-    return profile_groups(df, keys, isqrt(10 * hot_group_rows(df.sparkSession)))
+def _find_hot_keys(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys on more than about ``limit`` rows, or None if there is none.
 
+    This runs one job, which reads the key columns and shuffles a small sample of them. It is
+    skipped if all the files behind ``df`` are no larger than a single hot group would be.
+    """
+    if _source_bytes(df) <= limit * _STORED_BYTES_PER_ROW:
+        return None
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
+    largest = (
+        df.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_sampled"))
+        .where(F.col("_sampled") > limit * fraction)
+        .orderBy(F.desc("_sampled"))
+        .limit(MAX_HOT_KEYS)
+        .select(*keys)
+    )
+    # A second draw could differ, so the list is fixed here for both routes to go by.
+    found = largest.toArrow()
+    return df.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
 
-def salted_join(left: DataFrame, right: DataFrame, groups: Groups, spread: Column) -> DataFrame:
-    """Inner join in which both sides may repeat a key.
 
-    The right rows of a hot key are dealt over all shuffle partitions by ``spread``, a value that
-    tells them apart, and each share meets a copy of the key's left rows.
-    """
-    keys = list(groups.keys)
-    joined = groups.ordinary_rows(left).join(groups.ordinary_rows(right), keys)
-    if groups.hot is None:
-        return joined
-    shares = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = groups.hot_rows(left).withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(shares))))
-    dealt = groups.hot_rows(right).withColumn("_salt", F.pmod(F.hash(spread), shares) + 1)
-    salted = [*keys, "_salt"]
-    hot = copies.repartition(shares, *salted).join(dealt.repartition(shares, *salted), salted)
-    return joined.unionByName(hot.drop("_salt"))
+def _source_bytes(df: DataFrame) -> int:
+    """The size of the tables that ``df`` reads; huge where Spark doesn't know it."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))

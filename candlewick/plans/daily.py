@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.history.versions import IS_OPEN
-from candlewick.operators.quality import require_passed
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
 from candlewick.plans.history import snapshot
 from candlewick.plans.ingest import Feed, ingest
-from candlewick.plans.models import build_models, model_checks
+from candlewick.plans.models import build_tested_models
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.folder import Folder
 from candlewick.sources.warehouse import Warehouse
@@ -31,16 +30,11 @@ def run_day(warehouse: Warehouse, feed: Feed, run_date: date) -> None:
     does nothing. A step that stopped before its note is simply done again. Days go one at a time in
     date order, as an older run would overwrite newer bars.
     """
-
-    def tested_models() -> None:
-        build_models(warehouse)
-        require_passed(model_checks(warehouse))
-
     runs = Folder(warehouse.spark, f"{warehouse.root}/daily_runs")
     steps = {
         "start": lambda: _require_turn(runs, run_date),
         "ingest": lambda: ingest(warehouse, feed, run_date),
-        "models": tested_models,
+        "models": lambda: build_tested_models(warehouse),
         "snapshot": lambda: snapshot(warehouse),
     }
     notes = Folder(warehouse.spark, f"{runs.path}/{run_date}")
@@ -52,13 +46,12 @@ def run_day(warehouse: Warehouse, feed: Feed, run_date: date) -> None:
 
 
 def mart_with_version_counts(warehouse: Warehouse) -> DataFrame:
-    """The stored mart, with how many versions of each bar the history holds and how many are open."""
+    """The stored mart, with how many versions each bar has in the history and how many are open."""
     mart, history = (warehouse.table(spec).read() for spec in (tables.MART, tables.HISTORY))
     counts = history.groupBy(F.upper("symbol").alias("symbol"), "price_date").agg(
         F.count("*").alias("n_versions"), F.count_if(F.expr(IS_OPEN)).alias("n_open")
     )
-    counted = lookup_join(mart, counts, profile_groups(mart, BAR_KEY), "left")
-    return counted.fillna(0, ["n_versions", "n_open"])
+    return lookup_join(mart, counts, BAR_KEY, "left").fillna(0, ["n_versions", "n_open"])
 
 
 def _require_turn(runs: Folder, run_date: date) -> None:

@@ -3,35 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.history import versions
 from candlewick.history.audits import IS_SOUND, compact_versions
+from candlewick.history.versions import apply_edits, replay_batches, take_snapshot, version_id
 from candlewick.plans import tables
 from candlewick.runtime import side_by_side
 from candlewick.sources.warehouse import Warehouse
 
 
 def snapshot(warehouse: Warehouse) -> None:
-    """Bring the history up to date with the raw table; closings and new versions appear together."""
+    """Bring the history up to date with the raw table.
+
+    Closings and new versions appear together or not at all. A first run creates the history.
+    """
     history = warehouse.table(tables.HISTORY)
     raw = warehouse.table(tables.RAW_PRICES).read()
     # No version is ever removed, so the row count tells apart all snapshots that add one.
     generation = history.read().count()
-    history.rewrite(lambda stored: versions.take_snapshot(stored, raw, generation), [tables.OPEN_VERSIONS])
+    history.rewrite(lambda stored: take_snapshot(stored, raw, generation), tables.OPEN_VERSIONS)
 
 
 def edit_history(warehouse: Warehouse, edits: DataFrame) -> None:
-    """Apply a set of manual corrections, all of them or none."""
+    """Apply a set of manual corrections to the history, all of them or none."""
     history = warehouse.table(tables.HISTORY)
     known = history.read()
-    history.rewrite(lambda stored: versions.apply_edits(stored, edits, known), [tables.OPEN_VERSIONS])
+    history.rewrite(lambda stored: apply_edits(stored, edits, known), tables.OPEN_VERSIONS)
 
 
 def backfill_history(warehouse: Warehouse, batches: DataFrame) -> None:
     """Build the history anew from daily batches. Snapshots can carry on from it."""
-    replayed = versions.replay_batches(batches).withColumns(
-        dict.fromkeys(["ingested_at", "updated_at"], F.col("valid_from"))
-    )
-    warehouse.table(tables.HISTORY).replace(replayed.withColumn("scd_id", versions.version_id(0)))
+    load_times = dict.fromkeys(["ingested_at", "updated_at"], F.col("valid_from"))
+    replayed = replay_batches(batches).withColumns(load_times)
+    warehouse.table(tables.HISTORY).replace(replayed.withColumn("scd_id", version_id(0)))
 
 
 def compact_history(warehouse: Warehouse) -> None:

@@ -12,7 +12,7 @@ from candlewick.operators.merge import greatest_per_key
 from candlewick.plans import tables
 from candlewick.plans.load import merge_bars
 from candlewick.prices.audits import recent_row_count
-from candlewick.prices.tickers import listed_downloads, ticker_list
+from candlewick.prices.tickers import listed_downloads
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.feed import feed_bars, skipped_lines, triage_downloads
 from candlewick.sources.handoff import read_handoff, write_handoff
@@ -27,7 +27,7 @@ FETCH_ORDER = ("ingested_at", "download_id", "line_no")
 
 @dataclass(frozen=True)
 class Feed:
-    """The landed downloads and their lines, with the tickers and the days that a run takes of them."""
+    """The landed downloads and their lines, with the tickers and days that a run takes of them."""
 
     downloads: DataFrame
     lines: DataFrame
@@ -35,9 +35,11 @@ class Feed:
     lookback_days: int = LOOKBACK_DAYS
 
     @classmethod
-    def landed(cls, inputs: Inputs, tickers: str | None = None, lookback_days: int = LOOKBACK_DAYS) -> "Feed":
+    def landed(
+        cls, inputs: Inputs, tickers: str | None = None, lookback_days: int = LOOKBACK_DAYS
+    ) -> "Feed":
         """The feed of an input folder. A comma-separated ``tickers`` replaces its ticker lists."""
-        lists = inputs.read("ticker_lists") if tickers is None else ticker_list(inputs.spark, tickers)
+        lists = inputs.ticker_lists(tickers)
         return cls(inputs.read("feed_downloads"), inputs.read("feed_rows"), lists, lookback_days)
 
 
@@ -53,13 +55,16 @@ def ingest(warehouse: Warehouse, feed: Feed, run_date: date) -> int:
     raw = warehouse.table(tables.RAW_PRICES)
     merge_bars(raw, _hand_off(warehouse, winners, run_date))
 
-    recent = recent_row_count(raw.read(), run_date, feed.lookback_days).first()
-    log.info("run %s: %d stored bars are dated %s or later", run_date, recent.n_rows, recent.since_date)
-    return recent.n_rows
+    since, n_recent = recent_row_count(raw.read(), run_date, feed.lookback_days).first()
+    log.info("run %s: %d stored bars are dated %s or later", run_date, n_recent, since)
+    return n_recent
 
 
 def audit_downloads(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Judge all downloads, listed or not, set the lines of unusable ones aside, and return the log."""
+    """Judge the downloads of all runs, listed or not, and set the lines of unusable ones aside.
+
+    Returns the download log.
+    """
     download_log = warehouse.table(tables.DOWNLOAD_LOG)
     download_log.replace(triage_downloads(downloads, lines))
     warehouse.table(tables.SKIPPED_LINES).replace(skipped_lines(download_log.read(), lines))
@@ -67,14 +72,19 @@ def audit_downloads(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame
 
 
 def _clean(warehouse: Warehouse, feed: Feed, run_date: date) -> DataFrame:
-    """The run's bars. Every download that it considers goes into the download log with its status."""
-    wanted = listed_downloads(feed.downloads.where(F.col("run_date") == run_date), feed.tickers)
-    download_log = warehouse.table(tables.DOWNLOAD_LOG)
-    download_log.replace(triage_downloads(wanted, feed.lines), [str(run_date)])
-    triaged = download_log.read([str(run_date)])
-    if skipped := triaged.where("status <> 'ok'").count():
-        log.warning("run %s: %d downloads are skipped; see %s", run_date, skipped, download_log.spec.name)
-    return feed_bars(triaged, feed.lines, run_date, feed.lookback_days)
+    """The run's bars. Each download that it considers goes into the download log with a status."""
+    downloads = feed.downloads.where(F.col("run_date") == run_date)
+    # Lines carry no run date. The range of the run's ids lets the scan pass over other runs' files.
+    id_range = downloads.agg(F.min("download_id"), F.max("download_id")).first()
+    lines = feed.lines.where(F.col("download_id").between(*id_range))
+
+    download_log, run = warehouse.table(tables.DOWNLOAD_LOG), [str(run_date)]
+    download_log.replace(triage_downloads(listed_downloads(downloads, feed.tickers), lines), run)
+    triaged = download_log.read(run)
+    if n_skipped := triaged.where("status <> 'ok'").count():
+        where = tables.DOWNLOAD_LOG.name
+        log.warning("run %s: %d downloads are skipped; see %s", run_date, n_skipped, where)
+    return feed_bars(triaged, lines, run_date, feed.lookback_days)
 
 
 def _hand_off(warehouse: Warehouse, bars: DataFrame, run_date: date) -> DataFrame:

@@ -1,96 +1,110 @@
 """Loading bars into the raw price table."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import LOOKBACK_DAYS
 from candlewick.operators.columns import conform
-from candlewick.operators.merge import greatest_per_key, upsert
+from candlewick.operators.merge import upsert
 from candlewick.operators.quality import DataQualityError, has_null
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
-from candlewick.prices.bars import LOAD_ORDER, reachable_winners, reload_outcomes
+from candlewick.prices.bars import reachable_winners, reload_outcomes
 from candlewick.runtime import side_by_side
-from candlewick.schemas import BAR_KEY
+from candlewick.schemas import BAR_KEY, LOAD_RANK, RANKED_BAR
 from candlewick.sources.handoff import file_ledger, parse_price_files
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Of file lines with one key, the last line of the last file wins.
-FILE_ORDER = ("run_date", "file_id", "line_no")
 
+def batch_rank() -> Column:
+    """Of batch rows with one key, the last row of the last run wins."""
+    return F.struct("run_date", "row_id", F.lit(0))
 
-def merge_bars(raw: Table, bars: DataFrame, order: Sequence[str] = (), rank: str | None = None) -> list[str]:
+
+def file_rank() -> Column:
+    """Of file lines with one key, the last line of the last file of the last run wins."""
+    return F.struct("run_date", "file_id", "line_no")
+
+
+def merge_bars(raw: Table, bars: DataFrame, rank: Column | None = None) -> list[str]:
     """Upsert bars into a raw table, whole or not at all, and return the partitions that changed.
 
-    Of several bars with one key, the greatest by ``order`` wins. A single null key fails the load
-    before anything is written, and a load without bars writes nothing. For ``rank``, see
-    :func:`candlewick.operators.merge.upsert`.
+    Of several bars with one key, that of the highest ``rank`` wins; without one, keys must be
+    unique. A single null key fails the load before anything is written. A load without bars only
+    creates the table if it is absent.
     """
-    keyless, touched = bars.agg(F.count_if(has_null(BAR_KEY)), F.collect_set(raw.partition)).first()
-    if keyless:
-        raise DataQualityError(keyless, "bars have no symbol or no price_date")
+    staged = conform(bars if rank is None else bars.withColumn(LOAD_RANK, rank), RANKED_BAR)
+    per_partition = staged.groupBy(raw.partition).agg(F.count_if(has_null(BAR_KEY)))
+    keyless = {str(partition): count for partition, count in per_partition.collect()}
+    if any(keyless.values()):
+        raise DataQualityError(sum(keyless.values()), "bars have no symbol or no price_date")
+
+    touched, rank_column = sorted(keyless), None if rank is None else LOAD_RANK
     if touched:
-        staged = conform(greatest_per_key(bars, BAR_KEY, order), raw.spec.schema)
-        raw.rewrite(lambda stored: upsert(stored, staged, BAR_KEY, rank), touched)
+        raw.rewrite(lambda stored: upsert(stored, staged, BAR_KEY, rank_column), touched)
     else:
         raw.create_if_absent()
     return touched
 
 
-def load_batches(warehouse: Warehouse, batches: DataFrame) -> list[str]:
-    """Merge a backlog of runs in one pass, setting bars without a key aside; the last load wins."""
-    raw = warehouse.table(tables.RAW_PRICES)
+def merge_batches(warehouse: Warehouse, raw: Table, batches: DataFrame) -> list[str]:
+    """Like :func:`merge_bars` for batch rows, but those without a key are set aside.
+
+    They are kept for inspection, each once however often it is delivered.
+    """
+    keyless, set_aside = has_null(BAR_KEY), warehouse.table(tables.KEYLESS_BARS)
     touched, _ = side_by_side(
         warehouse.spark,
-        lambda: merge_bars(raw, batches.where(~has_null(BAR_KEY)), LOAD_ORDER),
-        lambda: set_keyless_aside(warehouse, batches),
+        lambda: merge_bars(raw, batches.where(~keyless), batch_rank()),
+        lambda: set_aside.upsert(batches.where(keyless).distinct(), ["row_id"]),
     )
     return touched
 
 
-def set_keyless_aside(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Keep the batch rows that have no key for inspection, each once however often it is delivered."""
-    keyless = batches.where(has_null(BAR_KEY)).distinct()
-    warehouse.table(tables.KEYLESS_BARS).upsert(keyless, ["row_id"])
+def load_batches(warehouse: Warehouse, batches: DataFrame) -> list[str]:
+    """Merge a backlog of runs into the raw table in one pass; the last load of a key wins."""
+    return merge_batches(warehouse, warehouse.table(tables.RAW_PRICES), batches)
 
 
 def runs_in_order(batches: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Each run date with its rows, oldest first."""
-    for run_date in sorted(batches.agg(F.collect_set("run_date")).first()[0]):
+    for (run_date,) in sorted(batches.select("run_date").distinct().collect()):
         yield run_date, batches.where(F.col("run_date") == run_date)
 
 
 def load_runs_strictly(warehouse: Warehouse, batches: DataFrame) -> None:
-    """Merge one run after the other. A run with a null key changes nothing; later ones still load.
+    """Merge one run after the other, rolling back any run that has a null key.
 
-    The outcome of every run goes into the load log.
+    Later runs still load. The outcome of every run goes into the load log.
     """
-    raw = warehouse.table(tables.RAW_PRICES)
-    stored = raw.read().count()
+    raw, load_log = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.LOAD_LOG)
+    table_rows = raw.read().count()
     for run_date, run in runs_in_order(batches):
         try:
-            merge_bars(raw, run, LOAD_ORDER)
+            merge_bars(raw, run, batch_rank())
         except DataQualityError as error:
             log.error("run %s is rolled back: %s", run_date, error)
-            outcome = {"status": "rolled_back", "keys_inserted": 0, "keys_updated": 0, "error": str(error)}
+            outcome = dict(status="rolled_back", keys_inserted=0, keys_updated=0, error=str(error))
         else:
-            inserted = raw.read().count() - stored
-            stored += inserted
+            inserted = raw.read().count() - table_rows
             updated = F.count_distinct(*BAR_KEY) - inserted
-            outcome = {"status": "committed", "keys_inserted": inserted, "keys_updated": updated}
-        outcome |= {"run_date": run_date, "batch_rows": F.count("*"), "table_rows": stored}
+            outcome = dict(status="committed", keys_inserted=inserted, keys_updated=updated)
+            table_rows += inserted
+        outcome.update(run_date=run_date, batch_rows=F.count("*"), table_rows=table_rows)
         entry = run.agg(*(F.lit(value).alias(name) for name, value in outcome.items()))
-        warehouse.table(tables.LOAD_LOG).replace(entry, [str(run_date)])
+        load_log.replace(entry, [str(run_date)])
 
 
-def reload_lookback(warehouse: Warehouse, batches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def reload_lookback(
+    warehouse: Warehouse, batches: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Merge the bars that lie in their run's lookback, and return what that did to every key.
 
     Reloading the whole lookback is how late and revised bars get in. Older ones never do.
@@ -102,23 +116,27 @@ def reload_lookback(warehouse: Warehouse, batches: DataFrame, lookback_days: int
     return reload_outcomes(winners, before)
 
 
-def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Enter hand-off files in the ledger, set rejected ones aside, and return the others' lines."""
+def merge_files(warehouse: Warehouse, raw: Table, files: DataFrame) -> None:
+    """Merge the sound hand-off files into ``raw``, set the others aside, and log all in the ledger.
+
+    The ledger comes last, so it never calls a file loaded before it is.
+    """
     lines = materialize(parse_price_files(files))
     ledger = materialize(file_ledger(files, lines))
     rejected = ledger.where("status = 'rejected'").select("file_id")
-    *_, n_rejected = side_by_side(
+    sound_lines = lookup_join(lines, rejected, ["file_id"], "left_anti")
+    set_aside = warehouse.table(tables.REJECTED_FILES)
+    n_rejected, *_ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.table(tables.FILE_LEDGER).upsert(ledger, ["file_id"]),
-        lambda: warehouse.table(tables.REJECTED_FILES).upsert(files.join(rejected, "file_id"), ["file_id"]),
         rejected.count,
+        lambda: merge_bars(raw, sound_lines, file_rank()),
+        lambda: set_aside.upsert(files.join(rejected, "file_id"), ["file_id"]),
     )
-    if not n_rejected:
-        return lines
-    log.warning("%d files have lines without a key; see %s", n_rejected, tables.REJECTED_FILES.name)
-    return lookup_join(lines, rejected, profile_groups(lines, ["file_id"]), "left_anti")
+    warehouse.table(tables.FILE_LEDGER).upsert(ledger, ["file_id"])
+    if n_rejected:
+        log.warning("%d files have lines without a key; see %s", n_rejected, set_aside.spec.name)
 
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Merge hand-off CSV files of any layout. A rejected file changes nothing; the others load."""
-    merge_bars(warehouse.table(tables.RAW_PRICES), screen_files(warehouse, files), FILE_ORDER)
+    merge_files(warehouse, warehouse.table(tables.RAW_PRICES), files)

@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.columns import stack
 from candlewick.operators.quality import check_not_null, has_null, require_passed
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
 from candlewick.plans.history import snapshot
 from candlewick.plans.load import load_batches
-from candlewick.prices.mart import STAGING_COLUMNS, flag_features, price_features, price_mart, touched_series
+from candlewick.prices.mart import (
+    STAGING_COLUMNS,
+    bars_of_symbols,
+    flag_features,
+    price_features,
+    price_mart,
+)
 from candlewick.schemas import BAR_KEY
+from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
 
 
 def create_staging_view(warehouse: Warehouse) -> DataFrame:
-    """Define staging as a view, which follows the raw table without a rebuild, and return its rows."""
+    """Define staging as a view, which follows the raw table without a rebuild, and read it."""
     raw = warehouse.table(tables.RAW_PRICES).create_if_absent()
     query = f"SELECT {', '.join(STAGING_COLUMNS)} FROM {warehouse.qualified(raw.spec.name)}"
     warehouse.create_view(tables.STAGING_VIEW, query)
@@ -36,49 +43,64 @@ def model_checks(warehouse: Warehouse) -> DataFrame:
         "features": warehouse.table(tables.FEATURES).read(),
         "mart": warehouse.table(tables.MART).read(),
     }
-    verdicts = {name: check_not_null(model, BAR_KEY).drop("n_rows") for name, model in models.items()}
-    return stack(verdicts, "model")
+    verdicts = {name: check_not_null(model, BAR_KEY) for name, model in models.items()}
+    return stack(verdicts, "model").drop("n_rows")
 
 
-def transform(warehouse: Warehouse) -> None:
-    """Rebuild the models, test them, and snapshot.
-
-    A failed test raises ``DataQualityError``. The rebuilt models stay, and the history is untouched.
-    """
+def build_tested_models(warehouse: Warehouse) -> None:
+    """Rebuild the models, and raise ``DataQualityError`` if they fail a test. They stay either way."""
     build_models(warehouse)
     require_passed(model_checks(warehouse))
+
+
+def transform(warehouse: Warehouse) -> None:
+    """Rebuild the models, test them, and snapshot only if every test passes."""
+    build_tested_models(warehouse)
     snapshot(warehouse)
 
 
 def transform_report(warehouse: Warehouse, failed_tests: int) -> DataFrame:
     """One row that describes the stored mart and history after a transform."""
-    history = warehouse.table(tables.HISTORY)
-    return warehouse.table(tables.MART).read().agg(
+    mart, history = warehouse.table(tables.MART), warehouse.table(tables.HISTORY)
+    return mart.read().agg(
         F.count("*").alias("mart_rows"),
         F.count_if(F.col("bull_signal_cross") == 1).alias("bullish_rows"),
         F.lit(failed_tests).alias("failed_tests"),
         F.lit(failed_tests == 0).alias("snapshot_taken"),
         history.read().agg(F.count("*")).scalar().alias("history_rows"),
-        history.read([tables.OPEN_VERSIONS]).agg(F.count("*")).scalar().alias("open_versions"),
+        history.read(tables.OPEN_VERSIONS).agg(F.count("*")).scalar().alias("open_versions"),
     )
 
 
+def symbols_in(batch: DataFrame) -> DataFrame:
+    """The upper-cased symbols whose series a batch changes.
+
+    They are stored, so Spark knows their size and spares the large tables a shuffle if they are few.
+    """
+    keyed = batch.where(~has_null(BAR_KEY))
+    return materialize(keyed.select(F.upper("symbol").alias("symbol")).distinct())
+
+
 def load_and_refresh_mart(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch into the raw table and bring the stored mart up to date with it.
 
     Only the symbols in the batch are recomputed. A bar affects no earlier row, so quarters before
-    the batch's first stay as they are.
+    the batch's first stay as they are. Without a stored mart, the models are built in full.
     """
     changed = load_batches(warehouse, batch)
-    if not changed:
-        return
     raw, mart = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.MART)
-    affected = [quarter for quarter in raw.partitions() if quarter >= min(changed)]
-    symbols = batch.where(~has_null(BAR_KEY)).select(F.upper("symbol").alias("symbol")).distinct()
-    recomputed = price_mart(touched_series(raw.read(), symbols)).where(mart.partition.isin(affected))
-
-    def refresh(stored: DataFrame) -> DataFrame:
-        untouched = lookup_join(stored, symbols, profile_groups(stored, ["symbol"]), "left_anti")
-        return untouched.unionByName(recomputed)
-
-    mart.rewrite(refresh, affected)
+    if not mart.exists():
+        build_models(warehouse)
+    elif changed:
+        first_changed = min(map(int, changed))
+        affected = [quarter for quarter in raw.partitions() if int(quarter) >= first_changed]
+        symbols = symbols_in(batch)
+        recomputed = price_mart(bars_of_symbols(raw.read(), symbols))
+
+        def refresh(stored: DataFrame) -> DataFrame:
+            untouched = lookup_join(stored, symbols, ["symbol"], "left_anti")
+            # The mart is written in order, and sorting reads its input twice.
+            fresh = materialize(recomputed.where(mart.partition >= first_changed))
+            return untouched.unionByName(fresh)
+
+        mart.rewrite(refresh, affected)

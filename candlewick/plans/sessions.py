@@ -12,7 +12,9 @@ from candlewick.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def publish_session_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame) -> DataFrame:
+def publish_session_summary(
+    warehouse: Warehouse, channels: DataFrame, events: DataFrame
+) -> DataFrame:
     """Replace the stored session summary and return it as written."""
     summary = warehouse.table(tables.SESSION_SUMMARY)
     summary.replace(summarize_sessions(channels, events))
@@ -20,7 +22,10 @@ def publish_session_summary(warehouse: Warehouse, channels: DataFrame, events: D
 
 
 def build_session_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame) -> int:
-    """Publish the summary, count it, and fail if it holds a session twice. Returns the count."""
+    """Publish the session summary, count it, and fail if it holds a session twice.
+
+    Returns the count.
+    """
     written = publish_session_summary(warehouse, channels, events)
     n_rows = written.count()
     log.info("%s holds %d rows", tables.SESSION_SUMMARY.name, n_rows)

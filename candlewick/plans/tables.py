@@ -1,24 +1,32 @@
 """The tables of the warehouse and their layouts."""
 
 from candlewick import schemas as s
+from candlewick.history.versions import IS_OPEN
 from candlewick.sources.feed import POSITIONS
 from candlewick.sources.warehouse import TableSpec
 
-# A load rewrites only the quarters that its lookback reaches, however many years are stored.
-_BY_QUARTER = "coalesce(concat(lpad(year(price_date), 4, '0'), 'Q', quarter(price_date)), 'undated')"
+# A load rewrites only the quarters that its lookback reaches, however many years are stored. The
+# second quarter of 2025 is partition 20252.
+_BY_QUARTER = "coalesce(year(price_date) * 10 + quarter(price_date), 0)"
 _BY_RUN = "run_date"
 
 RAW_PRICES = TableSpec("raw_prices", s.BAR, _BY_QUARTER)
+# The same table as streams see it. A streamed bar remembers the load that it came from, so that an
+# older load which arrives later can't overwrite it.
+RANKED_PRICES = TableSpec("raw_prices", s.RANKED_BAR, _BY_QUARTER)
+
 STAGING_VIEW = "price_staging"
 FEATURES = TableSpec("price_features", s.FEATURES)
 MART = TableSpec("price_mart", s.MART, _BY_QUARTER, sort_by=("price_date", "symbol"))
+LATEST_SIGNALS = TableSpec("latest_signals", s.MART)
 
 # Closed versions never change and soon make up most of the history. Kept apart, they are only ever
 # added to, and a snapshot reads and rewrites no more than the open ones.
-OPEN_VERSIONS = "open"
-HISTORY = TableSpec("price_history", s.VERSION, f"if(valid_to IS NULL, '{OPEN_VERSIONS}', 'closed')")
+HISTORY = TableSpec("price_history", s.VERSION, partition_by=IS_OPEN)
+OPEN_VERSIONS = ("true",)
 COMPACT_HISTORY = TableSpec("compact_price_history", s.schema(s.TIMELINE, n_versions=s.LONG))
 UNSOUND_VERSIONS = TableSpec("unsound_versions", s.VERSION)
+PRICE_TIMELINE = TableSpec("price_timeline", s.schema(s.TIMELINE, row_id=s.LONG), _BY_QUARTER)
 
 DOWNLOAD_LOG = TableSpec(
     "download_log",
@@ -59,3 +67,12 @@ LOAD_LOG = TableSpec(
 )
 
 SESSION_SUMMARY = TableSpec("session_summary", s.SESSION_SUMMARY)
+# The day on which the stream first saw a session never changes, and most of a session's rows come
+# soon after it. Days whose sessions an increment doesn't touch aren't rewritten.
+LIVE_SUMMARY = TableSpec(
+    "live_session_summary", s.schema(s.SESSION_SUMMARY, arrived_on=s.DATE), "arrived_on"
+)
+HOURLY_TRAFFIC = TableSpec(
+    "hourly_traffic",
+    s.schema(hour_start=s.TIME, channel=s.TEXT, n_events=s.LONG, n_sessions=s.LONG),
+)

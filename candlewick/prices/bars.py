@@ -8,9 +8,6 @@ from candlewick.operators.merge import greatest_per_key
 from candlewick.operators.quality import has_null
 from candlewick.schemas import BAR, BAR_KEY, MEASURES
 
-# Of batch rows with one key, the last one loaded wins.
-LOAD_ORDER = ("run_date", "row_id")
-
 
 def current_bars(raw: DataFrame) -> DataFrame:
     """One bar per key of a stored table: the last ingested, with the measures settling ties."""
@@ -23,11 +20,12 @@ def reachable_winners(batches: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     A key without such a row keeps nulls in all other columns.
     """
     in_reach = in_lookback(F.col("price_date"), F.col("run_date"), lookback_days)
-    row = F.struct(*LOAD_ORDER, *MEASURES, "ingested_at")
+    row = F.struct("run_date", "row_id", *MEASURES, "ingested_at")
     return (
         batches.where(~has_null(BAR_KEY))
+        .withColumn("candidate", F.when(in_reach, row))
         .groupBy(*BAR_KEY)
-        .agg(F.max(F.when(in_reach, row)).alias("winner"))
+        .agg(F.max("candidate").alias("winner"))
         .select(*BAR_KEY, "winner.*")
     )
 
@@ -39,7 +37,11 @@ def reload_outcomes(winners: DataFrame, raw: DataFrame) -> DataFrame:
     ``new``, ``revised`` if a stored measure changes, or else only ``restamped``.
     """
     measures = F.struct(*MEASURES)
-    stored = raw.groupBy(*BAR_KEY).agg(F.min(measures).alias("least"), F.max(measures).alias("most"))
+    stored = (
+        raw.withColumn("measures", measures)
+        .groupBy(*BAR_KEY)
+        .agg(F.min("measures").alias("least"), F.max("measures").alias("most"))
+    )
     newest = raw.groupBy("symbol").agg(F.max("price_date").alias("newest_date"))
     unknown = F.col("least").isNull()
     outcome = (

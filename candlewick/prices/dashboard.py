@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.merge import greatest_per_key
+from candlewick.operators.ordered import Series
 from candlewick.operators.quantiles import approximate_percentiles
-from candlewick.operators.skew import profile_pairings, salted_join
+from candlewick.operators.skew import grid_join
+from candlewick.prices.mart import price_series
 from candlewick.prices.tickers import select_symbols
-from candlewick.schemas import BAR_KEY
+from candlewick.schemas import BAR_KEY, MART, MEAN
 
 CHARTS = {
     "price": ("close", "sma_5", "sma_20", "sma_50"),
@@ -19,7 +21,10 @@ CHARTS = {
 
 
 def filter_prices(
-    mart: DataFrame, tickers: DataFrame | None = None, start: date | None = None, end: date | None = None
+    mart: DataFrame,
+    tickers: DataFrame | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """The mart rows of the symbols in some ticker lists and of a date range, both ends included."""
     if tickers is not None:
@@ -32,7 +37,10 @@ def filter_prices(
 
 
 def chart_series(
-    mart: DataFrame, tickers: DataFrame | None = None, start: date | None = None, end: date | None = None
+    mart: DataFrame,
+    tickers: DataFrame | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """The filtered mart in long form: one row per bar and plotted series, null values included."""
     points = [
@@ -47,34 +55,33 @@ def chart_series(
     return filter_prices(mart, tickers, start, end).select(*BAR_KEY, F.inline(F.array(*points)))
 
 
-def symbol_trend(series: DataFrame, symbol: str) -> DataFrame:
-    """All rows of one series, newest first, with ``row_no`` counting back from the newest."""
-    rows = series.where(F.col("symbol") == symbol)
-    length = rows.agg(F.count("*")).scalar()
-    return rows.withColumn("row_no", length + 1 - F.col("row_no")).orderBy("row_no")
+def symbol_trend(raw: DataFrame, symbol: str) -> DataFrame:
+    """All mart rows of one symbol, newest first, with ``row_no`` counting back from the newest."""
+    bars = raw.where(F.upper("symbol") == symbol)
+    from_newest = bars.agg(F.count("*")).scalar() + 1 - F.col("row_no")
+    rows = price_series(bars).rows()
+    return rows.select(from_newest.alias("row_no"), *MART.names).orderBy("row_no")
 
 
-def compare_raw_to_features(raw: DataFrame, series: DataFrame) -> DataFrame:
+def compare_raw_to_features(raw: DataFrame, series: Series) -> DataFrame:
     """Each raw close beside the indicators of every row with exactly its key, newest first.
 
     Series have upper-case symbols, so a raw symbol in another case finds no partner.
     """
     closes = raw.select(*BAR_KEY, F.col("close").alias("raw_close"))
-    features = series.select(*BAR_KEY, "sma_20", "momentum_5d_pct", "row_no")
-    pairs = salted_join(closes, features, profile_pairings(features, BAR_KEY), F.col("row_no"))
+    features = series.rows().select(*BAR_KEY, "sma_20", "momentum_5d_pct", "row_no")
+    pairs = grid_join(closes, features, BAR_KEY)
     return pairs.orderBy(F.desc("price_date"), "symbol", F.desc("row_no")).drop("row_no")
 
 
-def closing_rows(series: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of each symbol's last row of each date."""
-    return greatest_per_key(series.select(*BAR_KEY, "row_no", *columns), BAR_KEY, ["row_no"])
-
+def top_momentum(series: Series, places: int = 10) -> DataFrame:
+    """Each date's strongest symbols. Momentum that agrees to six places ties; the symbol decides.
 
-def top_momentum(series: DataFrame, places: int = 10) -> DataFrame:
-    """Each date's strongest symbols. Momentum that agrees to six places ties; the symbol decides."""
+    Spark applies the limit on the place before the shuffle, so no task gets a whole date.
+    """
     strongest = Window.partitionBy("price_date").orderBy(F.desc("strength"), "symbol")
     return (
-        closing_rows(series, "close", "momentum_5d_pct")
+        _closing_rows(series, "close", "momentum_5d_pct")
         .where("momentum_5d_pct IS NOT NULL")
         .withColumn("strength", F.round("momentum_5d_pct", 6))
         .withColumn("place", F.row_number().over(strongest))
@@ -83,22 +90,30 @@ def top_momentum(series: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def market_breadth(series: DataFrame) -> DataFrame:
+def market_breadth(series: Series) -> DataFrame:
     """Per date, how many symbols are bullish, above their long average, or rising."""
     conditions = {
         "n_bullish": F.col("bull_signal_cross") == 1,
         # Compared as they are, the average would be rounded to the eight places of the close.
-        "n_above_sma_50": F.col("close").cast("decimal(38,12)") > F.col("sma_50"),
+        "n_above_sma_50": F.col("close").try_cast(MEAN) > F.col("sma_50"),
         "n_rising": F.col("momentum_5d_pct") > 0,
     }
+    counts = [F.count_if(name).alias(name) for name in conditions]
     return (
-        closing_rows(series.withColumns(conditions), *conditions)
+        _closing_rows(series.with_columns(conditions), *conditions)
         .groupBy("price_date")
-        .agg(F.count("*").alias("n_symbols"), *(F.count_if(name).alias(name) for name in conditions))
+        .agg(F.count("*").alias("n_symbols"), *counts)
         .withColumn("bullish_share", F.col("n_bullish") / F.col("n_symbols"))
     )
 
 
-def momentum_bands(mart: DataFrame, percentiles: tuple[int, ...] = (5, 25, 50, 75, 95)) -> DataFrame:
+def momentum_bands(
+    mart: DataFrame, percentiles: tuple[int, ...] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Approximate percentiles of momentum across all symbols, per date."""
     return approximate_percentiles(mart, ["price_date"], "momentum_5d_pct", percentiles)
+
+
+def _closing_rows(series: Series, *columns: str) -> DataFrame:
+    """``columns`` of each symbol's last row of each date."""
+    return greatest_per_key(series.rows().select(*BAR_KEY, "row_no", *columns), BAR_KEY, ["row_no"])

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import percent_change
-from candlewick.operators.ordered import number_rows, rows_so_far, sliding
-from candlewick.operators.skew import lookup_join, profile_groups
-from candlewick.schemas import MART, MEASURES
+from candlewick.operators.ordered import Series, earlier_rows, in_order
+from candlewick.operators.skew import lookup_join, split_hot
+from candlewick.schemas import FEATURES, MART, MEASURES
 
 AVERAGES = {"sma_5": 5, "sma_20": 20, "sma_50": 50}
 MOMENTUM_ROWS = 5
@@ -32,25 +32,31 @@ def stage_prices(raw: DataFrame) -> DataFrame:
 def moving_averages(df: DataFrame, series: WindowSpec, lengths: Mapping[str, int]) -> DataFrame:
     """Add exact means of the non-null closes in a row and those before it, to 12 places.
 
-    Spark adds up a sliding frame anew for every row. Differences of one running total give the
-    same sums for one addition per row, whatever the lengths.
+    Spark adds up a sliding frame anew for every row. The running total now, less the running total
+    ``length`` rows ago, is the same sum for one addition per row. A sum of more than 26 whole
+    digits, which only a corrupt close can cause, gives a null mean instead of failing the job.
     """
     if not all(0 < length < 1000 for length in lengths.values()):
         raise ValueError("a moving average spans 1 to 999 rows")
+    running = {
+        f"_{aggregate.__name__}_{back}": aggregate("close").over(earlier_rows(series, back))
+        for aggregate in (F.try_sum, F.count)
+        for back in (0, *lengths.values())
+    }
+
+    def total(back: int) -> str:
+        # One digit is kept spare, or a difference of totals would lose its eighth place.
+        return f"try_cast(if(_count_{back} = 0, 0, _try_sum_{back}) AS DECIMAL(37, 8))"
 
     def mean(length: int) -> Column:
-        total, count = (F.col(name) - F.lag(name, length, 0).over(series) for name in totals)
         # With these operand types Spark rounds the quotient once, half up, to decimal(38,12).
-        return F.try_divide(total.cast("decimal(34,8)"), count.cast("decimal(3,0)"))
+        return F.try_divide(
+            F.expr(f"try_cast({total(0)} - {total(length)} AS DECIMAL(34, 8))"),
+            F.expr(f"CAST(_count_0 - _count_{length} AS DECIMAL(3, 0))"),
+        )
 
-    so_far = rows_so_far(series)
-    totals = {
-        # One digit is kept spare, or a difference of totals would lose its eighth place.
-        "_total": F.sum(F.zeroifnull("close")).over(so_far).cast("decimal(37,8)"),
-        "_count": F.count("close").over(so_far),
-    }
     means = {name: mean(length) for name, length in lengths.items()}
-    return df.withColumns(totals).withColumns(means).drop(*totals)
+    return df.withColumns(running).withColumns(means).drop(*running)
 
 
 def momentum(series: WindowSpec, rows: int = MOMENTUM_ROWS) -> Column:
@@ -64,15 +70,8 @@ def bull_signal(fast: str = "sma_5", slow: str = "sma_20") -> Column:
 
 
 def price_features(staged: DataFrame) -> DataFrame:
-    """Every staged row's close, averages and momentum, with ``row_no``, its place in the series."""
-
-    def indicators(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        return moving_averages(rows.withColumn("momentum_5d_pct", momentum(series)), series, AVERAGES)
-
-    closes = staged.select("symbol", "price_date", "close")
-    order = [F.asc_nulls_last("price_date"), F.asc_nulls_last("close")]
-    numbered = number_rows(closes, profile_groups(closes, ["symbol"]), order, "row_no")
-    return sliding(numbered, ["symbol"], "row_no", indicators, before=max(AVERAGES.values()) - 1)
+    """Every staged row's close, three moving averages and momentum."""
+    return _feature_series(staged).rows().select(FEATURES.names)
 
 
 def flag_features(features: DataFrame) -> DataFrame:
@@ -80,43 +79,43 @@ def flag_features(features: DataFrame) -> DataFrame:
     return features.withColumn("bull_signal_cross", bull_signal())
 
 
-def price_series(raw: DataFrame) -> DataFrame:
-    """The mart with ``row_no``, which calculations along a series need to order repeated rows."""
-    return flag_features(price_features(stage_prices(raw))).select("row_no", *MART.names)
+def price_series(raw: DataFrame) -> Series:
+    """The mart as a series per symbol, for calculations that go further along it."""
+    return _feature_series(stage_prices(raw)).with_columns({"bull_signal_cross": bull_signal()})
 
 
 def price_mart(raw: DataFrame) -> DataFrame:
     """One row per raw row: its close, three moving averages, momentum and the bullish flag."""
-    return price_series(raw).drop("row_no")
+    return price_series(raw).rows().select(MART.names)
 
 
-def touched_series(raw: DataFrame, symbols: DataFrame) -> DataFrame:
+def bars_of_symbols(raw: DataFrame, symbols: DataFrame) -> DataFrame:
     """The staged rows of some distinct upper-case symbols: all that their indicators depend on."""
-    staged = stage_prices(raw)
-    return lookup_join(staged, symbols, profile_groups(staged, ["symbol"]), "left_semi")
+    return lookup_join(stage_prices(raw), symbols, ["symbol"], "left_semi")
 
 
 def newest_mart_rows(raw: DataFrame) -> DataFrame:
     """The last mart row of every series, without working out the earlier ones.
 
     Spark applies the limit on the rank before the shuffle, so a task passes on at most as many
-    rows per symbol as the longest average needs.
+    rows per symbol as the longest average needs, even of a hot symbol.
     """
-    backwards = Window.partitionBy("symbol").orderBy(
-        F.desc_nulls_first("price_date"), F.desc_nulls_first("close")
-    )
-    age, close = F.col("age"), F.col("close")
-    last_close = F.max(F.when(age == 1, close))
-    earlier_close = F.max(F.when(age == 1 + MOMENTUM_ROWS, close))
-    return flag_features(
+    by_symbol = Window.partitionBy("symbol")
+    backwards = by_symbol.orderBy(F.desc_nulls_first("price_date"), F.desc_nulls_first("close"))
+    recent = (
         stage_prices(raw)
         .withColumn("age", F.row_number().over(backwards))
-        .where(age <= max(AVERAGES.values()))
-        .groupBy("symbol")
-        .agg(
-            F.min_by("price_date", age).alias("price_date"),
-            last_close.alias("close"),
-            *(F.avg(F.when(age <= length, close)).alias(name) for name, length in AVERAGES.items()),
-            percent_change(earlier_close, last_close).alias("momentum_5d_pct"),
-        )
+        .where(F.col("age") <= max(AVERAGES.values()))
     )
+    newest = _add_indicators(recent, by_symbol.orderBy(F.desc("age"))).where("age = 1")
+    return flag_features(newest).select(MART.names)
+
+
+def _feature_series(staged: DataFrame) -> Series:
+    symbols = split_hot(staged.select("symbol", "price_date", "close"), ["symbol"])
+    series = in_order(symbols, [F.asc_nulls_last("price_date"), F.asc_nulls_last("close")])
+    return series.sliding(_add_indicators, before=max(AVERAGES.values()) - 1)
+
+
+def _add_indicators(rows: DataFrame, series: WindowSpec) -> DataFrame:
+    return moving_averages(rows, series, AVERAGES).withColumn("momentum_5d_pct", momentum(series))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import correlation
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import lookup_join, split_hot
 from candlewick.sources.scratch import materialize
 
 STRETCH_DAYS = 48
@@ -107,7 +107,7 @@ def _split_crowded(cells: DataFrame, limit: int) -> DataFrame:
     )
     shards = F.coalesce("shards", F.lit(1))
     return (
-        lookup_join(cells, crowded, profile_groups(cells, _CELL), "left")
+        lookup_join(cells, crowded, _CELL, "left")
         .withColumn("shard", F.pmod(F.xxhash64("symbol"), shards))
         .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
         .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
@@ -146,7 +146,8 @@ def _measure(candidates: DataFrame, series: DataFrame) -> DataFrame:
     paired = candidates
     for side in ("a", "b"):
         returns = series.select("symbol", "returns").toDF(f"symbol_{side}", side)
-        paired = lookup_join(paired, returns, profile_groups(candidates, [f"symbol_{side}"]), "inner")
+        by_symbol = split_hot(paired, [f"symbol_{side}"], like=candidates)
+        paired = by_symbol.lookup(returns, "inner").rows()
     by_day = F.map_zip_with("a", "b", lambda day, a, b: F.struct(a.alias("x"), b.alias("y")))
     return (
         paired.select("symbol_a", "symbol_b", F.inline(F.map_values(by_day)))

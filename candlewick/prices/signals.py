@@ -7,59 +7,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import growth, log_change, percent_change
-from candlewick.operators.ordered import max_before, number_rows, running_sum, with_neighbours
-from candlewick.operators.skew import profile_groups
+from candlewick.operators.ordered import Series
 from candlewick.schemas import MART
 
-_SERIES = ["symbol"]
 _FLAG = "bull_signal_cross"
+_STARTS_RUN = f"previous IS DISTINCT FROM {_FLAG}"
+_ENDS_RUN = f"following IS DISTINCT FROM {_FLAG}"
 
 
-def latest_signals(series: DataFrame) -> DataFrame:
+def latest_signals(series: Series) -> DataFrame:
     """Each symbol's newest mart row, with since when and for how many rows its flag has held."""
-    run_starts = ~F.col(_FLAG).eqNullSafe(F.col("previous"))
+    values = [name for name in MART.names if name != "symbol"]
+    run_start = F.when(F.expr(_STARTS_RUN), F.struct("row_no", "price_date"))
     return (
-        with_neighbours(series, _SERIES, "row_no", _FLAG, previous=-1)
+        _run_edges(series)
+        .rows()
         .groupBy("symbol")
-        .agg(
-            F.max(F.struct("row_no", *MART.names[1:])).alias("newest"),
-            F.max(F.when(run_starts, F.struct("row_no", "price_date"))).alias("start"),
-        )
+        .agg(F.max(F.struct("row_no", *values)).alias("newest"), F.max(run_start).alias("start"))
         .select(
             "symbol",
-            "newest.*",
+            *(f"newest.{name}" for name in values),
             F.col("start.price_date").alias("signal_since"),
             (F.col("newest.row_no") - F.col("start.row_no") + 1).alias("signal_rows"),
         )
-        .drop("row_no")
     )
 
 
-def signal_crossings(series: DataFrame) -> DataFrame:
+def signal_crossings(series: Series) -> DataFrame:
     """The rows at which the flag changes, numbered per symbol and marked ``up`` or ``down``."""
-    changes = with_neighbours(series, _SERIES, "row_no", _FLAG, previous=-1).where(
-        F.col(_FLAG) != F.col("previous")
-    )
-    return number_rows(changes, profile_groups(series, _SERIES), ["row_no"], "crossing_no").select(
-        "symbol",
-        F.col("crossing_no").cast("int"),
-        "price_date",
-        F.when(F.col(_FLAG) == 1, "up").otherwise("down").alias("direction"),
-        "close",
-        "sma_5",
-        "sma_20",
+    return (
+        series.with_neighbours(_FLAG, previous=-1)
+        .where(F.col(_FLAG) != F.col("previous"))
+        .running_sum(F.lit(1), "crossing_no")
+        .rows()
+        .select(
+            "symbol",
+            F.col("crossing_no").cast("int"),
+            "price_date",
+            F.when(F.col(_FLAG) == 1, "up").otherwise("down").alias("direction"),
+            "close",
+            "sma_5",
+            "sma_20",
+        )
     )
 
 
-def bullish_streaks(series: DataFrame) -> DataFrame:
-    """Every longest run of bullish rows, with its length, price change and whether it still lasts."""
-    starts, ends = (~F.col(side).eqNullSafe(1) for side in ("previous", "following"))
-    edges = with_neighbours(series, _SERIES, "row_no", _FLAG, previous=-1, following=1).where(
-        (F.col(_FLAG) == 1) & (starts | ends)
-    )
+def bullish_streaks(series: Series) -> DataFrame:
+    """Every longest run of bullish rows: its length, its price change and whether it still lasts."""
     edge = F.struct("row_no", "price_date", "close", "following")
     return (
-        running_sum(edges, profile_groups(series, _SERIES), ["row_no"], starts.cast("int"), "streak_no")
+        _run_edges(series)
+        .where(F.col(_FLAG) == 1)
+        .running_sum(F.expr(_STARTS_RUN).cast("int"), "streak_no")
+        .rows()
         .groupBy("symbol", "streak_no")
         .agg(F.min(edge).alias("first"), F.max(edge).alias("last"))
         .select(
@@ -74,11 +74,12 @@ def bullish_streaks(series: DataFrame) -> DataFrame:
     )
 
 
-def forward_returns(series: DataFrame, rows_ahead: int = 5) -> DataFrame:
+def forward_returns(series: Series, rows_ahead: int = 5) -> DataFrame:
     """Per month and flag value, the returns over the next rows. Both closes must be positive."""
     close, later = F.col("close"), F.col("later")
     return (
-        with_neighbours(series, _SERIES, "row_no", "close", later=rows_ahead)
+        series.with_neighbours("close", later=rows_ahead)
+        .rows()
         .where((close > 0) & (later > 0))
         .groupBy(F.trunc("price_date", "month").alias("month"), _FLAG)
         .agg(
@@ -89,24 +90,32 @@ def forward_returns(series: DataFrame, rows_ahead: int = 5) -> DataFrame:
     )
 
 
-def strategy_returns(series: DataFrame) -> DataFrame:
+def strategy_returns(series: Series) -> DataFrame:
     """Per symbol, the growth from holding throughout and from holding only after bullish rows.
 
     A step leads from one positive close to the next. Whether it is held depends on the flag at
     its start, so the strategy uses no later knowledge.
     """
-    priced = series.where("close > 0")
-    row = F.struct("row_no", "close", _FLAG)
-    steps = max_before(priced, profile_groups(series, _SERIES), ["row_no"], row, "start")
     held = F.col(f"start.{_FLAG}") == 1
-    held_return = F.when(held, log_change(F.col("start.close"), F.col("close"))).otherwise(0.0)
+    held_return = F.when(held, log_change(F.col("start.price"), F.col("price"))).otherwise(0.0)
+    first_price, last_price = F.min_by("start.price", "row_no"), F.max_by("price", "row_no")
     return (
-        steps.where("start IS NOT NULL")
+        series.where("close > 0")
+        .with_columns({"price": F.col("close").cast("double")})
+        .max_before(F.struct("row_no", "price", _FLAG), "start")
+        .rows()
+        .where("start IS NOT NULL")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_steps"),
             F.count_if(held).alias("n_held"),
-            growth(F.min_by("start.close", "row_no"), F.max_by("close", "row_no")).alias("hold_growth"),
+            growth(first_price, last_price).alias("hold_growth"),
             F.exp(F.sum(held_return)).alias("signal_growth"),
         )
     )
+
+
+def _run_edges(series: Series) -> Series:
+    """The first and last row of every run of equal flags, with the flags around them."""
+    flanked = series.with_neighbours(_FLAG, previous=-1, following=1)
+    return flanked.where(f"{_STARTS_RUN} OR {_ENDS_RUN}")

@@ -2,17 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.text import ticker_symbol
 from candlewick.functions.times import LOOKBACK_DAYS, in_lookback
-from candlewick.operators.skew import lookup_join, profile_groups
-
-
-def ticker_list(spark: SparkSession, tickers: str) -> DataFrame:
-    """One comma-separated list, in the form of the table of ticker lists."""
-    return spark.range(1).select(F.col("id").alias("list_id"), F.lit(tickers).alias("tickers"))
+from candlewick.operators.skew import lookup_join
 
 
 def ticker_mentions(lists: DataFrame) -> DataFrame:
@@ -21,15 +16,20 @@ def ticker_mentions(lists: DataFrame) -> DataFrame:
     return entries.select("list_id", ticker_symbol("entry").alias("symbol")).where("symbol <> ''")
 
 
+def listed_symbols(lists: DataFrame) -> DataFrame:
+    """Every ``symbol`` that some list names, once."""
+    return ticker_mentions(lists).select("symbol").distinct()
+
+
 def select_symbols(df: DataFrame, lists: DataFrame) -> DataFrame:
     """The rows of ``df`` whose symbol some list names."""
-    symbols = ticker_mentions(lists).select("symbol").distinct()
-    return lookup_join(df, symbols, profile_groups(df, ["symbol"]), "left_semi")
+    return lookup_join(df, listed_symbols(lists), ["symbol"], "left_semi")
 
 
 def listed_downloads(downloads: DataFrame, lists: DataFrame) -> DataFrame:
     """The downloads whose ticker some list names, in whatever case and padding."""
-    return select_symbols(downloads.withColumn("symbol", ticker_symbol("ticker")), lists).drop("symbol")
+    named = downloads.withColumn("symbol", ticker_symbol("ticker"))
+    return select_symbols(named, lists).drop("symbol")
 
 
 def ticker_selection(lists: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -65,5 +65,5 @@ def ticker_freshness(
     )
     age = F.datediff(F.lit(run_date), "last_date")
     status = F.when(age.isNull(), "never_loaded").when(age == 1, "fresh").otherwise("stale")
-    listed = ticker_mentions(lists).select("symbol").distinct()
-    return listed.join(loaded, "symbol", "left").fillna(0, ["recent_days"]).withColumn("status", status)
+    listed = listed_symbols(lists).join(loaded, "symbol", "left")
+    return listed.fillna(0, ["recent_days"]).withColumn("status", status)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators.ordered import Series
 from candlewick.prices import bars, dashboard, signals
 from candlewick.prices.mart import price_series
 from candlewick.queries.common import (
@@ -30,11 +31,18 @@ _FLAG_RUNS_SQL = f"""(
 
 
 def dashboard_series(
-    spark: SparkSession, data_dir: str, start: date | None = CHART_START, end: date | None = CHART_END
+    spark: SparkSession,
+    data_dir: str,
+    tickers: str | None = None,
+    start: date | None = CHART_START,
+    end: date | None = CHART_END,
 ) -> DataFrame:
-    """The points of the price, momentum and signal charts for the listed tickers."""
-    listed = Inputs(spark, data_dir).read("ticker_lists")
-    return dashboard.chart_series(_series(spark, data_dir), listed, start, end)
+    """The points of the price, momentum and signal charts.
+
+    They cover the comma-separated ``tickers``, or else all configured ones.
+    """
+    lists = Inputs(spark, data_dir).ticker_lists(tickers)
+    return dashboard.chart_series(_series(spark, data_dir).rows(), lists, start, end)
 
 
 DASHBOARD_SERIES_SQL = f"""
@@ -50,8 +58,7 @@ WHERE price_date BETWEEN DATE '{CHART_START}' AND DATE '{CHART_END}'
 
 def symbol_trend(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
     """All mart rows of one symbol, newest first."""
-    raw = Inputs(spark, data_dir).read("raw_prices").where(F.upper("symbol") == symbol)
-    return dashboard.symbol_trend(price_series(raw), symbol)
+    return dashboard.symbol_trend(Inputs(spark, data_dir).read("raw_prices"), symbol)
 
 
 SYMBOL_TREND_SQL = f"""
@@ -96,7 +103,7 @@ FROM {_CLOSING_ROWS_SQL} GROUP BY price_date"""
 
 def approx_momentum_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily percentile bands of momentum, as a backdrop for the momentum chart."""
-    return dashboard.momentum_bands(_series(spark, data_dir))
+    return dashboard.momentum_bands(_series(spark, data_dir).rows())
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,5 +188,5 @@ FROM (
 WHERE factor IS NOT NULL GROUP BY symbol"""
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+def _series(spark: SparkSession, data_dir: str) -> Series:
     return price_series(Inputs(spark, data_dir).read("raw_prices"))

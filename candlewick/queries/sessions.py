@@ -140,8 +140,7 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few session ids, typically robots, that hold a thousandth of all events or more."""
     events = Inputs(spark, data_dir).read("session_timestamp")
-    heavy = frequent_values(events, "sessionid", HEAVY_SESSION_SHARE)
-    return heavy.withColumnRenamed("n_rows", "estimated_rows")
+    return frequent_values(events, "sessionid", HEAVY_SESSION_SHARE)
 
 
 def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +167,7 @@ FROM {_USER_SESSIONS_SQL} GROUP BY userid"""
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of users, by the week and channel of their first session."""
-    return users.cohort_retention(_summary(spark, data_dir))
+    return users.cohort_retention(_starts(spark, data_dir))
 
 
 COHORT_RETENTION_SQL = f"""
@@ -185,7 +184,7 @@ GROUP BY cohort_week, first_channel, weeks_later, cohort_users"""
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between channels from one session to their next."""
-    return users.channel_transitions(*_inputs(spark, data_dir))
+    return users.channel_transitions(_starts(spark, data_dir))
 
 
 CHANNEL_TRANSITIONS_SQL = f"""
@@ -218,7 +217,7 @@ SELECT userid, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP
 
 def user_return_classifier(spark: SparkSession, data_dir: str, cutoff: date = RETURN_CUTOFF) -> DataFrame:
     """Each known user's chance of coming back within thirty days, beside what really happened."""
-    return scoring.return_scores(_summary(spark, data_dir), cutoff)
+    return scoring.return_scores(_starts(spark, data_dir), cutoff)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -226,5 +225,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return inputs.read("user_session_channel"), inputs.read("session_timestamp")
 
 
+def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.session_starts(*_inputs(spark, data_dir))
+
+
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.summarize_sessions(*_inputs(spark, data_dir))

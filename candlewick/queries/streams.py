@@ -52,7 +52,7 @@ def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version history kept from the stream of batches, with late versions fitted in by time."""
     warehouse = Warehouse.scratch(spark)
     prices.stream_timeline(warehouse, Inputs(spark, data_dir).stream("price_batches"))
-    return warehouse.table(prices.PRICE_TIMELINE).read().select(TIMELINE.names)
+    return warehouse.table(tables.PRICE_TIMELINE).read().select(TIMELINE.names)
 
 
 STREAM_PRICE_HISTORY_SQL = f"""
@@ -68,7 +68,7 @@ def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, raw="raw_prices")
     prices.stream_signals(warehouse, inputs.stream("price_batches"))
-    return warehouse.table(prices.LATEST_SIGNALS).read()
+    return warehouse.table(tables.LATEST_SIGNALS).read()
 
 
 STREAM_LATEST_SIGNALS_SQL = f"""
@@ -81,7 +81,7 @@ def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     channels, events = inputs.stream("user_session_channel"), inputs.stream("session_timestamp")
     sessions.stream_summary(warehouse, channels, events)
-    return warehouse.table(sessions.LIVE_SUMMARY).read().select(SESSION_SUMMARY.names)
+    return warehouse.table(tables.LIVE_SUMMARY).read().select(SESSION_SUMMARY.names)
 
 
 STREAM_SESSION_SUMMARY_SQL = SESSION_SUMMARY_SQL
@@ -92,7 +92,7 @@ def stream_channel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     channels, events = inputs.read("user_session_channel"), inputs.stream("session_timestamp")
     sessions.stream_hourly_traffic(warehouse, channels, events)
-    return warehouse.table(sessions.HOURLY_TRAFFIC).read()
+    return warehouse.table(tables.HOURLY_TRAFFIC).read()
 
 
 STREAM_CHANNEL_HOURLY_SQL = f"""

@@ -6,12 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A bar shrinks to a few bytes in a shuffle, yet its decimals are slow to work on. With Spark's
+    # minimum of 1 MB, a day's load would be left to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def start_spark(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the submitting environment decides."""
-    builder = SparkSession.builder.appName("candlewick").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("candlewick")
+    builder = builder.config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -31,6 +31,10 @@ BATCH_BAR = schema(schema(row_id=LONG, run_date=DATE), BAR)
 VERSION = schema(BAR, updated_at=TIME, valid_from=TIME, valid_to=TIME, scd_id=TEXT)
 TIMELINE = schema(UNSTAMPED_BAR, valid_from=TIME, valid_to=TIME)
 
+# Orders the loads of one key: by run, then by batch row or file, then by line.
+LOAD_RANK = "_load_rank"
+RANKED_BAR = schema(BAR, **{LOAD_RANK: schema(run_date=DATE, source_id=LONG, line_no=INT)})
+
 FEATURES = schema(
     symbol=TEXT,
     price_date=DATE,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.columns import stack
 from candlewick.operators.quality import DataQualityError, duplicate_keys
-from candlewick.sessions.summary import HAS_ID, session_spans
+from candlewick.operators.skew import lookup_join
+from candlewick.sessions.summary import HAS_ID
+from candlewick.sources.scratch import materialize
 
 
 def duplicate_sessions(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,7 +30,8 @@ def require_unique_sessions(name: str, df: DataFrame) -> None:
 
 def session_conflicts(channels: DataFrame, events: DataFrame) -> DataFrame:
     """The sessions that several users or channels claim, null being one, and their event counts."""
-    contested = (
+    # Stored first, so Spark knows their size and can spare the events a shuffle if they are few.
+    contested = materialize(
         channels.where(HAS_ID)
         .distinct()
         .groupBy("sessionid")
@@ -39,7 +42,12 @@ def session_conflicts(channels: DataFrame, events: DataFrame) -> DataFrame:
         )
         .where("n_pairs > 1")
     )
-    counts = session_spans(events).select("sessionid", "event_count")
+    counts = (
+        lookup_join(events.where(HAS_ID), contested, ["sessionid"], "left_semi")
+        .distinct()
+        .groupBy("sessionid")
+        .agg(F.count("*").alias("event_count"))
+    )
     return contested.join(counts, "sessionid", "left").fillna(0, ["event_count"])
 
 
@@ -49,13 +57,10 @@ def unmatched_sessions(tables: Mapping[str, DataFrame]) -> DataFrame:
     # Null ids never match, so they are grouped per table.
     own_nulls = F.when(F.col("sessionid").isNull(), F.col("table_name"))
     counts = [F.count_if(F.col("table_name") == name).alias(name) for name in tables]
+    only_table = F.coalesce(*(F.when(F.col(name) == F.col("n_rows"), name) for name in tables))
     return (
         ids.groupBy("sessionid", own_nulls)
         .agg(F.count("*").alias("n_rows"), *counts)
-        .select(
-            F.coalesce(*(F.when(F.col(name) == F.col("n_rows"), name) for name in tables)).alias("table_name"),
-            "sessionid",
-            "n_rows",
-        )
+        .select(only_table.alias("table_name"), "sessionid", "n_rows")
         .where("table_name IS NOT NULL")
     )

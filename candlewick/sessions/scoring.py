@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import seconds_between
 from candlewick.operators.learning import fit_logistic, logistic
-from candlewick.operators.ordered import max_before
-from candlewick.operators.skew import profile_groups
-from candlewick.sessions.summary import HAS_ID, distinct_events, session_owners
+from candlewick.operators.ordered import in_order
+from candlewick.sessions.summary import distinct_events, session_owners
 from candlewick.sessions.users import identified_sessions
 from candlewick.sources.scratch import materialize
 
@@ -22,6 +21,9 @@ ROBOT_GAP_SECONDS = 0.5
 # Timing counts in full only once a session has this many gaps between events.
 TELLING_GAPS = 10
 
+RETURN_FEATURES = ("frequency", "recent_frequency", "absence")
+RETURN_PENALTY = 0.01
+
 
 def robot_scores(channels: DataFrame, events: DataFrame) -> DataFrame:
     """The session summary with each session's timing traits, a ``robot_score`` and ``is_robot``.
@@ -30,58 +32,71 @@ def robot_scores(channels: DataFrame, events: DataFrame) -> DataFrame:
     that hardly vary, and gaps too short to read a page. Each gives a suspicion from 0 to 1, and the
     score is the chance that at least one is right. Above one half a session counts as a robot's.
     """
-    sessions = profile_groups(events.where(HAS_ID), ["sessionid"])
-    ts = F.col("ts")
-    traits = (
-        max_before(distinct_events(events), sessions, ["ts"], ts, "previous")
-        .withColumn("gap", seconds_between(F.col("previous"), ts).cast("double"))
-        .groupBy("sessionid")
-        .agg(
-            F.min(ts).alias("session_start"),
-            F.max(ts).alias("session_end"),
-            F.count("*").alias("event_count"),
-            F.zeroifnull(F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(ts))")))).alias("hours_of_day"),
-            F.avg("gap").alias("mean_gap_seconds"),
-            (F.stddev_samp("gap") / F.avg("gap")).alias("gap_variation"),
-        )
-    )
     evidence = F.least((F.col("event_count") - 1) / TELLING_GAPS, F.lit(1.0)) ** 2
     suspicions = [
-        _beyond(F.col("event_count"), ROBOT_EVENTS, 3),
-        _beyond(F.col("hours_of_day"), ROBOT_HOURS_OF_DAY, 10),
-        _beyond(F.col("gap_variation"), ROBOT_GAP_VARIATION, -4) * evidence,
-        _beyond(F.col("mean_gap_seconds"), ROBOT_GAP_SECONDS, -3) * evidence,
+        _beyond(F.col("event_count"), ROBOT_EVENTS, steepness=3),
+        _beyond(F.col("hours_of_day"), ROBOT_HOURS_OF_DAY, steepness=10),
+        _beyond(F.col("gap_variation"), ROBOT_GAP_VARIATION, steepness=-4) * evidence,
+        _beyond(F.col("mean_gap_seconds"), ROBOT_GAP_SECONDS, steepness=-3) * evidence,
     ]
     return (
         session_owners(channels)
-        .join(traits, "sessionid")
+        .join(_timing_traits(events), "sessionid")
         .withColumn("robot_score", 1 - prod(1 - suspicion for suspicion in suspicions))
         .withColumn("is_robot", F.col("robot_score") > 0.5)
     )
 
 
-def return_scores(summary: DataFrame, cutoff: date, days: int = 30) -> DataFrame:
-    """For users seen before ``cutoff``: ``p_return``, their chance of a session in the next ``days``.
+def return_scores(sessions: DataFrame, cutoff: date, days: int = 30) -> DataFrame:
+    """For users seen before ``cutoff``: ``p_return``, the chance of a session in the next ``days``.
 
     The model learns from the same question asked ``days`` earlier, so nothing from ``cutoff`` on
     enters it. ``came_back`` is what really happened, for judging the scores.
     """
-    starts = identified_sessions(summary).select("userid", F.col("session_start").cast("date").alias("day"))
     users = materialize(
-        starts.groupBy("userid").agg(
-            _habits(cutoff - timedelta(days), days).alias("earlier"), _habits(cutoff, days).alias("now")
+        identified_sessions(sessions)
+        .groupBy("userid")
+        .agg(
+            _habits(cutoff - timedelta(days), days).alias("earlier"),
+            _habits(cutoff, days).alias("now"),
         )
     )
-    earlier, now = (users.select(f"{view}.*").where("n_sessions > 0") for view in ("earlier", "now"))
-    p_return = fit_logistic(earlier, ["frequency", "recent_frequency", "absence"], "came_back", 0.01)
-    return users.where("now.n_sessions > 0").select("userid", "now.*").select(
-        "userid", "n_sessions", "came_back", p_return.alias("p_return")
+    earlier, now = (
+        users.select("userid", f"{view}.*").where("n_sessions > 0") for view in ("earlier", "now")
     )
+    p_return = fit_logistic(earlier, RETURN_FEATURES, "came_back", RETURN_PENALTY)
+    return now.select("userid", "n_sessions", "came_back", p_return.alias("p_return"))
+
+
+def _timing_traits(events: DataFrame) -> DataFrame:
+    """Per session: its span, the hours of the day that it uses, and the gaps between its events."""
+    ts = F.col("ts")
+    hours_used = F.bit_or(F.expr("shiftleft(1, hour(ts))"))
+    return (
+        in_order(distinct_events(events), ["ts"])
+        .max_before(ts, "previous")
+        .rows()
+        .withColumn("gap", seconds_between(F.col("previous"), ts))
+        .groupBy("sessionid")
+        .agg(
+            F.min(ts).alias("session_start"),
+            F.max(ts).alias("session_end"),
+            F.count("*").alias("event_count"),
+            F.zeroifnull(F.bit_count(hours_used)).alias("hours_of_day"),
+            F.avg("gap").alias("mean_gap_seconds"),
+            (F.stddev_samp("gap") / F.avg("gap")).alias("gap_variation"),
+        )
+    )
+
+
+def _beyond(value: Column, midpoint: float, steepness: float) -> Column:
+    """From 0 to 1 as ``value`` passes ``midpoint``: upwards, or downwards if steepness is negative."""
+    return F.zeroifnull(logistic(steepness * F.log(value / midpoint + 1e-9)))
 
 
 def _habits(cutoff: date, days: int) -> Column:
-    """An aggregate of a user's session days: what was known at ``cutoff``, and what followed."""
-    age = F.datediff(F.lit(cutoff), "day")
+    """An aggregate of a user's sessions: what was known at ``cutoff``, and what followed."""
+    age = F.datediff(F.lit(cutoff), F.col("session_start").cast("date"))
     n_sessions = F.count_if(age > 0)
     return F.struct(
         n_sessions.alias("n_sessions"),
@@ -90,8 +105,3 @@ def _habits(cutoff: date, days: int) -> Column:
         F.min(F.when(age > 0, age)).alias("absence"),
         F.bool_or(age.between(1 - days, 0)).cast("int").alias("came_back"),
     )
-
-
-def _beyond(value: Column, midpoint: float, steepness: float) -> Column:
-    """From 0 to 1 as ``value`` passes ``midpoint``, or falls below it if ``steepness`` is negative."""
-    return F.zeroifnull(logistic(steepness * F.log(value / midpoint + 1e-9)))

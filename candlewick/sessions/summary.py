@@ -4,17 +4,17 @@ Both inputs are reduced per session before they meet, so a session with many cha
 events never multiplies out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import lookup_join, profile_groups
+from candlewick.operators.skew import Split, split_hot
 from candlewick.schemas import SESSION_SUMMARY
 
 HAS_ID = "sessionid IS NOT NULL"
 
 
 def claim() -> Column:
-    """A channel row's claim on its session. The least wins: lowest user, then channel, nulls last."""
+    """A channel row's claim on its session. The least wins: by user, then channel, nulls last."""
     return F.struct(
         F.col("userid").isNull().alias("anonymous"),
         "userid",
@@ -29,20 +29,24 @@ def session_owners(channels: DataFrame) -> DataFrame:
     return winners.select("sessionid", "owner.userid", "owner.channel")
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+def distinct_events(events: DataFrame) -> Split:
     """Each event of a session once; its null times are one event.
 
-    The shuffle is by session and time, which spreads even a robot's session evenly.
+    An ordinary session is shuffled by its id, which also serves whatever is done per session next.
+    A robot's session sheds its copies first and is then spread by id and time.
     """
-    return events.where(HAS_ID).select("sessionid", "ts").distinct()
+    by_time = Window.partitionBy("sessionid").orderBy("ts")
+    is_first_copy = F.row_number().over(by_time) == F.rank().over(by_time)
+    return split_hot(events.where(HAS_ID).select("sessionid", "ts"), ["sessionid"]).map(
+        lambda rows: rows.withColumn("keep", is_first_copy).where("keep").drop("keep"),
+        lambda rows: rows.distinct(),
+    )
 
 
-def session_spans(events: DataFrame) -> DataFrame:
+def session_spans(events: DataFrame) -> Split:
     """Per session, its first and last time and its number of distinct events."""
-    return (
-        distinct_events(events)
-        .groupBy("sessionid")
-        .agg(
+    return distinct_events(events).map(
+        lambda rows: rows.groupBy("sessionid").agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count("*").alias("event_count"),
@@ -52,11 +56,17 @@ def session_spans(events: DataFrame) -> DataFrame:
 
 def summarize_sessions(channels: DataFrame, events: DataFrame) -> DataFrame:
     """One row per session that is in both tables: its owner, start, end and number of events."""
-    return session_owners(channels).join(session_spans(events), "sessionid").select(SESSION_SUMMARY.names)
+    owned = session_spans(events).lookup(session_owners(channels), "inner")
+    return owned.rows().select(SESSION_SUMMARY.names)
+
+
+def session_starts(channels: DataFrame, events: DataFrame) -> DataFrame:
+    """The summary's owners and starts alone. Repeats don't affect them, which saves their removal."""
+    starts = events.groupBy("sessionid").agg(F.min("ts").alias("session_start"))
+    return session_owners(channels).join(starts, "sessionid")
 
 
 def attributed_events(channels: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct events of known sessions, each with its session's user and channel."""
-    sessions = profile_groups(events.where(HAS_ID), ["sessionid"])
-    joined = lookup_join(distinct_events(events), session_owners(channels), sessions, "inner")
-    return joined.select("userid", "sessionid", "channel", "ts")
+    owned = distinct_events(events).lookup(session_owners(channels), "inner")
+    return owned.rows().select("userid", "sessionid", "channel", "ts")

@@ -21,7 +21,7 @@ def channel_daily_stats(summary: DataFrame) -> DataFrame:
             F.count_distinct("userid").alias("n_users"),
             F.count_if(F.col("event_count") == 1).alias("n_bounces"),
             F.sum("event_count").alias("n_events"),
-            (F.sum(_seconds()).cast("double") / F.count("*")).alias("mean_seconds"),
+            F.avg(_seconds()).alias("mean_seconds"),
         )
     )
 
@@ -30,7 +30,7 @@ def session_quantiles(summary: DataFrame, percentiles: tuple[int, ...] = (50, 90
     """Approximate percentiles of session length in seconds and of events, per channel."""
     measured = summary.where(HAS_START).select(
         "channel",
-        _seconds().cast("double").alias("seconds"),
+        _seconds().alias("seconds"),
         F.col("event_count").cast("double").alias("events"),
     )
     values = measured.unpivot("channel", None, "measure", "value")
@@ -46,6 +46,7 @@ def split_into_visits(events: DataFrame, idle_seconds: int = 30 * 60) -> DataFra
     """
     slots = (
         distinct_events(events.where("ts IS NOT NULL"))
+        .rows()
         .groupBy("sessionid", time_slot(F.col("ts"), idle_seconds).alias("slot"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
     )

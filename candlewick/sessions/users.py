@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import week_start
 from candlewick.operators.components import connected_components
-from candlewick.operators.ordered import max_before
-from candlewick.operators.skew import lookup_join, profile_groups
-from candlewick.sessions.summary import HAS_ID, session_owners, summarize_sessions
+from candlewick.operators.ordered import in_order
+from candlewick.operators.skew import lookup_join, split_hot
+from candlewick.sessions.summary import HAS_ID, session_owners
+from candlewick.sources.scratch import materialize
 
 HAS_USER = "userid IS NOT NULL"
 
@@ -15,9 +16,9 @@ HAS_USER = "userid IS NOT NULL"
 _SKETCH_BITS = 14
 
 
-def identified_sessions(summary: DataFrame) -> DataFrame:
+def identified_sessions(sessions: DataFrame) -> DataFrame:
     """The sessions that have both a user and a start."""
-    return summary.where(HAS_USER).where("session_start IS NOT NULL")
+    return sessions.where(HAS_USER).where("session_start IS NOT NULL")
 
 
 def channel_attribution(summary: DataFrame) -> DataFrame:
@@ -36,14 +37,14 @@ def channel_attribution(summary: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(summary: DataFrame) -> DataFrame:
+def cohort_retention(sessions: DataFrame) -> DataFrame:
     """The share of each cohort, by week and channel of the first session, active in later weeks.
 
     Both windows run over one row per week.
     """
     cohort = ["cohort_week", "first_channel"]
     active_weeks = (
-        identified_sessions(summary)
+        identified_sessions(sessions)
         .groupBy("userid", week_start(F.col("session_start")).alias("week"))
         .agg(F.min(_visit()).alias("visit"))
         .withColumn("first", F.min("visit").over(Window.partitionBy("userid")))
@@ -62,16 +63,19 @@ def cohort_retention(summary: DataFrame) -> DataFrame:
     )
 
 
-def channel_transitions(channels: DataFrame, events: DataFrame) -> DataFrame:
+def channel_transitions(sessions: DataFrame) -> DataFrame:
     """How often users go from one channel to another, or the same, in consecutive sessions."""
-    sessions = identified_sessions(summarize_sessions(channels, events)).select(
-        "userid", "session_start", "sessionid", "channel"
-    )
-    users = profile_groups(channels.where(HAS_USER), ["userid"])
+    # Stored, as sampling and sorting a hot user's sessions would otherwise build them again.
+    visits = materialize(identified_sessions(sessions).select("userid", _visit().alias("visit")))
     moves = (
-        max_before(sessions, users, ["session_start", "sessionid"], _visit(), "previous")
+        in_order(split_hot(visits, ["userid"]), ["visit"])
+        .with_neighbours("visit", previous=-1)
+        .rows()
         .where("previous IS NOT NULL")
-        .groupBy(F.col("previous.channel").alias("from_channel"), F.col("channel").alias("to_channel"))
+        .groupBy(
+            F.col("previous.channel").alias("from_channel"),
+            F.col("visit.channel").alias("to_channel"),
+        )
         .agg(F.count("*").alias("n_transitions"))
     )
     departures = F.sum("n_transitions").over(Window.partitionBy("from_channel"))
@@ -86,9 +90,10 @@ def active_users(
     Every day is sketched once. Longer windows are unions of those sketches, so their cost doesn't
     grow with the number of users.
     """
-    session_days = events.where("ts IS NOT NULL").select("sessionid", F.col("ts").cast("date").alias("day"))
     daily = (
-        session_days.distinct()
+        events.where("ts IS NOT NULL")
+        .select("sessionid", F.col("ts").cast("date").alias("day"))
+        .distinct()
         .join(session_owners(channels).where(HAS_USER), "sessionid")
         .groupBy("day")
         .agg(F.hll_sketch_agg("userid", _SKETCH_BITS).alias("users"))
@@ -118,14 +123,13 @@ def linked_users(channels: DataFrame) -> DataFrame:
         .agg(F.min("userid").alias("hub"), F.max("userid").alias("greatest"))
         .where("hub < greatest")
     )
-    links = lookup_join(shared, hubs, profile_groups(shared, ["sessionid"]), "inner")
+    links = lookup_join(shared, hubs, ["sessionid"], "inner")
     members = connected_components(links.select("userid", "hub")).toDF("userid", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    sized = lookup_join(members, sizes, profile_groups(members, ["group_id"]), "inner")
     return (
         claims.select("userid")
         .distinct()
-        .join(sized, "userid", "left")
+        .join(lookup_join(members, sizes, ["group_id"], "inner"), "userid", "left")
         .select(
             "userid",
             F.coalesce("group_id", "userid").alias("group_id"),

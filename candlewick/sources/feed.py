@@ -13,8 +13,8 @@ from candlewick.functions.parsing import parse_date, parse_measure
 from candlewick.functions.text import header_name, is_blank, position_of, ticker_symbol
 from candlewick.functions.times import LOOKBACK_DAYS, in_lookback
 from candlewick.operators.quality import has_null
-from candlewick.operators.skew import lookup_join, profile_groups
-from candlewick.schemas import BAR, MEASURE, MEASURES
+from candlewick.operators.skew import lookup_join
+from candlewick.schemas import BAR, MEASURES
 
 REQUIRED_MEASURES = ("open", "high", "low", "close")
 POSITIONS = {measure: f"{measure}_at" for measure in MEASURES}
@@ -40,12 +40,12 @@ def download_layouts(downloads: DataFrame) -> DataFrame:
 
 
 def triage_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every download's layout, with its ``n_rows`` and its ``status``: ``ok`` or why it is skipped.
+    """Every download's layout, ``n_rows`` and ``status``, which is ``ok`` or why it is skipped.
 
     A blank date costs only its line and a junk number only its cell, but an unreadable date means
     that the response isn't a price table, so the download is skipped whole.
     """
-    bad_date = parse_date("date_text").isNull() & ~is_blank("date_text")
+    bad_date = _line_date().isNull() & ~is_blank(F.col("date_text"))
     tallies = lines.groupBy("download_id").agg(
         F.count("*").alias("n_rows"), F.bool_or(bad_date).alias("has_bad_date")
     )
@@ -78,18 +78,16 @@ def feed_bars(
     A download without an adjusted close takes the close, and one without a volume takes zero. A
     null in a column that is present stays null.
     """
-    recent = lines.withColumn("price_date", parse_date("date_text")).where(
-        in_lookback(F.col("price_date"), run_date, lookback_days)
-    )
     usable = triaged.where("status = 'ok'").withColumn(
         POSITIONS["adj_close"], F.coalesce(POSITIONS["adj_close"], POSITIONS["close"])
     )
-    values = {measure: parse_measure(_cell(measure)) for measure in MEASURES}
-    values["volume"] = F.when(F.col(POSITIONS["volume"]).isNull(), F.lit(0).cast(MEASURE)).otherwise(
-        values["volume"]
-    )
+    cells = {measure: _cell(measure) for measure in MEASURES}
+    cells["volume"] = F.when(F.isnull(POSITIONS["volume"]), "0").otherwise(cells["volume"])
+    values = {measure: parse_measure(cell) for measure, cell in cells.items()}
     return (
-        lookup_join(recent, usable, profile_groups(lines, ["download_id"]), "inner")
+        _with_download(lines, usable)
+        .withColumn("price_date", _line_date())
+        .where(in_lookback(F.col("price_date"), run_date, lookback_days))
         .withColumns({**values, "ingested_at": F.col("fetched_at")})
         .select(*BAR.names, "download_id", "line_no")
     )
@@ -118,9 +116,13 @@ def value_report(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_date() -> Column:
+    return parse_date(F.col("date_text"))
+
+
 def _cell(measure: str) -> Column:
     return F.try_element_at("cells", POSITIONS[measure])
 
 
 def _with_download(lines: DataFrame, downloads: DataFrame) -> DataFrame:
-    return lookup_join(lines, downloads, profile_groups(lines, ["download_id"]), "inner")
+    return lookup_join(lines, downloads, ["download_id"], "inner")

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.schemas import INPUTS
 
@@ -10,6 +11,11 @@ from candlewick.schemas import INPUTS
 DEFAULT_BYTES_PER_INCREMENT = 256 * 2**30
 
 
+def ticker_list(spark: SparkSession, tickers: str) -> DataFrame:
+    """One comma-separated list, in the form of the table of ticker lists."""
+    return spark.range(1).select(F.col("id").alias("list_id"), F.lit(tickers).alias("tickers"))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with one Parquet file or folder ``<table>.parquet`` per input table."""
@@ -25,6 +31,10 @@ class Inputs:
         """All rows of a table."""
         return self.spark.read.schema(INPUTS[table]).parquet(self.path(table))
 
+    def ticker_lists(self, tickers: str | None = None) -> DataFrame:
+        """The configured ticker lists, unless a comma-separated ``tickers`` takes their place."""
+        return self.read("ticker_lists") if tickers is None else ticker_list(self.spark, tickers)
+
     def stream(self, table: str, files_per_increment: int | None = None) -> DataFrame:
         """A table's files as a stream, in their order of arrival."""
         reader = self.spark.readStream.schema(INPUTS[table])

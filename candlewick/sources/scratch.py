@@ -26,7 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
     return context.getCheckpointDir()

@@ -1,9 +1,9 @@
 """Parquet tables that change whole or not at all.
 
 Spark can neither merge into plain Parquet nor overwrite files that it is reading. So a change is
-written to a fresh folder, and only then does a small numbered note name the folders that now make
-up the table. Partitions that a change doesn't touch keep their folders. A failed write leaves no
-note, and readers of an earlier version are never disturbed. A table has one writer at a time.
+written to a fresh folder, and only then does a small numbered note point to the folders that now
+make up the table. Partitions that a change doesn't touch keep their folders. A failed write leaves
+no note, and readers of an earlier version are never disturbed. A table has one writer at a time.
 
 Every table also appears in the Spark catalog, as a view ``<namespace>.<table>`` of its folders.
 """
@@ -16,27 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlewick.operators.columns import conform, empty_frame
+from candlewick.operators.columns import conform, empty_frame, typed_columns
 from candlewick.operators.merge import upsert
 from candlewick.sources.folder import Folder
-from candlewick.sources.scratch import scratch_folder
+from candlewick.sources.scratch import materialize, scratch_folder
 
 _PARTITION = "part"
-_ONLY_PARTITION = "all"
-_UNDIVIDED = f"'{_ONLY_PARTITION}'"
+_WHOLE_TABLE = "all"
+
+Partitions = Collection[str] | None
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and layout.
 
-    ``partition_by`` is SQL that gives each row a plain, non-null word. ``sort_by`` orders the rows
-    of every write across its files.
+    ``partition_by`` is SQL that gives each row one of a few non-null numbers, dates or flags, whose
+    text names its partition. ``sort_by`` orders the rows of every write across its files. Columns
+    whose names start with an underscore are bookkeeping, and the catalog doesn't show them.
     """
 
     name: str
     schema: StructType
-    partition_by: str = _UNDIVIDED
+    partition_by: str | None = None
     sort_by: Sequence[str] = ()
 
 
@@ -47,6 +49,10 @@ class _Version:
     seed: str | None = None
     label: str | None = None
 
+    def folders(self, partitions: Partitions = None) -> list[str]:
+        names = sorted(self.partitions if partitions is None else partitions)
+        return [folder for name in names for folder in self.partitions.get(name, [])]
+
 
 class Warehouse:
     """A folder of tables and the catalog namespace that shows them; both are made if absent."""
@@ -92,8 +98,8 @@ class Table:
 
     @property
     def partition(self) -> Column:
-        """The partition that a row belongs to."""
-        return F.expr(self.spec.partition_by).cast("string")
+        """The value that decides a row's partition."""
+        return F.expr(self.spec.partition_by) if self.spec.partition_by else F.lit(_WHOLE_TABLE)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -103,6 +109,15 @@ class Table:
         """The label given to the latest change."""
         return self._current().label
 
+    def partitions(self) -> list[str]:
+        """The names of the partitions that have been written."""
+        return sorted(self._current().partitions)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that ``rows`` fall into."""
+        values = rows.select(self.partition.alias(_PARTITION)).distinct()
+        return sorted(name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect())
+
     def create_if_absent(self, seed: str | None = None) -> "Table":
         """Make sure that the table exists and is in the catalog. Existing rows are left alone.
 
@@ -115,7 +130,7 @@ class Table:
             self._switch_to(_Version(1, seed=seed and Folder(self._spark, seed).uri()))
         return self
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of the table, or of some partitions. Later changes don't affect them."""
         version = self._current()
         rows = self._scan(version, partitions)
@@ -123,11 +138,7 @@ class Table:
             return rows.where(self.partition.isin(*partitions))
         return rows
 
-    def partitions(self) -> list[str]:
-        """The names of the partitions that have been written."""
-        return sorted(self._current().partitions)
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Replace the whole table, or some partitions, by ``rows``."""
         if partitions is None or not self._current().seed:
             self.rewrite(lambda _: rows, partitions)
@@ -138,7 +149,7 @@ class Table:
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[str] | None = None,
+        partitions: Partitions = None,
         label: str | None = None,
     ) -> None:
         """Replace the rows of ``partitions``, or of all, by what ``change`` makes of them.
@@ -154,50 +165,43 @@ class Table:
         self._switch_to(_Version(version.number + 1, folders, label=label))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Merge in one row per key. All rows of a key, stored or new, must share a partition."""
+        """Merge in one row per key. All rows of a key, stored or new, must share a partition.
+
+        ``rows`` is computed exactly once.
+        """
         if not self.exists():
             self.replace(rows)
-        elif touched := self.partitions_of(rows):
-            typed = conform(rows, self.spec.schema)
-            self.rewrite(lambda stored: upsert(stored, typed, keys), touched)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that ``rows`` fall into."""
-        if self.spec.partition_by == _UNDIVIDED:
-            return [_ONLY_PARTITION]
-        return rows.agg(F.collect_set(self.partition)).first()[0]
+            return
+        staged = materialize(conform(rows, self.spec.schema))
+        if touched := self.partitions_of(staged):
+            self.rewrite(lambda stored: upsert(stored, staged, keys), touched)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer uses, for a retention job to remove."""
-        in_use = set(self._paths(self._current()))
-        writes = (f"{self._data}/{name}" for name in Folder(self._spark, self._data).names())
-        folders = (f"{at}/{name}" for at in writes for name in Folder(self._spark, at).names())
-        return [folder for folder in folders if folder not in in_use]
+        """The writes that the current version no longer uses, for a retention job to remove."""
+        in_use = {folder.partition("/")[0] for folder in self._current().folders()}
+        writes = Folder(self._spark, self._data).names()
+        return [f"{self._data}/{name}" for name in writes if name not in in_use]
 
     def _current(self) -> _Version:
         notes = self._notes.names()
         return _Version(**self._notes.read_note(notes[-1])) if notes else _Version()
 
-    def _folders(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
-        names = version.partitions if partitions is None else partitions
-        return [folder for name in sorted(names) for folder in version.partitions.get(name, [])]
-
-    def _paths(self, version: _Version, partitions: Collection[str] | None = None) -> list[str]:
-        if version.seed:
-            return [version.seed]
-        return [f"{self._data}/{folder}" for folder in self._folders(version, partitions)]
-
-    def _scan(self, version: _Version, partitions: Collection[str] | None) -> DataFrame:
-        if paths := self._paths(version, partitions):
+    def _scan(self, version: _Version, partitions: Partitions) -> DataFrame:
+        own = [f"{self._data}/{folder}" for folder in version.folders(partitions)]
+        if paths := [version.seed] if version.seed else own:
             return self._spark.read.schema(self.spec.schema).parquet(*paths)
         return empty_frame(self._spark, self.spec.schema)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write to a fresh folder, and return where each partition went."""
         name = uuid4().hex
-        laid_out = conform(rows, self.spec.schema).withColumn(_PARTITION, self.partition)
+        division = {_PARTITION: self.partition} if self.spec.partition_by else {}
+        laid_out = conform(rows, self.spec.schema).withColumns(division)
         if self.spec.sort_by:
-            laid_out = laid_out.orderBy(_PARTITION, *self.spec.sort_by)
-        laid_out.write.partitionBy(_PARTITION).parquet(f"{self._data}/{name}")
+            laid_out = laid_out.orderBy(*division, *self.spec.sort_by)
+        laid_out.write.partitionBy(*division).parquet(f"{self._data}/{name}")
+        if not division:
+            return {_WHOLE_TABLE: [name]}
         written = Folder(self._spark, f"{self._data}/{name}").names()
         return {folder.removeprefix(f"{_PARTITION}="): [f"{name}/{folder}"] for folder in written}
 
@@ -206,11 +210,11 @@ class Table:
         self._show(version)
 
     def _show(self, version: _Version) -> None:
-        if folders := self._folders(version):
-            query = f"SELECT * FROM parquet.`{self._data}/{{{','.join(folders)}}}`"
-        elif version.seed:
-            query = f"SELECT * FROM parquet.`{version.seed}`"
+        shown = StructType([f for f in self.spec.schema if not f.name.startswith("_")])
+        if version.seed or version.folders():
+            path = version.seed or f"{self._data}/{{{','.join(version.folders())}}}"
+            present, source = shown.names, f"FROM parquet.`{path}`"
         else:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.spec.schema)
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        self._warehouse.create_view(self.spec.name, query)
+            present, source = [], "WHERE false"
+        columns = ", ".join(typed_columns(shown, present))
+        self._warehouse.create_view(self.spec.name, f"SELECT {columns} {source}")

@@ -1,7 +1,8 @@
-"""Running a stream increment by increment."""
+"""Running a stream increment by increment, and letting each of its rows through only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlewick.sources.warehouse import Warehouse
@@ -20,26 +21,18 @@ def drain(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, int], object],
     output_mode: str = "append",
 ) -> None:
     """Pass everything that has arrived to ``apply`` in numbered increments, then return.
 
     Progress is checkpointed in the warehouse under ``name``. After a stop, the last increment may
-    be passed again, so applying one twice must do no harm.
+    be passed again, so applying one twice must do no harm. A stream with state saves it as its
+    increment is computed, so ``apply`` has to compute all of such an increment.
     """
-
-    def apply_once_computed(increment: DataFrame, number: int) -> None:
-        increment.persist()
-        try:
-            increment.count()
-            apply(increment, number)
-        finally:
-            increment.unpersist()
-
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_once_computed)
+        .foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(availableNow=True)
     )
@@ -54,3 +47,18 @@ def drain(
         for key in added:
             conf.unset(key)
     query.awaitTermination()
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however long after it a copy comes.
+
+    Spark shuffles every row to the state that remembers it. Copies within an Arrow batch are
+    dropped before that, so a flood of one row doesn't land on one task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()

@@ -1,48 +1,31 @@
 """Streams of bars. The stored tables are their only state."""
 
-from collections.abc import Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlewick import schemas as s
 from candlewick.history.versions import fit_versions
-from candlewick.operators.quality import has_null
 from candlewick.plans import tables
-from candlewick.plans.load import FILE_ORDER, merge_bars, screen_files, set_keyless_aside
-from candlewick.prices.bars import LOAD_ORDER
-from candlewick.prices.mart import newest_mart_rows, touched_series
-from candlewick.runtime import side_by_side
-from candlewick.sources.warehouse import TableSpec, Warehouse
+from candlewick.plans.load import merge_batches, merge_files
+from candlewick.plans.models import symbols_in
+from candlewick.prices.mart import bars_of_symbols, newest_mart_rows
+from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.increments import drain
 
-# The raw table as streams see it. A streamed bar remembers the load that it came from, so that an
-# older load which arrives later can't overwrite it. Batch jobs don't read that column.
-_LOAD_RANK = s.schema(run_date=s.DATE, source_id=s.LONG, line_no=s.INT)
-RANKED_PRICES = replace(tables.RAW_PRICES, schema=s.schema(s.BAR, load_rank=_LOAD_RANK))
-
-PRICE_TIMELINE = replace(tables.RAW_PRICES, name="price_timeline", schema=s.schema(s.TIMELINE, row_id=s.LONG))
-LATEST_SIGNALS = TableSpec("latest_signals", s.MART)
-
 
 def stream_upserts(warehouse: Warehouse, batches: DataFrame) -> None:
     """Keep the raw table current from a stream of batch rows; the last load of a key wins."""
-    drain(warehouse, "price_upserts", batches, lambda rows, _: _load_increment(warehouse, rows))
+    raw = warehouse.table(tables.RANKED_PRICES)
+    drain(warehouse, "price_upserts", batches, lambda rows, _: merge_batches(warehouse, raw, rows))
 
 
 def stream_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Load hand-off files as they land. A rejected file is set aside and doesn't stop the stream."""
-
-    def load(landed: DataFrame, _: int) -> None:
-        _merge_ranked(warehouse, screen_files(warehouse, landed), FILE_ORDER)
-
-    drain(warehouse, "file_loads", files, load)
+    raw = warehouse.table(tables.RANKED_PRICES)
+    drain(warehouse, "file_loads", files, lambda landed, _: merge_files(warehouse, raw, landed))
 
 
 def stream_timeline(warehouse: Warehouse, batches: DataFrame) -> None:
     """Keep a version of every bar per load time, fitting late ones between those already stored."""
-    timeline = warehouse.table(PRICE_TIMELINE)
+    timeline = warehouse.table(tables.PRICE_TIMELINE)
 
     def fit(rows: DataFrame, _: int) -> None:
         timeline.rewrite(lambda stored: fit_versions(stored, rows), timeline.partitions_of(rows))
@@ -53,29 +36,22 @@ def stream_timeline(warehouse: Warehouse, batches: DataFrame) -> None:
 def stream_signals(warehouse: Warehouse, batches: DataFrame) -> None:
     """Keep the raw table current, and with it the newest mart row of every symbol.
 
-    The first run covers all stored symbols. After that, only those in an increment are recomputed.
+    The signal table starts with all stored symbols. After that, only the symbols in an increment
+    are recomputed.
     """
-    raw, signals = warehouse.table(tables.RAW_PRICES), warehouse.table(LATEST_SIGNALS)
-    if not signals.exists():
+    raw, signals = warehouse.table(tables.RANKED_PRICES), warehouse.table(tables.LATEST_SIGNALS)
+
+    def create_signals() -> None:
         signals.replace(newest_mart_rows(raw.read()))
 
     def refresh(rows: DataFrame, _: int) -> None:
-        _load_increment(warehouse, rows)
-        symbols = rows.select(F.upper("symbol").alias("symbol")).distinct()
-        signals.upsert(newest_mart_rows(touched_series(raw.read(), symbols)), ["symbol"])
+        merge_batches(warehouse, raw, rows)
+        if signals.exists():
+            changed = bars_of_symbols(raw.read(), symbols_in(rows))
+            signals.upsert(newest_mart_rows(changed), ["symbol"])
+        else:
+            create_signals()
 
     drain(warehouse, "latest_signals", batches, refresh)
-
-
-def _load_increment(warehouse: Warehouse, rows: DataFrame) -> None:
-    keyed = rows.where(~has_null(s.BAR_KEY)).withColumn("line_no", F.lit(0))
-    side_by_side(
-        warehouse.spark,
-        lambda: _merge_ranked(warehouse, keyed, [*LOAD_ORDER, "line_no"]),
-        lambda: set_keyless_aside(warehouse, rows),
-    )
-
-
-def _merge_ranked(warehouse: Warehouse, bars: DataFrame, order: Sequence[str]) -> None:
-    ranked = bars.select(*s.BAR.names, F.struct(*order).cast(_LOAD_RANK).alias("load_rank"))
-    merge_bars(warehouse.table(RANKED_PRICES), ranked, ["load_rank"], rank="load_rank")
+    if not signals.exists():
+        create_signals()

@@ -7,18 +7,12 @@ state store. An increment then costs lookups for its own rows only, not a scan o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick import schemas as s
 from candlewick.functions.times import hour_start
+from candlewick.plans import tables
 from candlewick.sessions.summary import HAS_ID, claim, session_owners
-from candlewick.sources.warehouse import TableSpec, Warehouse
-from candlewick.streaming.increments import drain
-
-# The day on which the stream first saw a session never changes, and most of a session's rows come
-# soon after it. Days whose sessions an increment doesn't touch aren't rewritten.
-LIVE_SUMMARY = TableSpec("live_session_summary", s.schema(s.SESSION_SUMMARY, arrived_on=s.DATE), "arrived_on")
-HOURLY_TRAFFIC = TableSpec(
-    "hourly_traffic", s.schema(hour_start=s.TIME, channel=s.TEXT, n_events=s.LONG, n_sessions=s.LONG)
-)
+from candlewick.sources.scratch import materialize
+from candlewick.sources.warehouse import Warehouse
+from candlewick.streaming.increments import drain, first_sightings
 
 
 def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame) -> None:
@@ -28,7 +22,7 @@ def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame)
     side comes first and nothing multiplies out. A session is stored once both sides have been seen.
     """
     claims = channels.where(HAS_ID).select("sessionid", claim().alias("claim"))
-    sightings = events.where(HAS_ID).dropDuplicates(["sessionid", "ts"])
+    sightings = first_sightings(events.where(HAS_ID).select("sessionid", "ts"))
     sessions = (
         claims.unionByName(sightings, allowMissingColumns=True)
         .withColumn("today", F.current_date())
@@ -44,7 +38,7 @@ def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame)
 
     def store(changed: DataFrame, _: int) -> None:
         complete = changed.where("owner IS NOT NULL AND event_count > 0").select("*", "owner.*")
-        warehouse.table(LIVE_SUMMARY).upsert(complete, ["sessionid"])
+        warehouse.table(tables.LIVE_SUMMARY).upsert(complete, ["sessionid"])
 
     drain(warehouse, "session_summary", sessions, store, output_mode="update")
 
@@ -59,25 +53,28 @@ def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: Dat
         F.struct(F.lit(True).alias("is_event"), F.col("ts").alias("at")),
         F.struct(F.lit(False).alias("is_event"), hour_start(F.col("ts")).alias("at")),
     )
-    news = events.where(HAS_ID).where("ts IS NOT NULL").select("sessionid", F.inline(facts)).dropDuplicates()
-    traffic = warehouse.table(HOURLY_TRAFFIC)
-    counts = ("n_events", "n_sessions")
+    timed = events.where(HAS_ID).where("ts IS NOT NULL")
+    traffic = warehouse.table(tables.HOURLY_TRAFFIC)
 
     def add(new_facts: DataFrame, number: int) -> None:
-        # Adding isn't repeatable, so the table's label says which increment it already includes.
-        if traffic.label() == str(number):
-            return
-        added = (
-            new_facts.groupBy("sessionid", hour_start(F.col("at")).alias("hour_start"))
-            .agg(F.count_if("is_event").alias("n_events"), F.count_if(~F.col("is_event")).alias("n_sessions"))
-            .join(session_owners(channels), "sessionid")
-            .select(HOURLY_TRAFFIC.schema.names)
-        )
-        traffic.rewrite(
-            lambda stored: stored.union(added)
-            .groupBy("hour_start", "channel")
-            .agg(*(F.sum(name).alias(name) for name in counts)),
-            label=str(number),
+        per_session = materialize(
+            new_facts.groupBy("sessionid", hour_start(F.col("at")).alias("hour_start")).agg(
+                F.count_if("is_event").alias("n_events"),
+                F.count_if(~F.col("is_event")).alias("n_sessions"),
+            )
         )
+        # Adding isn't repeatable, so the table's label says which increment it already includes.
+        if traffic.label() != str(number):
+            added = per_session.join(session_owners(channels), "sessionid")
+            traffic.rewrite(lambda stored: _add_counts(stored, added), label=str(number))
 
-    drain(warehouse, "hourly_traffic", news, add)
+    new_facts = first_sightings(timed.select("sessionid", F.inline(facts)))
+    drain(warehouse, "hourly_traffic", new_facts, add)
+
+
+def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return (
+        stored.union(added.select(stored.columns))
+        .groupBy("hour_start", "channel")
+        .agg(F.sum("n_events").alias("n_events"), F.sum("n_sessions").alias("n_sessions"))
+    )
