@@ -3,14 +3,15 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.functions.times import LOOKBACK_DAYS
 from candlewick.operators.quality import DataQualityError
 from candlewick.plans import daily, history, ingest, load, models, sessions, tables
+from candlewick.queries.registry import all_queries
 from candlewick.runtime import start_spark
 from candlewick.sources.exports import as_downloads, read_export
 from candlewick.sources.handoff import landed_files
@@ -21,48 +22,47 @@ from candlewick.streaming import sessions as session_streams
 
 log = logging.getLogger(__name__)
 
-# Jobs that take only input tables: each with its function and those tables.
-BATCH_JOBS = {
-    "load-files": (load.load_files, "price_files"),
-    "load-batches": (load.load_batches, "price_batches"),
-    "load-runs": (load.load_runs_strictly, "price_batches"),
-    "reload-lookback": (load.reload_lookback, "price_batches"),
-    "refresh-mart": (models.load_and_refresh_mart, "price_batches"),
-    "build-models": (models.build_models,),
-    "transform": (models.transform,),
-    "snapshot": (history.snapshot,),
-    "edit-history": (history.edit_history, "history_edits"),
-    "backfill-history": (history.backfill_history, "price_batches"),
-    "compact-history": (history.compact_history,),
-    "sessions": (sessions.build_session_summary, "user_session_channel", "session_timestamp"),
-}
 
-# Streaming jobs: each with its function, its fixed tables and its streamed tables.
-STREAM_JOBS = {
-    "stream-upserts": (price_streams.stream_upserts, [], ["price_batches"]),
-    "stream-files": (price_streams.stream_files, [], ["price_files"]),
-    "stream-timeline": (price_streams.stream_timeline, [], ["price_batches"]),
-    "stream-signals": (price_streams.stream_signals, [], ["price_batches"]),
-    "stream-sessions": (
-        session_streams.stream_summary,
-        [],
-        ["user_session_channel", "session_timestamp"],
-    ),
-    "stream-traffic": (
-        session_streams.stream_hourly_traffic,
-        ["user_session_channel"],
-        ["session_timestamp"],
-    ),
+@dataclass(frozen=True)
+class TableJob:
+    """A job that takes a warehouse, then some input tables as they are, then some as streams."""
+
+    run: Callable
+    reads: Sequence[str] = ()
+    streams: Sequence[str] = ()
+
+
+_CHANNELS, _EVENTS = "user_session_channel", "session_timestamp"
+
+TABLE_JOBS = {
+    "load-files": TableJob(load.load_files, ["price_files"]),
+    "load-batches": TableJob(load.load_batches, ["price_batches"]),
+    "load-runs": TableJob(load.load_runs_strictly, ["price_batches"]),
+    "reload-lookback": TableJob(load.reload_lookback, ["price_batches"]),
+    "refresh-mart": TableJob(models.load_and_refresh_mart, ["price_batches"]),
+    "build-models": TableJob(models.build_models),
+    "transform": TableJob(models.transform),
+    "snapshot": TableJob(history.snapshot),
+    "edit-history": TableJob(history.edit_history, ["history_edits"]),
+    "backfill-history": TableJob(history.backfill_history, ["price_batches"]),
+    "compact-history": TableJob(history.compact_history),
+    "sessions": TableJob(sessions.build_session_summary, [_CHANNELS, _EVENTS]),
+    "stream-upserts": TableJob(price_streams.stream_upserts, streams=["price_batches"]),
+    "stream-files": TableJob(price_streams.stream_files, streams=["price_files"]),
+    "stream-timeline": TableJob(price_streams.stream_timeline, streams=["price_batches"]),
+    "stream-signals": TableJob(price_streams.stream_signals, streams=["price_batches"]),
+    "stream-sessions": TableJob(session_streams.stream_summary, streams=[_CHANNELS, _EVENTS]),
+    "stream-traffic": TableJob(session_streams.stream_hourly_traffic, [_CHANNELS], [_EVENTS]),
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand. The exit status is 1 if a check or the order of runs stopped it."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlewick").setLevel(logging.INFO)
     try:
-        args.run(start_spark(args.master), args)
+        args.run(spark or start_spark(args.master), args)
     except (DataQualityError, daily.RunOrderError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
@@ -76,16 +76,16 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
         warehouse.table(spec).create_if_absent(inputs.path(spec.name))
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Clean one run's downloads and upsert them into the raw table."""
-    ingest.ingest(_warehouse(spark, args), _feed(spark, args), args.run_date)
-
-
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Ingest, build and test the models, and snapshot; resumes after a stop."""
     daily.run_day(_warehouse(spark, args), _feed(spark, args), args.run_date)
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Clean one run's downloads and upsert them into the raw table."""
+    ingest.ingest(_warehouse(spark, args), _feed(spark, args), args.run_date)
+
+
 def _ingest_exports(spark: SparkSession, args: Namespace) -> None:
     """Like ingest, from provider exports that lie as CSV or Parquet files."""
     exports = [read_export(spark, path, args.format) for path in args.paths]
@@ -100,19 +100,33 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
     load.load_files(_warehouse(spark, args), landed_files(spark, args.path))
 
 
+def _table_job(spark: SparkSession, args: Namespace) -> None:
+    job, inputs = TABLE_JOBS[args.command], Inputs(spark, args.inputs)
+    job.run(_warehouse(spark, args), *map(inputs.read, job.reads), *map(inputs.stream, job.streams))
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL on the stored tables."""
+    warehouse = _warehouse(spark, args)
+    for table in map(warehouse.table, tables.ALL):
+        if table.exists():
+            table.create_if_absent()
+    if warehouse.table(tables.RAW_PRICES).exists():
+        models.create_staging_view(warehouse)
+    spark.catalog.setCurrentDatabase(f"`{warehouse.namespace}`")
+    _deliver(spark.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a function of candlewick.queries, such as dashboard.latest_signals."""
-    result = args.query(spark, args.inputs)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    """Run a ready-made report on the input tables, such as latest_signals."""
+    _deliver(args.query(spark, args.inputs), args)
 
 
-def _run_job(spark: SparkSession, args: Namespace) -> None:
-    inputs = Inputs(spark, args.inputs)
-    sources = [*map(inputs.read, args.fixed), *map(inputs.stream, args.streamed)]
-    args.job(_warehouse(spark, args), *sources)
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table uses any longer. Run it while no job is writing."""
+    for table in map(_warehouse(spark, args).table, tables.ALL):
+        for folder in table.superseded_folders():
+            print(folder)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -123,50 +137,58 @@ def _feed(spark: SparkSession, args: Namespace) -> ingest.Feed:
     return ingest.Feed.landed(Inputs(spark, args.inputs), args.tickers, args.lookback_days)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _named_query(name: str) -> Callable:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(import_module(f"candlewick.queries.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise ArgumentTypeError(f"there is no query {name}") from None
+    queries = all_queries()
+    if name not in queries:
+        raise ArgumentTypeError(f"choose from {', '.join(sorted(queries))}")
+    return queries[name]
 
 
 def _parser() -> ArgumentParser:
+    def options() -> ArgumentParser:
+        return ArgumentParser(add_help=False)
+
+    inputs, warehouse, run, output = options(), options(), options(), options()
+    inputs.add_argument("--inputs", required=True, help="folder of the input tables")
+    warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    warehouse.add_argument("--namespace", default="candlewick", help="where SQL finds them")
+    today = datetime.now(UTC).date()
+    run.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
+    run.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    output.add_argument("--output", help="a new Parquet folder; otherwise the first rows are shown")
+
     parser = ArgumentParser(prog="candlewick", description="Price and session jobs on Spark.")
+    parser.set_defaults(inputs=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *folders: str, **defaults) -> ArgumentParser:
-        summary = defaults.get("job", run).__doc__.splitlines()[0]
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(run=run, inputs=None, **defaults)
+    def command(name: str, action: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        documented = TABLE_JOBS[name].run if name in TABLE_JOBS else action
+        summary = documented.__doc__.splitlines()[0]
+        sub = commands.add_parser(name, parents=shared, help=summary, description=summary)
         sub.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
-        if "inputs" in folders:
-            sub.add_argument("--inputs", required=True, help="folder of the input tables")
-        if "warehouse" in folders:
-            sub.add_argument("--warehouse", required=True, help="folder of the stored tables")
-            sub.add_argument("--namespace", default="candlewick", help="where SQL finds them")
-        return sub
-
-    def dated(sub: ArgumentParser, tickers_required: bool = False) -> ArgumentParser:
-        today = datetime.now(UTC).date()
-        sub.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
-        sub.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
-        sub.add_argument("--tickers", required=tickers_required, help="separated by commas")
+        sub.set_defaults(run=action)
         return sub
 
-    command("adopt", _adopt, "inputs", "warehouse")
-    dated(command("daily", _daily, "inputs", "warehouse"))
-    dated(command("ingest", _ingest, "inputs", "warehouse"))
-    exports = dated(command("ingest-exports", _ingest_exports, "warehouse"), tickers_required=True)
+    command("adopt", _adopt, inputs, warehouse)
+    for name, action in (("daily", _daily), ("ingest", _ingest)):
+        sub = command(name, action, inputs, warehouse, run)
+        sub.add_argument("--tickers", help="separated by commas; default: the ticker lists")
+    exports = command("ingest-exports", _ingest_exports, warehouse, run)
+    exports.add_argument("--tickers", required=True, help="separated by commas")
     exports.add_argument("--format", choices=("csv", "parquet"), default="csv")
     exports.add_argument("paths", nargs="+", help="one path per layout")
-    command("load-csv", _load_csv, "warehouse").add_argument("path")
-    for name, (job, *fixed) in BATCH_JOBS.items():
-        folders = ("inputs", "warehouse") if fixed else ("warehouse",)
-        command(name, _run_job, *folders, job=job, fixed=fixed, streamed=[])
-    for name, (job, fixed, streamed) in STREAM_JOBS.items():
-        command(name, _run_job, "inputs", "warehouse", job=job, fixed=fixed, streamed=streamed)
-    query = command("query", _query, "inputs")
-    query.add_argument("query", type=_named_query)
-    query.add_argument("--output", help="a new Parquet folder; otherwise the first rows are shown")
+    command("load-csv", _load_csv, warehouse).add_argument("path")
+    for name, job in TABLE_JOBS.items():
+        folders = [inputs, warehouse] if job.reads or job.streams else [warehouse]
+        command(name, _table_job, *folders)
+    command("sql", _sql, warehouse, output).add_argument("statement")
+    command("query", _query, inputs, output).add_argument("query", type=_named_query)
+    command("superseded", _superseded, warehouse)
     return parser

@@ -28,4 +28,5 @@ def csv_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

@@ -1,5 +1,6 @@
 """Reading the history: past states, real revisions, and whether it holds together."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ IS_SOUND = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_fro
 
 
 def prices_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The bars as the history knew them at ``moment``. Of overlapping versions, the newest counts."""
+    """The bars as the history knew them at ``moment``. Of overlapping versions, the newest wins."""
     started = F.col("valid_from") <= instant(moment)
     lasting = F.expr(IS_OPEN) | (F.col("valid_to") > instant(moment))
     valid = history.where(started & lasting).select(*UNSTAMPED_BAR.names, "valid_from")
@@ -75,6 +76,31 @@ def price_revisions(history: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(history: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
+    """For each lookback in days, the share of past revisions that were young enough to be caught.
+
+    Every run reloads and versions its whole lookback, so this shows what a shorter and cheaper one
+    would have missed.
+    """
+    age = F.datediff(F.col("revised_at").cast("date"), "price_date")
+    tallies = [
+        F.struct(
+            F.lit(days).alias("lookback_days"),
+            F.count("*").alias("n_revisions"),
+            F.count_if(age <= days).alias("n_caught"),
+        )
+        for days in lookbacks
+    ]
+    return (
+        price_revisions(history)
+        .select(*BAR_KEY, "revised_at")
+        .distinct()
+        .agg(F.array(*tallies).alias("tallies"))
+        .select(F.inline("tallies"))
+        .withColumn("caught_share", F.try_divide("n_caught", "n_revisions"))
+    )
+
+
 def compact_versions(history: DataFrame) -> DataFrame:
     """The sound versions, with those of equal values merged wherever they touch or overlap.
 

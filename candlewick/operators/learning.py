@@ -17,7 +17,9 @@ def logistic(score: Column) -> Column:
     return 1 / (1 + F.exp(-score))
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0) -> Column:
+def fit_logistic(
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0
+) -> Column:
     """Fit a logistic regression and return its probability of 1 as an expression of the features.
 
     Unless both labels occur there is nothing to tell apart, and every row gets the smoothed share
@@ -28,7 +30,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
         return F.lit((ones + 1) / (total + 2))
     points = examples.select(_vector(features), F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=penalty).fit(points)
-    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients.toArray(), features))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * F.col(name) for weight, name in zip(weights, features))
     return logistic(sum(terms, F.lit(model.intercept)))
 
 
@@ -40,15 +43,21 @@ def assign_clusters(df: DataFrame, features: Sequence[str], k: int, restarts: in
     k = df.select(*features).distinct().limit(k).count()
     if k < 2:
         return df.withColumn("cluster", F.lit(0))
-    moments = df.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
-    scores = [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(features, moments)]
-    points = df.select("*", _vector(scores))
-
-    starts = [KMeans(k=k, seed=seed, initSteps=k - 1, tol=0.01, predictionCol="cluster") for seed in range(restarts)]
+    points = df.select("*", _vector(_standardised(df, features)))
+    starts = [
+        KMeans(k=k, seed=seed, initSteps=k - 1, tol=0.01, predictionCol="cluster")
+        for seed in range(restarts)
+    ]
     models = side_by_side(df.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
+def _standardised(df: DataFrame, features: Sequence[str]) -> list[Column]:
+    """Each feature with mean 0 and variance 1; a constant one is 0."""
+    moments = df.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    return [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(features, moments)]
+
+
 def _vector(features: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")

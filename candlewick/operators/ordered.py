@@ -28,8 +28,17 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
+    """Sort across partitions like ``orderBy``, which would hand all rows that tie to one task.
+
+    Here they stay apart by the partition that they come from, which a retried task reproduces.
+    """
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+
+
 def in_order(split: Split, order: Order) -> "Series":
-    """Order every group and add ``row_no``, from 1. Rows that tie take their places in any order."""
+    """Order every group and add ``row_no``, from 1. Rows that tie are numbered in any order."""
     window = Window.partitionBy(*split.keys).orderBy(*order)
     numbered = split.map(
         lambda rows: rows.withColumn(ROW_NO, F.row_number().over(window).cast("long")),
@@ -78,7 +87,7 @@ class Series:
         return self._accumulate(value, name, F.min, earlier_rows, F.least)
 
     def with_neighbours(self, column: str, **offsets: int) -> "Series":
-        """Add ``column`` as it stands some rows away: ``previous=-1`` adds it from the row before."""
+        """Add ``column`` as it stands some rows away; ``previous=-1`` means the row before."""
 
         def look_around(rows: DataFrame, window: WindowSpec) -> DataFrame:
             return rows.withColumns(
@@ -152,18 +161,10 @@ class Series:
 def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number hot groups with a distributed sort, and note each row's ``_range`` of that sort.
 
-    Rows that tie, even exact copies, are spread by values that a retried task reproduces. Range
-    bounds come from a sample, so the sorted rows are stored before anything relies on them.
+    Range bounds come from a sample, so the sorted rows are stored before anything relies on them.
     """
-    tie_breaks = {"_content": F.xxhash64(*rows.columns), "_origin": F.spark_partition_id()}
     positions = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ranged = materialize(
-        rows.withColumns(tie_breaks)
-        .repartitionByRange(*keys, *order, *tie_breaks)
-        .drop(*tie_breaks)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns(positions)
-    )
+    ranged = materialize(sort_evenly(rows, [*keys, *order]).withColumns(positions))
     piece = [*keys, "_range"]
     extents = F.struct(F.count("*").alias("size"), F.min("_place").alias("start")).alias("_own")
     offsets = _carries(ranged.groupBy(piece).agg(extents), lambda own: F.sum(own["size"]))

@@ -22,9 +22,8 @@ class DataQualityError(Exception):
 
 def require_passed(verdicts: DataFrame) -> None:
     """Run all checks behind ``verdicts``, one row each, and raise if any of them has failed."""
-    failed = [row.asDict() for row in verdicts.where("should_error").drop(*_VERDICT_FLAGS).collect()]
-    if failed:
-        raise DataQualityError(len(failed), f"checks failed: {failed}")
+    if failed := verdicts.where("should_error").drop(*_VERDICT_FLAGS).collect():
+        raise DataQualityError(len(failed), f"checks failed: {[row.asDict() for row in failed]}")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,13 +13,12 @@ def approximate_percentiles(
     df: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int]
 ) -> DataFrame:
     """Per group and ``percentile``: the exact ``n_rows`` of non-null values, and one of them."""
-    shares = [percentile / 100 for percentile in percentiles]
-    sketched = (
+    sketch = F.percentile_approx(value, [percentile / 100 for percentile in percentiles], ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "found")
+    return (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), F.percentile_approx(value, shares, ACCURACY).alias("found"))
-    )
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "found")
-    return sketched.select(*keys, "n_rows", F.explode(by_percentile).alias("percentile", value)).select(
-        *keys, "percentile", "n_rows", value
+        .agg(F.count("*").alias("n_rows"), sketch.alias("found"))
+        .select(*keys, "n_rows", F.explode(by_percentile).alias("percentile", value))
+        .select(*keys, "percentile", "n_rows", value)
     )

@@ -15,6 +15,8 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators.quality import has_null
+
 HOT_ROWS_SETTING = "spark.candlewick.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -52,9 +54,10 @@ class Split:
 
         Hot rows aren't shuffled: their partners, one per hot key, are broadcast to them.
         """
-        keys, partners = list(self.keys), _divide(table, self.keys, self.hot_keys)
-        # Every hot key has rows on this side, so none of their partners is left over.
-        hot_how = "left" if how == "full" else how
+        # A hot key without a null has rows here that match, so no hot partner is ever left over.
+        keys, hot_how = list(self.keys), "left" if how == "full" else how
+        matchable = None if self.hot_keys is None else self.hot_keys.where(~has_null(keys))
+        partners = _divide(table, keys, matchable)
         return self.map(
             lambda rows: rows.join(partners.ordinary, keys, how),
             lambda rows: rows.join(F.broadcast(partners.hot), keys, hot_how),
@@ -68,7 +71,7 @@ class Split:
 def split_hot(df: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> Split:
     """Split ``df`` by the size of its groups. Null is a key like any other.
 
-    Where ``df`` is costly to compute, ``like`` is a table with much the same keys to sample instead.
+    If ``df`` is costly to compute, ``like`` is a table with much the same keys to sample instead.
     """
     limit = hot_group_rows(df.sparkSession)
     return _divide(df, keys, _find_hot_keys(df if like is None else like, keys, limit))

@@ -48,7 +48,7 @@ def model_checks(warehouse: Warehouse) -> DataFrame:
 
 
 def build_tested_models(warehouse: Warehouse) -> None:
-    """Rebuild the models, and raise ``DataQualityError`` if they fail a test. They stay either way."""
+    """Rebuild the models, then raise ``DataQualityError`` if they fail a test. They stay stored."""
     build_models(warehouse)
     require_passed(model_checks(warehouse))
 
@@ -75,7 +75,7 @@ def transform_report(warehouse: Warehouse, failed_tests: int) -> DataFrame:
 def symbols_in(batch: DataFrame) -> DataFrame:
     """The upper-cased symbols whose series a batch changes.
 
-    They are stored, so Spark knows their size and spares the large tables a shuffle if they are few.
+    They are stored, so Spark knows their size and spares large tables a shuffle if they are few.
     """
     keyed = batch.where(~has_null(BAR_KEY))
     return materialize(keyed.select(F.upper("symbol").alias("symbol")).distinct())

@@ -76,3 +76,10 @@ HOURLY_TRAFFIC = TableSpec(
     "hourly_traffic",
     s.schema(hour_start=s.TIME, channel=s.TEXT, n_events=s.LONG, n_sessions=s.LONG),
 )
+
+ALL = (
+    *(RAW_PRICES, FEATURES, MART, LATEST_SIGNALS),
+    *(HISTORY, COMPACT_HISTORY, UNSOUND_VERSIONS, PRICE_TIMELINE),
+    *(DOWNLOAD_LOG, SKIPPED_LINES, KEYLESS_BARS, FILE_LEDGER, REJECTED_FILES, LOAD_LOG),
+    *(SESSION_SUMMARY, LIVE_SUMMARY, HOURLY_TRAFFIC),
+)

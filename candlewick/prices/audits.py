@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.returns import growth
 from candlewick.functions.times import LOOKBACK_DAYS
 from candlewick.operators.columns import stack
 from candlewick.operators.quality import key_violations
 from candlewick.prices.closes import by_date
 from candlewick.schemas import BAR_KEY, MEASURES
 
+SPIKE_FACTOR = 10
 SANITY_RULES = {
     "missing_close": "close IS NULL",
     "non_positive_price": "least(open, high, low, close, adj_close) <= 0",
@@ -53,6 +55,25 @@ def price_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def price_spikes(closes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The daily closes at least ``factor`` times above both of their neighbours, or below both.
+
+    A real jump persists. One that is undone by the next close is most likely a misplaced decimal
+    point, which breaks no rule within its own bar and yet distorts fifty rows of averages.
+    """
+    rise = growth(F.col("close_before"), F.col("close"))
+    fall = growth(F.col("close_after"), F.col("close"))
+    direction = F.when(F.least(rise, fall) >= factor, "up").when(
+        F.greatest(rise, fall) * factor <= 1, "down"
+    )
+    return (
+        closes.withColumn("close_before", F.lag("close").over(by_date()))
+        .withColumn("close_after", F.lead("close").over(by_date()))
+        .withColumn("direction", direction)
+        .dropna()
+    )
+
+
 def price_key_violations(raw: DataFrame, batches: DataFrame) -> DataFrame:
     """Null and repeated keys in the stored table as a whole and in each waiting run by itself."""
     stored = key_violations(raw, BAR_KEY, MEASURES).select(

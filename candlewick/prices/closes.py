@@ -23,6 +23,11 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("price_date")
 
 
+def last_closes(rows: int) -> WindowSpec:
+    """The frame of a symbol's daily rows, up to that many, that ends at the current one."""
+    return by_date().rowsBetween(1 - rows, 0)
+
+
 def daily_closes(raw: DataFrame) -> DataFrame:
     """The highest positive close per upper-cased symbol and date."""
     return (
@@ -66,11 +71,10 @@ def calendar_indicators(closes: DataFrame) -> DataFrame:
 def volatility_and_drawdown(closes: DataFrame, rows: int = 20) -> DataFrame:
     """Each close's log return, the spread of the recent returns, and its fall from the peak."""
     peak = F.max("close").over(rows_so_far(by_date()))
-    returns = closes.withColumns({"log_return": log_return(), "peak": peak})
-    return returns.select(
+    return closes.withColumns({"log_return": log_return(), "peak": peak}).select(
         *BAR_KEY,
         "log_return",
-        F.stddev_samp("log_return").over(by_date().rowsBetween(1 - rows, 0)).alias(f"volatility_{rows}"),
+        F.stddev_samp("log_return").over(last_closes(rows)).alias(f"volatility_{rows}"),
         percent_change(F.col("peak"), F.col("close")).alias("drawdown_pct"),
     )
 
@@ -88,17 +92,18 @@ def exponential_averages(closes: DataFrame, spans: Sequence[int] = (5, 20, 50))
     price, step = F.col("close").cast("double"), F.col("step")
     decays = {f"ema_{span}": (span - 1) / (span + 1) for span in spans}
 
-    def gained_in_block(decay: float) -> Column:
-        scaled = F.sum(F.col("change") * F.pow(decay, -step)).over(
-            rows_so_far(Window.partitionBy("symbol", "block").orderBy("price_date"))
-        )
-        return scaled * F.pow(decay, step + 1)
+    def gained_in_block(name: str) -> Column:
+        block_so_far = rows_so_far(Window.partitionBy("symbol", "block").orderBy("price_date"))
+        scaled = F.sum(F.col("change") * F.pow(decays[name], -step)).over(block_so_far)
+        return (scaled * F.pow(decays[name], step + 1)).alias(name)
 
-    def average(name: str, decay: float) -> Column:
+    def average(name: str) -> Column:
+        block_decay = decays[name] ** _EMA_BLOCK_ROWS
         inherited = F.aggregate(
-            "block_ends", F.lit(0.0), lambda distance, end: distance * decay**_EMA_BLOCK_ROWS + end[name]
+            "block_ends", F.lit(0.0), lambda distance, end: distance * block_decay + end[name]
         )
-        return price - F.col("gained")[name] - inherited * F.pow(decay, step + 1)
+        distance = F.col("gained")[name] + inherited * F.pow(decays[name], step + 1)
+        return (price - distance).alias(name)
 
     index = F.row_number().over(by_date()) - 1
     block_end = F.when(step == _EMA_BLOCK_ROWS - 1, F.col("gained"))
@@ -110,9 +115,9 @@ def exponential_averages(closes: DataFrame, spans: Sequence[int] = (5, 20, 50))
                 "change": F.zeroifnull(price - F.lag(price).over(by_date())),
             }
         )
-        .withColumn("gained", F.struct(*(gained_in_block(d).alias(name) for name, d in decays.items())))
+        .withColumn("gained", F.struct(*map(gained_in_block, decays)))
         .withColumn("block_ends", F.collect_list(block_end).over(earlier_rows(by_date())))
-        .select(*closes.columns, *(average(name, decay).alias(name) for name, decay in decays.items()))
+        .select(*closes.columns, *map(average, decays))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import clip, log_change
-from candlewick.prices.closes import by_date
+from candlewick.prices.closes import by_date, last_closes
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ _MAX_OUTCOME = 15.0
 
 
 def forecast_closes(closes: DataFrame, days: int = 7, coverage: float = 0.9) -> DataFrame:
-    """For each of the ``days`` days after a symbol's last close: a median forecast and an interval."""
+    """For each of the ``days`` days after a symbol's last close: a forecast and its interval."""
     states = materialize(_states(closes, days))
     horizons = F.explode(F.sequence(F.lit(1), F.lit(days)))
     latest = states.where("is_latest").withColumn("horizon", horizons)
@@ -53,7 +53,9 @@ def forecast_closes(closes: DataFrame, days: int = 7, coverage: float = 0.9) ->
     )
 
 
-def backtest_forecast(closes: DataFrame, cutoff: date, days: int = 7, coverage: float = 0.9) -> DataFrame:
+def backtest_forecast(
+    closes: DataFrame, cutoff: date, days: int = 7, coverage: float = 0.9
+) -> DataFrame:
     """Per horizon, how forecasts made only from closes before ``cutoff`` fared afterwards.
 
     Errors are mean absolute log changes, of the forecast and of simply repeating the last close.
@@ -62,6 +64,7 @@ def backtest_forecast(closes: DataFrame, cutoff: date, days: int = 7, coverage:
     last = known.groupBy("symbol").agg(F.max_by("close", "price_date").alias("last_close"))
     actual = closes.withColumnRenamed("price_date", "forecast_date")
     close = F.col("close")
+    covered = close.between(F.col("lower_close"), F.col("upper_close"))
     return (
         forecast_closes(known, days, coverage)
         .join(last, "symbol")
@@ -69,7 +72,7 @@ def backtest_forecast(closes: DataFrame, cutoff: date, days: int = 7, coverage:
         .groupBy("horizon")
         .agg(
             F.count("*").alias("n_forecasts"),
-            F.avg(close.between(F.col("lower_close"), F.col("upper_close")).cast("int")).alias("covered"),
+            F.avg(covered.cast("int")).alias("covered"),
             F.avg(F.abs(log_change(F.col("forecast_close"), close))).alias("forecast_error"),
             F.avg(F.abs(log_change(F.col("last_close"), close))).alias("naive_error"),
         )
@@ -79,14 +82,15 @@ def backtest_forecast(closes: DataFrame, cutoff: date, days: int = 7, coverage:
 def _states(closes: DataFrame, days: int) -> DataFrame:
     """At every close: the level, scale and drift known then, and the levels that followed."""
     printed = F.log("close")
-    last_three = F.array_sort(F.collect_list(printed).over(by_date().rowsBetween(-2, 0)))
+    last_three = F.array_sort(F.collect_list(printed).over(last_closes(3)))
     usual = F.when(F.size("last_three") == 3, F.get("last_three", 1))
-    levels = closes.withColumn("last_three", last_three).select(
-        *BAR_KEY, F.when(F.abs(printed - usual) > _MAX_MOVE, usual).otherwise(printed).alias("level")
+    moves = (
+        closes.withColumn("last_three", last_three)
+        .withColumn("level", F.when(F.abs(printed - usual) > _MAX_MOVE, usual).otherwise(printed))
+        .withColumn("move", clip(F.col("level") - F.lag("level").over(by_date()), _MAX_MOVE))
     )
-    moves = levels.withColumn("move", clip(F.col("level") - F.lag("level").over(by_date()), _MAX_MOVE))
 
-    recent, lately = (by_date().rowsBetween(1 - rows, 0) for rows in (SCALE_ROWS, DRIFT_ROWS))
+    recent, lately = last_closes(SCALE_ROWS), last_closes(DRIFT_ROWS)
     move = F.zeroifnull("move")
     scale = (F.sum(F.abs(move)).over(recent) + _PRIOR_MOVE) / (F.count("move").over(recent) + 1)
     following = F.collect_list(F.struct("price_date", "level")).over(by_date().rowsBetween(1, days))

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import clip, log_change
 from candlewick.operators.learning import assign_clusters, fit_logistic
-from candlewick.prices.closes import by_date, log_return
+from candlewick.prices.closes import by_date, last_closes, log_return
 from candlewick.prices.mart import AVERAGES, MOMENTUM_ROWS
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.scratch import materialize
@@ -18,17 +18,15 @@ FEATURE_LIMIT = 0.3
 
 def return_examples(closes: DataFrame) -> DataFrame:
     """Every close with five before and one after: its momentum and trend, and what came next."""
-
-    def mean(rows: int) -> Column:
-        return F.avg("price").over(by_date().rowsBetween(1 - rows, 0))
-
+    fast, slow = (F.avg("price").over(last_closes(AVERAGES[name])) for name in ("sma_5", "sma_20"))
+    earlier = F.lag("price", MOMENTUM_ROWS).over(by_date())
     close, following = F.col("close"), F.lead("close").over(by_date())
     return (
         closes.withColumn("price", close.cast("double"))
         .select(
             *BAR_KEY,
-            log_change(F.lag("price", MOMENTUM_ROWS).over(by_date()), F.col("price")).alias("momentum"),
-            log_change(mean(AVERAGES["sma_20"]), mean(AVERAGES["sma_5"])).alias("trend"),
+            log_change(earlier, F.col("price")).alias("momentum"),
+            log_change(slow, fast).alias("trend"),
             log_change(F.col("price"), following).alias("target"),
             (following > close).cast("int").alias("went_up"),
             F.lead("price_date").over(by_date()).alias("next_date"),
@@ -37,11 +35,14 @@ def return_examples(closes: DataFrame) -> DataFrame:
     )
 
 
-def return_regressions(closes: DataFrame, penalty: float = 0.001, min_examples: int = 20) -> DataFrame:
+def return_regressions(
+    closes: DataFrame, penalty: float = 0.001, min_examples: int = 20
+) -> DataFrame:
     """One ridge regression per symbol, of the next log return on momentum and trend.
 
     With two features the normal equations have a closed form, so all symbols are fitted by a single
-    aggregation of their moments. The intercept isn't penalised.
+    aggregation of their moments. The intercept isn't penalised. Below, one letter stands for a
+    mean and two for a covariance.
     """
     inputs = {"m": "momentum", "t": "trend", "y": "target"}
     products = ("mm", "tt", "mt", "my", "ty", "yy")
@@ -94,7 +95,7 @@ def symbol_clusters(closes: DataFrame, k: int = 4, min_returns: int = 20) -> Dat
     profiles = (
         closes.withColumn("move", log_return())
         .groupBy("symbol")
-        .agg(F.count("move").alias("n_returns"), *(value.alias(name) for name, value in traits.items()))
+        .agg(F.count("move").alias("n_returns"), *(traits[name].alias(name) for name in traits))
         .where(F.col("n_returns") >= min_returns)
         .drop("n_returns")
     )

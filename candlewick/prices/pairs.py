@@ -51,7 +51,7 @@ def correlated_pairs(
 
 
 def _whole_series(returns: DataFrame, min_days: int) -> DataFrame:
-    """Per symbol with enough returns: its returns by day, and the share of its days that have one."""
+    """Per symbol with enough returns: its returns by day, and the share of its days with one."""
     day = F.unix_date("price_date")
     return (
         returns.groupBy("symbol")
@@ -64,7 +64,7 @@ def _whole_series(returns: DataFrame, min_days: int) -> DataFrame:
 
 
 def _stretches(series: DataFrame) -> DataFrame:
-    """A symbol's centred returns in each overlapping stretch where they vary; NaN for a missing day."""
+    """A symbol's centred returns in each overlapping stretch where they vary; NaN where missing."""
     last = F.floor(F.col("day") / STRETCH_STEP)
     offset = (F.col("day") - F.col("stretch") * STRETCH_STEP).cast("int")
     centred = F.transform(
@@ -127,17 +127,18 @@ def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
         energy = (values[a] ** 2 @ known[b].T) * (known[a] @ (values[b] ** 2).T)
         rows, columns = np.nonzero(product > threshold * np.sqrt(energy))
         a, b = a[rows], b[columns]
-        # A few shared days at the edge of a series correlate by chance; a fuller stretch has them too.
+        # A few shared days at the edge of a series correlate by chance. A fuller stretch has them.
         enough = (known[a] * known[b]).sum(axis=1) >= STRETCH_DAYS / 2 * density[a] * density[b]
-        return pa.table({"one": tile["symbol"].take(a[enough]), "other": tile["symbol"].take(b[enough])})
+        one, other = (tile["symbol"].take(side[enough & (a != b)]) for side in (a, b))
+        return pa.table({"one": one, "other": other})
 
     tile = [*_CELL, "low", "high"]
     return (
         tiles.select(*tile, "shard", "symbol", "density", "values")
         .groupBy(*tile)
         .applyInArrow(screen_tile, "one string, other string")
-        .where("one <> other")
-        .select(F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"))
+        .select(F.least("one", "other"), F.greatest("one", "other"))
+        .toDF("symbol_a", "symbol_b")
     )
 
 

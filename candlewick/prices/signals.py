@@ -53,7 +53,7 @@ def signal_crossings(series: Series) -> DataFrame:
 
 
 def bullish_streaks(series: Series) -> DataFrame:
-    """Every longest run of bullish rows: its length, its price change and whether it still lasts."""
+    """Every longest run of bullish rows: its length, price change and whether it still lasts."""
     edge = F.struct("row_no", "price_date", "close", "following")
     return (
         _run_edges(series)

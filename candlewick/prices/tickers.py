@@ -33,7 +33,7 @@ def listed_downloads(downloads: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def ticker_selection(lists: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Per listed symbol: in how many lists and entries it stands, and how often it was requested."""
+    """Per listed symbol: how many lists and entries name it, and how often it was requested."""
     listed = (
         ticker_mentions(lists)
         .groupBy("symbol")

@@ -3,19 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.operators.ordered import Series
 from candlewick.prices import bars, dashboard, signals
 from candlewick.prices.mart import price_series
-from candlewick.queries.common import (
+from candlewick.queries.sql_parts import (
     GREATEST_MEASURES,
-    LEAD_SYMBOL,
     MART_LIST,
     TICKER_MENTIONS_SQL,
     percent_sql,
     series_sql,
 )
+from candlewick.queries.trial import LEAD_SYMBOL
 from candlewick.sources.inputs import Inputs
 
 CHART_START = date(2025, 1, 1)

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.history import audits, versions
 from candlewick.plans import history, tables
-from candlewick.queries.common import (
-    BAR_LIST,
-    GREATEST_MEASURES,
-    MEASURE_LIST,
-    mean_sql,
-    trial_warehouse,
-)
+from candlewick.queries.sql_parts import BAR_LIST, GREATEST_MEASURES, MEASURE_LIST, mean_sql
+from candlewick.queries.trial import trial_warehouse
 from candlewick.schemas import MEASURES, TIMELINE
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Warehouse
 
 THEN = datetime(2025, 4, 15)
 NOW = datetime(2025, 7, 1)
+LOOKBACKS = (1, 3, 7, 14, 30, 90, 180, 365)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +66,17 @@ def snapshot_sql(stored: str, raw: str) -> str:
 SNAPSHOT_PRICES_SQL = f"SELECT * FROM {snapshot_sql('price_history', 'raw_prices')}"
 
 
+def first_price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that a very first snapshot creates: one open version of every bar."""
+    warehouse = trial_warehouse(Inputs(spark, data_dir), raw="raw_prices")
+    history.snapshot(warehouse)
+    return warehouse.table(tables.HISTORY).read()
+
+
+FIRST_PRICE_SNAPSHOT_SQL = f"""
+SELECT * FROM {snapshot_sql("(FROM price_history LIMIT 0)", "raw_prices")}"""
+
+
 def apply_history_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history after the pending manual corrections."""
     inputs = Inputs(spark, data_dir)
@@ -164,6 +171,21 @@ PRICE_REVISIONS_SQL = " UNION ".join(
 )
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the past revisions a shorter lookback would still have caught."""
+    return audits.lookback_coverage(Inputs(spark, data_dir).read("price_history"), LOOKBACKS)
+
+
+LOOKBACK_COVERAGE_SQL = f"""
+WITH revised AS (SELECT DISTINCT symbol, price_date, revised_at FROM ({PRICE_REVISIONS_SQL}))
+SELECT *, n_caught / nullif(n_revisions, 0) AS caught_share
+FROM (
+    SELECT lookback_days, (SELECT count(*) FROM revised) AS n_revisions,
+        (SELECT count(*) FROM revised WHERE revised_at::DATE <= price_date + lookback_days)
+            AS n_caught
+    FROM (SELECT unnest({list(LOOKBACKS)}) AS lookback_days))"""
+
+
 def compact_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored compacted history, in which versions that changed no value are merged."""
     warehouse = trial_warehouse(Inputs(spark, data_dir), history="price_history")

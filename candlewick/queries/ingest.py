@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans import ingest, tables
 from candlewick.prices import tickers
-from candlewick.queries.common import (
+from candlewick.queries.sql_parts import (
     BAR_LIST,
-    RUN_DATE,
     TICKER_MENTIONS_SQL,
     date_sql,
     measure_sql,
     strip_sql,
-    trial_warehouse,
     upserted_sql,
 )
+from candlewick.queries.trial import RUN_DATE, trial_warehouse
 from candlewick.schemas import MEASURES
 from candlewick.sources import feed
 from candlewick.sources.inputs import Inputs

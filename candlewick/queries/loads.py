@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans import load, tables
-from candlewick.queries.common import (
+from candlewick.queries.sql_parts import (
     MERGED_BATCHES_SQL,
     date_sql,
     measure_sql,
     strip_sql,
-    trial_warehouse,
     upserted_sql,
 )
+from candlewick.queries.trial import trial_warehouse
 from candlewick.schemas import MEASURES
 from candlewick.sources.handoff import parse_price_files
 from candlewick.sources.inputs import Inputs

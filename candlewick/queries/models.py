@@ -12,16 +12,10 @@ from candlewick.operators.quality import DataQualityError, require_passed
 from candlewick.plans import daily, models, tables
 from candlewick.plans.ingest import Feed
 from candlewick.plans.load import runs_in_order
-from candlewick.queries.common import (
-    MART_LIST,
-    MEASURE_LIST,
-    MERGED_BATCHES_SQL,
-    RUN_DATE,
-    series_sql,
-    trial_warehouse,
-)
 from candlewick.queries.history import snapshot_sql
 from candlewick.queries.ingest import ingested_sql
+from candlewick.queries.sql_parts import MART_LIST, MEASURE_LIST, MERGED_BATCHES_SQL, series_sql
+from candlewick.queries.trial import RUN_DATE, trial_warehouse
 from candlewick.runtime import side_by_side
 from candlewick.sources.inputs import Inputs
 
@@ -130,7 +124,7 @@ INCREMENTAL_MART_REFRESH_SQL = f"SELECT {MART_LIST} FROM {series_sql(MERGED_BATC
 
 
 def daily_price_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The mart, with each bar's version counts, after the daily runs of a date and the day before."""
+    """The mart with each bar's version counts, after the daily runs of two days up to a date."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, raw="raw_prices", history="price_history")
     for day in (run_date - timedelta(days=1), run_date):

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from candlewick.operators import quality
 from candlewick.operators.columns import stack
 from candlewick.prices import audits, tickers
-from candlewick.queries.common import MEASURE_LIST, RUN_DATE, TICKER_MENTIONS_SQL
+from candlewick.prices.closes import daily_closes
+from candlewick.queries.research import DAILY_CLOSES_SQL
+from candlewick.queries.sessions import SESSION_TABLES
+from candlewick.queries.sql_parts import MEASURE_LIST, TICKER_MENTIONS_SQL
+from candlewick.queries.trial import RUN_DATE
 from candlewick.schemas import INPUTS
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-SESSION_TABLES = ("user_session_channel", "session_timestamp")
 NOT_NULL_TABLES = ("raw_prices", "price_batches", *SESSION_TABLES)
 UNIQUE_COLUMNS = {"user_session_channel": "sessionid", "price_history": "scd_id"}
 LAST_LOADED_RUN = date(2025, 6, 25)
@@ -63,9 +66,14 @@ NOT_NULL_REPORT_SQL = " UNION ALL ".join(
 def unique_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated session ids and version ids. Each table's verdict is logged."""
     inputs = Inputs(spark, data_dir)
-    found = {name: quality.repeated_values(inputs.read(name), key) for name, key in UNIQUE_COLUMNS.items()}
+    found = {
+        table: quality.repeated_values(inputs.read(table), column)
+        for table, column in UNIQUE_COLUMNS.items()
+    }
     repeats = materialize(stack(found, "table_name"))
-    verdicts = {name: quality.verdict_on(repeats.where(F.col("table_name") == name)) for name in found}
+    verdicts = {
+        table: quality.verdict_on(repeats.where(F.col("table_name") == table)) for table in found
+    }
     for verdict in stack(verdicts, "table_name").collect():
         level = logging.ERROR if verdict.should_error else logging.INFO
         log.log(level, "%s has %d repeated values", verdict.table_name, verdict.failures)
@@ -114,6 +122,20 @@ FROM (
 GROUP BY ALL"""
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes that are ten times off from both of their neighbours, and so likely mistyped."""
+    return audits.price_spikes(daily_closes(Inputs(spark, data_dir).read("raw_prices")))
+
+
+PRICE_SPIKES_SQL = f"""
+SELECT symbol, price_date, close,
+    lag(close) OVER w AS close_before, lead(close) OVER w AS close_after, CASE
+        WHEN price / greatest(close_before, close_after)::DOUBLE >= 10 THEN 'up'
+        WHEN price / least(close_before, close_after)::DOUBLE * 10 <= 1 THEN 'down' END AS direction
+FROM {DAILY_CLOSES_SQL} WINDOW w AS (PARTITION BY symbol ORDER BY price_date)
+QUALIFY close_before > 0 AND close_after > 0 AND direction IS NOT NULL"""
+
+
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of missing days, over which row-based averages span more days than they say."""
     return audits.price_gaps(Inputs(spark, data_dir).read("raw_prices"))
@@ -127,10 +149,12 @@ FROM (SELECT upper(symbol) AS symbol, price_date FROM raw_prices WHERE close IS
 QUALIFY n_days > 0"""
 
 
-def ticker_freshness(spark: SparkSession, data_dir: str, run_date: date = LAST_LOADED_RUN) -> DataFrame:
+def ticker_freshness(
+    spark: SparkSession, data_dir: str, run_date: date = LAST_LOADED_RUN
+) -> DataFrame:
     """How current each configured ticker is, exposing those that the ingest keeps skipping."""
     inputs = Inputs(spark, data_dir)
-    return tickers.ticker_freshness(inputs.read("ticker_lists"), inputs.read("raw_prices"), run_date)
+    return tickers.ticker_freshness(inputs.ticker_lists(), inputs.read("raw_prices"), run_date)
 
 
 TICKER_FRESHNESS_SQL = f"""

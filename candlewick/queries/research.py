@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.prices import closes, forecast, learning, pairs
-from candlewick.queries.common import LEAD_SYMBOL, mean_sql, percent_sql
+from candlewick.queries.sql_parts import mean_sql, percent_sql
+from candlewick.queries.trial import LEAD_SYMBOL
 from candlewick.sources.inputs import Inputs
 
 # Models that are judged on later bars learn only from before this date.

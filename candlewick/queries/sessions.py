@@ -10,6 +10,7 @@ from candlewick.sessions import audits, scoring, summary, traffic, users
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Warehouse
 
+SESSION_TABLES = ("user_session_channel", "session_timestamp")
 HEAVY_SESSION_SHARE = 0.001
 RETURN_CUTOFF = date(2025, 6, 1)
 
@@ -53,12 +54,13 @@ def duplicate_session_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_sessions({"user_session_channel": channels, "session_summary": written})
 
 
-DUPLICATE_SESSION_GATE_SQL = f"WITH session_summary AS ({SESSION_SUMMARY_SQL})" + " UNION ALL ".join(
+_GATE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS dup_sessions, count(*) = 0 AS passed
     FROM (SELECT sessionid FROM {table} GROUP BY sessionid HAVING count(*) > 1)"""
     for table in ("user_session_channel", "session_summary")
 )
+DUPLICATE_SESSION_GATE_SQL = f"WITH session_summary AS ({SESSION_SUMMARY_SQL}) {_GATE_SQL}"
 
 
 def session_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,7 @@ FROM user_session_channel c WHERE sessionid IS NOT NULL GROUP BY sessionid HAVIN
 
 def unmatched_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the summary drops because their id is null or missing from the other table."""
-    channels, events = _inputs(spark, data_dir)
-    return audits.unmatched_sessions({"user_session_channel": channels, "session_timestamp": events})
+    return audits.unmatched_sessions(dict(zip(SESSION_TABLES, _inputs(spark, data_dir))))
 
 
 UNMATCHED_SESSIONS_SQL = """
@@ -113,7 +114,7 @@ WITH marked AS (
     WINDOW w AS (PARTITION BY sessionid ORDER BY ts))
 SELECT sessionid, visit_no, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS event_count
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sessionid ORDER BY ts) AS visit_no
+    SELECT *, (sum(opens::INT) OVER (PARTITION BY sessionid ORDER BY ts))::BIGINT AS visit_no
     FROM marked)
 GROUP BY ALL"""
 
@@ -171,7 +172,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COHORT_RETENTION_SQL = f"""
-WITH visits AS (SELECT *, date_trunc('week', session_start)::DATE AS week FROM {_USER_SESSIONS_SQL}),
+WITH visits AS (
+    SELECT *, date_trunc('week', session_start)::DATE AS week FROM {_USER_SESSIONS_SQL}),
 members AS (
     SELECT userid, week AS cohort_week, channel AS first_channel,
         count(*) OVER (PARTITION BY week, channel) AS cohort_users
@@ -215,14 +217,15 @@ reach AS (
 SELECT userid, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY userid"""
 
 
-def user_return_classifier(spark: SparkSession, data_dir: str, cutoff: date = RETURN_CUTOFF) -> DataFrame:
+def user_return_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = RETURN_CUTOFF
+) -> DataFrame:
     """Each known user's chance of coming back within thirty days, beside what really happened."""
     return scoring.return_scores(_starts(spark, data_dir), cutoff)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir)
-    return inputs.read("user_session_channel"), inputs.read("session_timestamp")
+def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [Inputs(spark, data_dir).read(table) for table in SESSION_TABLES]
 
 
 def _starts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,6 @@
-"""What the queries share: default parameters, the trial warehouse and pieces of DuckDB SQL."""
+"""Pieces of DuckDB SQL from which the ``_SQL`` constants beside the queries are put together."""
 
-from datetime import date
-
-from candlewick.plans import tables
 from candlewick.schemas import BAR, MART, MEASURES
-from candlewick.sources.inputs import Inputs
-from candlewick.sources.warehouse import Warehouse
-
-RUN_DATE = date(2025, 7, 1)
-LEAD_SYMBOL = "QORVU-USD"
-
-
-def trial_warehouse(inputs: Inputs, raw: str | None = None, history: str | None = None) -> Warehouse:
-    """A scratch warehouse whose raw table and history start as copies of the named input tables."""
-    warehouse = Warehouse.scratch(inputs.spark)
-    for spec, seed in ((tables.RAW_PRICES, raw), (tables.HISTORY, history)):
-        if seed:
-            warehouse.table(spec).create_if_absent(inputs.path(seed))
-    return warehouse
-
 
 MEASURE_LIST = ", ".join(MEASURES)
 BAR_LIST = ", ".join(BAR.names)
@@ -43,7 +25,7 @@ def measure_sql(text: str) -> str:
 
 
 def mean_sql(rows: int) -> str:
-    """The mean close of the last rows of window ``w``, rounded half up in whole-number arithmetic."""
+    """The mean close of the last rows of window ``w``, rounded half up in whole numbers."""
     frame = f"OVER (w ROWS {rows - 1} PRECEDING)"
     total, count = f"sum((close * 100000000)::HUGEINT) {frame}", f"count(close) {frame}"
     units = f"sign({total}) * ((abs({total}) * 20000 + {count}) // (2 * {count}))"

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans import tables
-from candlewick.queries.common import (
-    MART_LIST,
-    MEASURE_LIST,
-    MERGED_BATCHES_SQL,
-    series_sql,
-    trial_warehouse,
-)
 from candlewick.queries.history import DATED_BATCHES_SQL
 from candlewick.queries.loads import FILE_LINES_SQL, UPSERT_PRICE_BATCHES_SQL
 from candlewick.queries.sessions import SESSION_EVENTS_SQL, SESSION_SUMMARY_SQL
+from candlewick.queries.sql_parts import MART_LIST, MEASURE_LIST, MERGED_BATCHES_SQL, series_sql
+from candlewick.queries.trial import trial_warehouse
 from candlewick.schemas import SESSION_SUMMARY, TIMELINE
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Warehouse

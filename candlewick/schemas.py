@@ -9,7 +9,6 @@ TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
-FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 MEASURE = T.DecimalType(38, 8)

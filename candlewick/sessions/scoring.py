@@ -90,7 +90,7 @@ def _timing_traits(events: DataFrame) -> DataFrame:
 
 
 def _beyond(value: Column, midpoint: float, steepness: float) -> Column:
-    """From 0 to 1 as ``value`` passes ``midpoint``: upwards, or downwards if steepness is negative."""
+    """From 0 to 1 as ``value`` rises past ``midpoint``, or falls if ``steepness`` is negative."""
     return F.zeroifnull(logistic(steepness * F.log(value / midpoint + 1e-9)))
 
 

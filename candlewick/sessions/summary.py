@@ -61,7 +61,7 @@ def summarize_sessions(channels: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def session_starts(channels: DataFrame, events: DataFrame) -> DataFrame:
-    """The summary's owners and starts alone. Repeats don't affect them, which saves their removal."""
+    """The summary's owners and starts alone, for which repeats needn't be removed."""
     starts = events.groupBy("sessionid").agg(F.min("ts").alias("session_start"))
     return session_owners(channels).join(starts, "sessionid")
 

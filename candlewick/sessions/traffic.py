@@ -75,12 +75,13 @@ def peak_concurrency(summary: DataFrame) -> DataFrame:
         F.struct(F.col("session_start").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("session_end").alias("at"), F.lit(-1).alias("change")),
     )
+    n_starts = F.nullifzero(F.count_if(F.col("change") > 0))
     # A session still runs at its end, so an instant's starts count before its ends.
     spans = (
         summary.where(HAS_START)
         .select(F.inline(edges))
         .groupBy("at")
-        .agg(F.sum("change").alias("net"), F.nullifzero(F.count_if(F.col("change") > 0)).alias("peak"))
+        .agg(F.sum("change").alias("net"), n_starts.alias("peak"))
     )
     spans = _combine_spans(spans, time_slot(F.col("at"), 60))
     days = _combine_spans(spans, F.col("at").cast("date"))

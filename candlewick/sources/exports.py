@@ -31,12 +31,13 @@ def as_downloads(
 ) -> tuple[DataFrame, DataFrame]:
     """The downloads and lines that any number of exports of differing layouts amount to.
 
-    A two-level header is one struct column per ticker.
+    A two-level header is one struct column per ticker. An export without dates counts as failed.
     """
     downloads, lines = [], []
     for number, export in enumerate(exports):
         rows = normalize_columns(_one_level(export), _NAMES)
         titles = [name for name in rows.columns if name not in _NAMES.values()]
+        dated = "price_date" in rows.columns
         download_id = F.xxhash64(F.lit(number), "symbol").alias("download_id")
         downloads.append(
             rows.select(
@@ -44,6 +45,7 @@ def as_downloads(
                 F.col("symbol").alias("ticker"),
                 F.lit(run_date).alias("run_date"),
                 instant(fetched_at).alias("fetched_at"),
+                F.lit(None if dated else "no date column").alias("error_text"),
                 F.lit(titles).alias("header_names"),
             ).distinct()
         )
@@ -51,7 +53,7 @@ def as_downloads(
             rows.select(
                 download_id,
                 F.monotonically_increasing_id().alias("line_no"),
-                F.col("price_date").alias("date_text"),
+                (F.col("price_date") if dated else F.lit(None)).alias("date_text"),
                 F.array(*(F.col(f"`{name}`").cast("string") for name in titles)).alias("cells"),
             )
         )

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from candlewick.operators.columns import conform, empty_frame, typed_columns
 from candlewick.operators.merge import upsert
+from candlewick.operators.ordered import sort_evenly
 from candlewick.sources.folder import Folder
 from candlewick.sources.scratch import materialize, scratch_folder
 
@@ -198,7 +199,7 @@ class Table:
         division = {_PARTITION: self.partition} if self.spec.partition_by else {}
         laid_out = conform(rows, self.spec.schema).withColumns(division)
         if self.spec.sort_by:
-            laid_out = laid_out.orderBy(*division, *self.spec.sort_by)
+            laid_out = sort_evenly(laid_out, [*division, *self.spec.sort_by])
         laid_out.write.partitionBy(*division).parquet(f"{self._data}/{name}")
         if not division:
             return {_WHOLE_TABLE: [name]}

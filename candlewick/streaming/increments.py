@@ -1,9 +1,11 @@
 """Running a stream increment by increment, and letting each of its rows through only once."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.sources.warehouse import Warehouse
 
@@ -15,6 +17,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def drain(
@@ -36,16 +39,8 @@ def drain(
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(availableNow=True)
     )
-    # A query takes its settings when it starts. Those of the caller's own choosing are respected.
-    conf = warehouse.spark.conf
-    added = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
-    try:
-        for key, value in added.items():
-            conf.set(key, value)
+    with _state_on_disk(warehouse.spark):
         query = writer.start()
-    finally:
-        for key in added:
-            conf.unset(key)
     query.awaitTermination()
 
 
@@ -62,3 +57,17 @@ def first_sightings(stream: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query starts."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

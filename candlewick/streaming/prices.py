@@ -18,7 +18,7 @@ def stream_upserts(warehouse: Warehouse, batches: DataFrame) -> None:
 
 
 def stream_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Load hand-off files as they land. A rejected file is set aside and doesn't stop the stream."""
+    """Load hand-off files as they land. A rejected file is set aside and the stream goes on."""
     raw = warehouse.table(tables.RANKED_PRICES)
     drain(warehouse, "file_loads", files, lambda landed, _: merge_files(warehouse, raw, landed))
 
