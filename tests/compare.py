@@ -2,6 +2,7 @@
 
 from math import isclose
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -11,6 +12,17 @@ from candlewick.schemas import INPUTS
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Result(NamedTuple):
+    """A collected DataFrame."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Result":
+        return cls(df.dtypes, df.collect())
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of every input table that ``folder`` holds."""
     connection = duckdb.connect()
@@ -30,12 +42,12 @@ def assert_same_rows(actual: list, expected: list) -> None:
     assert list(map(len, actual)) == list(map(len, expected)), f"{len(actual)}, not {len(expected)}"
 
 
-def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """``df`` has the columns, types and rows that ``sql`` gives."""
-    result = connection.sql(sql)
-    kinds = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in result.types]
-    assert df.dtypes == list(zip(result.columns, kinds)), f"{df.dtypes} against {kinds}"
-    assert_same_rows(df.collect(), result.fetchall())
+def assert_matches_sql(actual: Result, tables: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """``actual`` has the columns, types and rows that ``sql`` gives."""
+    expected = tables.sql(sql)
+    kinds = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
+    assert actual.dtypes == list(zip(expected.columns, kinds)), f"{actual.dtypes} against {kinds}"
+    assert_same_rows(actual.rows, expected.fetchall())
 
 
 def _same(ours, theirs) -> bool:

@@ -1,23 +1,26 @@
-"""The Spark session, data folders and warehouses that the tests share."""
+"""The Spark sessions, data folders and warehouses that the tests share."""
 
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from candlewick.operators.skew import HOT_ROWS_SETTING
 from candlewick.runtime import start_spark
 from candlewick.schemas import INPUTS
+from candlewick.sources.scratch import CHECKPOINT_SETTING
 from candlewick.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.rows import land
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any calculation that goes through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -27,6 +30,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def skewed_spark(spark) -> SparkSession:
+    """A session in which a group of a few rows is hot, and the ranges it is cut into stay apart."""
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(params=["spark", "skewed_spark"])
+def either_spark(request) -> SparkSession:
+    """Runs a test on the ordinary route and again on the route of hot groups."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -37,6 +55,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("messy")
@@ -57,24 +80,3 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
-
-
-@pytest.fixture
-def configure(spark):
-    """Changes session settings for the length of one test."""
-    changed = []
-
-    def change(settings: dict[str, str]) -> None:
-        changed.extend(settings)
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
-
-
-@pytest.fixture
-def tiny_tasks(configure):
-    """Makes a group of a few rows hot, and keeps the ranges that it is cut into apart."""
-    configure({HOT_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -65,7 +65,8 @@ def _repeat_some(random: Random, rows: list) -> list:
 def _measure(random: Random) -> Decimal | None:
     if random.random() < 0.15:
         return None
-    return Decimal(random.choice([*ODD_NUMBERS, *(f"{random.uniform(1, 9):.8f}" for _ in range(9))]))
+    ordinary = [f"{random.uniform(1, 9):.8f}" for _ in range(9)]
+    return Decimal(random.choice([*ODD_NUMBERS, *ordinary]))
 
 
 def _bar(random: Random, days: list[date]) -> dict:
@@ -118,7 +119,9 @@ def _date_text(random: Random) -> str | None:
 
 def _lines(random: Random, download: int) -> list[tuple]:
     def cells() -> list | None:
-        return random.choices(CELLS, k=random.choice([3, 9, 9, 9])) if random.random() < 0.9 else None
+        if random.random() >= 0.9:
+            return None
+        return random.choices(CELLS, k=random.choice([3, 9, 9, 9]))
 
     return [(download, line, _date_text(random), cells()) for line in range(1, 9)]
 

@@ -34,12 +34,19 @@ def bar(symbol: str | None, on: int | None, close=None, at: float | None = 0, **
     }
 
 
+def batch_row(row_id: int, run: int, *of_bar) -> dict:
+    """A :func:`bar` as a row of the batch of day ``run``."""
+    return {"row_id": row_id, "run_date": day(run), **bar(*of_bar)}
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
     """Rows given as tuples, or as dicts whose missing columns are null.
 
     ``schema`` may also be the name of an input table or a list of columns in SQL.
     """
-    return spark.createDataFrame(_arrow(schema, rows))
+    if isinstance(schema, str):
+        schema = INPUTS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
 def closes(spark: SparkSession, values: list, symbol: str = "A", step: int = 1) -> DataFrame:
@@ -51,18 +58,16 @@ def land(folder: Path, table: str, rows: list) -> None:
     """Add one Parquet file to an input table."""
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    pq.write_table(_arrow(INPUTS[table], rows), files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def values(df: DataFrame, *columns: str) -> list:
     """Some columns as sorted tuples, nulls first, or one column as a sorted list."""
     rows = [tuple(row) for row in df.select(*columns).collect()]
     rows.sort(key=lambda row: [(value is not None, value) for value in row])
-    return rows if len(columns) > 1 else [value for value, in rows]
+    return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
-def _arrow(schema: StructType | str, rows: list) -> pa.Table:
-    if isinstance(schema, str):
-        schema = INPUTS.get(schema) or StructType.fromDDL(schema)
+def _arrow(schema: StructType, rows: list) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -1,54 +1,54 @@
-"""Every query against the SQL that stands beside it."""
+"""Every query against the SQL that stands beside it, on realistic, messy and empty tables."""
 
-from importlib import import_module
-from inspect import getmembers, isfunction, signature
-from pkgutil import iter_modules
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import getmodule
 
 import pytest
 
-import candlewick.queries
-from tests.compare import assert_matches_sql, duck
+from candlewick.queries.registry import all_queries
+from tests.compare import Result, assert_matches_sql, duck
 
-MODULES = [
-    import_module(f"candlewick.queries.{found.name}")
-    for found in iter_modules(candlewick.queries.__path__)
-]
-QUERIES = {
-    name: (query, getattr(module, f"{name.upper()}_SQL", None))
-    for module in MODULES
-    for name, query in getmembers(module, isfunction)
-    if not name.startswith("_") and list(signature(query).parameters)[:2] == ["spark", "data_dir"]
-}
-WITH_SQL = [name for name, (_, sql) in QUERIES.items() if sql]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+QUERIES = all_queries()
+SQL = {name: getattr(getmodule(QUERIES[name]), f"{name.upper()}_SQL", None) for name in QUERIES}
+WITH_SQL = [name for name in QUERIES if SQL[name]]
+WITHOUT_SQL = [name for name in QUERIES if not SQL[name]]
 
+# On the messy tables nearly every group is hot, so they exercise the other route.
+SESSIONS = {"medium_data": "spark", "messy_data": "skewed_spark", "empty_data": "spark"}
 
-def check(spark, name: str, folder: str) -> None:
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, folder), duck(folder), sql)
 
+@pytest.fixture(scope="module")
+def results(request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected queries, run several at a time because planning takes most of theirs."""
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_realistic_tables(spark, medium_data, name):
-    check(spark, name, medium_data)
-
+    def run(name: str, session, folder: str) -> Result:
+        return Result.of(QUERIES[name](session, folder))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_messy_tables_with_hot_groups(spark, messy_data, tiny_tasks, name):
-    check(spark, name, messy_data)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(6), {}
+    for item in selected:
+        name, data = item.callspec.params["name"], item.callspec.params["data"]
+        session, folder = map(request.getfixturevalue, (SESSIONS[data], data))
+        running[name, data] = pool.submit(run, name, session, folder)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+@pytest.mark.parametrize("data", SESSIONS)
+def test_matches_sql(request, results, name, data):
+    tables = duck(request.getfixturevalue(data))
+    assert_matches_sql(results[name, data].result(), tables, SQL[name])
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_hold_no_nan_on_messy_tables(spark, messy_data, name):
-    rows = QUERIES[name][0](spark, messy_data).collect()
-    assert all(value == value for row in rows for value in row)
+@pytest.mark.parametrize("data", ["messy_data"])
+def test_estimates_hold_no_nan(results, name, data):
+    assert all(value == value for row in results[name, data].result().rows for value in row)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_are_empty_on_empty_tables(spark, empty_data, name):
-    assert QUERIES[name][0](spark, empty_data).collect() == []
+@pytest.mark.parametrize("data", ["empty_data"])
+def test_estimates_need_input(results, name, data):
+    assert results[name, data].result().rows == []
