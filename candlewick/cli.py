@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for cron or any scheduler to call."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.functions.times import LOOKBACK_DAYS
 from candlewick.operators.quality import DataQualityError
 from candlewick.plans import daily, history, ingest, load, models, sessions, tables
-from candlewick.queries.registry import all_queries
+from candlewick.queries.registry import all_queries, options_of
 from candlewick.runtime import start_spark
 from candlewick.sources.exports import as_downloads, read_export
 from candlewick.sources.handoff import landed_files
@@ -32,6 +32,7 @@ class TableJob:
     streams: Sequence[str] = ()
 
 
+_FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 _CHANNELS, _EVENTS = "user_session_channel", "session_timestamp"
 
 TABLE_JOBS = {
@@ -113,13 +114,16 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
             table.create_if_absent()
     if warehouse.table(tables.RAW_PRICES).exists():
         models.create_staging_view(warehouse)
+    if warehouse.table(tables.LIVE_SESSIONS).exists():
+        session_streams.create_summary_view(warehouse)
     spark.catalog.setCurrentDatabase(f"`{warehouse.namespace}`")
     _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made report on the input tables, such as latest_signals."""
-    _deliver(args.query(spark, args.inputs), args)
+    """Run a ready-made report, such as latest_signals, on input tables or a warehouse."""
+    arguments = {option.name: getattr(args, option.name) for option in options_of(args.query)}
+    _deliver(args.query(spark, args.inputs, **arguments), args)
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
@@ -144,18 +148,30 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _named_query(name: str) -> Callable:
-    queries = all_queries()
-    if name not in queries:
-        raise ArgumentTypeError(f"choose from {', '.join(sorted(queries))}")
-    return queries[name]
+def _add_command(commands, name: str, documented: Callable, *shared) -> ArgumentParser:
+    summary = documented.__doc__.splitlines()[0]
+    help_text = summary.replace("%", "%%")
+    return commands.add_parser(name, parents=shared, help=help_text, description=summary)
 
 
-def _parser() -> ArgumentParser:
-    def options() -> ArgumentParser:
-        return ArgumentParser(add_help=False)
+def _add_reports(parser: ArgumentParser, *shared: ArgumentParser) -> None:
+    """One subcommand per report, with an option for each further argument of its function."""
+    reports = parser.add_subparsers(required=True, metavar="REPORT")
+    for name, query in sorted(all_queries().items()):
+        report = _add_command(reports, name, query, *shared)
+        report.set_defaults(run=_query, query=query)
+        for option in options_of(query):
+            report.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=_FROM_TEXT.get(type(option.default), str),
+                default=option.default,
+                help="default: %(default)s",
+            )
+
 
-    inputs, warehouse, run, output = options(), options(), options(), options()
+def _parser() -> ArgumentParser:
+    master, inputs, warehouse, run, output = (ArgumentParser(add_help=False) for _ in range(5))
+    master.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     warehouse.add_argument("--namespace", default="candlewick", help="where SQL finds them")
@@ -170,9 +186,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, action: Callable, *shared: ArgumentParser) -> ArgumentParser:
         documented = TABLE_JOBS[name].run if name in TABLE_JOBS else action
-        summary = documented.__doc__.splitlines()[0]
-        sub = commands.add_parser(name, parents=shared, help=summary, description=summary)
-        sub.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
+        sub = _add_command(commands, name, documented, master, *shared)
         sub.set_defaults(run=action)
         return sub
 
@@ -189,6 +203,6 @@ def _parser() -> ArgumentParser:
         folders = [inputs, warehouse] if job.reads or job.streams else [warehouse]
         command(name, _table_job, *folders)
     command("sql", _sql, warehouse, output).add_argument("statement")
-    command("query", _query, inputs, output).add_argument("query", type=_named_query)
+    _add_reports(_add_command(commands, "query", _query), master, inputs, output)
     command("superseded", _superseded, warehouse)
     return parser

@@ -25,7 +25,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
-    return conform(spark.range(0).limit(0), schema)
+    return conform(spark.range(0).where(F.lit(False)), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,7 +35,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_as(spark: SparkSession, frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
     """All rows of any number of frames, each conformed to ``schema``."""
-    return union_all([empty_frame(spark, schema), *(conform(df, schema) for df in frames)])
+    return union_all([conform(df, schema) for df in frames] or [empty_frame(spark, schema)])
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

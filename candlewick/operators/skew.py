@@ -24,7 +24,7 @@ DEFAULT_HOT_ROWS = 100_000
 # list holds at most 1/50,000 of the rows, and it takes the ordinary route.
 MAX_HOT_KEYS = 50_000
 
-_SAMPLED_ROWS_PER_HOT_GROUP = 100
+_SAMPLED_ROWS_PER_HOT_GROUP = 25
 _STORED_BYTES_PER_ROW = 40
 
 Step = Callable[[DataFrame], DataFrame]

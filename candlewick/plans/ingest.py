@@ -14,7 +14,7 @@ from candlewick.plans.load import merge_bars
 from candlewick.prices.audits import recent_row_count
 from candlewick.prices.tickers import listed_downloads
 from candlewick.schemas import BAR_KEY
-from candlewick.sources.feed import feed_bars, skipped_lines, triage_downloads
+from candlewick.sources.feed import as_bars, skipped_lines, triage_downloads, usable_lines
 from candlewick.sources.handoff import read_handoff, write_handoff
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def audit_downloads(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame
 
 
 def _clean(warehouse: Warehouse, feed: Feed, run_date: date) -> DataFrame:
-    """The run's bars. Each download that it considers goes into the download log with a status."""
+    """The run's usable lines. Each download that it considers is logged with its status."""
     downloads = feed.downloads.where(F.col("run_date") == run_date)
     # Lines carry no run date. The range of the run's ids lets the scan pass over other runs' files.
     id_range = downloads.agg(F.min("download_id"), F.max("download_id")).first()
@@ -84,10 +84,10 @@ def _clean(warehouse: Warehouse, feed: Feed, run_date: date) -> DataFrame:
     if n_skipped := triaged.where("status <> 'ok'").count():
         where = tables.DOWNLOAD_LOG.name
         log.warning("run %s: %d downloads are skipped; see %s", run_date, n_skipped, where)
-    return feed_bars(triaged, lines, run_date, feed.lookback_days)
+    return usable_lines(triaged, lines, run_date, feed.lookback_days)
 
 
-def _hand_off(warehouse: Warehouse, bars: DataFrame, run_date: date) -> DataFrame:
+def _hand_off(warehouse: Warehouse, lines: DataFrame, run_date: date) -> DataFrame:
     folder = f"{warehouse.root}/handoff"
-    write_handoff(bars, folder, run_date)
+    write_handoff(as_bars(lines), folder, run_date)
     return read_handoff(warehouse.spark, folder, run_date)

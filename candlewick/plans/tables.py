@@ -69,17 +69,26 @@ LOAD_LOG = TableSpec(
 SESSION_SUMMARY = TableSpec("session_summary", s.SESSION_SUMMARY)
 # The day on which the stream first saw a session never changes, and most of a session's rows come
 # soon after it. Days whose sessions an increment doesn't touch aren't rewritten.
-LIVE_SUMMARY = TableSpec(
-    "live_session_summary", s.schema(s.SESSION_SUMMARY, arrived_on=s.DATE), "arrived_on"
+LIVE_SESSIONS = TableSpec(
+    "live_sessions", s.schema(s.SESSION_SUMMARY, claimed=s.FLAG, arrived_on=s.DATE), "arrived_on"
 )
+LIVE_SUMMARY_VIEW = "live_session_summary"
 HOURLY_TRAFFIC = TableSpec(
     "hourly_traffic",
     s.schema(hour_start=s.TIME, channel=s.TEXT, n_events=s.LONG, n_sessions=s.LONG),
 )
 
+# What the session streams have counted already, and in which increment. They are only added to.
+_SIGHTING = s.schema(s.SESSION_EVENT, increment=s.LONG)
+_BY_MONTH = "coalesce(year(ts) * 100 + month(ts), 0)"
+SUMMARY_EVENTS = TableSpec("live_session_events", _SIGHTING, _BY_MONTH)
+TRAFFIC_EVENTS = TableSpec("hourly_traffic_events", _SIGHTING, _BY_MONTH)
+TRAFFIC_HOURS = TableSpec("hourly_traffic_sessions", _SIGHTING, _BY_MONTH)
+
 ALL = (
     *(RAW_PRICES, FEATURES, MART, LATEST_SIGNALS),
     *(HISTORY, COMPACT_HISTORY, UNSOUND_VERSIONS, PRICE_TIMELINE),
     *(DOWNLOAD_LOG, SKIPPED_LINES, KEYLESS_BARS, FILE_LEDGER, REJECTED_FILES, LOAD_LOG),
-    *(SESSION_SUMMARY, LIVE_SUMMARY, HOURLY_TRAFFIC),
+    *(SESSION_SUMMARY, LIVE_SESSIONS, HOURLY_TRAFFIC),
+    *(SUMMARY_EVENTS, TRAFFIC_EVENTS, TRAFFIC_HOURS),
 )

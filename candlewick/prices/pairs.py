@@ -11,15 +11,17 @@ over their common dates also do so within some short *stretch* of days. The sear
 So every reported pair qualifies, with its true values, while one may occasionally be missed.
 """
 
+from collections.abc import Iterator
 from math import ceil, log, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import correlation
 from candlewick.operators.skew import lookup_join, split_hot
+from candlewick.prices.closes import by_date
 from candlewick.sources.scratch import materialize
 
 STRETCH_DAYS = 48
@@ -51,53 +53,60 @@ def correlated_pairs(
 
 
 def _whole_series(returns: DataFrame, min_days: int) -> DataFrame:
-    """Per symbol with enough returns: its returns by day, and the share of its days with one."""
+    """Per symbol with enough returns: an array with an entry for every day from ``first_day``."""
     day = F.unix_date("price_date")
+    skipped = F.zeroifnull(day - F.lag(day).over(by_date()) - 1)
+    pieces = F.sort_array(F.collect_list(F.struct(day, "piece")))["piece"]
     return (
-        returns.groupBy("symbol")
+        returns.withColumn("piece", F.array_append(_missing(skipped), F.col("log_return")))
+        .groupBy("symbol")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct(day, "log_return"))).alias("returns"),
-            (F.count("*") / (F.max(day) - F.min(day) + 1)).alias("density"),
+            F.min(day).alias("first_day"),
+            F.count("*").alias("n_returns"),
+            F.flatten(pieces).alias("returns"),
         )
-        .where(F.size("returns") >= min_days)
+        .where(F.col("n_returns") >= min_days)
     )
 
 
 def _stretches(series: DataFrame) -> DataFrame:
-    """A symbol's centred returns in each overlapping stretch where they vary; NaN where missing."""
-    last = F.floor(F.col("day") / STRETCH_STEP)
-    offset = (F.col("day") - F.col("stretch") * STRETCH_STEP).cast("int")
-    centred = F.transform(
-        F.sequence(F.lit(0), F.lit(STRETCH_DAYS - 1)),
-        lambda at: F.coalesce(F.try_element_at("by_offset", at) - F.col("mean"), F.lit(np.nan)),
+    """A symbol's share of known days, and its returns in each stretch where they vary."""
+    first_day, length = F.col("first_day"), F.size("returns")
+    overlapping = F.sequence(
+        F.floor((first_day - STRETCH_DAYS) / STRETCH_STEP) + 1,
+        F.floor((first_day + length - 1) / STRETCH_STEP),
     )
+    start = (F.col("stretch") * STRETCH_STEP - first_day + STRETCH_DAYS + 1).cast("int")
     return (
-        series.select("symbol", "density", F.explode("returns").alias("day", "value"))
-        .withColumn("stretch", F.explode(F.sequence(last - STRETCH_DAYS // STRETCH_STEP + 1, last)))
-        .groupBy("symbol", "density", "stretch")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(offset, "value"))).alias("by_offset"),
-            F.avg("value").alias("mean"),
-            (F.min("value") < F.max("value")).alias("varies"),
-        )
-        .where("varies")
-        .select("symbol", "density", "stretch", centred.cast("array<float>").alias("values"))
+        series.withColumn("density", F.col("n_returns") / length)
+        .withColumn("padded", F.concat(_missing(STRETCH_DAYS), "returns", _missing(STRETCH_DAYS)))
+        .withColumn("stretch", F.explode(overlapping))
+        .select("symbol", "density", "stretch", F.slice("padded", start, STRETCH_DAYS).alias("raw"))
+        .where(F.array_min("raw") < F.array_max("raw"))
     )
 
 
 def _hash_into_cells(stretches: DataFrame, bits: int) -> DataFrame:
-    """One row per stretch and hash table, with the ``bucket`` that its returns point into."""
+    """One row per stretch and hash table, with the ``bucket`` that its returns point into.
+
+    The returns go on as ``point``: centred, packed as 32-bit floats, and NaN where missing.
+    """
     tables = ceil(log(_MISS_PER_STRETCH) / log(1 - _BIT_AGREEMENT**bits)) if bits else 1
-    planes = np.random.default_rng(0).standard_normal((STRETCH_DAYS, tables * bits))
+    planes = np.random.default_rng(0).standard_normal((STRETCH_DAYS, tables * bits), np.float32)
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(values: pa.Array) -> pa.Array:
-        points = np.nan_to_num(values.flatten().to_numpy()).reshape(-1, STRETCH_DAYS)
-        sides = (points @ planes > 0).reshape(len(points), tables, bits)
-        return pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = batch["raw"].flatten().to_numpy(zero_copy_only=False).reshape(-1, STRETCH_DAYS)
+            points = (raw - np.nanmean(raw, axis=1, keepdims=True)).astype(np.float32)
+            sides = (np.nan_to_num(points) @ planes > 0).reshape(len(points), tables, bits)
+            buckets = pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
+            packed = pa.array([point.tobytes() for point in points], pa.binary())
+            kept = batch.drop_columns("raw")
+            yield kept.append_column("point", packed).append_column("buckets", buckets)
 
-    hashed = materialize(stretches.withColumn("buckets", buckets("values")))
-    return hashed.select(*stretches.columns, F.posexplode("buckets").alias("table", "bucket"))
+    schema = "symbol string, density double, stretch bigint, point binary, buckets array<bigint>"
+    hashed = materialize(stretches.mapInArrow(hash_batches, schema))
+    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
 
 
 def _split_crowded(cells: DataFrame, limit: int) -> DataFrame:
@@ -107,7 +116,7 @@ def _split_crowded(cells: DataFrame, limit: int) -> DataFrame:
     )
     shards = F.coalesce("shards", F.lit(1))
     return (
-        lookup_join(cells, crowded, _CELL, "left")
+        lookup_join(cells, materialize(crowded), _CELL, "left")
         .withColumn("shard", F.pmod(F.xxhash64("symbol"), shards))
         .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
         .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
@@ -117,24 +126,27 @@ def _split_crowded(cells: DataFrame, limit: int) -> DataFrame:
 def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
     """The pairs of each tile that correlate over the days of the stretch which both have."""
 
-    def screen_tile(tile: pa.Table) -> pa.Table:
-        values = tile["values"].combine_chunks().flatten().to_numpy().reshape(-1, STRETCH_DAYS)
-        known, values = np.isfinite(values).astype(values.dtype), np.nan_to_num(values)
+    def screen_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        packed = b"".join(tile["point"].to_numpy())
+        points = np.frombuffer(packed, np.float32).reshape(-1, STRETCH_DAYS)
+        known = np.isfinite(points)
+        points, known = np.where(known, points, 0), known.astype(np.float32)
         shard, density = tile["shard"].to_numpy(), tile["density"].to_numpy()
-        a, b = (np.flatnonzero(shard == tile[side][0].as_py()) for side in ("low", "high"))
+        low, high = (side.as_py() for side in key[-2:])
+        a, b = np.flatnonzero(shard == low), np.flatnonzero(shard == high)
 
-        product = values[a] @ values[b].T
-        energy = (values[a] ** 2 @ known[b].T) * (known[a] @ (values[b] ** 2).T)
-        rows, columns = np.nonzero(product > threshold * np.sqrt(energy))
+        energy = (points[a] ** 2 @ known[b].T) * (known[a] @ (points[b] ** 2).T)
+        rows, columns = np.nonzero(points[a] @ points[b].T > threshold * np.sqrt(energy))
         a, b = a[rows], b[columns]
         # A few shared days at the edge of a series correlate by chance. A fuller stretch has them.
         enough = (known[a] * known[b]).sum(axis=1) >= STRETCH_DAYS / 2 * density[a] * density[b]
-        one, other = (tile["symbol"].take(side[enough & (a != b)]) for side in (a, b))
+        once = (a < b) | (low < high)
+        one, other = (tile["symbol"].take(side[enough & once]) for side in (a, b))
         return pa.table({"one": one, "other": other})
 
     tile = [*_CELL, "low", "high"]
     return (
-        tiles.select(*tile, "shard", "symbol", "density", "values")
+        tiles.select(*tile, "shard", "symbol", "density", "point")
         .groupBy(*tile)
         .applyInArrow(screen_tile, "one string, other string")
         .select(F.least("one", "other"), F.greatest("one", "other"))
@@ -146,13 +158,23 @@ def _measure(candidates: DataFrame, series: DataFrame) -> DataFrame:
     """Each candidate's number of common dates and its correlation over all of them."""
     paired = candidates
     for side in ("a", "b"):
-        returns = series.select("symbol", "returns").toDF(f"symbol_{side}", side)
-        by_symbol = split_hot(paired, [f"symbol_{side}"], like=candidates)
-        paired = by_symbol.lookup(returns, "inner").rows()
-    by_day = F.map_zip_with("a", "b", lambda day, a, b: F.struct(a.alias("x"), b.alias("y")))
+        own = series.select("symbol", "first_day", "returns")
+        own = own.toDF(f"symbol_{side}", f"first_day_{side}", side)
+        paired = split_hot(paired, [f"symbol_{side}"], like=candidates).lookup(own, "inner").rows()
+
+    def from_common_start(side: str) -> Column:
+        passed = F.greatest("first_day_a", "first_day_b") - F.col(f"first_day_{side}")
+        return F.slice(side, passed + 1, F.size(side))
+
     return (
-        paired.select("symbol_a", "symbol_b", F.inline(F.map_values(by_day)))
+        paired.withColumns({side: from_common_start(side) for side in ("a", "b")})
+        .select("symbol_a", "symbol_b", "b", F.posexplode("a").alias("day", "x"))
+        .withColumn("y", F.get("b", "day"))
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("symbol_a", "symbol_b")
         .agg(F.count("*").alias("n_days"), correlation("x", "y").alias("correlation"))
     )
+
+
+def _missing(days: Column | int) -> Column:
+    return F.array_repeat(F.lit(None).cast("double"), days)

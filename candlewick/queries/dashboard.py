@@ -105,6 +105,11 @@ def approx_momentum_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.momentum_bands(_series(spark, data_dir).rows())
 
 
+SORTED_MOMENTUM_SQL = f"""
+SELECT price_date, list_sort(list(momentum_5d_pct)) FROM {series_sql()}
+WHERE momentum_5d_pct IS NOT NULL GROUP BY price_date"""
+
+
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars, for charts over long date ranges."""
     return bars.period_bars(Inputs(spark, data_dir).read("raw_prices"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from importlib import import_module
-from inspect import getmembers, isfunction, signature
+from inspect import Parameter, getmembers, isfunction, signature
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,3 +21,8 @@ def all_queries() -> dict[str, Query]:
         for name, function in getmembers(import_module(module.name), isfunction)
         if not name.startswith("_") and "data_dir" in signature(function).parameters
     }
+
+
+def options_of(query: Query) -> list[Parameter]:
+    """A query's further parameters, such as dates and symbols. Each has a default."""
+    return list(signature(query).parameters.values())[2:]

@@ -121,6 +121,12 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.symbol_clusters(_closes(spark, data_dir))
 
 
+SYMBOL_TRAITS_SQL = f"""
+SELECT symbol, avg(abs(r)) AS mean_move, avg((r > 0)::INT) AS up_share, avg(ln(price)) AS log_level
+FROM (SELECT *, ln(price / lag(price) OVER w) AS r FROM {DAILY_CLOSES_SQL} WINDOW {_BY_DATE_SQL})
+GROUP BY symbol HAVING count(r) >= 20"""
+
+
 def close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's closes for the seven days after its last one, with 90% intervals."""
     return forecast.forecast_closes(_closes(spark, data_dir))

@@ -138,12 +138,23 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.session_quantiles(_summary(spark, data_dir))
 
 
+SORTED_SESSION_SIZES_SQL = f"""
+SELECT channel, struct_pack(
+    seconds := list_sort(list((epoch_us(session_end) - epoch_us(session_start)) / 1e6)),
+    events := list_sort(list(event_count)))
+FROM ({SESSION_SUMMARY_SQL}) WHERE session_start IS NOT NULL GROUP BY channel"""
+
+
 def approx_heavy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few session ids, typically robots, that hold a thousandth of all events or more."""
     events = Inputs(spark, data_dir).read("session_timestamp")
     return frequent_values(events, "sessionid", HEAVY_SESSION_SHARE)
 
 
+ROWS_PER_SESSION_SQL = """
+SELECT sessionid, count(*) FROM session_timestamp WHERE sessionid IS NOT NULL GROUP BY sessionid"""
+
+
 def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's timing traits and a score for how much they look like a robot's."""
     return scoring.robot_scores(*_inputs(spark, data_dir))
@@ -202,6 +213,15 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.active_users(*_inputs(spark, data_dir))
 
 
+EXACT_ACTIVE_USERS_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT userid, ts::DATE AS day FROM ({SESSION_EVENTS_SQL})
+    WHERE userid IS NOT NULL AND ts IS NOT NULL)
+SELECT activity_date, window_days, count(DISTINCT userid) AS active_users
+FROM (SELECT DISTINCT day AS activity_date, unnest([1, 7, 30]) AS window_days FROM active)
+JOIN active ON day > activity_date - window_days AND day <= activity_date GROUP BY ALL"""
+
+
 def linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids grouped by the session ids that they share, directly or through chains."""
     return users.linked_users(Inputs(spark, data_dir).read("user_session_channel"))

@@ -8,7 +8,7 @@ from candlewick.queries.loads import FILE_LINES_SQL, UPSERT_PRICE_BATCHES_SQL
 from candlewick.queries.sessions import SESSION_EVENTS_SQL, SESSION_SUMMARY_SQL
 from candlewick.queries.sql_parts import MART_LIST, MEASURE_LIST, MERGED_BATCHES_SQL, series_sql
 from candlewick.queries.trial import trial_warehouse
-from candlewick.schemas import SESSION_SUMMARY, TIMELINE
+from candlewick.schemas import TIMELINE
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming import prices, sessions
@@ -76,7 +76,7 @@ def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     channels, events = inputs.stream("user_session_channel"), inputs.stream("session_timestamp")
     sessions.stream_summary(warehouse, channels, events)
-    return warehouse.table(tables.LIVE_SUMMARY).read().select(SESSION_SUMMARY.names)
+    return warehouse.view(tables.LIVE_SUMMARY_VIEW)
 
 
 STREAM_SESSION_SUMMARY_SQL = SESSION_SUMMARY_SQL

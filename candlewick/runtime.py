@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A daily run compiles more than the default 100 classes, and would evict those it needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

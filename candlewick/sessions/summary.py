@@ -43,20 +43,18 @@ def distinct_events(events: DataFrame) -> Split:
     )
 
 
-def session_spans(events: DataFrame) -> Split:
-    """Per session, its first and last time and its number of distinct events."""
-    return distinct_events(events).map(
-        lambda rows: rows.groupBy("sessionid").agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count("*").alias("event_count"),
-        )
+def session_spans(events: DataFrame) -> DataFrame:
+    """Per session, its first and last time and its number of events, which must be distinct."""
+    return events.groupBy("sessionid").agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count("*").alias("event_count"),
     )
 
 
 def summarize_sessions(channels: DataFrame, events: DataFrame) -> DataFrame:
     """One row per session that is in both tables: its owner, start, end and number of events."""
-    owned = session_spans(events).lookup(session_owners(channels), "inner")
+    owned = distinct_events(events).map(session_spans).lookup(session_owners(channels), "inner")
     return owned.rows().select(SESSION_SUMMARY.names)
 
 

@@ -70,10 +70,10 @@ def skipped_lines(triaged: DataFrame, lines: DataFrame) -> DataFrame:
     return _with_download(lines, skipped)
 
 
-def feed_bars(
+def usable_lines(
     triaged: DataFrame, lines: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The lines of usable downloads that lie in the lookback, as bars with their origin.
+    """The lines of usable downloads that lie in the lookback, with each measure's text by name.
 
     A download without an adjusted close takes the close, and one without a volume takes zero. A
     null in a column that is present stays null.
@@ -83,16 +83,21 @@ def feed_bars(
     )
     cells = {measure: _cell(measure) for measure in MEASURES}
     cells["volume"] = F.when(F.isnull(POSITIONS["volume"]), "0").otherwise(cells["volume"])
-    values = {measure: parse_measure(cell) for measure, cell in cells.items()}
     return (
         _with_download(lines, usable)
         .withColumn("price_date", _line_date())
         .where(in_lookback(F.col("price_date"), run_date, lookback_days))
-        .withColumns({**values, "ingested_at": F.col("fetched_at")})
+        .withColumns({**cells, "ingested_at": F.col("fetched_at")})
         .select(*BAR.names, "download_id", "line_no")
     )
 
 
+def as_bars(lines: DataFrame) -> DataFrame:
+    """Some :func:`usable_lines` as typed bars."""
+    numbers = {measure: parse_measure(F.col(measure)) for measure in MEASURES}
+    return lines.withColumns(numbers).select(BAR.names)
+
+
 def value_report(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per symbol and measure, how many cells are valid, blank, junk or in an absent column."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.schemas import INPUTS
+from candlewick.sources.table_files import TableFiles
 
 # Keeps the first increment after a long stop from taking on the whole backlog at once.
 DEFAULT_BYTES_PER_INCREMENT = 256 * 2**30
@@ -18,14 +19,18 @@ def ticker_list(spark: SparkSession, tickers: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one Parquet file or folder ``<table>.parquet`` per input table."""
+    """A folder with one Parquet file or folder ``<table>.parquet`` per input table.
+
+    The folder may be a warehouse as well. A table that the jobs keep there is then read instead.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        kept = TableFiles(self.spark, f"{self.folder}/{table}")
+        return kept.location(kept.current()) or f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""

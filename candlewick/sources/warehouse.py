@@ -1,15 +1,15 @@
 """Parquet tables that change whole or not at all.
 
 Spark can neither merge into plain Parquet nor overwrite files that it is reading. So a change is
-written to a fresh folder, and only then does a small numbered note point to the folders that now
-make up the table. Partitions that a change doesn't touch keep their folders. A failed write leaves
-no note, and readers of an earlier version are never disturbed. A table has one writer at a time.
+written to a fresh folder, and only then does the table switch over to it. Partitions that a change
+doesn't touch keep their folders. A failed write changes nothing, and readers of an earlier version
+are never disturbed. A table has one writer at a time.
 
 Every table also appears in the Spark catalog, as a view ``<namespace>.<table>`` of its folders.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +21,11 @@ from candlewick.operators.merge import upsert
 from candlewick.operators.ordered import sort_evenly
 from candlewick.sources.folder import Folder
 from candlewick.sources.scratch import materialize, scratch_folder
+from candlewick.sources.table_files import Partitions, TableFiles, Version
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
-Partitions = Collection[str] | None
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -43,18 +42,6 @@ class TableSpec:
     sort_by: Sequence[str] = ()
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    partitions: dict[str, list[str]] = field(default_factory=dict)
-    seed: str | None = None
-    label: str | None = None
-
-    def folders(self, partitions: Partitions = None) -> list[str]:
-        names = sorted(self.partitions if partitions is None else partitions)
-        return [folder for name in names for folder in self.partitions.get(name, [])]
-
-
 class Warehouse:
     """A folder of tables and the catalog namespace that shows them; both are made if absent."""
 
@@ -94,8 +81,7 @@ class Table:
         self.spec = spec
         self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._data = f"{warehouse.root}/{spec.name}/data"
-        self._notes = Folder(self._spark, f"{warehouse.root}/{spec.name}/versions")
+        self._files = TableFiles(self._spark, f"{warehouse.root}/{spec.name}")
 
     @property
     def partition(self) -> Column:
@@ -104,15 +90,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._notes.names())
+        return self._files.current().number > 0
 
-    def label(self) -> str | None:
-        """The label given to the latest change."""
-        return self._current().label
+    def increment(self) -> int | None:
+        """The number of the stream increment that the latest change was marked with, if any."""
+        return self._files.current().increment
 
     def partitions(self) -> list[str]:
         """The names of the partitions that have been written."""
-        return sorted(self._current().partitions)
+        return sorted(self._files.current().partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall into."""
@@ -126,71 +112,68 @@ class Table:
         first change; until then the seed's files are read in place. They are never modified.
         """
         if self.exists():
-            self._show(self._current())
+            self._show(self._files.current())
         else:
-            self._switch_to(_Version(1, seed=seed and Folder(self._spark, seed).uri()))
+            self._publish(Version(1, seed=seed and Folder(self._spark, seed).uri()))
         return self
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of the table, or of some partitions. Later changes don't affect them."""
-        version = self._current()
+        version = self._files.current()
         rows = self._scan(version, partitions)
         if version.seed and partitions is not None:
             return rows.where(self.partition.isin(*partitions))
         return rows
 
-    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
-        """Replace the whole table, or some partitions, by ``rows``."""
-        if partitions is None or not self._current().seed:
-            self.rewrite(lambda _: rows, partitions)
-        else:
-            typed, outside = conform(rows, self.spec.schema), ~self.partition.isin(*partitions)
-            self.rewrite(lambda stored: stored.where(outside).union(typed))
-
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         partitions: Partitions = None,
-        label: str | None = None,
+        increment: int | None = None,
     ) -> None:
         """Replace the rows of ``partitions``, or of all, by what ``change`` makes of them.
 
         Resulting rows that belong to another partition are added to it. While the table still
         rests on its seed, ``change`` gets every row, and must pass on those it isn't about.
         """
-        version = self._current()
+        version = self._files.current()
         folders = self._write(change(self._scan(version, partitions)))
         for name, kept in version.partitions.items():
             if partitions is not None and name not in partitions:
                 folders[name] = kept + folders.get(name, [])
-        self._switch_to(_Version(version.number + 1, folders, label=label))
+        self._publish(Version(version.number + 1, folders, increment=increment))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Merge in one row per key. All rows of a key, stored or new, must share a partition.
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
+        """Replace the whole table, or some partitions, by ``rows``."""
+        if partitions is None:
+            self._publish(Version(self._files.current().number + 1, self._write(rows)))
+        else:
+            typed, outside = conform(rows, self.spec.schema), ~self.partition.isin(*partitions)
+            self.rewrite(lambda stored: typed.union(stored.where(outside)), partitions)
 
-        ``rows`` is computed exactly once.
-        """
-        if not self.exists():
-            self.replace(rows)
+    def append(self, rows: DataFrame, increment: int | None = None) -> None:
+        """Add rows without rewriting any."""
+        self.rewrite(lambda stored: conform(rows, self.spec.schema).union(stored), [], increment)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], increment: int | None = None) -> None:
+        """Merge in one row per key. All rows of a key, stored or new, must share a partition."""
+        if self._files.location(self._files.current()) is None:
+            self.append(rows, increment)
             return
         staged = materialize(conform(rows, self.spec.schema))
         if touched := self.partitions_of(staged):
-            self.rewrite(lambda stored: upsert(stored, staged, keys), touched)
+            self.rewrite(lambda stored: upsert(stored, staged, keys), touched, increment)
 
     def superseded_folders(self) -> list[str]:
-        """The writes that the current version no longer uses, for a retention job to remove."""
-        in_use = {folder.partition("/")[0] for folder in self._current().folders()}
-        writes = Folder(self._spark, self._data).names()
-        return [f"{self._data}/{name}" for name in writes if name not in in_use]
-
-    def _current(self) -> _Version:
-        notes = self._notes.names()
-        return _Version(**self._notes.read_note(notes[-1])) if notes else _Version()
-
-    def _scan(self, version: _Version, partitions: Partitions) -> DataFrame:
-        own = [f"{self._data}/{folder}" for folder in version.folders(partitions)]
-        if paths := [version.seed] if version.seed else own:
-            return self._spark.read.schema(self.spec.schema).parquet(*paths)
+        """The folders that the current version no longer uses, for a retention job to remove."""
+        written = Folder(self._spark, self._files.data).names()
+        folders = [folder for name in written for (folder,) in self._folders_of(name).values()]
+        in_use = set(self._files.current().folders())
+        return [f"{self._files.data}/{folder}" for folder in folders if folder not in in_use]
+
+    def _scan(self, version: Version, partitions: Partitions) -> DataFrame:
+        if location := self._files.location(version, partitions):
+            return self._spark.read.schema(self.spec.schema).parquet(location)
         return empty_frame(self._spark, self.spec.schema)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
@@ -200,22 +183,22 @@ class Table:
         laid_out = conform(rows, self.spec.schema).withColumns(division)
         if self.spec.sort_by:
             laid_out = sort_evenly(laid_out, [*division, *self.spec.sort_by])
-        laid_out.write.partitionBy(*division).parquet(f"{self._data}/{name}")
-        if not division:
-            return {_WHOLE_TABLE: [name]}
-        written = Folder(self._spark, f"{self._data}/{name}").names()
-        return {folder.removeprefix(f"{_PARTITION}="): [f"{name}/{folder}"] for folder in written}
-
-    def _switch_to(self, version: _Version) -> None:
-        self._notes.add_note(f"{version.number:010d}.json", asdict(version))
+        laid_out.write.partitionBy(*division).parquet(f"{self._files.data}/{name}")
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> dict[str, list[str]]:
+        if not self.spec.partition_by:
+            return {_WHOLE_TABLE: [write]}
+        names = Folder(self._spark, f"{self._files.data}/{write}").names()
+        return {name.removeprefix(f"{_PARTITION}="): [f"{write}/{name}"] for name in names}
+
+    def _publish(self, version: Version) -> None:
+        self._files.switch_to(version)
         self._show(version)
 
-    def _show(self, version: _Version) -> None:
+    def _show(self, version: Version) -> None:
         shown = StructType([f for f in self.spec.schema if not f.name.startswith("_")])
-        if version.seed or version.folders():
-            path = version.seed or f"{self._data}/{{{','.join(version.folders())}}}"
-            present, source = shown.names, f"FROM parquet.`{path}`"
-        else:
-            present, source = [], "WHERE false"
-        columns = ", ".join(typed_columns(shown, present))
+        location = self._files.location(version)
+        columns = ", ".join(typed_columns(shown, present=shown.names if location else ()))
+        source = f"FROM parquet.`{location}`" if location else "WHERE false"
         self._warehouse.create_view(self.spec.name, f"SELECT {columns} {source}")

@@ -1,73 +1,24 @@
-"""Running a stream increment by increment, and letting each of its rows through only once."""
+"""Running a stream increment by increment."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from candlewick.sources.warehouse import Warehouse
 
-# State that is never evicted has to live on disk, with only its changes checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_SETTINGS_LOCK = Lock()
-
 
 def drain(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object]
 ) -> None:
     """Pass everything that has arrived to ``apply`` in numbered increments, then return.
 
     Progress is checkpointed in the warehouse under ``name``. After a stop, the last increment may
-    be passed again, so applying one twice must do no harm. A stream with state saves it as its
-    increment is computed, so ``apply`` has to compute all of such an increment.
+    be passed again, so applying one twice must do no harm.
     """
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply)
+    query = (
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(availableNow=True)
+        .start()
     )
-    with _state_on_disk(warehouse.spark):
-        query = writer.start()
     query.awaitTermination()
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however long after it a copy comes.
-
-    Spark shuffles every row to the state that remembers it. Copies within an Arrow batch are
-    dropped before that, so a flood of one row doesn't land on one task.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query starts."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

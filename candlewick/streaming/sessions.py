@@ -1,75 +1,104 @@
 """Streams of session events.
 
-A repeat must count once however late it comes, so every distinct event is remembered in Spark's
-state store. An increment then costs lookups for its own rows only, not a scan of all earlier ones.
+A repeat must count once however late it comes, so each job records the events that it has seen and
+adds only the new ones to its totals. As adding isn't repeatable, every change to a table carries
+the number of its increment, and after a restart a table that already has it is passed over.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import hour_start
+from candlewick.operators.columns import union_as
 from candlewick.plans import tables
-from candlewick.sessions.summary import HAS_ID, claim, session_owners
-from candlewick.sources.scratch import materialize
-from candlewick.sources.warehouse import Warehouse
-from candlewick.streaming.increments import drain, first_sightings
+from candlewick.schemas import SESSION_SUMMARY
+from candlewick.sessions.summary import claim, distinct_events, session_owners, session_spans
+from candlewick.sources.warehouse import Table, Warehouse
+from candlewick.streaming.increments import drain
+
+
+def create_summary_view(warehouse: Warehouse) -> None:
+    """Define the live summary: the streamed sessions that have both a channel row and an event."""
+    sessions = warehouse.table(tables.LIVE_SESSIONS).create_if_absent()
+    columns, source = ", ".join(SESSION_SUMMARY.names), warehouse.qualified(sessions.spec.name)
+    query = f"SELECT {columns} FROM {source} WHERE claimed AND event_count > 0"
+    warehouse.create_view(tables.LIVE_SUMMARY_VIEW, query)
 
 
 def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame) -> None:
     """Keep the session summary current from a stream of channel rows and a stream of events.
 
-    Both streams feed one aggregate per session instead of being joined, so it doesn't matter which
-    side comes first and nothing multiplies out. A session is stored once both sides have been seen.
+    Both feed one stored row per session instead of being joined, so either side may come first.
     """
-    claims = channels.where(HAS_ID).select("sessionid", claim().alias("claim"))
-    sightings = first_sightings(events.where(HAS_ID).select("sessionid", "ts"))
-    sessions = (
-        claims.unionByName(sightings, allowMissingColumns=True)
-        .withColumn("today", F.current_date())
-        .groupBy("sessionid")
-        .agg(
-            F.min("claim").alias("owner"),
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count_if(F.col("claim").isNull()).alias("event_count"),
-            F.min("today").alias("arrived_on"),
-        )
-    )
+    create_summary_view(warehouse)
+    sessions, seen = map(warehouse.table, (tables.LIVE_SESSIONS, tables.SUMMARY_EVENTS))
 
-    def store(changed: DataFrame, _: int) -> None:
-        complete = changed.where("owner IS NOT NULL AND event_count > 0").select("*", "owner.*")
-        warehouse.table(tables.LIVE_SUMMARY).upsert(complete, ["sessionid"])
+    def add(rows: DataFrame, increment: int) -> None:
+        if sessions.increment() != increment:
+            spans = session_spans(_first_sightings(seen, rows.where("claimed IS NULL"), increment))
+            owners = session_owners(rows.where("claimed")).withColumn("claimed", F.lit(True))
+            news = union_as(warehouse.spark, [spans, owners], sessions.spec.schema)
+            sessions.upsert(_changed_sessions(sessions.read(), news), ["sessionid"], increment)
 
-    drain(warehouse, "session_summary", sessions, store, output_mode="update")
+    both = channels.withColumn("claimed", F.lit(True)).unionByName(events, allowMissingColumns=True)
+    drain(warehouse, "session_summary", both, add)
 
 
 def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: DataFrame) -> None:
-    """Keep the events and sessions per hour and channel current. ``channels`` is a fixed table.
-
-    An event states two facts: that it happened, and that its session was active in that hour. The
-    stream lets each fact through once, which makes both counts simple sums.
-    """
-    facts = F.array(
-        F.struct(F.lit(True).alias("is_event"), F.col("ts").alias("at")),
-        F.struct(F.lit(False).alias("is_event"), hour_start(F.col("ts")).alias("at")),
-    )
-    timed = events.where(HAS_ID).where("ts IS NOT NULL")
+    """Keep the events and sessions per hour and channel current. ``channels`` is a fixed table."""
     traffic = warehouse.table(tables.HOURLY_TRAFFIC)
+    seen_events, seen_hours = map(warehouse.table, (tables.TRAFFIC_EVENTS, tables.TRAFFIC_HOURS))
+
+    def add(rows: DataFrame, increment: int) -> None:
+        if traffic.increment() != increment:
+            new_events = _first_sightings(seen_events, rows.where("ts IS NOT NULL"), increment)
+            by_hour = new_events.withColumn("ts", hour_start(F.col("ts")))
+            added = _hourly_counts(by_hour, _first_sightings(seen_hours, by_hour, increment))
+            owned = added.join(session_owners(channels), "sessionid")
+            traffic.rewrite(lambda stored: _add_counts(stored, owned), increment=increment)
+
+    drain(warehouse, "hourly_traffic", events, add)
+
 
-    def add(new_facts: DataFrame, number: int) -> None:
-        per_session = materialize(
-            new_facts.groupBy("sessionid", hour_start(F.col("at")).alias("hour_start")).agg(
-                F.count_if("is_event").alias("n_events"),
-                F.count_if(~F.col("is_event")).alias("n_sessions"),
-            )
+def _first_sightings(seen: Table, events: DataFrame, increment: int) -> DataFrame:
+    """Record the distinct events that no earlier increment had, and return them as recorded."""
+    periods = seen.partitions_of(events) if seen.exists() else None
+    if seen.increment() != increment:
+        known = seen.read(periods).select("sessionid", "ts").toDF("known_id", "known_ts")
+        is_known = F.expr("sessionid = known_id AND ts <=> known_ts")
+        new = distinct_events(events).rows().join(known, is_known, "left_anti")
+        seen.append(new.withColumn("increment", F.lit(increment)), increment)
+    return seen.read(periods).where(F.col("increment") == increment).drop("increment")
+
+
+def _changed_sessions(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """The sessions of which there is news, with that added to what is stored of them."""
+    return (
+        stored.join(news.select("sessionid"), "sessionid", "left_semi")
+        .unionByName(news.withColumn("arrived_on", F.current_date()))
+        .groupBy("sessionid")
+        .agg(
+            F.min(F.when(F.col("claimed"), claim())).alias("owner"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("event_count").alias("event_count"),
+            F.min("arrived_on").alias("arrived_on"),
         )
-        # Adding isn't repeatable, so the table's label says which increment it already includes.
-        if traffic.label() != str(number):
-            added = per_session.join(session_owners(channels), "sessionid")
-            traffic.rewrite(lambda stored: _add_counts(stored, added), label=str(number))
+        .select("*", "owner.userid", "owner.channel", F.col("owner").isNotNull().alias("claimed"))
+    )
 
-    new_facts = first_sightings(timed.select("sessionid", F.inline(facts)))
-    drain(warehouse, "hourly_traffic", new_facts, add)
+
+def _hourly_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per session and hour, how many rows each of the two tables has."""
+    return (
+        events.withColumn("is_event", F.lit(True))
+        .union(sessions.withColumn("is_event", F.lit(False)))
+        .groupBy("sessionid", F.col("ts").alias("hour_start"))
+        .agg(
+            F.count_if("is_event").alias("n_events"),
+            F.count_if(~F.col("is_event")).alias("n_sessions"),
+        )
+    )
 
 
 def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:

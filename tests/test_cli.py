@@ -5,7 +5,7 @@ from inspect import Parameter, signature
 import pytest
 
 from candlewick.cli import TABLE_JOBS, main
-from tests.rows import bar, land, values
+from tests.rows import bar, day, land, values
 
 
 @pytest.fixture
@@ -19,7 +19,7 @@ def run(spark, tmp_path):
     return run
 
 
-def test_an_export_is_ingested_transformed_and_queried(run, tmp_path, capsys):
+def test_an_export_is_ingested_transformed_and_queried(spark, run, tmp_path, capsys):
     export = tmp_path / "export.csv"
     export.write_text("Ticker,Date,Open,High,Low,Close\nA,2025-01-01,,,,2\nA,2025-01-02,,,,4\n")
     assert run("ingest-exports", "--tickers", "a", "--run-date", "2025-01-03", export) == 0
@@ -31,6 +31,10 @@ def test_an_export_is_ingested_transformed_and_queried(run, tmp_path, capsys):
     assert run("sql", statement) == 0
     assert "3.000000000000" in capsys.readouterr().out
 
+    trend = ["query", "symbol_trend", "--symbol", "A", "--inputs", str(tmp_path / "warehouse")]
+    assert main(trend, spark) == 0
+    assert "3.000000000000" in capsys.readouterr().out
+
     assert run("snapshot") == run("superseded") == 0
     (folder,) = capsys.readouterr().out.split()
     assert "/price_history/data/" in folder
@@ -44,12 +48,18 @@ def test_a_failed_check_gives_a_failing_exit_status(run, tmp_path, caplog):
     assert "3 checks failed" in caplog.text
 
 
-def test_a_report_is_written_to_a_new_folder(spark, small_data, tmp_path):
-    output = str(tmp_path / "counts")
-    arguments = ["query", "raw_table_counts", "--inputs", small_data, "--output", output]
-    assert main(arguments, spark) == 0
-    tables = values(spark.read.parquet(output), "table_name")
-    assert tables == ["session_timestamp", "user_session_channel"]
+def test_a_report_takes_options_and_is_written_to_a_new_folder(spark, small_data, tmp_path):
+    output = str(tmp_path / "count")
+    options = ["--today", str(day(365)), "--inputs", small_data, "--output", output]
+    assert main(["query", "recent_row_count", *options], spark) == 0
+    assert values(spark.read.parquet(output), "since_date") == [day(0)]
+
+
+@pytest.mark.parametrize("command", [[], ["query"], ["query", "close_forecast"]])
+def test_help_can_be_shown(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([*command, "--help"])
+    assert "usage: candlewick" in capsys.readouterr().out
 
 
 def test_an_unknown_report_is_answered_with_the_known_ones(capsys):

@@ -16,7 +16,7 @@ from candlewick.queries import research, sessions
 from candlewick.sessions.scoring import return_scores
 from candlewick.sessions.summary import session_starts
 from candlewick.sources.inputs import Inputs
-from tests.compare import duck
+from tests.compare import assert_same_rows, duck
 from tests.rows import closes, day, frame, values
 
 
@@ -86,7 +86,11 @@ def test_direction_scores_do_not_depend_on_later_closes(spark, small_data):
 
 @pytest.mark.parametrize("data", ["medium_data", "large_data"])
 def test_clusters_are_nearly_as_tight_as_the_best_of_many_starts(spark, request, data):
-    found = research.symbol_clusters(spark, request.getfixturevalue(data)).toPandas()
+    folder = request.getfixturevalue(data)
+    found = research.symbol_clusters(spark, folder).toPandas()
+    expected = duck(folder).sql(research.SYMBOL_TRAITS_SQL).fetchall()
+    assert_same_rows(found.drop(columns="cluster").to_numpy().tolist(), expected)
+
     traits = found[["mean_move", "up_share", "log_level"]].to_numpy()
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     starts = (np.random.default_rng(seed).choice(points, 4, replace=False) for seed in range(200))

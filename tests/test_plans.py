@@ -7,9 +7,11 @@ from io import StringIO
 import pytest
 
 from candlewick.history.audits import prices_as_of
-from candlewick.history.versions import take_snapshot
+from candlewick.history.versions import fit_versions, take_snapshot
+from candlewick.operators.columns import empty_frame
 from candlewick.operators.merge import upsert
 from candlewick.operators.quality import check_not_null
+from candlewick.plans.tables import PRICE_TIMELINE
 from candlewick.prices.audits import recent_row_count
 from candlewick.prices.dashboard import top_momentum
 from candlewick.prices.mart import newest_mart_rows, price_mart, price_series
@@ -78,6 +80,12 @@ def test_date_and_time_filters_reach_the_scan(read):
     assert "LessThanOrEqual(valid_from," in plan(prices_as_of(read("price_history"), hour(0)))
 
 
+def test_a_table_that_does_not_exist_yet_costs_no_join(read):
+    batches = read("price_batches")
+    timeline = empty_frame(batches.sparkSession, PRICE_TIMELINE.schema)
+    assert nodes(fit_versions(timeline, batches), "Exchange", "FileScan") == [1, 1]
+
+
 def test_all_columns_are_checked_in_one_scan(read):
     assert nodes(check_not_null(read("raw_prices")), "FileScan") == [1]
 

@@ -6,7 +6,6 @@ from math import ceil, floor
 import pytest
 
 from candlewick.queries import dashboard, models, sessions
-from candlewick.queries.sql_parts import series_sql
 from tests.compare import duck
 
 
@@ -26,10 +25,7 @@ def assert_near_rank(ordered: list, value: float, percentile: int, tolerance: fl
 
 
 def test_momentum_bands_are_within_a_hundredth_of_their_rank(spark, data):
-    sql = f"""
-        SELECT price_date, list_sort(list(momentum_5d_pct)) FROM {series_sql()}
-        WHERE momentum_5d_pct IS NOT NULL GROUP BY price_date"""
-    exact = dict(duck(data).sql(sql).fetchall())
+    exact = dict(duck(data).sql(dashboard.SORTED_MOMENTUM_SQL).fetchall())
     bands = dashboard.approx_momentum_bands(spark, data).collect()
     assert len({row[:2] for row in bands}) == len(bands) == 5 * len(exact)
     for price_date, percentile, n_rows, value in bands:
@@ -38,12 +34,7 @@ def test_momentum_bands_are_within_a_hundredth_of_their_rank(spark, data):
 
 
 def test_session_quantiles_are_within_half_a_hundredth_of_their_rank(spark, data):
-    sql = f"""
-        SELECT channel, struct_pack(
-            seconds := list_sort(list((epoch_us(session_end) - epoch_us(session_start)) / 1e6)),
-            events := list_sort(list(event_count)))
-        FROM ({sessions.SESSION_SUMMARY_SQL}) WHERE session_start IS NOT NULL GROUP BY channel"""
-    exact = dict(duck(data).sql(sql).fetchall())
+    exact = dict(duck(data).sql(sessions.SORTED_SESSION_SIZES_SQL).fetchall())
     quantiles = sessions.approx_session_quantiles(spark, data).collect()
     assert len({row[:3] for row in quantiles}) == len(quantiles) == 6 * len(exact)
     for channel, measure, percentile, n_sessions, value in quantiles:
@@ -52,8 +43,7 @@ def test_session_quantiles_are_within_half_a_hundredth_of_their_rank(spark, data
 
 
 def test_every_heavy_session_is_found_and_no_light_one(spark, data):
-    sql = "SELECT sessionid, count(*) FROM session_timestamp WHERE sessionid NOT NULL GROUP BY ALL"
-    exact = dict(duck(data).sql(sql).fetchall())
+    exact = dict(duck(data).sql(sessions.ROWS_PER_SESSION_SQL).fetchall())
     total = sum(exact.values())
     found = dict(sessions.approx_heavy_sessions(spark, data).collect())
     assert found.keys() >= {key for key, rows in exact.items() if rows >= total / 1000} != set()
@@ -62,14 +52,7 @@ def test_every_heavy_session_is_found_and_no_light_one(spark, data):
 
 
 def test_active_users_are_within_five_percent(spark, data):
-    sql = f"""
-        WITH active AS (
-            SELECT DISTINCT userid, ts::DATE AS day FROM ({sessions.SESSION_EVENTS_SQL})
-            WHERE userid IS NOT NULL AND ts IS NOT NULL)
-        SELECT last_day, days, count(DISTINCT userid)
-        FROM (SELECT DISTINCT day AS last_day, unnest([1, 7, 30]) AS days FROM active)
-        JOIN active ON day > last_day - days AND day <= last_day GROUP BY ALL"""
-    exact = {(last_day, days): users for last_day, days, users in duck(data).sql(sql).fetchall()}
+    exact = {row[:2]: row[2] for row in duck(data).sql(sessions.EXACT_ACTIVE_USERS_SQL).fetchall()}
     estimates = {row[:2]: row[2] for row in sessions.approx_active_users(spark, data).collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 

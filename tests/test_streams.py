@@ -1,94 +1,99 @@
 """A stream ends like its batch counterpart, however it is cut, ordered or interrupted."""
 
-from contextlib import nullcontext
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick.plans import tables
 from candlewick.queries import loads, streams
 from candlewick.queries.trial import trial_warehouse
-from candlewick.schemas import SESSION_SUMMARY, TIMELINE
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Table
 from candlewick.streaming import prices, sessions
 from tests.compare import Result, assert_matches_sql, duck
 from tests.messy import messy_tables
 from tests.outages import stop_after
-from tests.rows import land, values
+from tests.rows import land
 
 CHANNELS, EVENTS = "user_session_channel", "session_timestamp"
 
 
 class Arrivals:
-    """Messy input tables, of which some arrive in three shuffled parts while a job is rerun."""
+    """A job over messy tables, of which the streamed ones arrive in three shuffled parts."""
 
-    def __init__(self, spark, folder, *streamed: str):
-        self.folder, self.streamed, self.rows = folder, streamed, messy_tables(seed=2)
+    def __init__(self, spark, folder, job, streamed: list[str], fixed: tuple[str, ...] = ()):
+        self.folder, self.job, self.streamed, self.fixed = folder, job, streamed, fixed
+        self.rows = messy_tables(seed=2)
         for table in self.rows.keys() - streamed:
             land(folder, table, self.rows[table])
         self.inputs = Inputs(spark, str(folder))
         self.warehouse = trial_warehouse(self.inputs, raw="raw_prices")
 
-    def feed(self, job, *fixed) -> None:
-        """Run on the first part, fail after storing the second, and resume once all have come."""
-        for part in range(3):
-            for table in self.streamed:
-                land(self.folder, table, self.rows[table][2 - part :: 3])
-            sources = [self.inputs.stream(table, files_per_increment=1) for table in self.streamed]
-            outage = stop_after(Table, "rewrite") if part == 1 else nullcontext()
-            with outage, pytest.raises(StreamingQueryException) if part == 1 else nullcontext():
-                job(self.warehouse, *fixed, *sources)
+    def deliver(self, part: int) -> None:
+        for table in self.streamed:
+            land(self.folder, table, self.rows[table][part::3])
+
+    def run(self) -> None:
+        fixed = map(self.inputs.read, self.fixed)
+        streams = (self.inputs.stream(table, files_per_increment=1) for table in self.streamed)
+        self.job(self.warehouse, *fixed, *streams)
 
-    def assert_stored(self, spec, sql: str, columns=("*",)) -> None:
-        stored = self.warehouse.view(spec.name).select(*columns)
-        assert_matches_sql(Result.of(stored), duck(self.folder), sql)
+    def consume(self, outages: int = 1) -> None:
+        """Run on one part, fail just after a table has taken in the next, then resume on all."""
+        self.deliver(2)
+        self.run()
+        self.deliver(1)
+        for _ in range(outages):
+            with stop_after(Table, "rewrite"), pytest.raises(StreamingQueryException):
+                self.run()
+        self.deliver(0)
+        self.run()
+
+    def assert_stored(self, name: str, sql: str) -> None:
+        expected = duck(self.folder)
+        stored = self.warehouse.view(name).select(expected.sql(sql).columns)
+        assert_matches_sql(Result.of(stored), expected, sql)
 
 
 def test_upserts(spark, tmp_path):
-    arrivals = Arrivals(spark, tmp_path, "price_batches")
-    arrivals.feed(prices.stream_upserts)
-    arrivals.assert_stored(tables.RAW_PRICES, streams.STREAM_PRICE_UPSERT_SQL)
+    arrivals = Arrivals(spark, tmp_path, prices.stream_upserts, ["price_batches"])
+    arrivals.consume()
+    arrivals.assert_stored(tables.RAW_PRICES.name, streams.STREAM_PRICE_UPSERT_SQL)
     keyless = "SELECT DISTINCT * FROM price_batches WHERE symbol IS NULL OR price_date IS NULL"
-    arrivals.assert_stored(tables.KEYLESS_BARS, keyless)
+    arrivals.assert_stored(tables.KEYLESS_BARS.name, keyless)
 
 
 def test_file_loads(spark, tmp_path):
-    arrivals = Arrivals(spark, tmp_path, "price_files")
-    arrivals.feed(prices.stream_files)
-    arrivals.assert_stored(tables.FILE_LEDGER, streams.STREAM_FILE_LOADS_SQL)
-    arrivals.assert_stored(tables.RAW_PRICES, loads.LOAD_PRICE_FILES_SQL)
+    arrivals = Arrivals(spark, tmp_path, prices.stream_files, ["price_files"])
+    arrivals.consume()
+    arrivals.assert_stored(tables.FILE_LEDGER.name, streams.STREAM_FILE_LOADS_SQL)
+    arrivals.assert_stored(tables.RAW_PRICES.name, loads.LOAD_PRICE_FILES_SQL)
     rejected = f"SELECT file_id FROM ({streams.STREAM_FILE_LOADS_SQL}) WHERE status = 'rejected'"
-    arrivals.assert_stored(tables.REJECTED_FILES, rejected, ["file_id"])
+    arrivals.assert_stored(tables.REJECTED_FILES.name, rejected)
 
 
-def test_timeline(spark, tmp_path):
-    arrivals = Arrivals(spark, tmp_path, "price_batches")
-    arrivals.feed(prices.stream_timeline)
-    arrivals.assert_stored(tables.PRICE_TIMELINE, streams.STREAM_PRICE_HISTORY_SQL, TIMELINE.names)
+def test_timeline(either_spark, tmp_path):
+    arrivals = Arrivals(either_spark, tmp_path, prices.stream_timeline, ["price_batches"])
+    arrivals.consume()
+    arrivals.assert_stored(tables.PRICE_TIMELINE.name, streams.STREAM_PRICE_HISTORY_SQL)
 
 
 def test_signals(spark, tmp_path):
-    arrivals = Arrivals(spark, tmp_path, "price_batches")
-    arrivals.feed(prices.stream_signals)
-    arrivals.assert_stored(tables.LATEST_SIGNALS, streams.STREAM_LATEST_SIGNALS_SQL)
-
+    arrivals = Arrivals(spark, tmp_path, prices.stream_signals, ["price_batches"])
+    arrivals.consume()
+    arrivals.assert_stored(tables.LATEST_SIGNALS.name, streams.STREAM_LATEST_SIGNALS_SQL)
 
-def test_session_summary(spark, tmp_path):
-    arrivals = Arrivals(spark, tmp_path, CHANNELS, EVENTS)
-    arrivals.feed(sessions.stream_summary)
-    sql = streams.STREAM_SESSION_SUMMARY_SQL
-    arrivals.assert_stored(tables.LIVE_SUMMARY, sql, SESSION_SUMMARY.names)
 
+def test_session_summary_after_a_stop_at_each_of_its_two_tables(spark, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, sessions.stream_summary, [CHANNELS, EVENTS])
+    arrivals.consume(outages=2)
+    arrivals.deliver(2)
+    arrivals.run()
+    arrivals.assert_stored(tables.LIVE_SUMMARY_VIEW, streams.STREAM_SESSION_SUMMARY_SQL)
 
-def test_hourly_traffic(spark, tmp_path):
-    arrivals = Arrivals(spark, tmp_path, EVENTS)
-    channels = arrivals.inputs.read(CHANNELS)
-    arrivals.feed(sessions.stream_hourly_traffic, channels)
-    arrivals.assert_stored(tables.HOURLY_TRAFFIC, streams.STREAM_CHANNEL_HOURLY_SQL)
 
-    traffic = arrivals.warehouse.table(tables.HOURLY_TRAFFIC)
-    counts = values(traffic.read(), "n_events", "n_sessions")
-    land(tmp_path, EVENTS, arrivals.rows[EVENTS])
-    sessions.stream_hourly_traffic(arrivals.warehouse, channels, arrivals.inputs.stream(EVENTS))
-    assert values(traffic.read(), "n_events", "n_sessions") == counts
+def test_hourly_traffic_after_a_stop_at_each_of_its_three_tables(spark, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, sessions.stream_hourly_traffic, [EVENTS], (CHANNELS,))
+    arrivals.consume(outages=3)
+    arrivals.deliver(2)
+    arrivals.run()
+    arrivals.assert_stored(tables.HOURLY_TRAFFIC.name, streams.STREAM_CHANNEL_HOURLY_SQL)

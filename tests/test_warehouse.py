@@ -98,13 +98,12 @@ def test_another_warehouse_on_the_same_folder_finds_the_tables(spark, warehouse,
     assert contents(spark.sql("SELECT * FROM reopened.by_year")) == ROWS
 
 
-def test_only_writes_that_nothing_uses_are_superseded(spark, table):
-    first_files = table.read().inputFiles()
-    table.replace(frame(spark, ROW, ROWS[1:]), ["2025"])
+def test_only_folders_that_nothing_uses_are_superseded(spark, table):
     assert table.superseded_folders() == []
-    table.replace(frame(spark, ROW, ROWS[:1]), ["2024"])
+    table.replace(frame(spark, ROW, [(2025, "z", 9)]), ["2025"])
     (folder,) = table.superseded_folders()
-    assert all(urlparse(folder).path in path for path in first_files)
+    assert contents(spark.read.parquet(folder)) == ROWS[1:]
+    assert contents(table.read()) == [ROWS[0], (2025, "z", 9)]
 
 
 def test_a_sorted_table_is_in_order_across_its_files(skewed_spark):
