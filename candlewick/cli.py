@@ -14,7 +14,7 @@ from candlewick.plans import daily, history, ingest, load, models, sessions, tab
 from candlewick.queries.registry import all_queries, options_of
 from candlewick.runtime import start_spark
 from candlewick.sources.exports import as_downloads, read_export
-from candlewick.sources.handoff import landed_files
+from candlewick.sources.handoff import landed_files, landing_files
 from candlewick.sources.inputs import Inputs, ticker_list
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming import prices as price_streams
@@ -97,10 +97,16 @@ def _ingest_exports(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
-    """Like load-files, from a folder of files named <anything><yyyymmdd>_<file id>.csv."""
+    """Like load-files, from a folder of CSV files whose names end in their run date."""
     load.load_files(_warehouse(spark, args), landed_files(spark, args.path))
 
 
+def _stream_csv(spark: SparkSession, args: Namespace) -> None:
+    """Like load-csv, for the files that have landed since the last time."""
+    files = landing_files(spark, args.path)
+    price_streams.stream_files(_warehouse(spark, args), files, name="csv_loads")
+
+
 def _table_job(spark: SparkSession, args: Namespace) -> None:
     job, inputs = TABLE_JOBS[args.command], Inputs(spark, args.inputs)
     job.run(_warehouse(spark, args), *map(inputs.read, job.reads), *map(inputs.stream, job.streams))
@@ -199,6 +205,7 @@ def _parser() -> ArgumentParser:
     exports.add_argument("--format", choices=("csv", "parquet"), default="csv")
     exports.add_argument("paths", nargs="+", help="one path per layout")
     command("load-csv", _load_csv, warehouse).add_argument("path")
+    command("stream-csv", _stream_csv, warehouse).add_argument("path")
     for name, job in TABLE_JOBS.items():
         folders = [inputs, warehouse] if job.reads or job.streams else [warehouse]
         command(name, _table_job, *folders)

@@ -1,7 +1,9 @@
 """Window calculations over ordered groups of any size.
 
 A plain window hands a whole group to one task. Here ordinary groups get just that, while a hot
-group is cut into ranges that are worked on in parallel and stitched together exactly.
+group is cut into ranges that are worked on in parallel and stitched together exactly. Its shuffles
+name their number of tasks: rows of one key compress so well that adaptive execution would otherwise
+put the ranges back together.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import Split, broadcast_join, hot_group_rows
+from candlewick.operators.skew import Split, broadcast_join, piece_rows
 from candlewick.sources.scratch import materialize
 
 ROW_NO = "row_no"
@@ -28,13 +30,14 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
+def sort_evenly(df: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
     """Sort across partitions like ``orderBy``, which would hand all rows that tie to one task.
 
     Here they stay apart by the partition that they come from, which a retried task reproduces.
     """
     tagged = df.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+    ranged = tagged.repartitionByRange(*([tasks] if tasks else []), *order, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
 def in_order(split: Split, order: Order) -> "Series":
@@ -42,7 +45,7 @@ def in_order(split: Split, order: Order) -> "Series":
     window = Window.partitionBy(*split.keys).orderBy(*order)
     numbered = split.map(
         lambda rows: rows.withColumn(ROW_NO, F.row_number().over(window).cast("long")),
-        lambda rows: _number_by_ranges(rows, split.keys, order),
+        lambda rows: _number_by_ranges(rows, split.keys, order, split.hot_groups.tasks),
     )
     return Series(numbered, order)
 
@@ -110,15 +113,17 @@ class Series:
         """
         if self.has_gaps:
             raise ValueError("a sliding calculation needs every row, so filter after it")
-        block_rows = max(hot_group_rows(self.split.ordinary.sparkSession) // 10, before + after, 1)
+        block_rows = max(piece_rows(self.split.ordinary.sparkSession), before + after)
+        piece = [*self.split.keys, "_block"]
 
         def block(offset: int) -> Column:
             return F.floor(F.greatest(F.col(ROW_NO) + offset, F.lit(0)) / block_rows)
 
         def by_blocks(rows: DataFrame) -> DataFrame:
             lent = rows.withColumn("_block", F.explode(F.sequence(block(-after), block(before))))
-            window = Window.partitionBy(*self.split.keys, "_block").orderBy(ROW_NO)
-            return calculate(lent, window).where(F.col("_block") == block(0)).drop("_block")
+            blocks = lent.repartition(self.split.hot_groups.tasks, *piece)
+            done = calculate(blocks, Window.partitionBy(piece).orderBy(ROW_NO))
+            return done.where(F.col("_block") == block(0)).drop("_block")
 
         return self._then(calculate, by_blocks)
 
@@ -139,7 +144,8 @@ class Series:
 
         def by_ranges(rows: DataFrame) -> DataFrame:
             carries = _carries(rows.groupBy(piece).agg(aggregate(value).alias("_own")), aggregate)
-            carried = broadcast_join(rows, carries, piece, "inner")
+            ranges = rows.repartitionById(self.split.hot_groups.tasks, "_range")
+            carried = broadcast_join(ranges, carries, piece, "inner")
             return (
                 accumulate(carried, Window.partitionBy(piece).orderBy(ROW_NO))
                 .withColumn(name, combine(F.col(name), F.col("_carry")))
@@ -158,13 +164,13 @@ class Series:
         return replace(self, split=done, order=[ROW_NO])
 
 
-def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, tasks: int) -> DataFrame:
     """Number hot groups with a distributed sort, and note each row's ``_range`` of that sort.
 
     Range bounds come from a sample, so the sorted rows are stored before anything relies on them.
     """
     positions = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ranged = materialize(sort_evenly(rows, [*keys, *order]).withColumns(positions))
+    ranged = materialize(sort_evenly(rows, [*keys, *order], tasks).withColumns(positions))
     piece = [*keys, "_range"]
     extents = F.struct(F.count("*").alias("size"), F.min("_place").alias("start")).alias("_own")
     offsets = _carries(ranged.groupBy(piece).agg(extents), lambda own: F.sum(own["size"]))

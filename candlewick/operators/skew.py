@@ -9,7 +9,7 @@ over many tasks. The sample only picks the route; results are exact on either.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from math import isqrt
+from math import ceil, isqrt
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ DEFAULT_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 25
+_PIECES_PER_HOT_GROUP = 10
 _STORED_BYTES_PER_ROW = 40
 
 Step = Callable[[DataFrame], DataFrame]
@@ -35,6 +36,26 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def piece_rows(spark: SparkSession) -> int:
+    """The size of the smallest piece of a hot group that is worth a task."""
+    return max(hot_group_rows(spark) // _PIECES_PER_HOT_GROUP, 1)
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """The keys of a table's hot groups, and how many tasks their rows should be spread over."""
+
+    keys: DataFrame
+    tasks: int
+
+    def divide(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``df`` outside these groups, and those inside."""
+        return (
+            broadcast_join(df, self.keys, self.keys.columns, "left_anti"),
+            broadcast_join(df, self.keys, self.keys.columns, "left_semi"),
+        )
+
+
 @dataclass(frozen=True)
 class Split:
     """A table as the rows of its ordinary groups and, if it has any, those of its hot groups."""
@@ -42,7 +63,7 @@ class Split:
     keys: Sequence[str]
     ordinary: DataFrame
     hot: DataFrame | None = None
-    hot_keys: DataFrame | None = None
+    hot_groups: HotGroups | None = None
 
     def map(self, step: Step, hot_step: Step | None = None) -> "Split":
         """Apply ``step`` to both parts, or ``hot_step`` to the hot one. The keys must remain."""
@@ -54,13 +75,16 @@ class Split:
 
         Hot rows aren't shuffled: their partners, one per hot key, are broadcast to them.
         """
+        keys = list(self.keys)
+        if self.hot is None:
+            return self.map(lambda rows: rows.join(table, keys, how))
         # A hot key without a null has rows here that match, so no hot partner is ever left over.
-        keys, hot_how = list(self.keys), "left" if how == "full" else how
-        matchable = None if self.hot_keys is None else self.hot_keys.where(~has_null(keys))
-        partners = _divide(table, keys, matchable)
+        matchable = replace(self.hot_groups, keys=self.hot_groups.keys.where(~has_null(keys)))
+        partners, hot_partners = matchable.divide(table)
+        hot_how = "left" if how == "full" else how
         return self.map(
-            lambda rows: rows.join(partners.ordinary, keys, how),
-            lambda rows: rows.join(F.broadcast(partners.hot), keys, hot_how),
+            lambda rows: rows.join(partners, keys, how),
+            lambda rows: rows.join(F.broadcast(hot_partners), keys, hot_how),
         )
 
     def rows(self) -> DataFrame:
@@ -73,8 +97,9 @@ def split_hot(df: DataFrame, keys: Sequence[str], like: DataFrame | None = None)
 
     If ``df`` is costly to compute, ``like`` is a table with much the same keys to sample instead.
     """
-    limit = hot_group_rows(df.sparkSession)
-    return _divide(df, keys, _find_hot_keys(df if like is None else like, keys, limit))
+    sampled = (df if like is None else like).select(*keys)
+    hot_groups = _find_hot_groups(sampled, hot_group_rows(df.sparkSession))
+    return Split(keys, *hot_groups.divide(df), hot_groups) if hot_groups else Split(keys, df)
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -91,33 +116,14 @@ def grid_join(
     every two shares meet in a task of their own. Unless ``copies_matter``, such a key's repeated
     rows are dropped first.
     """
-    spark, keys = left.sparkSession, list(keys)
-    share_rows = isqrt(10 * hot_group_rows(spark))
-    hot_keys = _find_hot_keys(left.select(keys).union(right.select(keys)), keys, share_rows)
-    sides = {"_left": _divide(left, keys, hot_keys), "_right": _divide(right, keys, hot_keys)}
-    joined = sides["_left"].ordinary.join(sides["_right"].ordinary, keys)
-    if hot_keys is None:
-        return joined
-
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = {name: side.hot if copies_matter else side.hot.distinct() for name, side in sides.items()}
-    n_shares = F.least(F.ceil(F.count("*") / share_rows), F.lit(tasks))
-    left_shares, right_shares = (hot[name].groupBy(keys).agg(n_shares.alias(name)) for name in hot)
-    # One row per hot key.
-    grid = F.broadcast(left_shares.join(right_shares, keys))
-    cell = [*keys, *sides]
-
-    def deal(own: str, other: str) -> DataFrame:
-        return (
-            hot[own]
-            .join(grid, keys)
-            .withColumn(own, F.pmod(F.xxhash64(*hot[own].columns), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(tasks, *cell)
-        )
-
-    paired = deal("_left", "_right").join(deal("_right", "_left").hint("merge"), cell)
-    return joined.unionByName(paired.drop(*sides))
+    keys, share_rows = list(keys), isqrt(10 * hot_group_rows(left.sparkSession))
+    hot_groups = _find_hot_groups(left.select(keys).union(right.select(keys)), share_rows)
+    if not hot_groups:
+        return left.join(right, keys)
+    (left, hot_left), (right, hot_right) = hot_groups.divide(left), hot_groups.divide(right)
+    if not copies_matter:
+        hot_left, hot_right = hot_left.distinct(), hot_right.distinct()
+    return left.join(right, keys).unionByName(_join_shares(hot_left, hot_right, keys, share_rows))
 
 
 def broadcast_join(df: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -128,35 +134,60 @@ def broadcast_join(df: DataFrame, bounded: DataFrame, keys: Sequence[str], how:
     return df.join(renamed, same_key, how).drop(*twins.values())
 
 
-def _divide(df: DataFrame, keys: Sequence[str], hot_keys: DataFrame | None) -> Split:
-    if hot_keys is None:
-        return Split(keys, df)
-    ordinary, hot = (broadcast_join(df, hot_keys, keys, how) for how in ("left_anti", "left_semi"))
-    return Split(keys, ordinary, hot, hot_keys)
+def _join_shares(left: DataFrame, right: DataFrame, keys: list[str], share_rows: int) -> DataFrame:
+    tasks = _shuffle_partitions(left.sparkSession)
 
+    def count_shares(rows: DataFrame, name: str) -> DataFrame:
+        shares = F.least(F.ceil(F.count("*") / share_rows), F.lit(tasks))
+        return rows.groupBy(keys).agg(shares.alias(name))
+
+    # One row per hot key.
+    grid = F.broadcast(count_shares(left, "_left").join(count_shares(right, "_right"), keys))
+    cell = [*keys, "_left", "_right"]
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(grid, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *cell)
+            .hint("merge")
+        )
+
+    paired = deal(left, "_left", "_right").join(deal(right, "_right", "_left"), cell)
+    return paired.drop("_left", "_right")
 
-def _find_hot_keys(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys on more than about ``limit`` rows, or None if there is none.
+
+def _find_hot_groups(keys: DataFrame, limit: int) -> HotGroups | None:
+    """The values that ``keys`` holds more than about ``limit`` times, or None if there is none.
 
     This runs one job, which reads the key columns and shuffles a small sample of them. It is
-    skipped if all the files behind ``df`` are no larger than a single hot group would be.
+    skipped if all the files behind them are no larger than a single hot group would be.
     """
-    if _source_bytes(df) <= limit * _STORED_BYTES_PER_ROW:
+    if _source_bytes(keys) <= limit * _STORED_BYTES_PER_ROW:
         return None
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
+    spark, fraction = keys.sparkSession, min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
+    # A second draw could differ, so the list is fixed here for both routes to go by.
     largest = (
-        df.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
+        keys.sample(fraction, seed=0)
+        .groupBy(keys.columns)
         .agg(F.count("*").alias("_sampled"))
         .where(F.col("_sampled") > limit * fraction)
         .orderBy(F.desc("_sampled"))
         .limit(MAX_HOT_KEYS)
-        .select(*keys)
+        .toArrow()
     )
-    # A second draw could differ, so the list is fixed here for both routes to go by.
-    found = largest.toArrow()
-    return df.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
+    if not largest.num_rows:
+        return None
+    hot_rows = sum(largest["_sampled"].to_pylist()) / fraction
+    return HotGroups(
+        keys=spark.createDataFrame(largest.drop_columns("_sampled"), keys.schema),
+        tasks=min(ceil(hot_rows / piece_rows(spark)), _shuffle_partitions(spark)),
+    )
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _source_bytes(df: DataFrame) -> int:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.functions.times import LOOKBACK_DAYS
 from candlewick.plans import ingest, tables
 from candlewick.prices import tickers
 from candlewick.queries.sql_parts import (
@@ -85,9 +86,15 @@ FROM (
 GROUP BY symbol, measure"""
 
 
-def extract_prices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def extract_prices(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    lookback_days: int = LOOKBACK_DAYS,
+    tickers: str | None = None,
+) -> DataFrame:
     """One run's downloads, cleaned and read back from the hand-off CSV."""
-    landed = ingest.Feed.landed(Inputs(spark, data_dir))
+    landed = ingest.Feed.landed(Inputs(spark, data_dir), tickers, lookback_days)
     return ingest.extract(Warehouse.scratch(spark), landed, run_date)
 
 
@@ -111,11 +118,17 @@ def _extracted_sql(run_date: date) -> str:
 EXTRACT_PRICES_SQL = f"SELECT {BAR_LIST} FROM {_extracted_sql(RUN_DATE)}"
 
 
-def ingest_prices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The raw table after the daily ingest of one run."""
+def ingest_prices(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    lookback_days: int = LOOKBACK_DAYS,
+    tickers: str | None = None,
+) -> DataFrame:
+    """The raw table after the daily ingest of one run, for ``tickers`` or all configured ones."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, raw="raw_prices")
-    ingest.ingest(warehouse, ingest.Feed.landed(inputs), run_date)
+    ingest.ingest(warehouse, ingest.Feed.landed(inputs, tickers, lookback_days), run_date)
     return warehouse.table(tables.RAW_PRICES).read()
 
 

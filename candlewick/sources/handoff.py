@@ -13,6 +13,7 @@ from candlewick.operators.columns import conform, empty_frame
 from candlewick.operators.quality import has_null
 from candlewick.schemas import BAR, BAR_KEY, MEASURES, PRICE_FILE
 from candlewick.sources.folder import Folder
+from candlewick.sources.inputs import file_stream
 
 _DIALECT = {
     "header": True,
@@ -22,7 +23,8 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _COMPLETE = "_complete.json"
-_LANDED_NAME = r"(\d{8})_(\d+)\.csv$"
+_LANDED_NAME = r"(\d{8})(?:_(\d+))?\.csv$"
+_WHOLE_CSV_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
 
 
 def write_handoff(bars: DataFrame, folder: str, run_date: date) -> str:
@@ -49,22 +51,22 @@ def read_handoff(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of other extracts, named ``...<yyyymmdd>_<file id>.csv``, as rows with a body.
+    """The CSV files that other extracts have put in a folder, as rows with a body.
 
-    A path that doesn't exist holds no files.
+    A name that ends in ``<yyyymmdd>.csv`` or ``<yyyymmdd>_<file id>.csv`` gives the run date;
+    otherwise it is the day on which the file was written. A path that doesn't exist holds no files.
     """
     try:
-        texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv")
+        return _as_price_files(spark.read.text(path, **_WHOLE_CSV_FILES))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return empty_frame(spark, PRICE_FILE)
-    day, number = (F.regexp_extract("_metadata.file_name", _LANDED_NAME, group) for group in (1, 2))
-    return texts.select(
-        number.cast("long").alias("file_id"),
-        F.to_date(day, "yyyyMMdd").alias("run_date"),
-        F.col("value").alias("body"),
-    )
+
+
+def landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`landed_files`, as a stream."""
+    return _as_price_files(file_stream(spark).text(path, **_WHOLE_CSV_FILES))
 
 
 def parse_price_files(files: DataFrame) -> DataFrame:
@@ -119,5 +121,15 @@ def file_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _as_price_files(texts: DataFrame) -> DataFrame:
+    name, written_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
+    day, number = (F.regexp_extract(name, _LANDED_NAME, group) for group in (1, 2))
+    return texts.select(
+        F.coalesce(number.try_cast("long"), F.xxhash64(name)).alias("file_id"),
+        F.coalesce(F.try_to_date(day, "yyyyMMdd"), written_at.cast("date")).alias("run_date"),
+        F.col("value").alias("body"),
+    )
+
+
 def _attempts(spark: SparkSession, folder: str, run_date: date) -> Folder:
     return Folder(spark, f"{folder}/prices_{run_date:%Y%m%d}")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlewick.schemas import INPUTS
 from candlewick.sources.table_files import TableFiles
@@ -12,6 +13,14 @@ from candlewick.sources.table_files import TableFiles
 DEFAULT_BYTES_PER_INCREMENT = 256 * 2**30
 
 
+def file_stream(spark: SparkSession, files_per_increment: int | None = None) -> DataStreamReader:
+    """A reader of arriving files, including those copied in with an old modification time."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_increment:
+        return reader.option("maxFilesPerTrigger", files_per_increment)
+    return reader.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_INCREMENT)
+
+
 def ticker_list(spark: SparkSession, tickers: str) -> DataFrame:
     """One comma-separated list, in the form of the table of ticker lists."""
     return spark.range(1).select(F.col("id").alias("list_id"), F.lit(tickers).alias("tickers"))
@@ -42,11 +51,6 @@ class Inputs:
 
     def stream(self, table: str, files_per_increment: int | None = None) -> DataFrame:
         """A table's files as a stream, in their order of arrival."""
-        reader = self.spark.readStream.schema(INPUTS[table])
-        if files_per_increment:
-            reader = reader.option("maxFilesPerTrigger", files_per_increment)
-        else:
-            reader = reader.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_INCREMENT)
-        # A stream refuses the path of a single file, but takes a pattern that matches one. Files
-        # that were copied in with an old modification time must not be passed over.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{table}.parquet}}")
+        reader = file_stream(self.spark, files_per_increment).schema(INPUTS[table])
+        # A stream refuses the path of a single file, but takes a pattern that matches one.
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

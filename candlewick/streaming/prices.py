@@ -17,10 +17,13 @@ def stream_upserts(warehouse: Warehouse, batches: DataFrame) -> None:
     drain(warehouse, "price_upserts", batches, lambda rows, _: merge_batches(warehouse, raw, rows))
 
 
-def stream_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Load hand-off files as they land. A rejected file is set aside and the stream goes on."""
+def stream_files(warehouse: Warehouse, files: DataFrame, name: str = "file_loads") -> None:
+    """Load hand-off files as they land. A rejected file is set aside and the stream goes on.
+
+    Each source of files needs a ``name`` of its own, under which its progress is kept.
+    """
     raw = warehouse.table(tables.RANKED_PRICES)
-    drain(warehouse, "file_loads", files, lambda landed, _: merge_files(warehouse, raw, landed))
+    drain(warehouse, name, files, lambda landed, _: merge_files(warehouse, raw, landed))
 
 
 def stream_timeline(warehouse: Warehouse, batches: DataFrame) -> None:

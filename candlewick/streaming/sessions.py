@@ -64,9 +64,11 @@ def _first_sightings(seen: Table, events: DataFrame, increment: int) -> DataFram
     """Record the distinct events that no earlier increment had, and return them as recorded."""
     periods = seen.partitions_of(events) if seen.exists() else None
     if seen.increment() != increment:
+        arrived = distinct_events(events).rows()
         known = seen.read(periods).select("sessionid", "ts").toDF("known_id", "known_ts")
-        is_known = F.expr("sessionid = known_id AND ts <=> known_ts")
-        new = distinct_events(events).rows().join(known, is_known, "left_anti")
+        same = F.expr("sessionid = known_id AND ts <=> known_ts")
+        # Both sides are distinct. This way round, a small increment spares the record a shuffle.
+        new = arrived.join(known.join(arrived, same, "left_semi"), same, "left_anti")
         seen.append(new.withColumn("increment", F.lit(increment)), increment)
     return seen.read(periods).where(F.col("increment") == increment).drop("increment")
 

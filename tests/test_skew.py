@@ -45,7 +45,7 @@ def busiest_share(df: DataFrame) -> float:
 
 def test_large_groups_are_hot_and_null_is_a_group(facts):
     split = split_hot(facts, ["key"])
-    assert values(split.hot_keys, "key") == [None, "hot", "unmatched"]
+    assert values(split.hot_groups.keys, "key") == [None, "hot", "unmatched"]
     assert values(split.ordinary, "key") == ["a", "a", "b", "c"]
     assert_same_rows(split.rows().collect(), facts.collect())
 
@@ -64,7 +64,7 @@ def test_a_small_table_has_no_hot_groups(spark):
 def test_groups_beyond_the_list_of_hot_keys_take_the_ordinary_route(facts, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     split = split_hot(facts, ["key"])
-    assert values(split.hot_keys, "key") == ["hot"]
+    assert values(split.hot_groups.keys, "key") == ["hot"]
     assert_same_rows(split.rows().collect(), facts.collect())
 
 
@@ -118,6 +118,15 @@ def test_copies_get_distinct_numbers_without_meeting_in_one_task(flood):
     assert busiest_share(rows) < 0.15
 
 
+def test_adaptive_execution_does_not_put_a_hot_group_back_together(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_ROWS_SETTING, "1000")
+    one_group = session.range(8000, numPartitions=8).selectExpr("id div 8000 AS key", "id")
+    series = in_order(split_hot(one_group, ["key"]), ["id"])
+    assert busiest_share(series.running_sum(F.col("id"), "total").rows()) < 0.2
+    assert busiest_share(series.with_neighbours("id", back=-1).rows()) < 0.3
+
+
 def test_a_plain_window_would_hand_the_copies_to_one_task(flood):
     numbered = flood.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at")))
     assert busiest_share(numbered) > 1 / 3

@@ -6,13 +6,14 @@ from pyspark.errors import StreamingQueryException
 from candlewick.plans import tables
 from candlewick.queries import loads, streams
 from candlewick.queries.trial import trial_warehouse
+from candlewick.sources.handoff import landing_files
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Table
 from candlewick.streaming import prices, sessions
 from tests.compare import Result, assert_matches_sql, duck
 from tests.messy import messy_tables
 from tests.outages import stop_after
-from tests.rows import land
+from tests.rows import land, values
 
 CHANNELS, EVENTS = "user_session_channel", "session_timestamp"
 
@@ -71,6 +72,19 @@ def test_file_loads(spark, tmp_path):
     arrivals.assert_stored(tables.REJECTED_FILES.name, rejected)
 
 
+def test_a_csv_file_of_an_older_run_that_lands_late_overwrites_nothing(spark, warehouse, tmp_path):
+    files = {
+        "bars_20250102.csv": "symbol,price_date,close\nA,2025-01-01,2\n",
+        "bars_20250101.csv": "symbol,price_date,close\nA,2025-01-01,1\nB,2025-01-01,1\n",
+        "by hand.csv": "symbol,price_date,close\nB,2025-01-01,3\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+        prices.stream_files(warehouse, landing_files(spark, str(tmp_path)))
+    assert values(warehouse.view(tables.RAW_PRICES.name), "symbol", "close") == [("A", 2), ("B", 3)]
+    assert values(warehouse.view(tables.FILE_LEDGER.name), "status") == ["loaded"] * 3
+
+
 def test_timeline(either_spark, tmp_path):
     arrivals = Arrivals(either_spark, tmp_path, prices.stream_timeline, ["price_batches"])
     arrivals.consume()
