@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlewick").setLevel(logging.INFO)
     try:
-        args.run(spark or start_spark(args.master), args)
+        args.run(spark or start_spark(args.master, dict(args.conf)), args)
     except (DataQualityError, daily.RunOrderError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
@@ -74,7 +74,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start the raw table and the history from existing Parquet tables, which stay untouched."""
     warehouse, inputs = _warehouse(spark, args), Inputs(spark, args.inputs)
     for spec in (tables.RAW_PRICES, tables.HISTORY):
-        warehouse.table(spec).create_if_absent(inputs.path(spec.name))
+        warehouse.table(spec).create_if_absent(inputs.paths(spec.name))
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +154,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_command(commands, name: str, documented: Callable, *shared) -> ArgumentParser:
     summary = documented.__doc__.splitlines()[0]
     help_text = summary.replace("%", "%%")
@@ -176,8 +181,9 @@ def _add_reports(parser: ArgumentParser, *shared: ArgumentParser) -> None:
 
 
 def _parser() -> ArgumentParser:
-    master, inputs, warehouse, run, output = (ArgumentParser(add_help=False) for _ in range(5))
-    master.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
+    spark, inputs, warehouse, run, output = (ArgumentParser(add_help=False) for _ in range(5))
+    spark.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
+    spark.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     warehouse.add_argument("--namespace", default="candlewick", help="where SQL finds them")
@@ -192,7 +198,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, action: Callable, *shared: ArgumentParser) -> ArgumentParser:
         documented = TABLE_JOBS[name].run if name in TABLE_JOBS else action
-        sub = _add_command(commands, name, documented, master, *shared)
+        sub = _add_command(commands, name, documented, spark, *shared)
         sub.set_defaults(run=action)
         return sub
 
@@ -210,6 +216,6 @@ def _parser() -> ArgumentParser:
         folders = [inputs, warehouse] if job.reads or job.streams else [warehouse]
         command(name, _table_job, *folders)
     command("sql", _sql, warehouse, output).add_argument("statement")
-    _add_reports(_add_command(commands, "query", _query), master, inputs, output)
+    _add_reports(_add_command(commands, "query", _query), spark, inputs, output)
     command("superseded", _superseded, warehouse)
     return parser

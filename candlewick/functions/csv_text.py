@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "\ufeff"
+# A record starts anywhere but at a line break, at the end, or at the file's byte order mark.
+_RECORD = rf"(?![\r\n]|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
 
 def csv_records(body: Column) -> Column:
     """The non-empty records of a file. A line break inside quotes doesn't end a record."""
-    return F.regexp_extract_all(F.ltrim(body, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
 
 
 def csv_fields(record: Column) -> Column:

@@ -1,7 +1,7 @@
 """Lenient parsing of feed text: what can't be read becomes null and never fails a job.
 
 Patterns decide what is readable, because Spark's casts accept more than a feed may contain, such
-as digits of other scripts or a year without a day.
+as digits of other scripts or a year without a day. The usual, clean form is tried first.
 """
 
 from pyspark.sql import Column
@@ -41,16 +41,16 @@ def parse_measure(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The valid ``yyyy-MM-dd`` that starts ``text``. A time or offset after it is ignored."""
-    return _captured(text, rf"\A{PADDING}({_ISO_DATE})").try_cast(DATE)
+    trimmed = F.when(text.rlike(rf"\A{_ISO_DATE}"), text).when(
+        text.rlike(rf"\A{PADDING}{_ISO_DATE}"), strip(text)
+    )
+    return F.substring(trimmed, 1, len("yyyy-MM-dd")).try_cast(DATE)
 
 
 def parse_utc_time(text: Column) -> Column:
     """An ISO date and time, moved to UTC if it carries an offset."""
+    local = F.nullif(F.regexp_extract(text, _ISO_TIME, 1), F.lit(""))
     offset = F.translate(F.regexp_extract(text, _ISO_TIME, 2), "Z:", "")
     hhmm = F.when(text.endswith("+00:00"), 0).otherwise(F.rpad(offset, 5, "0").cast("int"))
     ahead_of_utc = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
-    return _captured(text, _ISO_TIME).try_cast(TIME) - ahead_of_utc
-
-
-def _captured(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return local.try_cast(TIME) - ahead_of_utc

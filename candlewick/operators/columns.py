@@ -1,26 +1,21 @@
 """Bringing frames of differing layouts to one schema."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-
-def typed_columns(schema: StructType, present: Collection[str]) -> list[str]:
-    """A select list that gives every column of ``schema`` its type, and null unless present."""
-
-    def typed(name: str, kind: str) -> str:
-        value = f"`{name}`" if name in present else "NULL"
-        return f"CAST({value} AS {kind}) AS `{name}`"
-
-    return [typed(field.name, field.dataType.simpleString()) for field in schema]
+from pyspark.sql.types import StructField, StructType
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` with exactly the columns and types of ``schema``. Absent columns are null."""
-    return df.selectExpr(*typed_columns(schema, df.columns))
+
+    def typed(field: StructField) -> str:
+        value = f"`{field.name}`" if field.name in df.columns else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return df.selectExpr(*map(typed, schema))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

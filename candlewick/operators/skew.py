@@ -192,5 +192,5 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 
 def _source_bytes(df: DataFrame) -> int:
     """The size of the tables that ``df`` reads; huge where Spark doesn't know it."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))

@@ -84,7 +84,7 @@ def _clean(warehouse: Warehouse, feed: Feed, run_date: date) -> DataFrame:
     if n_skipped := triaged.where("status <> 'ok'").count():
         where = tables.DOWNLOAD_LOG.name
         log.warning("run %s: %d downloads are skipped; see %s", run_date, n_skipped, where)
-    return usable_lines(triaged, lines, run_date, feed.lookback_days)
+    return usable_lines(triaged, lines, feed.lookback_days)
 
 
 def _hand_off(warehouse: Warehouse, lines: DataFrame, run_date: date) -> DataFrame:

@@ -45,9 +45,8 @@ def log_return() -> Column:
 def overnight_returns(closes: DataFrame) -> DataFrame:
     """``log_return`` for the closes that have one on the calendar day before."""
     days_apart = F.datediff("price_date", F.lag("price_date").over(by_date()))
-    return closes.select(*BAR_KEY, F.when(days_apart == 1, log_return()).alias("log_return")).where(
-        "log_return IS NOT NULL"
-    )
+    overnight = F.when(days_apart == 1, log_return()).alias("log_return")
+    return closes.select(*BAR_KEY, overnight).where("log_return IS NOT NULL")
 
 
 def calendar_indicators(closes: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def forecast_closes(closes: DataFrame, days: int = 7, coverage: float = 0.9) ->
         "upper_close": F.greatest(F.coalesce("high_error", walk), F.lit(0.0)),
     }
     expected = F.zeroifnull("persistence") * F.col("drift")
-    return latest.join(F.broadcast(_calibrate(states, days, coverage)), "horizon", "left").select(
+    one_row_per_horizon = F.broadcast(_calibrate(states, days, coverage))
+    return latest.join(one_row_per_horizon, "horizon", "left").select(
         "symbol",
         F.col("price_date").alias("last_date"),
         "horizon",

@@ -17,5 +17,5 @@ def trial_warehouse(
     warehouse = Warehouse.scratch(inputs.spark)
     for spec, seed in ((tables.RAW_PRICES, raw), (tables.HISTORY, history)):
         if seed:
-            warehouse.table(spec).create_if_absent(inputs.path(seed))
+            warehouse.table(spec).create_if_absent(inputs.paths(seed))
     return warehouse

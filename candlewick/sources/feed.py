@@ -4,8 +4,6 @@ Downloads differ in header layout, so the position of every measure is worked ou
 and joined to its lines. No download can affect another.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +69,9 @@ def skipped_lines(triaged: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def usable_lines(
-    triaged: DataFrame, lines: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS
+    triaged: DataFrame, lines: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The lines of usable downloads that lie in the lookback, with each measure's text by name.
+    """The lines of usable downloads within their run's lookback, with each measure's text by name.
 
     A download without an adjusted close takes the close, and one without a volume takes zero. A
     null in a column that is present stays null.
@@ -86,7 +84,7 @@ def usable_lines(
     return (
         _with_download(lines, usable)
         .withColumn("price_date", _line_date())
-        .where(in_lookback(F.col("price_date"), run_date, lookback_days))
+        .where(in_lookback(F.col("price_date"), F.col("run_date"), lookback_days))
         .withColumns({**cells, "ingested_at": F.col("fetched_at")})
         .select(*BAR.names, "download_id", "line_no")
     )

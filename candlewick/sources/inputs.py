@@ -36,14 +36,14 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
+    def paths(self, table: str) -> list[str]:
         """Where a table lies."""
         kept = TableFiles(self.spark, f"{self.folder}/{table}")
-        return kept.location(kept.current()) or f"{self.folder}/{table}.parquet"
+        return kept.paths(kept.current()) or [f"{self.folder}/{table}.parquet"]
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
-        return self.spark.read.schema(INPUTS[table]).parquet(self.path(table))
+        return self.spark.read.schema(INPUTS[table]).parquet(*self.paths(table))
 
     def ticker_lists(self, tickers: str | None = None) -> DataFrame:
         """The configured ticker lists, unless a comma-separated ``tickers`` takes their place."""

@@ -4,7 +4,7 @@ Every write goes to a fresh folder under ``<table>/data``. A small numbered note
 ``<table>/versions`` then lists the folders in use, and the highest note is the current one.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -17,21 +17,16 @@ Partitions = Collection[str] | None
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders by partition, or the ``seed`` path that it starts from.
+    """One state of a table: its folders by partition, or the ``seed`` paths that it starts from.
 
     Number 0 stands for a table that doesn't exist. A stream notes its ``increment`` here.
     """
 
     number: int = 0
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    seed: str | None = None
+    seed: Sequence[str] = ()
     increment: int | None = None
 
-    def folders(self, partitions: Partitions = None) -> list[str]:
-        """The folders of some partitions, relative to the table's data folder."""
-        names = sorted(self.partitions if partitions is None else partitions)
-        return [folder for name in names for folder in self.partitions.get(name, [])]
-
 
 class TableFiles:
     """The folder of one table."""
@@ -49,8 +44,8 @@ class TableFiles:
         """Make ``version`` current, unless another writer has taken its number."""
         self._notes.add_note(f"{version.number:010d}.json", asdict(version))
 
-    def location(self, version: Version, partitions: Partitions = None) -> str | None:
-        """A path pattern for the files of some partitions, or for the seed; None without any."""
-        if folders := version.folders(partitions):
-            return f"{self.data}/{{{','.join(folders)}}}"
-        return version.seed
+    def paths(self, version: Version, partitions: Partitions = None) -> list[str]:
+        """Where some partitions lie. A seed isn't divided, so all of it is named."""
+        names = sorted(version.partitions if partitions is None else partitions)
+        folders = (folder for name in names for folder in version.partitions.get(name, []))
+        return [*version.seed, *(f"{self.data}/{folder}" for folder in folders)]

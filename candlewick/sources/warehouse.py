@@ -10,13 +10,13 @@ Every table also appears in the Spark catalog, as a view ``<namespace>.<table>``
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlewick.operators.columns import conform, empty_frame, typed_columns
+from candlewick.operators.columns import conform, empty_frame
 from candlewick.operators.merge import upsert
 from candlewick.operators.ordered import sort_evenly
 from candlewick.sources.folder import Folder
@@ -49,8 +49,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri()
         self.namespace = namespace
-        location = f"{self.root}/_namespace".replace("'", r"\'")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+        self._home = _location(f"{self.root}/_namespace")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` {self._home}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -69,6 +69,23 @@ class Warehouse:
         """Create or replace a view. It always shows the current state of what ``query`` reads."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def create_view_of_files(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
+        """Create or replace a view of some Parquet paths.
+
+        Every path becomes a partition of the external table ``<name>_files``. The view selects
+        among those, so replacing it switches over to all the paths at once.
+        """
+        files = self.qualified(f"{name}_files")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}) "
+            f"USING parquet PARTITIONED BY (path_id STRING) {self._home}"
+        )
+        ids = {f"'{uuid5(NAMESPACE_URL, path).hex}'": path for path in paths}
+        if added := [f"PARTITION (path_id = {key}) {_location(ids[key])}" for key in ids]:
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(added)}")
+        chosen = f"path_id IN ({', '.join(ids)})" if ids else "false"
+        self.create_view(name, f"SELECT * EXCEPT (path_id) FROM {files} WHERE {chosen}")
+
     def view(self, name: str) -> DataFrame:
         """The rows of a view."""
         return self.spark.table(self.qualified(name))
@@ -105,16 +122,16 @@ class Table:
         values = rows.select(self.partition.alias(_PARTITION)).distinct()
         return sorted(name for (name,) in values.select(F.col(_PARTITION).cast("string")).collect())
 
-    def create_if_absent(self, seed: str | None = None) -> "Table":
+    def create_if_absent(self, seed: Sequence[str] = ()) -> "Table":
         """Make sure that the table exists and is in the catalog. Existing rows are left alone.
 
-        With ``seed``, a new table starts as a copy of that Parquet path. The copy is made by the
-        first change; until then the seed's files are read in place. They are never modified.
+        With ``seed``, a new table starts as a copy of those Parquet paths. The copy is made by
+        the first change; until then the seed's files are read in place. They are never modified.
         """
         if self.exists():
             self._show(self._files.current())
         else:
-            self._publish(Version(1, seed=seed and Folder(self._spark, seed).uri()))
+            self._publish(Version(1, seed=[Folder(self._spark, path).uri() for path in seed]))
         return self
 
     def read(self, partitions: Partitions = None) -> DataFrame:
@@ -157,7 +174,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], increment: int | None = None) -> None:
         """Merge in one row per key. All rows of a key, stored or new, must share a partition."""
-        if self._files.location(self._files.current()) is None:
+        if not self._files.paths(self._files.current()):
             self.append(rows, increment)
             return
         staged = materialize(conform(rows, self.spec.schema))
@@ -167,13 +184,13 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The folders that the current version no longer uses, for a retention job to remove."""
         written = Folder(self._spark, self._files.data).names()
-        folders = [folder for name in written for (folder,) in self._folders_of(name).values()]
-        in_use = set(self._files.current().folders())
-        return [f"{self._files.data}/{folder}" for folder in folders if folder not in in_use]
+        writes = (Version(partitions=self._folders_of(name)) for name in written)
+        in_use = set(self._files.paths(self._files.current()))
+        return [path for write in writes for path in self._files.paths(write) if path not in in_use]
 
     def _scan(self, version: Version, partitions: Partitions) -> DataFrame:
-        if location := self._files.location(version, partitions):
-            return self._spark.read.schema(self.spec.schema).parquet(location)
+        if paths := self._files.paths(version, partitions):
+            return self._spark.read.schema(self.spec.schema).parquet(*paths)
         return empty_frame(self._spark, self.spec.schema)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
@@ -198,7 +215,9 @@ class Table:
 
     def _show(self, version: Version) -> None:
         shown = StructType([f for f in self.spec.schema if not f.name.startswith("_")])
-        location = self._files.location(version)
-        columns = ", ".join(typed_columns(shown, present=shown.names if location else ()))
-        source = f"FROM parquet.`{location}`" if location else "WHERE false"
-        self._warehouse.create_view(self.spec.name, f"SELECT {columns} {source}")
+        self._warehouse.create_view_of_files(self.spec.name, shown, self._files.paths(version))
+
+
+def _location(path: str) -> str:
+    escaped = path.replace("'", r"\'")
+    return f"LOCATION '{escaped}'"

@@ -46,7 +46,7 @@ def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame)
 
 def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: DataFrame) -> None:
     """Keep the events and sessions per hour and channel current. ``channels`` is a fixed table."""
-    traffic = warehouse.table(tables.HOURLY_TRAFFIC)
+    traffic = warehouse.table(tables.HOURLY_TRAFFIC).create_if_absent()
     seen_events, seen_hours = map(warehouse.table, (tables.TRAFFIC_EVENTS, tables.TRAFFIC_HOURS))
 
     def add(rows: DataFrame, increment: int) -> None:

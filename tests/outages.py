@@ -1,7 +1,9 @@
-"""Stopping a job at the worst moment: when a step's work is done but not yet recorded."""
+"""Failures that jobs have to survive."""
 
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 
 class Outage(Exception):
     """Stands for the loss of the machine that runs a job."""
@@ -16,3 +18,11 @@ def stop_after(owner, name: str):
         raise Outage(f"stopped after {name}")
 
     return patch.object(owner, name, stopped)
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget everything that executors hold: shuffle outputs and cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)

@@ -12,6 +12,7 @@ from candlewick.operators import skew
 from candlewick.operators.ordered import earlier_rows, in_order, rows_so_far, sort_evenly
 from candlewick.operators.skew import HOT_ROWS_SETTING, grid_join, lookup_join, split_hot
 from tests.compare import assert_same_rows
+from tests.outages import lose_executors
 from tests.rows import frame, values
 
 KEYS = ["hot"] * 40 + [None] * 20 + ["unmatched"] * 10 + ["a", "a", "b", "c"]
@@ -127,6 +128,14 @@ def test_adaptive_execution_does_not_put_a_hot_group_back_together(spark):
     assert busiest_share(series.with_neighbours("id", back=-1).rows()) < 0.3
 
 
+def test_a_hot_series_is_recomputed_alike_after_its_executors_are_lost(flood):
+    totals = in_order(split_hot(flood, ["key"]), ["at"]).running_sum(F.lit(2), "total").rows()
+    checked = totals.agg(F.count("*"), F.count_if(F.col("total") == 2 * F.col("row_no")))
+    for _ in range(2):
+        assert checked.collect() == [(60_000, 60_000)]
+        lose_executors(flood.sparkSession)
+
+
 def test_a_plain_window_would_hand_the_copies_to_one_task(flood):
     numbered = flood.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at")))
     assert busiest_share(numbered) > 1 / 3

@@ -50,11 +50,11 @@ def test_a_failed_write_leaves_the_previous_table(warehouse, table):
     assert contents(table.read()) == contents(warehouse.view(BY_YEAR.name)) == ROWS
 
 
-def test_a_reader_keeps_the_version_that_it_opened(spark, table):
-    before = table.read()
+def test_a_reader_keeps_the_version_that_it_opened(spark, warehouse, table):
+    direct, through_sql = table.read(), warehouse.view(BY_YEAR.name)
     table.replace(frame(spark, ROW, [(2026, "c", 3)]))
-    assert contents(before) == ROWS
-    assert contents(table.read()) == [(2026, "c", 3)]
+    assert contents(direct) == contents(through_sql) == ROWS
+    assert contents(table.read()) == contents(warehouse.view(BY_YEAR.name)) == [(2026, "c", 3)]
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse, table):
@@ -83,7 +83,7 @@ def test_of_two_overlapping_writers_the_slower_fails(spark, table):
 def test_a_seed_is_copied_whole_and_never_changed(spark, warehouse, tmp_path):
     seed = str(tmp_path / "seed")
     frame(spark, ROW, ROWS).write.parquet(seed)
-    table = warehouse.table(BY_YEAR).create_if_absent(seed)
+    table = warehouse.table(BY_YEAR).create_if_absent([seed])
     assert contents(table.read(["2025"])) == ROWS[1:]
 
     table.replace(frame(spark, ROW, [(2025, "z", 9)]), ["2025"])
@@ -98,6 +98,14 @@ def test_another_warehouse_on_the_same_folder_finds_the_tables(spark, warehouse,
     assert contents(spark.sql("SELECT * FROM reopened.by_year")) == ROWS
 
 
+def test_dropping_the_namespace_loses_no_data(spark, tmp_path):
+    root = str(tmp_path / "the team's tables")
+    Warehouse(spark, root, "dropped").table(BY_YEAR).replace(frame(spark, ROW, ROWS))
+    spark.sql("DROP NAMESPACE dropped CASCADE")
+    Warehouse(spark, root, "dropped").table(BY_YEAR).create_if_absent()
+    assert contents(spark.table("dropped.by_year")) == ROWS
+
+
 def test_only_folders_that_nothing_uses_are_superseded(spark, table):
     assert table.superseded_folders() == []
     table.replace(frame(spark, ROW, [(2025, "z", 9)]), ["2025"])
