@@ -69,11 +69,11 @@ class Warehouse:
         """Create or replace a view. It always shows the current state of what ``query`` reads."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def create_view_of_files(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
-        """Create or replace a view of some Parquet paths.
+    def create_view_of_folders(self, name: str, schema: StructType, paths: Sequence[str]) -> None:
+        """Create or replace a view of some Parquet folders.
 
-        Every path becomes a partition of the external table ``<name>_files``. The view selects
-        among those, so replacing it switches over to all the paths at once.
+        Every folder becomes a partition of the external table ``<name>_files``. The view selects
+        among those, so replacing it switches over to all the folders at once.
         """
         files = self.qualified(f"{name}_files")
         self.spark.sql(
@@ -215,7 +215,13 @@ class Table:
 
     def _show(self, version: Version) -> None:
         shown = StructType([f for f in self.spec.schema if not f.name.startswith("_")])
-        self._warehouse.create_view_of_files(self.spec.name, shown, self._files.paths(version))
+        name, paths = self.spec.name, self._files.paths(version)
+        if version.seed:
+            # A seed may be a single file, which as a partition would read as empty.
+            scans = (f"SELECT {', '.join(shown.names)} FROM parquet.`{path}`" for path in paths)
+            self._warehouse.create_view(name, " UNION ALL ".join(scans))
+        else:
+            self._warehouse.create_view_of_folders(name, shown, paths)
 
 
 def _location(path: str) -> str:

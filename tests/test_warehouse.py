@@ -80,10 +80,12 @@ def test_of_two_overlapping_writers_the_slower_fails(spark, table):
     assert values(table.read(), "name") == ["first"]
 
 
-def test_a_seed_is_copied_whole_and_never_changed(spark, warehouse, tmp_path):
-    seed = str(tmp_path / "seed")
-    frame(spark, ROW, ROWS).write.parquet(seed)
+@pytest.mark.parametrize("pattern", ["seed", "seed/*.parquet"], ids=["folder", "single file"])
+def test_a_seed_is_copied_whole_and_never_changed(spark, warehouse, tmp_path, pattern):
+    frame(spark, ROW, ROWS).coalesce(1).write.parquet(str(tmp_path / "seed"))
+    (seed,) = map(str, tmp_path.glob(pattern))
     table = warehouse.table(BY_YEAR).create_if_absent([seed])
+    assert contents(warehouse.view(BY_YEAR.name)) == ROWS
     assert contents(table.read(["2025"])) == ROWS[1:]
 
     table.replace(frame(spark, ROW, [(2025, "z", 9)]), ["2025"])
