@@ -15,7 +15,9 @@ _RECORD = rf"(?![\r\n]|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
 def csv_records(body: Column) -> Column:
     """The non-empty records of a file. A line break inside quotes doesn't end a record."""
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    intricate = body.contains('"') | body.contains("\r") | body.startswith("\ufeff")
+    plain_lines = F.array_remove(F.split(body, "\n"), "")
+    return F.when(intricate, F.regexp_extract_all(body, F.lit(_RECORD), 0)).otherwise(plain_lines)
 
 
 def csv_fields(record: Column) -> Column:

@@ -9,13 +9,7 @@ from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
 from candlewick.plans.history import snapshot
 from candlewick.plans.load import load_batches
-from candlewick.prices.mart import (
-    STAGING_COLUMNS,
-    bars_of_symbols,
-    flag_features,
-    price_features,
-    price_mart,
-)
+from candlewick.prices.mart import STAGING_COLUMNS, flag_features, price_features, price_mart
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
@@ -84,23 +78,21 @@ def symbols_in(batch: DataFrame) -> DataFrame:
 def load_and_refresh_mart(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch into the raw table and bring the stored mart up to date with it.
 
-    Only the symbols in the batch are recomputed. A bar affects no earlier row, so quarters before
-    the batch's first stay as they are. Without a stored mart, the models are built in full.
+    Only the symbols in the batch are recomputed. Without a stored mart, all models are built.
     """
-    changed = load_batches(warehouse, batch)
-    raw, mart = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.MART)
-    if not mart.exists():
+    changed_quarters = load_batches(warehouse, batch)
+    if not warehouse.table(tables.MART).exists():
         build_models(warehouse)
-    elif changed:
-        first_changed = min(map(int, changed))
-        affected = [quarter for quarter in raw.partitions() if int(quarter) >= first_changed]
-        symbols = symbols_in(batch)
-        recomputed = price_mart(bars_of_symbols(raw.read(), symbols))
-
-        def refresh(stored: DataFrame) -> DataFrame:
-            untouched = lookup_join(stored, symbols, ["symbol"], "left_anti")
-            # The mart is written in order, and sorting reads its input twice.
-            fresh = materialize(recomputed.where(mart.partition >= first_changed))
-            return untouched.unionByName(fresh)
-
-        mart.rewrite(refresh, affected)
+    elif changed_quarters:
+        _refresh_mart(warehouse, symbols_in(batch), min(map(int, changed_quarters)))
+
+
+def _refresh_mart(warehouse: Warehouse, symbols: DataFrame, first_quarter: int) -> None:
+    """Recompute some symbols. A bar affects no earlier row, so earlier quarters are left alone."""
+    raw, mart = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.MART)
+    # The mart is written in order, and sorting reads its input twice.
+    fresh = materialize(price_mart(raw.read(), symbols).where(mart.partition >= first_quarter))
+    mart.rewrite(
+        lambda stored: lookup_join(stored, symbols, ["symbol"], "left_anti").unionByName(fresh),
+        [quarter for quarter in raw.partitions() if int(quarter) >= first_quarter],
+    )

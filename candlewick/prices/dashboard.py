@@ -1,4 +1,4 @@
-"""The data behind charts and screeners. Filters come after the indicators and never change one."""
+"""The data behind charts and screeners."""
 
 from datetime import date
 
@@ -21,19 +21,19 @@ CHARTS = {
 
 
 def filter_prices(
-    mart: DataFrame,
+    prices: DataFrame,
     tickers: DataFrame | None = None,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """The mart rows of the symbols in some ticker lists and of a date range, both ends included."""
+    """The rows of the symbols in some ticker lists and of a date range, both ends included."""
     if tickers is not None:
-        mart = select_symbols(mart, tickers)
+        prices = select_symbols(prices, tickers)
     if start is not None:
-        mart = mart.where(F.col("price_date") >= start)
+        prices = prices.where(F.col("price_date") >= start)
     if end is not None:
-        mart = mart.where(F.col("price_date") <= end)
-    return mart
+        prices = prices.where(F.col("price_date") <= end)
+    return prices
 
 
 def chart_series(

@@ -79,41 +79,41 @@ def flag_features(features: DataFrame) -> DataFrame:
     return features.withColumn("bull_signal_cross", bull_signal())
 
 
-def price_series(raw: DataFrame) -> Series:
-    """The mart as a series per symbol, for calculations that go further along it."""
-    return _feature_series(stage_prices(raw)).with_columns({"bull_signal_cross": bull_signal()})
-
+def price_mart(raw: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+    """One row per raw row: its close, three moving averages, momentum and the bullish flag.
 
-def price_mart(raw: DataFrame) -> DataFrame:
-    """One row per raw row: its close, three moving averages, momentum and the bullish flag."""
-    return price_series(raw).rows().select(MART.names)
+    Given ``symbols``, a table of distinct upper-case ones, only their series are worked out.
+    """
+    return price_series(raw, symbols).rows().select(MART.names)
 
 
-def bars_of_symbols(raw: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The staged rows of some distinct upper-case symbols: all that their indicators depend on."""
-    return lookup_join(stage_prices(raw), symbols, ["symbol"], "left_semi")
+def price_series(raw: DataFrame, symbols: DataFrame | None = None) -> Series:
+    """The mart as a series per symbol, for calculations that go further along it."""
+    features = _feature_series(stage_prices(raw), symbols)
+    return features.with_columns({"bull_signal_cross": bull_signal()})
 
 
-def newest_mart_rows(raw: DataFrame) -> DataFrame:
-    """The last mart row of every series, without working out the earlier ones.
+def newest_mart_rows(raw: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+    """The last row of each series in :func:`price_mart`, without working out the earlier ones.
 
     Spark applies the limit on the rank before the shuffle, so a task passes on at most as many
     rows per symbol as the longest average needs, even of a hot symbol.
     """
-    by_symbol = Window.partitionBy("symbol")
+    staged, by_symbol = stage_prices(raw), Window.partitionBy("symbol")
     backwards = by_symbol.orderBy(F.desc_nulls_first("price_date"), F.desc_nulls_first("close"))
-    recent = (
-        stage_prices(raw)
-        .withColumn("age", F.row_number().over(backwards))
-        .where(F.col("age") <= max(AVERAGES.values()))
-    )
+    if symbols is not None:
+        staged = lookup_join(staged, symbols, ["symbol"], "left_semi")
+    aged = staged.withColumn("age", F.row_number().over(backwards))
+    recent = aged.where(F.col("age") <= max(AVERAGES.values()))
     newest = _add_indicators(recent, by_symbol.orderBy(F.desc("age"))).where("age = 1")
     return flag_features(newest).select(MART.names)
 
 
-def _feature_series(staged: DataFrame) -> Series:
-    symbols = split_hot(staged.select("symbol", "price_date", "close"), ["symbol"])
-    series = in_order(symbols, [F.asc_nulls_last("price_date"), F.asc_nulls_last("close")])
+def _feature_series(staged: DataFrame, symbols: DataFrame | None = None) -> Series:
+    closes = split_hot(staged.select("symbol", "price_date", "close"), ["symbol"])
+    if symbols is not None:
+        closes = closes.lookup(symbols, "left_semi")
+    series = in_order(closes, [F.asc_nulls_last("price_date"), F.asc_nulls_last("close")])
     return series.sliding(_add_indicators, before=max(AVERAGES.values()) - 1)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.ordered import Series
 from candlewick.prices import bars, dashboard, signals
-from candlewick.prices.mart import price_series
+from candlewick.prices.mart import price_mart, price_series
+from candlewick.prices.tickers import listed_symbols
 from candlewick.queries.sql_parts import (
     GREATEST_MEASURES,
     MART_LIST,
@@ -40,8 +41,11 @@ def dashboard_series(
 
     They cover the comma-separated ``tickers``, or else all configured ones.
     """
-    lists = Inputs(spark, data_dir).ticker_lists(tickers)
-    return dashboard.chart_series(_series(spark, data_dir).rows(), lists, start, end)
+    inputs = Inputs(spark, data_dir)
+    # Indicators look back within a symbol, so only the start date has to wait for them.
+    raw = dashboard.filter_prices(inputs.read("raw_prices"), end=end)
+    mart = price_mart(raw, listed_symbols(inputs.ticker_lists(tickers)))
+    return dashboard.chart_series(mart, start=start)
 
 
 DASHBOARD_SERIES_SQL = f"""

@@ -121,7 +121,7 @@ GROUP BY ALL"""
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the greatest number of sessions that were running at once."""
-    return traffic.peak_concurrency(_summary(spark, data_dir))
+    return traffic.peak_concurrency(_times(spark, data_dir))
 
 
 PEAK_CONCURRENT_SESSIONS_SQL = f"""
@@ -179,7 +179,7 @@ FROM {_USER_SESSIONS_SQL} GROUP BY userid"""
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of users, by the week and channel of their first session."""
-    return users.cohort_retention(_starts(spark, data_dir))
+    return users.cohort_retention(_times(spark, data_dir))
 
 
 COHORT_RETENTION_SQL = f"""
@@ -197,7 +197,7 @@ GROUP BY cohort_week, first_channel, weeks_later, cohort_users"""
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between channels from one session to their next."""
-    return users.channel_transitions(_starts(spark, data_dir))
+    return users.channel_transitions(_times(spark, data_dir))
 
 
 CHANNEL_TRANSITIONS_SQL = f"""
@@ -241,15 +241,15 @@ def user_return_classifier(
     spark: SparkSession, data_dir: str, cutoff: date = RETURN_CUTOFF
 ) -> DataFrame:
     """Each known user's chance of coming back within thirty days, beside what really happened."""
-    return scoring.return_scores(_starts(spark, data_dir), cutoff)
+    return scoring.return_scores(_times(spark, data_dir), cutoff)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [Inputs(spark, data_dir).read(table) for table in SESSION_TABLES]
 
 
-def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.session_starts(*_inputs(spark, data_dir))
+def _times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.session_times(*_inputs(spark, data_dir))
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:

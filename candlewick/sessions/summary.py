@@ -44,7 +44,7 @@ def distinct_events(events: DataFrame) -> Split:
 
 
 def session_spans(events: DataFrame) -> DataFrame:
-    """Per session, its first and last time and its number of events, which must be distinct."""
+    """Per session, its first and last time and its number of rows."""
     return events.groupBy("sessionid").agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
@@ -58,10 +58,9 @@ def summarize_sessions(channels: DataFrame, events: DataFrame) -> DataFrame:
     return owned.rows().select(SESSION_SUMMARY.names)
 
 
-def session_starts(channels: DataFrame, events: DataFrame) -> DataFrame:
-    """The summary's owners and starts alone, for which repeats needn't be removed."""
-    starts = events.groupBy("sessionid").agg(F.min("ts").alias("session_start"))
-    return session_owners(channels).join(starts, "sessionid")
+def session_times(channels: DataFrame, events: DataFrame) -> DataFrame:
+    """The summary without its event counts, which spares it the removal of repeats."""
+    return session_owners(channels).join(session_spans(events).drop("event_count"), "sessionid")
 
 
 def attributed_events(channels: DataFrame, events: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def split_into_visits(events: DataFrame, idle_seconds: int = 30 * 60) -> DataFra
     )
 
 
-def peak_concurrency(summary: DataFrame) -> DataFrame:
+def peak_concurrency(sessions: DataFrame) -> DataFrame:
     """Per day on which a session starts, the most sessions running at any start, and when first.
 
     The load is a running sum over all time. It is built up from instants to minutes to days, each
@@ -78,7 +78,7 @@ def peak_concurrency(summary: DataFrame) -> DataFrame:
     n_starts = F.nullifzero(F.count_if(F.col("change") > 0))
     # A session still runs at its end, so an instant's starts count before its ends.
     spans = (
-        summary.where(HAS_START)
+        sessions.where(HAS_START)
         .select(F.inline(edges))
         .groupBy("at")
         .agg(F.sum("change").alias("net"), n_starts.alias("peak"))

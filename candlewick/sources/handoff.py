@@ -11,10 +11,11 @@ from candlewick.functions.parsing import parse_date, parse_measure, parse_utc_ti
 from candlewick.functions.text import position_of, strip
 from candlewick.operators.columns import conform, empty_frame
 from candlewick.operators.quality import has_null
-from candlewick.schemas import BAR, BAR_KEY, MEASURES, PRICE_FILE
+from candlewick.schemas import BAR, BAR_KEY, MEASURES, PRICE_FILE, schema
 from candlewick.sources.folder import Folder
 from candlewick.sources.inputs import file_stream
 
+_AS_WRITTEN = schema(**{field.name.upper(): field.dataType for field in BAR})
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -35,7 +36,7 @@ def write_handoff(bars: DataFrame, folder: str, run_date: date) -> str:
     """
     attempts = _attempts(bars.sparkSession, folder, run_date)
     path = f"{attempts.path}/{max(map(int, attempts.names()), default=0) + 1:06d}"
-    conform(bars, BAR).toDF(*map(str.upper, BAR.names)).write.options(**_DIALECT).csv(path)
+    conform(bars, BAR).toDF(*_AS_WRITTEN.names).write.options(**_DIALECT).csv(path)
     Folder(bars.sparkSession, path).add_note(_COMPLETE, {"run_date": run_date.isoformat()})
     return path
 
@@ -46,8 +47,8 @@ def read_handoff(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
     complete = [name for name in attempts.names() if attempts.holds(f"{name}/{_COMPLETE}")]
     if not complete:
         return empty_frame(spark, BAR)
-    reader = spark.read.schema(BAR).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(f"{attempts.path}/{complete[-1]}", mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(f"{attempts.path}/{complete[-1]}", _AS_WRITTEN).toDF(*BAR.names)
 
 
 def landed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from candlewick.history.versions import fit_versions
 from candlewick.plans import tables
 from candlewick.plans.load import merge_batches, merge_files
 from candlewick.plans.models import symbols_in
-from candlewick.prices.mart import bars_of_symbols, newest_mart_rows
+from candlewick.prices.mart import newest_mart_rows
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.increments import drain
 
@@ -50,8 +50,7 @@ def stream_signals(warehouse: Warehouse, batches: DataFrame) -> None:
     def refresh(rows: DataFrame, _: int) -> None:
         merge_batches(warehouse, raw, rows)
         if signals.exists():
-            changed = bars_of_symbols(raw.read(), symbols_in(rows))
-            signals.upsert(newest_mart_rows(changed), ["symbol"])
+            signals.upsert(newest_mart_rows(raw.read(), symbols_in(rows)), ["symbol"])
         else:
             create_signals()
 

@@ -14,7 +14,7 @@ from candlewick.prices.forecast import forecast_closes
 from candlewick.prices.learning import direction_scores
 from candlewick.queries import research, sessions
 from candlewick.sessions.scoring import return_scores
-from candlewick.sessions.summary import session_starts
+from candlewick.sessions.summary import session_times
 from candlewick.sources.inputs import Inputs
 from tests.compare import assert_same_rows, duck
 from tests.rows import closes, day, frame, values
@@ -85,7 +85,7 @@ def test_direction_scores_do_not_depend_on_later_closes(spark, small_data):
 
 
 @pytest.mark.parametrize("data", ["medium_data", "large_data"])
-def test_clusters_are_nearly_as_tight_as_the_best_of_many_starts(spark, request, data):
+def test_clusters_are_nearly_as_tight_as_the_best_of_many_times(spark, request, data):
     folder = request.getfixturevalue(data)
     found = research.symbol_clusters(spark, folder).toPandas()
     expected = duck(folder).sql(research.SYMBOL_TRAITS_SQL).fetchall()
@@ -118,7 +118,7 @@ def test_return_scores_do_not_depend_on_what_happened_later(spark, small_data):
     channels, events = map(Inputs(spark, small_data).read, sessions.SESSION_TABLES)
     cutoff = sessions.RETURN_CUTOFF
     blind, informed = (
-        dict(values(return_scores(session_starts(channels, known), cutoff), "userid", "p_return"))
+        dict(values(return_scores(session_times(channels, known), cutoff), "userid", "p_return"))
         for known in (events.where(F.col("ts").cast("date") < cutoff), events)
     )
     assert blind == approx(informed)
