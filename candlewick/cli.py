@@ -132,6 +132,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(args.query(spark, args.inputs, **arguments), args)
 
 
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small folders that snapshots and streams leave over time."""
+    for table in map(_warehouse(spark, args).table, tables.ALL):
+        table.consolidate()
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table uses any longer. Run it while no job is writing."""
     for table in map(_warehouse(spark, args).table, tables.ALL):
@@ -217,5 +223,6 @@ def _parser() -> ArgumentParser:
         command(name, _table_job, *folders)
     command("sql", _sql, warehouse, output).add_argument("statement")
     _add_reports(_add_command(commands, "query", _query), spark, inputs, output)
+    command("consolidate", _consolidate, warehouse)
     command("superseded", _superseded, warehouse)
     return parser

@@ -79,7 +79,7 @@ HOURLY_TRAFFIC = TableSpec(
 )
 
 # What the session streams have counted already, and in which increment. They are only added to.
-_SIGHTING = s.schema(s.SESSION_EVENT, increment=s.LONG)
+_SIGHTING = s.schema(s.SESSION_EVENT, increment=s.TEXT)
 _BY_MONTH = "coalesce(year(ts) * 100 + month(ts), 0)"
 SUMMARY_EVENTS = TableSpec("live_session_events", _SIGHTING, _BY_MONTH)
 TRAFFIC_EVENTS = TableSpec("hourly_traffic_events", _SIGHTING, _BY_MONTH)

@@ -53,7 +53,10 @@ def correlated_pairs(
 
 
 def _whole_series(returns: DataFrame, min_days: int) -> DataFrame:
-    """Per symbol with enough returns: an array with an entry for every day from ``first_day``."""
+    """Per symbol with enough returns: an array with an entry for every day from ``first_day``.
+
+    The calendar bounds its length, however many raw rows the symbol has.
+    """
     day = F.unix_date("price_date")
     skipped = F.zeroifnull(day - F.lag(day).over(by_date()) - 1)
     pieces = F.sort_array(F.collect_list(F.struct(day, "piece")))["piece"]

@@ -32,6 +32,7 @@ def as_downloads(
     """The downloads and lines that any number of exports of differing layouts amount to.
 
     A two-level header is one struct column per ticker. An export without dates counts as failed.
+    Exports have no order among them: if two hold the same bar, either may win.
     """
     downloads, lines = [], []
     for number, export in enumerate(exports):

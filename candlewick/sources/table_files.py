@@ -25,7 +25,7 @@ class Version:
     number: int = 0
     partitions: dict[str, list[str]] = field(default_factory=dict)
     seed: Sequence[str] = ()
-    increment: int | None = None
+    increment: str | None = None
 
 
 class TableFiles:

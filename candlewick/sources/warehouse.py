@@ -109,8 +109,8 @@ class Table:
         """Whether the table has been created."""
         return self._files.current().number > 0
 
-    def increment(self) -> int | None:
-        """The number of the stream increment that the latest change was marked with, if any."""
+    def increment(self) -> str | None:
+        """The id of the stream increment that the latest change was marked with, if any."""
         return self._files.current().increment
 
     def partitions(self) -> list[str]:
@@ -146,7 +146,7 @@ class Table:
         self,
         change: Callable[[DataFrame], DataFrame],
         partitions: Partitions = None,
-        increment: int | None = None,
+        increment: str | None = None,
     ) -> None:
         """Replace the rows of ``partitions``, or of all, by what ``change`` makes of them.
 
@@ -168,11 +168,11 @@ class Table:
             typed, outside = conform(rows, self.spec.schema), ~self.partition.isin(*partitions)
             self.rewrite(lambda stored: typed.union(stored.where(outside)), partitions)
 
-    def append(self, rows: DataFrame, increment: int | None = None) -> None:
+    def append(self, rows: DataFrame, increment: str | None = None) -> None:
         """Add rows without rewriting any."""
         self.rewrite(lambda stored: conform(rows, self.spec.schema).union(stored), [], increment)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], increment: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], increment: str | None = None) -> None:
         """Merge in one row per key. All rows of a key, stored or new, must share a partition."""
         if not self._files.paths(self._files.current()):
             self.append(rows, increment)
@@ -181,6 +181,12 @@ class Table:
         if touched := self.partitions_of(staged):
             self.rewrite(lambda stored: upsert(stored, staged, keys), touched, increment)
 
+    def consolidate(self) -> None:
+        """Rewrite the partitions that additions have scattered over several folders."""
+        version = self._files.current()
+        if scattered := [name for name, folders in version.partitions.items() if len(folders) > 1]:
+            self.rewrite(lambda stored: stored, scattered, version.increment)
+
     def superseded_folders(self) -> list[str]:
         """The folders that the current version no longer uses, for a retention job to remove."""
         written = Folder(self._spark, self._files.data).names()

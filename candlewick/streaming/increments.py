@@ -4,20 +4,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from candlewick.sources.folder import Folder
 from candlewick.sources.warehouse import Warehouse
 
 
 def drain(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object]
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], object]
 ) -> None:
-    """Pass everything that has arrived to ``apply`` in numbered increments, then return.
+    """Pass everything that has arrived to ``apply`` in increments, each with an id, then return.
 
     Progress is checkpointed in the warehouse under ``name``. After a stop, the last increment may
-    be passed again, so applying one twice must do no harm.
+    be passed again under the same id, so applying one twice must do no harm.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/checkpoints/{name}")
+
+    def apply_with_id(rows: DataFrame, number: int) -> None:
+        # A new checkpoint counts from zero again, so the number alone isn't enough.
+        stream_id = checkpoint.read_note("metadata")["id"]
+        apply(rows, f"{stream_id[:8]}-{number}")
+
     query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        stream.writeStream.foreachBatch(apply_with_id)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(availableNow=True)
         .start()
     )

@@ -30,7 +30,7 @@ def stream_timeline(warehouse: Warehouse, batches: DataFrame) -> None:
     """Keep a version of every bar per load time, fitting late ones between those already stored."""
     timeline = warehouse.table(tables.PRICE_TIMELINE)
 
-    def fit(rows: DataFrame, _: int) -> None:
+    def fit(rows: DataFrame, _: str) -> None:
         timeline.rewrite(lambda stored: fit_versions(stored, rows), timeline.partitions_of(rows))
 
     drain(warehouse, "price_timeline", batches, fit)
@@ -47,7 +47,7 @@ def stream_signals(warehouse: Warehouse, batches: DataFrame) -> None:
     def create_signals() -> None:
         signals.replace(newest_mart_rows(raw.read()))
 
-    def refresh(rows: DataFrame, _: int) -> None:
+    def refresh(rows: DataFrame, _: str) -> None:
         merge_batches(warehouse, raw, rows)
         if signals.exists():
             signals.upsert(newest_mart_rows(raw.read(), symbols_in(rows)), ["symbol"])

@@ -2,7 +2,7 @@
 
 A repeat must count once however late it comes, so each job records the events that it has seen and
 adds only the new ones to its totals. As adding isn't repeatable, every change to a table carries
-the number of its increment, and after a restart a table that already has it is passed over.
+the id of its increment, and after a restart a table that already has it is passed over.
 """
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame)
     create_summary_view(warehouse)
     sessions, seen = map(warehouse.table, (tables.LIVE_SESSIONS, tables.SUMMARY_EVENTS))
 
-    def add(rows: DataFrame, increment: int) -> None:
+    def add(rows: DataFrame, increment: str) -> None:
         if sessions.increment() != increment:
             spans = session_spans(_first_sightings(seen, rows.where("claimed IS NULL"), increment))
             owners = session_owners(rows.where("claimed")).withColumn("claimed", F.lit(True))
@@ -49,7 +49,7 @@ def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: Dat
     traffic = warehouse.table(tables.HOURLY_TRAFFIC).create_if_absent()
     seen_events, seen_hours = map(warehouse.table, (tables.TRAFFIC_EVENTS, tables.TRAFFIC_HOURS))
 
-    def add(rows: DataFrame, increment: int) -> None:
+    def add(rows: DataFrame, increment: str) -> None:
         if traffic.increment() != increment:
             new_events = _first_sightings(seen_events, rows.where("ts IS NOT NULL"), increment)
             by_hour = new_events.withColumn("ts", hour_start(F.col("ts")))
@@ -60,7 +60,7 @@ def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: Dat
     drain(warehouse, "hourly_traffic", events, add)
 
 
-def _first_sightings(seen: Table, events: DataFrame, increment: int) -> DataFrame:
+def _first_sightings(seen: Table, events: DataFrame, increment: str) -> DataFrame:
     """Record the distinct events that no earlier increment had, and return them as recorded."""
     periods = seen.partitions_of(events) if seen.exists() else None
     if seen.increment() != increment:

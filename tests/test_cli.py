@@ -35,7 +35,7 @@ def test_an_export_is_ingested_transformed_and_queried(spark, run, tmp_path, cap
     assert main(trend, spark) == 0
     assert "3.000000000000" in capsys.readouterr().out
 
-    assert run("snapshot") == run("superseded") == 0
+    assert run("snapshot") == run("consolidate") == run("superseded") == 0
     (folder,) = capsys.readouterr().out.split()
     assert "/price_history/data/" in folder
 

@@ -1,5 +1,7 @@
 """A stream ends like its batch counterpart, however it is cut, ordered or interrupted."""
 
+from shutil import copytree, ignore_patterns
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +10,7 @@ from candlewick.queries import loads, streams
 from candlewick.queries.trial import trial_warehouse
 from candlewick.sources.handoff import landing_files
 from candlewick.sources.inputs import Inputs
-from candlewick.sources.warehouse import Table
+from candlewick.sources.warehouse import Table, Warehouse
 from candlewick.streaming import prices, sessions
 from tests.compare import Result, assert_matches_sql, duck
 from tests.messy import messy_tables
@@ -105,6 +107,19 @@ def test_session_summary_after_a_stop_at_each_of_its_two_tables(spark, tmp_path)
     arrivals.assert_stored(tables.LIVE_SUMMARY_VIEW, streams.STREAM_SESSION_SUMMARY_SQL)
 
 
+def test_starting_over_without_the_checkpoint_counts_nothing_twice(spark, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, sessions.stream_hourly_traffic, [EVENTS], (CHANNELS,))
+    arrivals.warehouse = Warehouse(spark, str(tmp_path / "original"), "original")
+    arrivals.deliver(0)
+    arrivals.deliver(1)
+    arrivals.run()
+
+    copytree(tmp_path / "original", tmp_path / "restored", ignore=ignore_patterns("checkpoints"))
+    arrivals.warehouse = Warehouse(spark, str(tmp_path / "restored"), "restored")
+    arrivals.run()
+    arrivals.assert_stored(tables.HOURLY_TRAFFIC.name, streams.STREAM_CHANNEL_HOURLY_SQL)
+
+
 def test_hourly_traffic_after_a_stop_at_each_of_its_three_tables(spark, tmp_path):
     arrivals = Arrivals(spark, tmp_path, sessions.stream_hourly_traffic, [EVENTS], (CHANNELS,))
     arrivals.consume(outages=3)

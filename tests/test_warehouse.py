@@ -70,6 +70,15 @@ def test_rows_that_move_are_added_to_their_new_partition(table):
     assert values(table.read(), "name") == ["a", "b"]
 
 
+def test_consolidating_merges_added_folders_and_keeps_the_increment(spark, table):
+    table.append(frame(spark, ROW, ROWS[1:]), increment="seventh")
+    untouched = table.read(["2024"]).inputFiles()
+    table.consolidate()
+    assert len({Path(file).parent for file in table.read(["2025"]).inputFiles()}) == 1
+    assert table.read(["2024"]).inputFiles() == untouched
+    assert (contents(table.read()), table.increment()) == ([*ROWS, ROWS[1]], "seventh")
+
+
 def test_of_two_overlapping_writers_the_slower_fails(spark, table):
     def overtaken(stored):
         table.replace(frame(spark, ROW, [(2026, "first", 3)]))
