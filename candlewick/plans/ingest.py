@@ -61,7 +61,7 @@ def ingest(warehouse: Warehouse, feed: Feed, run_date: date) -> int:
 
 
 def audit_downloads(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Judge the downloads of all runs, listed or not, and set the lines of unusable ones aside.
+    """Check the downloads of all runs, listed or not, and set the lines of unusable ones aside.
 
     Returns the download log.
     """
