@@ -1,11 +1,15 @@
 """Snapshots, edits and audits of the version history."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from candlewick.history import audits
-from candlewick.history.versions import snapshot_changes
+from candlewick.history.versions import IS_OPEN, snapshot_changes
 from candlewick.plans import tables
 from candlewick.plans.history import backfill_history, compact_history, edit_history, snapshot
 from candlewick.plans.load import merge_bars
 from candlewick.schemas import BAR, VERSION
+from candlewick.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.rows import bar, batch_row, frame, hour, values
 
@@ -41,6 +45,26 @@ def test_versions_follow_the_load_time_and_not_the_values(warehouse):
     ]
 
 
+CLOSE_AND_HOUR = st.tuples(st.none() | st.integers(0, 2), st.integers(0, 4))
+LOADS = st.lists(st.dictionaries(st.sampled_from("AaBC"), CLOSE_AND_HOUR), min_size=3, max_size=3)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(loads=LOADS)
+def test_any_loads_leave_the_last_of_each_bar_and_an_unbroken_history(spark, loads):
+    warehouse = Warehouse.scratch(spark)
+    for load in loads:
+        load_and_snapshot(warehouse, [bar(symbol, 0, *load[symbol]) for symbol in load])
+    raw, history = (warehouse.table(spec).read() for spec in (tables.RAW_PRICES, tables.HISTORY))
+
+    loaded = [(symbol, *load[symbol]) for load in loads for symbol in load]
+    last_closes = {symbol: close for symbol, close, _ in loaded}
+    latest_times = {symbol: hour(at) for symbol, _, at in sorted(loaded, key=lambda row: row[2])}
+    assert values(raw, "symbol", "close") == sorted(last_closes.items())
+    assert values(history.where(IS_OPEN), "symbol", "valid_from") == sorted(latest_times.items())
+    assert audits.timeline_problems(history).collect() == []
+
+
 def test_moving_a_year_of_two_symbols_by_a_day_makes_1458_changes(spark, warehouse):
     def year(first: int) -> list[dict]:
         return [bar(symbol, first + on, 1, at=first) for symbol in "AB" for on in range(365)]
