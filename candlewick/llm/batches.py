@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-# Working arrays take some tens of bytes per byte of text, so a batch is taken in parts of this size.
+# Working arrays take some tens of bytes per byte of text, so a batch is taken in parts this large.
 PART_BYTES = 2**20
 
 _LOW_64_BITS = 2**64 - 1

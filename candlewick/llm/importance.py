@@ -34,7 +34,7 @@ _ECHO_BUCKET = _BUCKETS - 1
 # Added to every bucket of both models, so that chance differences in rare n-grams weigh nothing.
 _SMOOTHING = 100
 
-# Tokens are runs of letters and digits, or runs of punctuation. Case is kept, as it tells of quality.
+# Tokens are runs of letters and digits, or of punctuation. Case is kept, as it tells of quality.
 _BYTE_CLASSES = np.full(256, 2, np.uint8)
 _BYTE_CLASSES[[*(ascii_letters + digits).encode(), *range(128, 256)]] = 1
 _BYTE_CLASSES[list(WHITE_SPACE.encode())] = 0

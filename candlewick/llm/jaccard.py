@@ -27,7 +27,7 @@ from candlewick.sources.scratch import materialize
 
 BLOCK_ROWS = 1_000
 
-# Boilerplate makes poor tile keys. It is told from a sample, which steers the cost but not the result.
+# Boilerplate makes poor tile keys. A sample finds it, which steers the cost but not the result.
 _SAMPLED_SHARE = 0.02
 _MAX_COMMON_SHINGLES = 200_000
 _COMMON_TABLE_MASK = 2**24 - 1
@@ -40,7 +40,7 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """All links between classes of equal sets, and the classes' members.
 
-    Links are ``left_id, right_id, n_shared, jaccard`` with the smaller class id on the left. Members
+    Links are ``left_id, right_id, n_shared, jaccard``, the smaller class id on the left. Members
     are ``doc_id, n_shingles, class_id``, one per row of ``docs``. Odd rows are treated as
     :func:`similar_groups` says. Many near copies have quadratically many links, which that avoids.
     """
@@ -69,7 +69,8 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     components = _Tiles.of(docs, similarity, BLOCK_ROWS).components()
     copies = components.where("doc_id != component").select("doc_id")
-    kept = attach(docs.select(F.struct("*").alias("row"), "doc_id"), copies, ["doc_id"], "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    kept = attach(rows, copies, ["doc_id"], "left_anti")
     if duplicate_keys(docs, ["doc_id"]).isEmpty():
         return kept.select("row.*")
     return kept.select("row.*").dropDuplicates(["doc_id", "text"])
@@ -77,7 +78,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 @dataclass(frozen=True)
 class _Tiles:
-    """The classes of a corpus, their ``seats`` in tiles, and the ``sets`` of those that have one."""
+    """The classes of a corpus, their ``seats`` in tiles, and the ``sets`` of those with a seat."""
 
     members: DataFrame
     seats: DataFrame
@@ -125,7 +126,8 @@ class _Tiles:
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     @F.arrow_udf("array<long>")
     def shingles_of(batch: pa.Array) -> pa.Array:
-        return pa.array([own.view(np.int64) for own in similarity.sets(batch)], pa.list_(pa.int64()))
+        sets = [own.view(np.int64) for own in similarity.sets(batch)]
+        return pa.array(sets, pa.list_(pa.int64()))
 
     sampled = texts.where(uniform_draw("doc_id") < _SAMPLED_SHARE)
     shingles = sampled.select(F.explode(shingles_of(whole_text())).alias("shingle"))
@@ -187,7 +189,7 @@ def _seats(classes: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id, n_shingles, bitmap, shingles``. Sets outweigh texts, so only seated ones are kept."""
+    """``doc_id, n_shingles, bitmap, shingles``. Sets outweigh texts, so only seated ones stay."""
     fields = {"n_shingles": pa.int64(), "bitmap": pa.binary(), "shingles": pa.binary()}
 
     @F.arrow_udf("n_shingles long, bitmap binary, shingles binary")
@@ -236,7 +238,7 @@ def _deal_into_cells(seats: DataFrame, block_rows: int, nearest_only: bool) -> D
 
 
 def _screen(cells: DataFrame, similarity: Similarity, nearest_only: bool) -> DataFrame:
-    """``left_id, right_id``: the pairs of different components that their bitmaps can't rule out."""
+    """``left_id, right_id``: the pairs of different components that bitmaps can't rule out."""
 
     def screen_cell(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("block", "ascending"), ("doc_id", "ascending")])
@@ -249,7 +251,8 @@ def _screen(cells: DataFrame, similarity: Similarity, nearest_only: bool) -> Dat
             others = slice(min(row, n_low))
             differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
             size_sums = sizes[others] + sizes[row]
-            most_shared = np.minimum((size_sums - differing) // 2, sizes[others].clip(max=sizes[row]))
+            smaller_sizes = np.minimum(sizes[others], sizes[row])
+            most_shared = np.minimum((size_sums - differing) // 2, smaller_sizes)
             is_apart = components[others] != components[row]
             partners = np.flatnonzero(is_apart & similarity.is_reached(most_shared, size_sums))
             if nearest_only and len(partners):
@@ -278,5 +281,6 @@ def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     return (
         pairs.withColumn("n_shared", count_shared.asNondeterministic()("left", "right"))
         .where(similarity.is_reached(n_shared, size_sum))
-        .select("left_id", "right_id", "n_shared", (n_shared / (size_sum - n_shared)).alias("jaccard"))
+        .withColumn("jaccard", n_shared / (size_sum - n_shared))
+        .select("left_id", "right_id", "n_shared", "jaccard")
     )

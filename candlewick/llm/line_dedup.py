@@ -44,10 +44,13 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1)
     return _shorten(docs, min_chars, min_lines).select("row.doc_id", "text", "cuts")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1
+) -> DataFrame:
     """``docs`` with the texts that :func:`dedup_lines` leaves, less those that it leaves blank."""
     shortened = _shorten(docs, min_chars, min_lines).where("NOT is_emptied")
-    return shortened.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return shortened.select(row.alias("row")).select("row.*")
 
 
 def _shorten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
@@ -56,7 +59,8 @@ def _shorten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
         raise ValueError("a run has at least one line and one character")
     cuts = materialize(_merge_runs(_later_copies(docs, min_chars, min_lines)))
     listed = F.sort_array(F.collect_list(F.struct("line_no", "n_lines", "source_doc_id")))
-    per_document = cuts.groupBy(_DOCUMENT).agg(listed.alias("cuts"), F.sum("n_lines").alias("n_cut"))
+    n_cut = F.sum("n_lines").alias("n_cut")
+    per_document = cuts.groupBy(_DOCUMENT).agg(listed.alias("cuts"), n_cut)
     rows = docs.select(F.struct("*").alias("row"), *_document_key())
     joined = attach(rows, per_document, _DOCUMENT, "left", size=cuts.count())
 
@@ -134,7 +138,8 @@ def _with_run_lengths(lines: DataFrame, min_chars: int, min_lines: int) -> DataF
         }
     )
     to_min_chars = F.count("*").over(stretch.orderBy("offset").rangeBetween(0, min_chars - 1))
-    has_enough = (F.col("all_chars") - F.col("offset") >= min_chars) & (F.col("remaining") >= min_lines)
+    chars_left = F.col("all_chars") - F.col("offset")
+    has_enough = (chars_left >= min_chars) & (F.col("remaining") >= min_lines)
     shortest = F.when(has_enough, F.greatest(to_min_chars.cast("int"), F.lit(min_lines)))
     longest = F.greatest("shortest", F.coalesce(F.lead("shortest").over(downwards), "remaining"))
     bounded = measured.withColumn("shortest", shortest).withColumn("longest", longest)
@@ -157,7 +162,8 @@ def _maximal_repeats(suffix_array: DataFrame) -> DataFrame:
         F.min("source").alias("source"),
         F.sum("n_copies").alias("n_copies"),
     )
-    joined = lookup_join(members.select(*interval, "ranks"), repeats.where("n_copies > 1"), interval, "inner")
+    repeated = repeats.where("n_copies > 1")
+    joined = lookup_join(members.select(*interval, "ranks"), repeated, interval, "inner")
     return joined.select("ranks", "n_lines", "source")
 
 
@@ -171,5 +177,6 @@ def _merge_runs(runs: DataFrame) -> DataFrame:
         .withColumn("opening", F.max("opening").over(downwards))
         .groupBy(*_DOCUMENT, "opening")
         .agg((F.max(end) - F.min("line_no")).alias("n_lines"))
-        .select(*_DOCUMENT, "opening.line_no", "n_lines", F.col("opening.doc_no").alias("source_doc_id"))
+        .withColumn("source_doc_id", F.col("opening.doc_no"))
+        .select(*_DOCUMENT, "opening.line_no", "n_lines", "source_doc_id")
     )

@@ -41,7 +41,7 @@ def encode(
     ``keys``, the position and the piece. Rows with equal keys, null included, and equal texts get
     equal tokens. Null and empty texts get none.
 
-    Without dropout the ids are SentencePiece's own, with one exception that makes decoding lossless:
+    Without dropout the ids are SentencePiece's own, with one exception for lossless decoding:
     the character U+2581, which SentencePiece reads as a space, is spelled out in bytes.
     """
     if not 0 <= dropout <= 1:
@@ -51,8 +51,8 @@ def encode(
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array, row_keys: pa.Array) -> pa.Array:
         row_keys = row_keys.to_numpy().view(np.uint64)
-        parts = [encoder.encode(texts[part].to_pylist(), row_keys[part]) for part in parts_of(texts)]
-        return pa.concat_arrays(parts)
+        parts = ((texts[part].to_pylist(), row_keys[part]) for part in parts_of(texts))
+        return pa.concat_arrays([encoder.encode(*part) for part in parts])
 
     return docs.withColumn("token_ids", encode_texts(whole_text(), F.xxhash64(F.lit(seed), *keys)))
 
@@ -184,7 +184,7 @@ class _Encoder:
 
     @cached_property
     def _char_ids(self) -> np.ndarray:
-        singles = {ord(piece): id_ for piece, id_ in self._vocabulary.ids.items() if len(piece) == 1}
+        singles = {ord(char): id_ for char, id_ in self._vocabulary.ids.items() if len(char) == 1}
         table = np.full(0x110000, _NO_PIECE, np.int32)
         table[list(singles)] = list(singles.values())
         return table
@@ -200,9 +200,11 @@ class _Encoder:
     def _merged(self) -> _PairTable:
         ids = self._vocabulary.ids
         halves = ((piece[:at], piece[at:]) for piece in ids for at in range(1, len(piece)))
-        return _PairTable({(ids[a], ids[b]): ids[a + b] for a, b in halves if a in ids and b in ids})
+        merges = ((a, b) for a, b in halves if a in ids and b in ids)
+        return _PairTable({(ids[a], ids[b]): ids[a + b] for a, b in merges})
 
     @cached_property
     def _neighbours(self) -> _PairTable:
         ids = self._vocabulary.ids
-        return _PairTable({(ids[a], ids[b]): ids[piece] for piece in ids for a, b in pairwise(piece)})
+        holders = {(ids[a], ids[b]): ids[piece] for piece in ids for a, b in pairwise(piece)}
+        return _PairTable(holders)

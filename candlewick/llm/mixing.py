@@ -44,7 +44,8 @@ def plan_mix(
     ``trials`` seeds, the one whose draws come nearest to it.
 
     Null is a source like any other, and a null size is 0. A source without a size or without a
-    positive weight gets nothing; of several weights, the greatest counts. Sources may be any number.
+    positive weight gets nothing; of several weights, the greatest counts. The sources are never
+    collected, so there may be any number of them.
     """
     sizes = sizes.select("doc_id", "source", F.zeroifnull("size").alias("size"))
     sums = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -138,7 +138,8 @@ def _sorted_windows(words: Column) -> Column:
         content = F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW_WORDS)))
         return F.struct(content.alias("content"), at.alias("at"))
 
-    return F.sort_array(F.transform(F.array_repeat(F.lit(0), F.size(words) - _WINDOW_WORDS + 1), window))
+    slots = F.array_repeat(F.lit(0), F.size(words) - _WINDOW_WORDS + 1)
+    return F.sort_array(F.transform(slots, window))
 
 
 def _words_in_repeats(windows: Column) -> Column:

@@ -40,7 +40,9 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 
-def dropout_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def dropout_encodings(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's tokens under merge-dropout, and whether they decode to its text."""
     vocabulary = Vocabulary.load(model_path)
     encoded = merge_dropout.encode(read_table(spark, data_dir), vocabulary)
@@ -66,7 +68,7 @@ WITH RECURSIVE lowered AS (
     SELECT doc_id, {_WORDS_SQL} AS w FROM lowered
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([concat_ws(' ', w[i], w[i + 1], w[i + 2]) FOR i IN range(1, greatest(len(w) - 1, 2))])
+        unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))])
             AS shingle
     FROM worded WHERE len(w) > 0
 ), sized AS (

@@ -57,7 +57,7 @@ _CODE_WORDS = """
 """
 
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64()})
+    pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), log_ratio=pa.float64()))
 )
 
 

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.ordered import ROW_NO, in_order
+from candlewick.operators.ordered import in_order
 from candlewick.operators.skew import split_hot
 from candlewick.sources.scratch import materialize
 
@@ -99,7 +99,7 @@ def sort_suffixes(items: DataFrame, sequence: Sequence[str]) -> SortedSuffixes:
 def _descend(pairs: DataFrame, names: DataFrame, half: int) -> DataFrame:
     """Take pairs of different ranks one level down, to the first halves in which they differ."""
     for side in ("own", "other"):
-        halves = names.select(F.col("rank").alias(side), F.struct("left", "right").alias(f"{side}s"))
+        halves = names.select("rank", F.struct("left", "right")).toDF(side, f"{side}s")
         pairs = pairs.join(halves, side, "left")
     agree = F.col("owns.left") == F.col("others.left")
     stepped = {

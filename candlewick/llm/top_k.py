@@ -34,7 +34,7 @@ Reduction = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null if the vector holds a null or non-finite one."""
+    """``floor(scale * x)`` for each component; null if one of them is null or not finite."""
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -149,7 +149,8 @@ def _reduced_scores(
     candidates = _matrix(offered["vector"], number_type)
     shared = min(queries.shape[1], candidates.shape[1])
     query_ids, lows = asked["query_id"].to_numpy(), asked["low"].to_numpy()
-    ids, step = offered["vec_id"].to_numpy(), ceil(_SCORES_AT_ONCE / (len(candidates) + 2**_BIN_BITS))
+    ids = offered["vec_id"].to_numpy()
+    step = ceil(_SCORES_AT_ONCE / (len(candidates) + 2**_BIN_BITS))
     for start in range(0, len(queries), step):
         some = slice(start, start + step)
         scores = (queries[some, :shared] @ candidates[:, :shared].T).astype(np.int64)

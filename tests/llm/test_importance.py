@@ -30,7 +30,8 @@ def test_junk_goes_and_odd_rows_stay(any_spark):
     # Deliberately corrupted text.
     junk = [(at, prose(random, 200).replace(" ", "$$$ ")) for at in range(100, 120)]
     odd = [clean[0], (None, prose(random, 200)), (70, None), (71, ""), (72, prose(random, 5000))]
-    labels = [(at, int(at < 100)) for at, _ in (clean + junk)[::2]] + [(None, 1), (1, None), (100, 1)]
+    labels = [(at, int(at < 100)) for at, _ in (clean + junk)[::2]]
+    labels += [(None, 1), (1, None), (100, 1)]
     docs = documents(any_spark, clean + junk + odd)
     kept = keep_good_quality(docs, frame(any_spark, LABELS, labels), max_labels=30)
     assert kept.columns == docs.columns

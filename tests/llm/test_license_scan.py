@@ -1,6 +1,6 @@
 """Canonical digests of licences and notices. The copyright holders here are made up."""
 
-from textwrap import fill
+from textwrap import fill, indent
 
 from candlewick.llm.license_catalog import WORDINGS, read_catalog
 from candlewick.llm.license_scan import scan_licenses
@@ -11,6 +11,14 @@ NOTHING = ([], None, False)
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
+def whole(spdx_id: str, usage: str = "permissive") -> tuple:
+    return [spdx_id], usage, True
+
+
+def inside(*spdx_ids: str, usage: str = "permissive") -> tuple:
+    return list(spdx_ids), usage, False
+
+
 def findings(spark, rows: list, catalog=None) -> list[tuple]:
     scanned = scan_licenses(documents(spark, rows), catalog)
     return [row[1:] for row in values(scanned, *scanned.columns)]
@@ -19,18 +27,20 @@ def findings(spark, rows: list, catalog=None) -> list[tuple]:
 def test_equivalent_texts_match_and_altered_ones_do_not(any_spark):
     mit, bsd = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
     respelled = mit.replace("sublicense", "sub-licence").replace("HOLDERS", "owners")
-    commented = fill(respelled.replace(" and ", " & "), 60, initial_indent=" * ", subsequent_indent=" * ")
+    commented = indent(fill(respelled.replace(" and ", " & "), 60), " * ")
     bulleted = bsd.replace("1.", "*").replace("2.", "(b)").replace("\n", "\r\n")
     expected = {
-        f"The MIT License (MIT)\n\nCopyright (c) 2020 Ada Example\n\n{mit}": (["MIT"], "permissive", True),
-        f"/*\n * © 1999 Example Ltd.\n{commented.upper()}\n */": (["MIT"], "permissive", True),
-        f"Copyright 2001 Example. All rights reserved.\n{bulleted}": (["BSD-3-Clause"], "permissive", True),
+        f"The MIT License (MIT)\n\nCopyright (c) 2020 Ada Example\n\n{mit}": whole("MIT"),
+        f"/*\n * © 1999 Example Ltd.\n{commented.upper()}\n */": whole("MIT"),
+        f"Copyright 2001 Example. All rights reserved.\n{bulleted}": whole("BSD-3-Clause"),
         mit.replace("and/or sell", "but not sell"): NOTHING,
         f"{mit}\nIt shall be used for good.": NOTHING,
-        "Intro.\nLICENCED under the Apache License,\nVersion 2.0. More": (["Apache-2.0"], "permissive", False),
-        "Released under the MIT License.\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "restricted", False),
-        "x = 1\n# SPDX-License-Identifier: GPL-3.0\ny = 2": (["GPL-3.0"], "copyleft", False),
-        "Text.\nCopyright 2020 Example. All rights reserved.": ([RESERVED], "restricted", False),
+        "Intro.\nLICENCED under the Apache License,\nVersion 2.0. More": inside("Apache-2.0"),
+        "Released under the MIT License.\nLicensed under CC BY-NC 4.0.": inside(
+            "CC-BY-NC-4.0", "MIT", usage="restricted"
+        ),
+        "x = 1\n# SPDX-License-Identifier: GPL-3.0\ny = 2": inside("GPL-3.0", usage="copyleft"),
+        "Text.\nCopyright 2020 Example. All rights reserved.": inside(RESERVED, usage="restricted"),
         "This is not released under the MIT License.": NOTHING,
     }
     assert findings(any_spark, list(expected)) == list(expected.values())
@@ -42,12 +52,13 @@ def test_a_catalog_of_files(spark, tmp_path):
     (tmp_path / "Blank.txt").write_text("...")
     texts = ["do as you like but keep this license", "A stand-in for a long text", "", "?"]
     found = findings(spark, texts, read_catalog(spark, str(tmp_path)))
-    assert found == [(["Example-1.0"], "unreviewed", True), (["MPL-2.0"], "copyleft", True), NOTHING, NOTHING]
+    assert found[:2] == [whole("Example-1.0", "unreviewed"), whole("MPL-2.0", "copyleft")]
+    assert found[2:] == [NOTHING, NOTHING]
 
 
 def test_odd_rows_and_an_empty_table(spark):
     huge = "Some words here. " * 100_000 + "Released under the MIT License."
     rows = [(None, "All rights reserved"), (1, None), (2, ""), (3, huge), (3, huge)]
     found = findings(spark, rows)
-    assert found == [([RESERVED], "restricted", True), NOTHING, NOTHING, (["MIT"], "permissive", False)]
+    assert found == [whole(RESERVED, "restricted"), NOTHING, NOTHING, inside("MIT")]
     assert findings(spark, []) == []

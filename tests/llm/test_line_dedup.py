@@ -46,7 +46,9 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark):
     assert found == list(zip(suffixes, shared))
 
 
-@pytest.mark.parametrize("session, min_chars, min_lines", [("spark", 7, 1), ("crowded_spark", 5, 3)])
+@pytest.mark.parametrize(
+    "session, min_chars, min_lines", [("spark", 7, 1), ("crowded_spark", 5, 3)]
+)
 def test_matches_brute_force(request, session, min_chars, min_lines):
     random = Random(min_chars)
     lines = ["a", "b", "c", "d", "ee", "fff", "long one", "long two"]
@@ -87,7 +89,8 @@ def test_a_shared_passage_stays_once_and_an_exact_copy_goes(spark):
     docs = documents(spark, [f"one\n{passage}", f"{passage}\ntwo", f"\none\n{passage}\n", None, ""])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns and kept.where(F.col("cuts") != "mine").isEmpty()
-    assert values(kept, "doc_id", "text") == [(0, f"one\n{passage}"), (1, "two"), (3, None), (4, "")]
+    expected = [(0, f"one\n{passage}"), (1, "two"), (3, None), (4, "")]
+    assert values(kept, "doc_id", "text") == expected
 
 
 def test_empty_table(spark):

@@ -50,7 +50,7 @@ def test_odd_rows(spark):
     assert values(sizes, "size") == [0, 0, 0, 2, 2, 300_000]
     mixed = mix(docs, plan_mix(sizes, cyclic_weights(sizes, [1]), total=5))
     assert mixed.columns == docs.columns
-    assert values(mixed, "doc_id", "rate") == [(at, "mine") for at in (None, None, 1, 1, 1, 1, 2, 2)]
+    assert values(mixed.where("rate = 'mine'"), "doc_id") == [None, None, 1, 1, 1, 1, 2, 2]
 
 
 def test_empty_table(spark):

@@ -33,7 +33,7 @@ def test_patterns(spark, log_ratios):
         '😀 API_Key" :  "0123456789abcdef"': [("assign", 2, 31), ("hex", 15, 31)],
         "token=elevenchars passwd:twelve.chars": [("assign", 18, 37)],
         "secret=token =abcdefghijklmno": [],
-        "toKen=ghijklmnopqrst token\t=ghijklmnopqrst": [],
+        "to\N{KELVIN SIGN}en=ghijklmnopqrst token\t=ghijklmnopqrst": [],
         "AKIA" + "Z" * 13 + " xAKIA" + "Z" * 14: [("access", 19, 37)],
         "f" * 15 + " " + "f" * 16 + "F": [("hex", 16, 32)],
     }

@@ -43,7 +43,8 @@ def test_every_segmentation_decodes_to_its_text(spark, vocabulary, sentencepiece
 
 
 def test_dropout_skips_its_share_of_merges(spark, vocabulary):
-    (ids,) = values(encode(documents(spark, [" ".join("a" * 20_000)]), vocabulary, 0.25), "token_ids")
+    docs = documents(spark, [" ".join("a" * 20_000)])
+    (ids,) = values(encode(docs, vocabulary, 0.25), "token_ids")
     assert len(ids) == pytest.approx(25_000, rel=0.01)
 
 
@@ -71,7 +72,8 @@ def test_agendas_in_step_agree_with_one_heap_each(spark, vocabulary, monkeypatch
 def test_odd_ids_decode_to_defined_text(spark, vocabulary):
     hello = vocabulary.ids[" Hello"]
     lists = [None, [], [1, hello, 2], [0, None, -1, 32_000], [vocabulary.byte_ids[0xFF]]]
-    decoded = decode(frame(spark, "n int, token_ids array<int>", list(enumerate(lists))), vocabulary)
+    encoded = frame(spark, "n int, token_ids array<int>", list(enumerate(lists)))
+    decoded = decode(encoded, vocabulary)
     texts = [text for _, text in values(decoded, "n", "decoded_text")]
     assert texts == ["", "", "Hello", "�" * 4, "�"]
 
