@@ -17,6 +17,7 @@ from candlewick.operators.skew import lookup_join
 from candlewick.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
+MIN_TASKS = 4
 
 
 def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.where("parent < node").distinct())
-    tasks = links.count() // links_per_task + 1
+    tasks = max(links.count() // links_per_task + 1, MIN_TASKS)
 
     # At first a hub may be the node of any number of links. After a contraction it is the node of
     # at most one per task, so partitioning by node is even from then on.

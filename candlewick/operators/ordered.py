@@ -64,7 +64,11 @@ class Series:
 
     def rows(self) -> DataFrame:
         """The rows of all groups."""
-        return self.split.map(lambda rows: rows.drop("_range")).rows()
+        return self.groups().rows()
+
+    def groups(self) -> Split:
+        """The rows with ordinary and hot groups still apart, for a join on the same keys."""
+        return self.split.map(lambda rows: rows.drop("_range"))
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Series":
         """Add columns that each row works out by itself."""

@@ -12,10 +12,12 @@ from functools import reduce
 from math import ceil, isqrt
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.columns import union_all
 from candlewick.operators.quality import has_null
+from candlewick.sources.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.candlewick.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -26,7 +28,6 @@ MAX_HOT_KEYS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 25
 _PIECES_PER_HOT_GROUP = 10
-_STORED_BYTES_PER_ROW = 40
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -116,7 +117,7 @@ def grid_join(
     every two shares meet in a task of their own. Unless ``copies_matter``, such a key's repeated
     rows are dropped first.
     """
-    keys, share_rows = list(keys), isqrt(10 * hot_group_rows(left.sparkSession))
+    keys, share_rows = list(keys), _share_rows(left.sparkSession)
     hot_groups = _find_hot_groups(left.select(keys).union(right.select(keys)), share_rows)
     if not hot_groups:
         return left.join(right, keys)
@@ -126,6 +127,27 @@ def grid_join(
     return left.join(right, keys).unionByName(_join_shares(hot_left, hot_right, keys, share_rows))
 
 
+def pair_within(split: Split, keys: Sequence[str], partner: Column, like: DataFrame) -> DataFrame:
+    """Repeat each row for every non-null ``partner`` among the rows with its ``keys``.
+
+    ``keys`` include those of the split, so ordinary groups are paired where they lie. Hot groups,
+    and keys with too many pairs for a task in the sampled table ``like``, take :func:`grid_join`.
+    """
+    keys, spark = list(keys), like.sparkSession
+    split = split.map(lambda rows: rows.where(~has_null(keys)))
+    ordinary, apart = split.ordinary, [] if split.hot is None else [split.hot]
+    if crowded := _find_hot_groups(like.select(keys), _share_rows(spark)):
+        ordinary, crowded_rows = crowded.divide(ordinary)
+        apart.append(crowded_rows)
+    listed = ordinary.withColumn("partner", F.collect_list(partner).over(Window.partitionBy(keys)))
+    paired = listed.withColumn("partner", F.explode("partner"))
+    if not apart:
+        return paired
+    rows = materialize(union_all(apart))
+    partners = rows.select(*keys, partner.alias("partner")).where("partner IS NOT NULL")
+    return paired.unionByName(grid_join(rows, partners, keys))
+
+
 def broadcast_join(df: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join, with null equal to null, to a table whose size the caller has bounded."""
     twins = {key: f"_twin_{key}" for key in keys}
@@ -161,11 +183,8 @@ def _join_shares(left: DataFrame, right: DataFrame, keys: list[str], share_rows:
 def _find_hot_groups(keys: DataFrame, limit: int) -> HotGroups | None:
     """The values that ``keys`` holds more than about ``limit`` times, or None if there is none.
 
-    This runs one job, which reads the key columns and shuffles a small sample of them. It is
-    skipped if all the files behind them are no larger than a single hot group would be.
+    This runs one job, which reads the key columns and shuffles a small sample of them.
     """
-    if _source_bytes(keys) <= limit * _STORED_BYTES_PER_ROW:
-        return None
     spark, fraction = keys.sparkSession, min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
     # A second draw could differ, so the list is fixed here for both routes to go by.
     largest = (
@@ -186,11 +205,10 @@ def _find_hot_groups(keys: DataFrame, limit: int) -> HotGroups | None:
     )
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _share_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task can pair with as many others."""
+    return isqrt(10 * hot_group_rows(spark))
 
 
-def _source_bytes(df: DataFrame) -> int:
-    """The size of the tables that ``df`` reads; huge where Spark doesn't know it."""
-    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

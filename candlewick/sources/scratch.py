@@ -28,5 +28,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
-    return context.getCheckpointDir()
+    # In local mode there is only this machine, so its temporary folder is shared.
+    return tempfile.gettempdir()

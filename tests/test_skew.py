@@ -62,6 +62,12 @@ def test_a_small_table_has_no_hot_groups(spark):
     assert split_hot(frame(spark, "key string", [("a",)] * 500), ["key"]).hot is None
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(20_000_000).select(F.lit("same").alias("key")).write.parquet(f"{tmp_path}/keys")
+    split = split_hot(spark.read.parquet(f"{tmp_path}/keys"), ["key"])
+    assert values(split.hot_groups.keys, "key") == ["same"]
+
+
 def test_groups_beyond_the_list_of_hot_keys_take_the_ordinary_route(facts, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     split = split_hot(facts, ["key"])
