@@ -4,11 +4,12 @@ Symbols trade over different dates, so whole series can't be hashed. But two ser
 over their common dates also do so within some short *stretch* of days. The search has three steps:
 
 1. Each symbol's returns in each stretch are hashed by random hyperplanes (Charikar, 2002) into
-   cells. The more symbols there are, the longer the hashes, which keeps the cells small.
+   cells. There are about as many cells as a cell has symbols.
 2. A matrix product screens each cell and lets through only pairs that correlate in the stretch.
 3. Those few candidates are measured exactly, over all their common dates.
 
-So every reported pair qualifies, with its true values, while one may occasionally be missed.
+So every reported pair qualifies, with its true values, while one may occasionally be missed. The
+smaller the share of their days that two symbols have in common, the likelier that is.
 """
 
 from collections.abc import Iterator
@@ -20,34 +21,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import correlation
-from candlewick.operators.skew import lookup_join, split_hot
+from candlewick.operators.skew import lookup_join
 from candlewick.prices.closes import by_date
 from candlewick.sources.scratch import materialize
 
 STRETCH_DAYS = 48
 STRETCH_STEP = 16
-CELL_SYMBOLS = 512
-
-# The hashes are sized to catch, in 99 of 100 stretches, a pair that agrees on 80% of the bits.
-_BIT_AGREEMENT = 0.8
-_MISS_PER_STRETCH = 0.01
+TILE_SYMBOLS = 1024
+
+# The hardest pair has 50 common days in a row and a correlation of 0.9. In its four fullest
+# stretches it agrees on these shares of the hash bits. There are enough hash tables that even this
+# pair is seldom missed in all four.
+_BIT_AGREEMENTS = (0.8, 0.8, 0.72, 0.72)
+_MISS_PER_PAIR = 0.03
+# A return this many times the stretch's median move away from its median is a jump.
+_JUMP = 5
 # How far a pair's best stretch may fall short of the correlation wanted overall.
 _SCREEN_MARGIN = 0.05
 
 _CELL = ["stretch", "table", "bucket"]
+_CALENDAR = ["first_day", "end_day", "n_missing"]
 
 
 def correlated_pairs(
-    returns: DataFrame, threshold: float = 0.9, min_days: int = 50, cell_symbols: int = CELL_SYMBOLS
+    returns: DataFrame,
+    threshold: float = 0.9,
+    min_days: int = 50,
+    hash_bits: int | None = None,
+    tile_symbols: int = TILE_SYMBOLS,
 ) -> DataFrame:
     """The pairs with ``min_days`` common dates or more and a correlation of ``threshold`` or more.
 
-    ``returns`` has one ``log_return`` per ``symbol`` and ``price_date``.
+    ``returns`` has one ``log_return`` per ``symbol`` and ``price_date``. More ``hash_bits`` give
+    smaller cells and need more hash tables.
     """
     series = materialize(_whole_series(returns, min_days))
-    bits = ceil(log2(max(series.count() / cell_symbols, 1)))
-    cells = _hash_into_cells(_stretches(series), bits)
-    near = _screen(_split_crowded(cells, 2 * cell_symbols), threshold - _SCREEN_MARGIN)
+    bits = hash_bits or ceil(log2(series.count() + 2) / 2)
+    tiles = _split_crowded(_hash_into_cells(_stretches(series), bits), tile_symbols)
+    near = _screen(tiles, threshold - _SCREEN_MARGIN, min_days)
     measured = _measure(materialize(near.distinct()), series)
     return measured.where((F.col("n_days") >= min_days) & (F.col("correlation") >= threshold))
 
@@ -73,7 +84,7 @@ def _whole_series(returns: DataFrame, min_days: int) -> DataFrame:
 
 
 def _stretches(series: DataFrame) -> DataFrame:
-    """A symbol's share of known days, and its returns in each stretch where they vary."""
+    """A symbol's calendar, and its returns in each stretch where they vary."""
     first_day, length = F.col("first_day"), F.size("returns")
     overlapping = F.sequence(
         F.floor((first_day - STRETCH_DAYS) / STRETCH_STEP) + 1,
@@ -81,35 +92,47 @@ def _stretches(series: DataFrame) -> DataFrame:
     )
     start = (F.col("stretch") * STRETCH_STEP - first_day + STRETCH_DAYS + 1).cast("int")
     return (
-        series.withColumn("density", F.col("n_returns") / length)
+        series.withColumn("end_day", first_day + length)
+        .withColumn("n_missing", length - F.col("n_returns"))
         .withColumn("padded", F.concat(_missing(STRETCH_DAYS), "returns", _missing(STRETCH_DAYS)))
         .withColumn("stretch", F.explode(overlapping))
-        .select("symbol", "density", "stretch", F.slice("padded", start, STRETCH_DAYS).alias("raw"))
+        .withColumn("raw", F.slice("padded", start, STRETCH_DAYS))
+        .select("symbol", *_CALENDAR, "stretch", "raw")
         .where(F.array_min("raw") < F.array_max("raw"))
     )
 
 
 def _hash_into_cells(stretches: DataFrame, bits: int) -> DataFrame:
-    """One row per stretch and hash table, with the ``bucket`` that its returns point into.
+    """For each stretch and hash table, the ``bucket`` that its returns point into.
 
-    The returns go on as ``point``: centred, packed as 32-bit floats, and NaN where missing.
+    A jump makes a pair if both sides have it, and is beside the point if the other lacks that day.
+    So a stretch is hashed with its jumps and with them clipped, and may land in two buckets. The
+    returns go on as ``point``: centred, packed as 32-bit floats, and NaN where missing.
     """
-    tables = ceil(log(_MISS_PER_STRETCH) / log(1 - _BIT_AGREEMENT**bits)) if bits else 1
+    tables = ceil(log(_MISS_PER_PAIR) / sum(log(1 - share**bits) for share in _BIT_AGREEMENTS))
     planes = np.random.default_rng(0).standard_normal((STRETCH_DAYS, tables * bits), np.float32)
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = batch["raw"].flatten().to_numpy(zero_copy_only=False).reshape(-1, STRETCH_DAYS)
-            points = (raw - np.nanmean(raw, axis=1, keepdims=True)).astype(np.float32)
-            sides = (np.nan_to_num(points) @ planes > 0).reshape(len(points), tables, bits)
-            buckets = pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
+            points = (raw - np.nanmedian(raw, axis=1, keepdims=True)).astype(np.float32)
+            jump = _JUMP * np.nanmedian(np.abs(points), axis=1, keepdims=True)
             packed = pa.array([point.tobytes() for point in points], pa.binary())
-            kept = batch.drop_columns("raw")
-            yield kept.append_column("point", packed).append_column("buckets", buckets)
-
-    schema = "symbol string, density double, stretch bigint, point binary, buckets array<bigint>"
-    hashed = materialize(stretches.mapInArrow(hash_batches, schema))
-    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+            hashed = batch.drop_columns("raw").append_column("point", packed)
+            for name, view in (("whole", points), ("clipped", points.clip(-jump, jump))):
+                sides = (np.nan_to_num(view) @ planes > 0).reshape(len(view), tables, bits)
+                buckets = pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
+                hashed = hashed.append_column(name, buckets)
+            yield hashed
+
+    kept = stretches.drop("raw")
+    schema = f"{kept.schema.toDDL()}, point binary, whole array<bigint>, clipped array<bigint>"
+    buckets = F.array_distinct(F.array("bucket", F.get("clipped", "table")))
+    return (
+        materialize(stretches.mapInArrow(hash_batches, schema))
+        .select("*", F.posexplode("whole").alias("table", "bucket"))
+        .select(*kept.columns, "point", "table", F.explode(buckets).alias("bucket"))
+    )
 
 
 def _split_crowded(cells: DataFrame, limit: int) -> DataFrame:
@@ -126,30 +149,40 @@ def _split_crowded(cells: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
+def _screen(tiles: DataFrame, threshold: float, min_days: int) -> DataFrame:
     """The pairs of each tile that correlate over the days of the stretch which both have."""
 
     def screen_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         packed = b"".join(tile["point"].to_numpy())
         points = np.frombuffer(packed, np.float32).reshape(-1, STRETCH_DAYS)
         known = np.isfinite(points)
-        points, known = np.where(known, points, 0), known.astype(np.float32)
-        shard, density = tile["shard"].to_numpy(), tile["density"].to_numpy()
+        points, known = np.where(known, points, 0).astype(float), known.astype(float)
+        shard, first, end, missing = (tile[name].to_numpy() for name in ("shard", *_CALENDAR))
         low, high = (side.as_py() for side in key[-2:])
         a, b = np.flatnonzero(shard == low), np.flatnonzero(shard == high)
 
-        energy = (points[a] ** 2 @ known[b].T) * (known[a] @ (points[b] ** 2).T)
-        rows, columns = np.nonzero(points[a] @ points[b].T > threshold * np.sqrt(energy))
+        x, y, has_x, has_y = points[a], points[b].T, known[a], known[b].T
+        n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+        spread = (n * (x**2 @ has_y) - sum_x**2) * (n * (has_x @ y**2) - sum_y**2)
+        covariance = n * (x @ y) - sum_x * sum_y
+        rows, columns = np.nonzero(covariance > threshold * np.sqrt(np.abs(spread)))
         a, b = a[rows], b[columns]
-        # A few shared days at the edge of a series correlate by chance. A fuller stretch has them.
-        enough = (known[a] * known[b]).sum(axis=1) >= STRETCH_DAYS / 2 * density[a] * density[b]
+
+        # A few shared days correlate by chance. A qualifying pair has at least ``n_common`` days in
+        # ``n_stretches``, so most of them lie in stretches that hold half that average or more.
+        span = np.minimum(end[a], end[b]) - np.maximum(first[a], first[b])
+        n_common = np.maximum(span - missing[a] - missing[b], min_days)
+        n_stretches = (span + STRETCH_DAYS + STRETCH_STEP) / STRETCH_DAYS
+        enough = (span >= min_days) & (n[rows, columns] >= n_common / n_stretches / 2)
         once = (a < b) | (low < high)
         one, other = (tile["symbol"].take(side[enough & once]) for side in (a, b))
         return pa.table({"one": one, "other": other})
 
     tile = [*_CELL, "low", "high"]
     return (
-        tiles.select(*tile, "shard", "symbol", "density", "point")
+        tiles.select(*tile, "shard", "symbol", *_CALENDAR, "point")
+        # A join by cell would satisfy the grouping, and leave all tiles of a cell to one task.
+        .repartition(*tile)
         .groupBy(*tile)
         .applyInArrow(screen_tile, "one string, other string")
         .select(F.least("one", "other"), F.greatest("one", "other"))
@@ -163,7 +196,7 @@ def _measure(candidates: DataFrame, series: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         own = series.select("symbol", "first_day", "returns")
         own = own.toDF(f"symbol_{side}", f"first_day_{side}", side)
-        paired = split_hot(paired, [f"symbol_{side}"], like=candidates).lookup(own, "inner").rows()
+        paired = paired.join(own, f"symbol_{side}")
 
     def from_common_start(side: str) -> Column:
         passed = F.greatest("first_day_a", "first_day_b") - F.col(f"first_day_{side}")

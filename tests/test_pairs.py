@@ -5,7 +5,7 @@ import pytest
 from pytest import approx
 
 from candlewick.prices.closes import daily_closes, overnight_returns
-from candlewick.prices.pairs import CELL_SYMBOLS, correlated_pairs
+from candlewick.prices.pairs import correlated_pairs
 from candlewick.queries.research import ALL_CORRELATED_PAIRS_SQL
 from candlewick.sources.inputs import Inputs
 from tests.compare import duck
@@ -19,12 +19,12 @@ def returns(spark, series: dict[str, dict]):
     return frame(spark, RETURN, rows)
 
 
-# Small cells need as many hash bits as far more symbols would.
-@pytest.mark.parametrize("cell_symbols", [CELL_SYMBOLS, 24])
-def test_found_pairs_are_exact_and_nine_in_ten_are_found(spark, large_data, cell_symbols):
+# A million symbols get ten bits.
+@pytest.mark.parametrize("hash_bits", [None, 10])
+def test_found_pairs_are_exact_and_nine_in_ten_are_found(spark, large_data, hash_bits):
     exact = {row[:2]: row[2:] for row in duck(large_data).sql(ALL_CORRELATED_PAIRS_SQL).fetchall()}
     overnight = overnight_returns(daily_closes(Inputs(spark, large_data).read("raw_prices")))
-    found = correlated_pairs(overnight, cell_symbols=cell_symbols).collect()
+    found = correlated_pairs(overnight, hash_bits=hash_bits).collect()
     assert len({row[:2] for row in found}) == len(found) >= 0.9 * len(exact) > 0
     assert all(row[2:] == approx(exact[row[:2]], rel=1e-9) for row in found)
 
@@ -48,4 +48,21 @@ def test_only_common_dates_count_and_constant_returns_never_qualify(spark):
 def test_a_crowd_of_copies_is_split_over_tasks_and_loses_no_pair(spark):
     moves = dict(enumerate(np.random.default_rng(0).normal(0, 0.03, 60)))
     copies = returns(spark, {f"COPY{number}": moves for number in range(40)})
-    assert correlated_pairs(copies, cell_symbols=5).count() == 40 * 39 // 2
+    assert correlated_pairs(copies, tile_symbols=10).count() == 40 * 39 // 2
+
+
+def test_a_pair_that_shares_every_eighth_day_is_found_among_many(spark):
+    noise = np.random.default_rng(0).normal(0, 0.03, (200, 540))
+    series = {f"OTHER{number}": dict(enumerate(moves)) for number, moves in enumerate(noise[1:])}
+    series["A"] = {on: move for on, move in enumerate(noise[0]) if on % 8 <= 4}
+    series["B"] = {on: move for on, move in enumerate(noise[0]) if on % 8 >= 4}
+    found = correlated_pairs(returns(spark, series))
+    assert values(found, "symbol_a", "symbol_b", "n_days") == [("A", "B", 67)]
+
+
+def test_a_jump_on_a_day_that_the_partner_lacks_hides_no_pair(spark):
+    series = {}
+    for number, moves in enumerate(np.random.default_rng(0).normal(0, 0.03, (48, 53))):
+        series[f"B{number}"] = {number + on: move for on, move in enumerate(moves) if on != 26}
+        series[f"A{number}"] = series[f"B{number}"] | {number + 26: 4.6}
+    assert values(correlated_pairs(returns(spark, series)), "n_days") == [52] * 48
