@@ -6,7 +6,7 @@ that continues and the spread of the errors are learnt once per horizon from all
 and even a symbol with a few closes gets a usable interval.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,27 @@ _MAX_MOVE = 1.0
 _MAX_OUTCOME = 15.0
 
 
-def forecast_closes(closes: DataFrame, days: int = 7, coverage: float = 0.9) -> DataFrame:
-    """For each of the ``days`` days after a symbol's last close: a forecast and its interval."""
-    states = materialize(_states(closes, days))
-    horizons = F.explode(F.sequence(F.lit(1), F.lit(days)))
-    latest = states.where("is_latest").withColumn("horizon", horizons)
+def forecast_closes(
+    closes: DataFrame, days: int = 7, coverage: float = 0.9, as_of: date | None = None
+) -> DataFrame:
+    """Per symbol, a forecast and its interval for each of the ``days`` days after ``as_of``.
+
+    That is by default the latest date of any close; later closes aren't used. Where a symbol's last
+    close lies more than ``days`` before the forecast date, its interval widens like a random walk.
+    """
+    known = closes if as_of is None else closes.where(F.col("price_date") <= as_of)
+    states = materialize(_states(known, days))
+    start = states.agg(F.max("price_date")).scalar() if as_of is None else F.lit(as_of)
+    lead = F.datediff("forecast_date", "price_date")
+    latest = (
+        states.where("is_latest")
+        .withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .withColumn("forecast_date", F.date_add(start, "day_no"))
+        .withColumn("horizon", F.least(lead, F.lit(days)))
+    )
 
     # Without any past outcome at a horizon, errors are taken as those of a random walk.
-    walk = 2 * F.sqrt("horizon")
+    walk, widening = 2 * F.sqrt("horizon"), F.sqrt(lead / F.col("horizon"))
     errors = {
         "forecast_close": F.lit(0.0),
         "lower_close": F.least(F.coalesce("low_error", -walk), F.lit(0.0)),
@@ -45,10 +58,10 @@ def forecast_closes(closes: DataFrame, days: int = 7, coverage: float = 0.9) ->
     return latest.join(one_row_per_horizon, "horizon", "left").select(
         "symbol",
         F.col("price_date").alias("last_date"),
-        "horizon",
-        F.date_add("price_date", "horizon").alias("forecast_date"),
+        F.col("day_no").alias("horizon"),
+        "forecast_date",
         *(
-            F.exp(F.col("level") + F.col("scale") * (expected + error)).alias(name)
+            F.exp(F.col("level") + F.col("scale") * (expected + error * widening)).alias(name)
             for name, error in errors.items()
         ),
     )
@@ -67,7 +80,7 @@ def backtest_forecast(
     close = F.col("close")
     covered = close.between(F.col("lower_close"), F.col("upper_close"))
     return (
-        forecast_closes(known, days, coverage)
+        forecast_closes(closes, days, coverage, as_of=cutoff - timedelta(days=1))
         .join(last, "symbol")
         .join(actual, ["symbol", "forecast_date"])
         .groupBy("horizon")

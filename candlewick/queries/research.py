@@ -128,7 +128,7 @@ GROUP BY symbol HAVING count(r) >= 20"""
 
 
 def close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's closes for the seven days after its last one, with 90% intervals."""
+    """Every symbol's closes for the seven days after the newest stored bar, with 90% intervals."""
     return forecast.forecast_closes(_closes(spark, data_dir))
 
 

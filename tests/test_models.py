@@ -139,4 +139,13 @@ def test_forecasts_continue_a_trend_and_cover_even_a_single_close(spark):
     assert all(0 < r.lower_close <= r.forecast_close <= r.upper_close for r in rows.values())
     assert rows["A", 7].forecast_close == approx(1.02**96, rel=0.02)
     assert rows["FLAT", 7].forecast_close == approx(5)
-    assert (rows["NEW", 7].forecast_date, rows["NEW", 7].forecast_close) == (day(7), approx(3))
+    assert rows["NEW", 7].forecast_close == approx(3)
+    assert all(row.forecast_date == day(89 + row.horizon) for row in rows.values())
+
+
+def test_a_stale_symbol_gets_a_wider_interval(spark):
+    zigzag = [100 + 7 * n % 11 for n in range(110)]
+    raw = closes(spark, zigzag).union(closes(spark, zigzag[:55], "STALE"))
+    last_day = forecast_closes(daily_closes(raw)).where("horizon = 7")
+    widths = dict(last_day.select("symbol", F.expr("ln(upper_close / lower_close)")).collect())
+    assert widths["STALE"] == approx(widths["A"] * (62 / 7) ** 0.5) and widths["A"] > 0
