@@ -11,11 +11,13 @@ from candlewick.history.versions import IS_OPEN
 from candlewick.operators.columns import stack
 from candlewick.operators.merge import greatest_per_key
 from candlewick.operators.ordered import in_order
+from candlewick.operators.quality import has_null
 from candlewick.operators.skew import grid_join, split_hot
 from candlewick.prices.mart import bull_signal, moving_averages
 from candlewick.schemas import BAR_KEY, MEASURES, UNSTAMPED_BAR
 
 IS_SOUND = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
+_SUCCESSION = [*BAR_KEY, "revised_at"]
 
 
 def prices_as_of(history: DataFrame, moment: datetime) -> DataFrame:
@@ -51,14 +53,7 @@ def signal_restatements(history: DataFrame, then: datetime, now: datetime) -> Da
 
 def price_revisions(history: DataFrame) -> DataFrame:
     """Each distinct change of a measure from a version to one that starts exactly as it ends."""
-    succession = [*BAR_KEY, "revised_at"]
-
-    def side(versions: DataFrame, time: str, name: str) -> DataFrame:
-        revised_at = F.col(time).alias("revised_at")
-        return versions.select(*BAR_KEY, revised_at, F.struct(*MEASURES).alias(name))
-
-    ending = side(history.where("valid_to > valid_from"), "valid_to", "old")
-    starting = side(history, "valid_from", "new")
+    ending, starting = _version_ends(history)
     changes = [
         F.struct(
             F.lit(measure).alias("measure"),
@@ -68,9 +63,9 @@ def price_revisions(history: DataFrame) -> DataFrame:
         for measure in MEASURES
     ]
     return (
-        grid_join(ending, starting, succession, copies_matter=False)
+        grid_join(ending, starting, _SUCCESSION, copies_matter=False)
         .where("old <> new")
-        .select(*succession, F.inline(F.array(*changes)))
+        .select(*_SUCCESSION, F.inline(F.array(*changes)))
         .where("old_value IS DISTINCT FROM new_value")
         .distinct()
     )
@@ -91,10 +86,15 @@ def lookback_coverage(history: DataFrame, lookbacks: Sequence[int]) -> DataFrame
         )
         for days in lookbacks
     ]
+    ending, starting = _version_ends(history)
+    measures = F.coalesce("old", "new")
+    # Some old version differs from some new one unless all of them are equal, so none are paired.
+    is_revision = (F.count("old") > 0) & (F.count("new") > 0) & (F.min(measures) != F.max(measures))
     return (
-        price_revisions(history)
-        .select(*BAR_KEY, "revised_at")
-        .distinct()
+        ending.unionByName(starting, allowMissingColumns=True)
+        .groupBy(_SUCCESSION)
+        .agg(is_revision.alias("is_revision"))
+        .where(F.col("is_revision") & ~has_null(BAR_KEY))
         .agg(F.array(*tallies).alias("tallies"))
         .select(F.inline("tallies"))
         .withColumn("caught_share", F.try_divide("n_caught", "n_revisions"))
@@ -195,3 +195,14 @@ def _start() -> Column:
 def _end() -> Column:
     """A version's end, comparable with starts, in a form that sorts an open end after any time."""
     return F.struct(F.expr(IS_OPEN).alias("never"), F.col("valid_to").alias("time"))
+
+
+def _version_ends(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """By key and ``revised_at``, the ``old`` measures that end then, and the ``new`` that start."""
+
+    def side(versions: DataFrame, time: str, name: str) -> DataFrame:
+        revised_at = F.col(time).alias("revised_at")
+        return versions.select(*BAR_KEY, revised_at, F.struct(*MEASURES).alias(name))
+
+    ending = side(history.where("valid_to > valid_from"), "valid_to", "old")
+    return ending, side(history, "valid_from", "new")

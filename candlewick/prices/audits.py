@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import growth
@@ -55,16 +55,20 @@ def price_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
-def price_spikes(closes: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+def price_spikes(closes: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
     """The daily closes at least ``factor`` times above both of their neighbours, or below both.
 
     A real jump persists. One that is undone by the next close is most likely a misplaced decimal
     point, which breaks no rule within its own bar and yet distorts fifty rows of averages.
     """
-    rise = growth(F.col("close_before"), F.col("close"))
-    fall = growth(F.col("close_after"), F.col("close"))
-    direction = F.when(F.least(rise, fall) >= factor, "up").when(
-        F.greatest(rise, fall) * factor <= 1, "down"
+
+    def towers(high: str, low: str) -> Column:
+        # A quotient of doubles is rounded, and a whole one of decimals is exact but may overflow.
+        by_far = growth(F.expr(low), F.expr(high)) > 2 * factor
+        return F.when(by_far, True).otherwise(F.expr(f"{high} div {low}") >= factor)
+
+    direction = F.when(towers("close", "greatest(close_before, close_after)"), "up").when(
+        towers("least(close_before, close_after)", "close"), "down"
     )
     return (
         closes.withColumn("close_before", F.lag("close").over(by_date()))

@@ -130,8 +130,8 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_SPIKES_SQL = f"""
 SELECT symbol, price_date, close,
     lag(close) OVER w AS close_before, lead(close) OVER w AS close_after, CASE
-        WHEN price / greatest(close_before, close_after)::DOUBLE >= 10 THEN 'up'
-        WHEN price / least(close_before, close_after)::DOUBLE * 10 <= 1 THEN 'down' END AS direction
+        WHEN close >= 10 * greatest(close_before, close_after) THEN 'up'
+        WHEN close * 10 <= least(close_before, close_after) THEN 'down' END AS direction
 FROM {DAILY_CLOSES_SQL} WINDOW w AS (PARTITION BY symbol ORDER BY price_date)
 QUALIFY close_before > 0 AND close_after > 0 AND direction IS NOT NULL"""
 
