@@ -10,6 +10,7 @@ from candlewick.runtime import start_spark
 from candlewick.schemas import INPUTS
 from candlewick.sources.scratch import CHECKPOINT_SETTING
 from candlewick.sources.warehouse import Warehouse
+from tests.compare import assert_same_rows
 from tests.messy import messy_tables
 from tests.rows import land
 
@@ -80,3 +81,15 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def check(spark, tmp_path):
+    """Lands the given input tables, runs a query on them and checks its rows."""
+
+    def check(query, expected: list[tuple], **inputs: list) -> None:
+        for table, rows in inputs.items():
+            land(tmp_path, table, rows)
+        assert_same_rows(query(spark, str(tmp_path)).collect(), expected)
+
+    return check
