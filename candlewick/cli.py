@@ -4,18 +4,19 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.functions.times import LOOKBACK_DAYS
+from candlewick.functions.times import LOOKBACK_DAYS, utc_now
 from candlewick.operators.quality import DataQualityError
 from candlewick.plans import daily, history, ingest, load, models, sessions, tables
 from candlewick.queries.registry import all_queries, options_of
 from candlewick.runtime import start_spark
 from candlewick.sources.exports import as_downloads, read_export
-from candlewick.sources.handoff import landed_files, landing_files
+from candlewick.sources.handoff import superseded_handoffs
 from candlewick.sources.inputs import Inputs, ticker_list
+from candlewick.sources.price_files import landed_files
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming import prices as price_streams
 from candlewick.streaming import sessions as session_streams
@@ -87,24 +88,32 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest(_warehouse(spark, args), _feed(spark, args), args.run_date)
 
 
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """The first half of ingest: clean one run's downloads into its hand-off CSV."""
+    ingest.extract(_warehouse(spark, args), _feed(spark, args), args.run_date)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """The second half of ingest: upsert the hand-off that an extract has left for a run."""
+    ingest.load_handoff(_warehouse(spark, args), args.run_date, lookback_days=args.lookback_days)
+
+
 def _ingest_exports(spark: SparkSession, args: Namespace) -> None:
     """Like ingest, from provider exports that lie as CSV or Parquet files."""
     exports = [read_export(spark, path, args.format) for path in args.paths]
-    now = datetime.now(UTC).replace(tzinfo=None)
-    downloads, lines = as_downloads(spark, exports, args.run_date, now)
+    downloads, lines = as_downloads(spark, exports, args.run_date, utc_now())
     feed = ingest.Feed(downloads, lines, ticker_list(spark, args.tickers), args.lookback_days)
     ingest.ingest(_warehouse(spark, args), feed, args.run_date)
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Like load-files, from a folder of CSV files whose names end in their run date."""
-    load.load_files(_warehouse(spark, args), landed_files(spark, args.path))
+    load.load_delivery(_warehouse(spark, args), landed_files(spark, args.path))
 
 
 def _stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Like load-csv, for the files that have landed since the last time."""
-    files = landing_files(spark, args.path)
-    price_streams.stream_files(_warehouse(spark, args), files, name="csv_loads")
+    price_streams.stream_csv(_warehouse(spark, args), args.path)
 
 
 def _table_job(spark: SparkSession, args: Namespace) -> None:
@@ -140,9 +149,12 @@ def _consolidate(spark: SparkSession, args: Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table uses any longer. Run it while no job is writing."""
-    for table in map(_warehouse(spark, args).table, tables.ALL):
-        for folder in table.superseded_folders():
-            print(folder)
+    warehouse = _warehouse(spark, args)
+    folders = superseded_handoffs(spark, ingest.handoff_folder(warehouse))
+    for table in map(warehouse.table, tables.ALL):
+        folders += table.superseded_folders()
+    for folder in folders:
+        print(folder)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -172,7 +184,11 @@ def _add_command(commands, name: str, documented: Callable, *shared) -> Argument
 
 
 def _add_reports(parser: ArgumentParser, *shared: ArgumentParser) -> None:
-    """One subcommand per report, with an option for each further argument of its function."""
+    """One subcommand per report, with an option for each further argument of its function.
+
+    An argument that stands for the present defaults to the clock.
+    """
+    present = {"now": utc_now(), **dict.fromkeys(("today", "run_date"), utc_now().date())}
     reports = parser.add_subparsers(required=True, metavar="REPORT")
     for name, query in sorted(all_queries().items()):
         report = _add_command(reports, name, query, *shared)
@@ -181,7 +197,7 @@ def _add_reports(parser: ArgumentParser, *shared: ArgumentParser) -> None:
             report.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=_FROM_TEXT.get(type(option.default), str),
-                default=option.default,
+                default=present.get(option.name, option.default),
                 help="default: %(default)s",
             )
 
@@ -193,7 +209,7 @@ def _parser() -> ArgumentParser:
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     warehouse.add_argument("--namespace", default="candlewick", help="where SQL finds them")
-    today = datetime.now(UTC).date()
+    today = utc_now().date()
     run.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
     run.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     output.add_argument("--output", help="a new Parquet folder; otherwise the first rows are shown")
@@ -209,9 +225,10 @@ def _parser() -> ArgumentParser:
         return sub
 
     command("adopt", _adopt, inputs, warehouse)
-    for name, action in (("daily", _daily), ("ingest", _ingest)):
+    for name, action in (("daily", _daily), ("ingest", _ingest), ("extract", _extract)):
         sub = command(name, action, inputs, warehouse, run)
         sub.add_argument("--tickers", help="separated by commas; default: the ticker lists")
+    command("load", _load, warehouse, run)
     exports = command("ingest-exports", _ingest_exports, warehouse, run)
     exports.add_argument("--tickers", required=True, help="separated by commas")
     exports.add_argument("--format", choices=("csv", "parquet"), default="csv")

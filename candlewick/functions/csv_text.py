@@ -28,6 +28,11 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line opens a quoted field that it doesn't close."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"?', "$1")
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))

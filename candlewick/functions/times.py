@@ -1,6 +1,6 @@
 """Date and time arithmetic that doesn't go through the session time zone."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from candlewick.schemas import TIME
 LOOKBACK_DAYS = 365
 
 
+def utc_now() -> datetime:
+    """The current time as a naive UTC ``datetime``."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def instant(moment: datetime) -> Column:
     """A naive UTC ``datetime`` as a literal."""
     return F.lit(moment.isoformat()).cast(TIME)

@@ -1,11 +1,14 @@
 """Making and changing versions. They follow the load time, so a restamped bar gets a new one."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.columns import stack, union_all
+from candlewick.operators.columns import union_all
 from candlewick.operators.merge import greatest_per_key
-from candlewick.operators.ordered import earlier_rows, in_order
+from candlewick.operators.ordered import ROW_NO, earlier_rows, in_order
 from candlewick.operators.quality import has_null
 from candlewick.operators.skew import lookup_join, split_hot
 from candlewick.prices.bars import current_bars
@@ -14,6 +17,14 @@ from candlewick.schemas import BAR, BAR_KEY, MEASURES, TIME, VERSION
 IS_OPEN = "valid_to IS NULL"
 IS_CLOSED = "valid_to IS NOT NULL"
 
+STILL_OPEN = "open"
+CLOSING_MONTH = f"coalesce(string(year(valid_to) * 100 + month(valid_to)), '{STILL_OPEN}')"
+
+
+def lasts_until(moment: datetime) -> Callable[[str], bool]:
+    """Tells from a ``CLOSING_MONTH`` whether its versions may hold at ``moment`` or later."""
+    return lambda month: month == STILL_OPEN or int(month) >= moment.year * 100 + moment.month
+
 
 def version_id(generation: int) -> Column:
     """An id for a new version that a retried task reproduces.
@@ -27,13 +38,8 @@ def version_id(generation: int) -> Column:
 
 def snapshot_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
     """What a snapshot would do: an ``update`` per version it closes, an ``insert`` per new one."""
-    columns = [*BAR.names, "valid_from", "valid_to"]
-    open_versions = history.where(IS_OPEN)
-    changes = {
-        "update": _close_superseded(open_versions, raw).where(IS_CLOSED).select(columns),
-        "insert": _new_versions(open_versions, raw).select(columns),
-    }
-    return stack(changes, "change_type")
+    changes = _review(history.where(IS_OPEN), raw).where("change_type IS NOT NULL")
+    return changes.select("change_type", *BAR.names, "valid_from", "valid_to")
 
 
 def take_snapshot(history: DataFrame, raw: DataFrame, generation: int) -> DataFrame:
@@ -41,14 +47,9 @@ def take_snapshot(history: DataFrame, raw: DataFrame, generation: int) -> DataFr
 
     A key that has vanished from ``raw`` stays open. For ``generation``, see :func:`version_id`.
     """
-    open_versions = history.where(IS_OPEN)
-    return union_all(
-        [
-            _new_versions(open_versions, raw).withColumn("scd_id", version_id(generation)),
-            _close_superseded(open_versions, raw),
-            history.where(IS_CLOSED),
-        ]
-    )
+    scd_id = F.coalesce(F.when(F.col("change_type") == "insert", version_id(generation)), "scd_id")
+    reviewed = _review(history.where(IS_OPEN), raw).withColumn("scd_id", scd_id)
+    return reviewed.select(VERSION.names).unionByName(history.where(IS_CLOSED))
 
 
 def apply_edits(history: DataFrame, edits: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -127,28 +128,31 @@ def _as_versions(batches: DataFrame) -> DataFrame:
     )
 
 
-def _close_superseded(open_versions: DataFrame, raw: DataFrame) -> DataFrame:
-    loaded_at = F.col("loaded_at")
-    loads = raw.groupBy(*BAR_KEY).agg(F.max("ingested_at").alias("loaded_at"))
-    return (
-        lookup_join(open_versions, loads, BAR_KEY, "left")
-        .withColumn("valid_to", F.when(F.col("valid_from") < loaded_at, loaded_at))
-        .drop("loaded_at")
-    )
+def _review(open_versions: DataFrame, raw: DataFrame) -> DataFrame:
+    """The open versions, closed where superseded, and the new ones, each with its ``change_type``.
 
-
-def _new_versions(open_versions: DataFrame, raw: DataFrame) -> DataFrame:
-    open_keys = open_versions.groupBy(*BAR_KEY).agg(
-        F.count("*").alias("n_open"), F.min("valid_from").alias("open_since")
+    All come from one join. Of a key's open versions the oldest is the first to be superseded, so
+    that one brings in the new version.
+    """
+    details = [name for name in VERSION.names if name not in BAR_KEY]
+    packed = open_versions.select(*BAR_KEY, F.struct(*details).alias("old"))
+    oldest_first = in_order(split_hot(packed, BAR_KEY), [F.asc_nulls_last("old.valid_from")])
+    sources = current_bars(raw).select(*BAR_KEY, F.struct(*MEASURES, "ingested_at").alias("bar"))
+
+    old, bar = F.col("old"), F.col("bar")
+    is_superseded = old.valid_from < bar.ingested_at
+    reviewed = old.withField("valid_to", F.when(is_superseded, bar.ingested_at))
+    opened = (
+        F.when(old.isNull() | (is_superseded & (F.col(ROW_NO) == 1)), bar)
+        .withField("updated_at", bar.ingested_at)
+        .withField("valid_from", bar.ingested_at)
+        .withField("valid_to", F.lit(None).cast(TIME))
+        .withField("scd_id", F.lit(None).cast("string"))
     )
-    return (
-        current_bars(raw)
-        .join(open_keys, list(BAR_KEY), "left")
-        .where("n_open IS NULL OR open_since < ingested_at")
-        .select(
-            *BAR.names,
-            F.col("ingested_at").alias("updated_at"),
-            F.col("ingested_at").alias("valid_from"),
-            F.lit(None).cast(TIME).alias("valid_to"),
-        )
+    outcomes = F.array(
+        reviewed.withField("change_type", F.when(is_superseded, "update")),
+        opened.withField("change_type", F.lit("insert")),
     )
+    joined = oldest_first.groups().lookup(sources, "full").rows()
+    versions = joined.select(*BAR_KEY, F.explode(outcomes).alias("version"))
+    return versions.where("version IS NOT NULL").select(*BAR_KEY, "version.*")

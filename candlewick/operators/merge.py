@@ -24,7 +24,11 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], rank: str | None = None
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    rank: str | None = None,
+    overrule: bool = False,
 ) -> DataFrame:
     """``stored`` after merging in ``incoming``, which has no null key.
 
@@ -33,14 +37,14 @@ def upsert(
 
     Without ``rank``, ``incoming`` must hold each key once. With it, the row that is highest in that
     column wins. If ``stored`` has the column too, a stored row of higher rank isn't overwritten,
-    which makes merges independent of their order.
+    which makes merges independent of their order, unless this one is to ``overrule`` the others.
     """
     values = [name for name in stored.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
     offers = incoming.withColumn("_new", F.struct(*values))
     if rank:
         offers = offers.groupBy(*keys).agg(F.max_by(new, rank).alias("_new"))
-    if rank in values:
+    if rank in values and not overrule:
         new = F.when(old[rank].isNull() | (new[rank] >= old[rank]), new)
 
     packed = stored.select(*keys, F.struct(*values).alias("_old"))

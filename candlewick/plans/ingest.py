@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.times import LOOKBACK_DAYS
+from candlewick.functions.times import LOOKBACK_DAYS, utc_now
 from candlewick.operators.merge import greatest_per_key
+from candlewick.operators.ordered import sort_evenly
 from candlewick.plans import tables
 from candlewick.plans.load import merge_bars
 from candlewick.prices.audits import recent_row_count
 from candlewick.prices.tickers import listed_downloads
-from candlewick.schemas import BAR_KEY
+from candlewick.schemas import BAR_KEY, LOAD_RANK
 from candlewick.sources.feed import as_bars, skipped_lines, triage_downloads, usable_lines
 from candlewick.sources.handoff import read_handoff, write_handoff
 from candlewick.sources.inputs import Inputs
@@ -43,23 +44,48 @@ class Feed:
         return cls(inputs.read("feed_downloads"), inputs.read("feed_rows"), lists, lookback_days)
 
 
+def handoff_folder(warehouse: Warehouse) -> str:
+    """Where the extracts leave their dated hand-offs."""
+    return f"{warehouse.root}/handoff"
+
+
 def extract(warehouse: Warehouse, feed: Feed, run_date: date) -> DataFrame:
-    """Write every usable line of a run, repeats included, as its hand-off, and return that."""
-    return _hand_off(warehouse, _clean(warehouse, feed, run_date), run_date)
+    """Write every usable line of a run as its hand-off, and return that.
 
+    Repeats are kept, in the order in which they were fetched, so that the last line of a key wins.
+    """
+    in_fetch_order = sort_evenly(_clean(warehouse, feed, run_date), FETCH_ORDER)
+    write_handoff(as_bars(in_fetch_order), handoff_folder(warehouse), run_date)
+    return read_handoff(warehouse.spark, handoff_folder(warehouse), run_date).bars.drop(LOAD_RANK)
 
-def ingest(warehouse: Warehouse, feed: Feed, run_date: date) -> int:
-    """Extract a run and upsert it into the raw table. Returns the number of recent stored bars."""
-    # The hand-off doesn't say where a line came from, so repeated keys are settled before it.
-    winners = greatest_per_key(_clean(warehouse, feed, run_date), BAR_KEY, FETCH_ORDER)
+
+def load_handoff(
+    warehouse: Warehouse,
+    run_date: date,
+    today: date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> int:
+    """Upsert a run's hand-off, if it has one. This needs no feed, so it can be retried by itself.
+
+    Returns how many stored bars lie within the lookback from ``today``, by default the current day.
+    """
     raw = warehouse.table(tables.RAW_PRICES)
-    merge_bars(raw, _hand_off(warehouse, winners, run_date))
+    handoff = read_handoff(warehouse.spark, handoff_folder(warehouse), run_date)
+    merge_bars(raw, handoff.bars, F.col(LOAD_RANK), extent=handoff.extent)
 
-    since, n_recent = recent_row_count(raw.read(), run_date, feed.lookback_days).first()
+    since, n_recent = recent_row_count(raw.read(), today or utc_now().date(), lookback_days).first()
     log.info("run %s: %d stored bars are dated %s or later", run_date, n_recent, since)
     return n_recent
 
 
+def ingest(warehouse: Warehouse, feed: Feed, run_date: date) -> int:
+    """Extract a run and upsert it into the raw table. Returns the number of recent stored bars."""
+    # Lines that would lose anyway needn't be typed, written and parsed.
+    winners = greatest_per_key(_clean(warehouse, feed, run_date), BAR_KEY, FETCH_ORDER)
+    write_handoff(as_bars(winners), handoff_folder(warehouse), run_date)
+    return load_handoff(warehouse, run_date, run_date, feed.lookback_days)
+
+
 def audit_downloads(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame) -> DataFrame:
     """Check the downloads of all runs, listed or not, and set the lines of unusable ones aside.
 
@@ -85,9 +111,3 @@ def _clean(warehouse: Warehouse, feed: Feed, run_date: date) -> DataFrame:
         where = tables.DOWNLOAD_LOG.name
         log.warning("run %s: %d downloads are skipped; see %s", run_date, n_skipped, where)
     return usable_lines(triaged, lines, feed.lookback_days)
-
-
-def _hand_off(warehouse: Warehouse, lines: DataFrame, run_date: date) -> DataFrame:
-    folder = f"{warehouse.root}/handoff"
-    write_handoff(as_bars(lines), folder, run_date)
-    return read_handoff(warehouse.spark, folder, run_date)

@@ -13,10 +13,10 @@ from candlewick.operators.merge import upsert
 from candlewick.operators.quality import DataQualityError, has_null
 from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
-from candlewick.prices.bars import reachable_winners, reload_outcomes
+from candlewick.prices.bars import Extent, load_rank, reachable_winners, reload_outcomes
 from candlewick.runtime import side_by_side
 from candlewick.schemas import BAR_KEY, LOAD_RANK, RANKED_BAR
-from candlewick.sources.handoff import file_ledger, parse_price_files
+from candlewick.sources.price_files import Delivery
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Table, Warehouse
 
@@ -25,54 +25,57 @@ log = logging.getLogger(__name__)
 
 def batch_rank() -> Column:
     """Of batch rows with one key, the last row of the last run wins."""
-    return F.struct("run_date", "row_id", F.lit(0))
+    return load_rank(F.col("run_date"), F.col("row_id"))
 
 
 def file_rank() -> Column:
     """Of file lines with one key, the last line of the last file of the last run wins."""
-    return F.struct("run_date", "file_id", "line_no")
+    return load_rank(*map(F.col, ("run_date", "file_no", "file_id", "line_no")))
 
 
-def merge_bars(raw: Table, bars: DataFrame, rank: Column | None = None) -> list[str]:
+def merge_bars(
+    raw: Table,
+    bars: DataFrame,
+    rank: Column | None = None,
+    overrule: bool = True,
+    extent: Extent | None = None,
+) -> list[str]:
     """Upsert bars into a raw table, whole or not at all, and return the partitions that changed.
 
     Of several bars with one key, that of the highest ``rank`` wins; without one, keys must be
-    unique. A single null key fails the load before anything is written. A load without bars only
-    creates the table if it is absent.
+    unique. Unless the load is to ``overrule`` all before it, a stored bar of higher rank stays.
+
+    A single null key fails the load before anything is written. A load without bars only creates
+    the table if it is absent. Knowing the bars' ``extent`` spares a pass over them.
     """
     staged = conform(bars if rank is None else bars.withColumn(LOAD_RANK, rank), RANKED_BAR)
-    per_partition = staged.groupBy(raw.partition).agg(F.count_if(has_null(BAR_KEY)))
-    keyless = {str(partition): count for partition, count in per_partition.collect()}
-    if any(keyless.values()):
-        raise DataQualityError(sum(keyless.values()), "bars have no symbol or no price_date")
+    extent = extent or Extent(*staged.agg(*Extent.aggregates()).first())
+    if extent.n_keyless:
+        raise DataQualityError(extent.n_keyless, "bars have no symbol or no price_date")
 
-    touched, rank_column = sorted(keyless), None if rank is None else LOAD_RANK
+    touched, ranked_by = list(map(str, extent.quarters)), None if rank is None else LOAD_RANK
     if touched:
-        raw.rewrite(lambda stored: upsert(stored, staged, BAR_KEY, rank_column), touched)
+        raw.rewrite(lambda stored: upsert(stored, staged, BAR_KEY, ranked_by, overrule), touched)
     else:
         raw.create_if_absent()
     return touched
 
 
-def merge_batches(warehouse: Warehouse, raw: Table, batches: DataFrame) -> list[str]:
-    """Like :func:`merge_bars` for batch rows, but those without a key are set aside.
+def load_batches(warehouse: Warehouse, batches: DataFrame, overrule: bool = True) -> list[str]:
+    """Merge a backlog of runs into the raw table in one pass; the last load of a key wins.
 
-    They are kept for inspection, each once however often it is delivered.
+    Rows without a key are set aside for inspection, each once however often it is delivered.
     """
-    keyless, set_aside = has_null(BAR_KEY), warehouse.table(tables.KEYLESS_BARS)
+    raw, set_aside = map(warehouse.table, (tables.RAW_PRICES, tables.KEYLESS_BARS))
+    keyless = has_null(BAR_KEY)
     touched, _ = side_by_side(
         warehouse.spark,
-        lambda: merge_bars(raw, batches.where(~keyless), batch_rank()),
+        lambda: merge_bars(raw, batches.where(~keyless), batch_rank(), overrule),
         lambda: set_aside.upsert(batches.where(keyless).distinct(), ["row_id"]),
     )
     return touched
 
 
-def load_batches(warehouse: Warehouse, batches: DataFrame) -> list[str]:
-    """Merge a backlog of runs into the raw table in one pass; the last load of a key wins."""
-    return merge_batches(warehouse, warehouse.table(tables.RAW_PRICES), batches)
-
-
 def runs_in_order(batches: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Each run date with its rows, oldest first."""
     for (run_date,) in sorted(batches.select("run_date").distinct().collect()):
@@ -112,25 +115,24 @@ def reload_lookback(
     raw = warehouse.table(tables.RAW_PRICES)
     before = raw.read()
     winners = materialize(reachable_winners(batches, lookback_days))
-    merge_bars(raw, winners.where("run_date IS NOT NULL"))
+    merge_bars(raw, winners.where("run_date IS NOT NULL"), batch_rank())
     return reload_outcomes(winners, before)
 
 
-def merge_files(warehouse: Warehouse, raw: Table, files: DataFrame) -> None:
-    """Merge the sound hand-off files into ``raw``, set the others aside, and log all in the ledger.
+def load_delivery(warehouse: Warehouse, delivery: Delivery, overrule: bool = True) -> None:
+    """Merge the sound files into the raw table, set the others aside, and log all in the ledger.
 
     The ledger comes last, so it never calls a file loaded before it is.
     """
-    lines = materialize(parse_price_files(files))
-    ledger = materialize(file_ledger(files, lines))
+    raw, set_aside = map(warehouse.table, (tables.RAW_PRICES, tables.REJECTED_FILES))
+    ledger = materialize(delivery.ledger())
     rejected = ledger.where("status = 'rejected'").select("file_id")
-    sound_lines = lookup_join(lines, rejected, ["file_id"], "left_anti")
-    set_aside = warehouse.table(tables.REJECTED_FILES)
+    sound_lines = lookup_join(delivery.lines, rejected, ["file_id"], "left_anti")
     n_rejected, *_ = side_by_side(
         warehouse.spark,
         rejected.count,
-        lambda: merge_bars(raw, sound_lines, file_rank()),
-        lambda: set_aside.upsert(files.join(rejected, "file_id"), ["file_id"]),
+        lambda: merge_bars(raw, sound_lines, file_rank(), overrule),
+        lambda: set_aside.upsert(delivery.files.join(rejected, "file_id"), ["file_id"]),
     )
     warehouse.table(tables.FILE_LEDGER).upsert(ledger, ["file_id"])
     if n_rejected:
@@ -139,4 +141,4 @@ def merge_files(warehouse: Warehouse, raw: Table, files: DataFrame) -> None:
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Merge hand-off CSV files of any layout. A rejected file changes nothing; the others load."""
-    merge_files(warehouse, warehouse.table(tables.RAW_PRICES), files)
+    load_delivery(warehouse, Delivery.of_bodies(files))

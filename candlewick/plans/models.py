@@ -9,16 +9,27 @@ from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
 from candlewick.plans.history import snapshot
 from candlewick.plans.load import load_batches
-from candlewick.prices.mart import STAGING_COLUMNS, flag_features, price_features, price_mart
+from candlewick.prices.mart import (
+    LEAD_IN_ROWS,
+    STAGING_COLUMNS,
+    flag_features,
+    last_closes_of,
+    price_features,
+    price_mart,
+)
 from candlewick.schemas import BAR_KEY
 from candlewick.sources.scratch import materialize
-from candlewick.sources.warehouse import Warehouse
+from candlewick.sources.warehouse import Table, Warehouse
+
+# The partition of bars without a date, which come last in their series.
+_UNDATED = "0"
 
 
 def create_staging_view(warehouse: Warehouse) -> DataFrame:
     """Define staging as a view, which follows the raw table without a rebuild, and read it."""
     raw = warehouse.table(tables.RAW_PRICES).create_if_absent()
-    query = f"SELECT {', '.join(STAGING_COLUMNS)} FROM {warehouse.qualified(raw.spec.name)}"
+    columns = ", ".join(f"{value} AS {name}" for name, value in STAGING_COLUMNS.items())
+    query = f"SELECT {columns} FROM {warehouse.qualified(raw.spec.name)}"
     warehouse.create_view(tables.STAGING_VIEW, query)
     return warehouse.view(tables.STAGING_VIEW)
 
@@ -75,6 +86,21 @@ def symbols_in(batch: DataFrame) -> DataFrame:
     return materialize(keyed.select(F.upper("symbol").alias("symbol")).distinct())
 
 
+def last_stored_closes(raw: Table, quarters: list[str], symbols: DataFrame, rows: int) -> DataFrame:
+    """At least the last ``rows`` closes that each of ``symbols`` has in some quarters.
+
+    The newest two nearly always hold them. Older ones are read only for symbols that lack rows.
+    """
+    dated = sorted((quarter for quarter in quarters if quarter != _UNDATED), key=int)
+    older = dated[:-2]
+    recent = raw.read([quarter for quarter in quarters if quarter not in older])
+    found = materialize(last_closes_of(recent, rows, symbols))
+    lacking = materialize(symbols.join(found.where(F.col("age") == rows), "symbol", "left_anti"))
+    if older and not lacking.isEmpty():
+        found = found.union(last_closes_of(raw.read(older), rows, lacking))
+    return found.drop("age")
+
+
 def load_and_refresh_mart(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch into the raw table and bring the stored mart up to date with it.
 
@@ -90,9 +116,15 @@ def load_and_refresh_mart(warehouse: Warehouse, batch: DataFrame) -> None:
 def _refresh_mart(warehouse: Warehouse, symbols: DataFrame, first_quarter: int) -> None:
     """Recompute some symbols. A bar affects no earlier row, so earlier quarters are left alone."""
     raw, mart = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.MART)
+    quarters = raw.partitions()
+    later = [name for name in quarters if name == _UNDATED or int(name) >= first_quarter]
+    earlier = [name for name in quarters if name not in later]
+    closes = raw.read(later).select(*BAR_KEY, "close")
+    if earlier:
+        closes = closes.unionByName(last_stored_closes(raw, earlier, symbols, LEAD_IN_ROWS))
     # The mart is written in order, and sorting reads its input twice.
-    fresh = materialize(price_mart(raw.read(), symbols).where(mart.partition >= first_quarter))
+    fresh = materialize(price_mart(closes, symbols).where(mart.partition.isin(later)))
     mart.rewrite(
         lambda stored: lookup_join(stored, symbols, ["symbol"], "left_anti").unionByName(fresh),
-        [quarter for quarter in raw.partitions() if int(quarter) >= first_quarter],
+        later,
     )

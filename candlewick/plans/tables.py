@@ -1,32 +1,30 @@
 """The tables of the warehouse and their layouts."""
 
 from candlewick import schemas as s
-from candlewick.history.versions import IS_OPEN
+from candlewick.history.versions import CLOSING_MONTH, STILL_OPEN
 from candlewick.sources.feed import POSITIONS
 from candlewick.sources.warehouse import TableSpec
 
-# A load rewrites only the quarters that its lookback reaches, however many years are stored. The
-# second quarter of 2025 is partition 20252.
-_BY_QUARTER = "coalesce(year(price_date) * 10 + quarter(price_date), 0)"
 _BY_RUN = "run_date"
 
-RAW_PRICES = TableSpec("raw_prices", s.BAR, _BY_QUARTER)
-# The same table as streams see it. A streamed bar remembers the load that it came from, so that an
-# older load which arrives later can't overwrite it.
-RANKED_PRICES = TableSpec("raw_prices", s.RANKED_BAR, _BY_QUARTER)
+# A load rewrites only the quarters that its lookback reaches, however many years are stored. Each
+# bar remembers the load that it came from, so that no stream overwrites it with an older one.
+RAW_PRICES = TableSpec("raw_prices", s.RANKED_BAR, s.QUARTER, sort_by=s.BAR_KEY)
 
 STAGING_VIEW = "price_staging"
 FEATURES = TableSpec("price_features", s.FEATURES)
-MART = TableSpec("price_mart", s.MART, _BY_QUARTER, sort_by=("price_date", "symbol"))
+MART = TableSpec("price_mart", s.MART, s.QUARTER, sort_by=("price_date", "symbol"))
 LATEST_SIGNALS = TableSpec("latest_signals", s.MART)
 
-# Closed versions never change and soon make up most of the history. Kept apart, they are only ever
-# added to, and a snapshot reads and rewrites no more than the open ones.
-HISTORY = TableSpec("price_history", s.VERSION, partition_by=IS_OPEN)
-OPEN_VERSIONS = ("true",)
+# Closed versions never change and soon make up most of the history. Kept by the month in which they
+# ended, they are only ever added to, and a snapshot reads and rewrites no more than the open ones.
+HISTORY = TableSpec("price_history", s.VERSION, partition_by=CLOSING_MONTH)
+OPEN_VERSIONS = (STILL_OPEN,)
 COMPACT_HISTORY = TableSpec("compact_price_history", s.schema(s.TIMELINE, n_versions=s.LONG))
 UNSOUND_VERSIONS = TableSpec("unsound_versions", s.VERSION)
-PRICE_TIMELINE = TableSpec("price_timeline", s.schema(s.TIMELINE, row_id=s.LONG), _BY_QUARTER)
+PRICE_TIMELINE = TableSpec(
+    "price_timeline", s.schema(s.TIMELINE, row_id=s.LONG), s.QUARTER, sort_by=s.BAR_KEY
+)
 
 DOWNLOAD_LOG = TableSpec(
     "download_log",
@@ -48,10 +46,17 @@ SKIPPED_LINES = TableSpec(
 KEYLESS_BARS = TableSpec("keyless_bars", s.BATCH_BAR, _BY_RUN)
 FILE_LEDGER = TableSpec(
     "file_ledger",
-    s.schema(file_id=s.LONG, run_date=s.DATE, status=s.TEXT, n_lines=s.LONG, n_bad_keys=s.LONG),
+    s.schema(
+        file_id=s.LONG,
+        run_date=s.DATE,
+        status=s.TEXT,
+        n_lines=s.LONG,
+        n_bad_keys=s.LONG,
+        path=s.TEXT,
+    ),
     _BY_RUN,
 )
-REJECTED_FILES = TableSpec("rejected_files", s.PRICE_FILE, _BY_RUN)
+REJECTED_FILES = TableSpec("rejected_files", s.schema(s.PRICE_FILE, path=s.TEXT), _BY_RUN)
 LOAD_LOG = TableSpec(
     "load_log",
     s.schema(
@@ -67,23 +72,22 @@ LOAD_LOG = TableSpec(
 )
 
 SESSION_SUMMARY = TableSpec("session_summary", s.SESSION_SUMMARY)
-# The day on which the stream first saw a session never changes, and most of a session's rows come
-# soon after it. Days whose sessions an increment doesn't touch aren't rewritten.
-LIVE_SESSIONS = TableSpec(
-    "live_sessions", s.schema(s.SESSION_SUMMARY, claimed=s.FLAG, arrived_on=s.DATE), "arrived_on"
-)
+# What each increment has learnt of a session. A view merges these rows.
+LIVE_SESSIONS = TableSpec("live_sessions", s.schema(s.SESSION_SUMMARY, claimed=s.FLAG))
 LIVE_SUMMARY_VIEW = "live_session_summary"
 HOURLY_TRAFFIC = TableSpec(
     "hourly_traffic",
     s.schema(hour_start=s.TIME, channel=s.TEXT, n_events=s.LONG, n_sessions=s.LONG),
+    "date(hour_start)",
+    sort_by=("hour_start",),
 )
 
 # What the session streams have counted already, and in which increment. They are only added to.
 _SIGHTING = s.schema(s.SESSION_EVENT, increment=s.TEXT)
-_BY_MONTH = "coalesce(year(ts) * 100 + month(ts), 0)"
-SUMMARY_EVENTS = TableSpec("live_session_events", _SIGHTING, _BY_MONTH)
-TRAFFIC_EVENTS = TableSpec("hourly_traffic_events", _SIGHTING, _BY_MONTH)
-TRAFFIC_HOURS = TableSpec("hourly_traffic_sessions", _SIGHTING, _BY_MONTH)
+_BY_DAY = "coalesce(string(date(ts)), 'undated')"
+SUMMARY_EVENTS = TableSpec("live_session_events", _SIGHTING, _BY_DAY, sort_by=("sessionid",))
+TRAFFIC_EVENTS = TableSpec("hourly_traffic_events", _SIGHTING, _BY_DAY, sort_by=("sessionid",))
+TRAFFIC_HOURS = TableSpec("hourly_traffic_sessions", _SIGHTING, _BY_DAY, sort_by=("sessionid",))
 
 ALL = (
     *(RAW_PRICES, FEATURES, MART, LATEST_SIGNALS),

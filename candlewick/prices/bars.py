@@ -1,12 +1,35 @@
 """Choosing among bars that share a key, and rolling bars up to longer periods."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import LOOKBACK_DAYS, in_lookback
 from candlewick.operators.merge import greatest_per_key
 from candlewick.operators.quality import has_null
-from candlewick.schemas import BAR, BAR_KEY, MEASURES
+from candlewick.schemas import BAR, BAR_KEY, MEASURES, QUARTER, RANK
+
+
+@dataclass(frozen=True)
+class Extent:
+    """What a load has to know of its bars beforehand: their quarters, and how many lack a key."""
+
+    quarters: list[int]
+    n_keyless: int
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The two fields, as aggregates over bars."""
+        quarters = F.sort_array(F.collect_set(F.expr(QUARTER)))
+        return [quarters.alias("quarters"), F.count_if(has_null(BAR_KEY)).alias("n_keyless")]
+
+
+def load_rank(
+    run_date: Column, source_id: Column, file_id: Column | int = 0, line_no: Column | int = 0
+) -> Column:
+    """A bar's place among all loads of its key. The greatest is the last."""
+    return F.struct(run_date, source_id, F.lit(file_id), F.lit(line_no)).cast(RANK)
 
 
 def current_bars(raw: DataFrame) -> DataFrame:

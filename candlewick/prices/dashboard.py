@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.merge import greatest_per_key
-from candlewick.operators.ordered import Series
+from candlewick.operators.ordered import Series, in_order, sort_evenly
 from candlewick.operators.quantiles import approximate_percentiles
-from candlewick.operators.skew import grid_join
-from candlewick.prices.mart import price_series
+from candlewick.operators.skew import grid_join, pair_within, split_hot
+from candlewick.prices.mart import feature_series, newest_first, price_series, staged_closes
 from candlewick.prices.tickers import select_symbols
-from candlewick.schemas import BAR_KEY, MART, MEAN
+from candlewick.schemas import BAR_KEY, FEATURES, MART, MEAN
+from candlewick.sources.scratch import materialize
 
 CHARTS = {
     "price": ("close", "sma_5", "sma_20", "sma_50"),
@@ -57,21 +58,35 @@ def chart_series(
 
 def symbol_trend(raw: DataFrame, symbol: str) -> DataFrame:
     """All mart rows of one symbol, newest first, with ``row_no`` counting back from the newest."""
-    bars = raw.where(F.upper("symbol") == symbol)
+    bars = materialize(staged_closes(raw).where(F.col("symbol") == symbol))
     from_newest = bars.agg(F.count("*")).scalar() + 1 - F.col("row_no")
     rows = price_series(bars).rows()
     return rows.select(from_newest.alias("row_no"), *MART.names).orderBy("row_no")
 
 
-def compare_raw_to_features(raw: DataFrame, series: Series) -> DataFrame:
-    """Each raw close beside the indicators of every row with exactly its key, newest first.
+def stored_trend(mart: DataFrame, symbol: str) -> DataFrame:
+    """Like :func:`symbol_trend`, from a stored mart. Rows equal in date and close may swap."""
+    rows = split_hot(mart.where(F.col("symbol") == symbol), ["symbol"])
+    return in_order(rows, newest_first()).rows().select("row_no", *MART.names).orderBy("row_no")
 
-    Series have upper-case symbols, so a raw symbol in another case finds no partner.
+
+def compare_raw_to_features(raw: DataFrame) -> DataFrame:
+    """Each ``raw_close`` beside the features of every row with exactly its key, newest first.
+
+    Features have upper-case symbols, so a raw symbol in another case finds no partner.
     """
+    symbol = F.col("symbol")
+    marked = raw.select(*BAR_KEY, "close", (symbol == F.upper(symbol)).alias("is_upper"))
+    staged = marked.withColumn("symbol", F.upper(symbol))
+    raw_close = F.when(F.col("is_upper"), F.struct(F.col("close").alias("raw_close")))
+    pairs = pair_within(feature_series(staged).groups(), BAR_KEY, raw_close, like=staged)
+    return _newest_pairs_first(pairs.withColumn("raw_close", F.col("partner.raw_close")))
+
+
+def compare_raw_to_stored(raw: DataFrame, features: DataFrame) -> DataFrame:
+    """Like :func:`compare_raw_to_features` with stored features, which may lag behind ``raw``."""
     closes = raw.select(*BAR_KEY, F.col("close").alias("raw_close"))
-    features = series.rows().select(*BAR_KEY, "sma_20", "momentum_5d_pct", "row_no")
-    pairs = grid_join(closes, features, BAR_KEY)
-    return pairs.orderBy(F.desc("price_date"), "symbol", F.desc("row_no")).drop("row_no")
+    return _newest_pairs_first(grid_join(closes, features, BAR_KEY))
 
 
 def top_momentum(series: Series, places: int = 10) -> DataFrame:
@@ -114,6 +129,10 @@ def momentum_bands(
     return approximate_percentiles(mart, ["price_date"], "momentum_5d_pct", percentiles)
 
 
+def _newest_pairs_first(pairs: DataFrame) -> DataFrame:
+    return sort_evenly(pairs.select(*FEATURES.names, "raw_close"), [F.desc("price_date"), "symbol"])
+
+
 def _closing_rows(series: Series, *columns: str) -> DataFrame:
     """``columns`` of each symbol's last row of each date."""
     return greatest_per_key(series.rows().select(*BAR_KEY, "row_no", *columns), BAR_KEY, ["row_no"])

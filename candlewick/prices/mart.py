@@ -10,53 +10,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import percent_change
-from candlewick.operators.ordered import Series, earlier_rows, in_order
+from candlewick.operators.ordered import Series, in_order
 from candlewick.operators.skew import lookup_join, split_hot
-from candlewick.schemas import FEATURES, MART, MEASURES
+from candlewick.schemas import BAR_KEY, FEATURES, MART, MEASURES
 
 AVERAGES = {"sma_5": 5, "sma_20": 20, "sma_50": 50}
 MOMENTUM_ROWS = 5
+# How many earlier rows a row's indicators depend on.
+LEAD_IN_ROWS = max(AVERAGES.values()) - 1
 
-STAGING_COLUMNS = (
-    "upper(symbol) AS symbol",
-    "CAST(price_date AS DATE) AS price_date",
-    *(f"CAST({measure} AS DECIMAL(38, 8)) AS {measure}" for measure in MEASURES),
-)
-
-
-def stage_prices(raw: DataFrame) -> DataFrame:
-    """Raw bars with upper-cased symbols and typed measures. Nothing is filtered or merged."""
-    return raw.selectExpr(*STAGING_COLUMNS)
+# Staging upper-cases the symbols and types the measures. Nothing is filtered or merged.
+STAGING_COLUMNS = {
+    "symbol": "upper(symbol)",
+    "price_date": "CAST(price_date AS DATE)",
+    **{measure: f"CAST({measure} AS DECIMAL(38, 8))" for measure in MEASURES},
+}
 
 
 def moving_averages(df: DataFrame, series: WindowSpec, lengths: Mapping[str, int]) -> DataFrame:
     """Add exact means of the non-null closes in a row and those before it, to 12 places.
 
-    Spark adds up a sliding frame anew for every row. The running total now, less the running total
-    ``length`` rows ago, is the same sum for one addition per row. A sum of more than 26 whole
-    digits, which only a corrupt close can cause, gives a null mean instead of failing the job.
+    A mean of more than 26 whole digits, which only a corrupt close can cause, is null instead of
+    failing the job. It affects no row whose frame lacks that close.
     """
-    if not all(0 < length < 1000 for length in lengths.values()):
-        raise ValueError("a moving average spans 1 to 999 rows")
-    running = {
-        f"_{aggregate.__name__}_{back}": aggregate("close").over(earlier_rows(series, back))
-        for aggregate in (F.try_sum, F.count)
-        for back in (0, *lengths.values())
-    }
-
-    def total(back: int) -> str:
-        # One digit is kept spare, or a difference of totals would lose its eighth place.
-        return f"try_cast(if(_count_{back} = 0, 0, _try_sum_{back}) AS DECIMAL(37, 8))"
-
-    def mean(length: int) -> Column:
-        # With these operand types Spark rounds the quotient once, half up, to decimal(38,12).
-        return F.try_divide(
-            F.expr(f"try_cast({total(0)} - {total(length)} AS DECIMAL(34, 8))"),
-            F.expr(f"CAST(_count_0 - _count_{length} AS DECIMAL(3, 0))"),
-        )
-
-    means = {name: mean(length) for name, length in lengths.items()}
-    return df.withColumns(running).withColumns(means).drop(*running)
+    frames = {name: series.rowsBetween(1 - length, 0) for name, length in lengths.items()}
+    return df.withColumns({name: F.try_avg("close").over(frame) for name, frame in frames.items()})
 
 
 def momentum(series: WindowSpec, rows: int = MOMENTUM_ROWS) -> Column:
@@ -71,7 +49,7 @@ def bull_signal(fast: str = "sma_5", slow: str = "sma_20") -> Column:
 
 def price_features(staged: DataFrame) -> DataFrame:
     """Every staged row's close, three moving averages and momentum."""
-    return _feature_series(staged).rows().select(FEATURES.names)
+    return feature_series(staged.select(*BAR_KEY, "close")).rows().select(FEATURES.names)
 
 
 def flag_features(features: DataFrame) -> DataFrame:
@@ -89,32 +67,47 @@ def price_mart(raw: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
 
 def price_series(raw: DataFrame, symbols: DataFrame | None = None) -> Series:
     """The mart as a series per symbol, for calculations that go further along it."""
-    features = _feature_series(stage_prices(raw), symbols)
+    features = feature_series(staged_closes(raw), symbols)
     return features.with_columns({"bull_signal_cross": bull_signal()})
 
 
-def newest_mart_rows(raw: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
-    """The last row of each series in :func:`price_mart`, without working out the earlier ones.
+def feature_series(closes: DataFrame, symbols: DataFrame | None = None) -> Series:
+    """Staged rows as a series per symbol, with their indicators added."""
+    split = split_hot(closes, ["symbol"])
+    if symbols is not None:
+        split = split.lookup(symbols, "left_semi")
+    series = in_order(split, [F.asc_nulls_last("price_date"), F.asc_nulls_last("close")])
+    return series.sliding(_add_indicators, before=LEAD_IN_ROWS)
+
+
+def newest_first() -> list[Column]:
+    """The reverse of the order of a series."""
+    return [F.desc_nulls_first("price_date"), F.desc_nulls_first("close")]
 
-    Spark applies the limit on the rank before the shuffle, so a task passes on at most as many
-    rows per symbol as the longest average needs, even of a hot symbol.
+
+def staged_closes(raw: DataFrame) -> DataFrame:
+    """The three staged columns that the indicators need."""
+    return raw.select(*(F.expr(STAGING_COLUMNS[name]).alias(name) for name in (*BAR_KEY, "close")))
+
+
+def last_closes_of(raw: DataFrame, rows: int, symbols: DataFrame | None = None) -> DataFrame:
+    """The last ``rows`` staged closes of each series, with their ``age`` from 1.
+
+    Spark applies the limit before the shuffle, so a task passes on at most that many rows per
+    symbol, even of a hot one.
     """
-    staged, by_symbol = stage_prices(raw), Window.partitionBy("symbol")
-    backwards = by_symbol.orderBy(F.desc_nulls_first("price_date"), F.desc_nulls_first("close"))
+    closes = staged_closes(raw)
     if symbols is not None:
-        staged = lookup_join(staged, symbols, ["symbol"], "left_semi")
-    aged = staged.withColumn("age", F.row_number().over(backwards))
-    recent = aged.where(F.col("age") <= max(AVERAGES.values()))
-    newest = _add_indicators(recent, by_symbol.orderBy(F.desc("age"))).where("age = 1")
-    return flag_features(newest).select(MART.names)
+        closes = lookup_join(closes, symbols, ["symbol"], "left_semi")
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(newest_first()))
+    return closes.withColumn("age", age).where(F.col("age") <= rows)
 
 
-def _feature_series(staged: DataFrame, symbols: DataFrame | None = None) -> Series:
-    closes = split_hot(staged.select("symbol", "price_date", "close"), ["symbol"])
-    if symbols is not None:
-        closes = closes.lookup(symbols, "left_semi")
-    series = in_order(closes, [F.asc_nulls_last("price_date"), F.asc_nulls_last("close")])
-    return series.sliding(_add_indicators, before=max(AVERAGES.values()) - 1)
+def newest_mart_rows(raw: DataFrame) -> DataFrame:
+    """The last row of each series in :func:`price_mart`, without working out the earlier ones."""
+    oldest_first = Window.partitionBy("symbol").orderBy(F.desc("age"))
+    newest = _add_indicators(last_closes_of(raw, LEAD_IN_ROWS + 1), oldest_first).where("age = 1")
+    return flag_features(newest).select(MART.names)
 
 
 def _add_indicators(rows: DataFrame, series: WindowSpec) -> DataFrame:

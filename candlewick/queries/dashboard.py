@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.ordered import Series
+from candlewick.plans import serving, tables
 from candlewick.prices import bars, dashboard, signals
 from candlewick.prices.mart import price_mart, price_series
 from candlewick.prices.tickers import listed_symbols
@@ -60,8 +61,11 @@ WHERE price_date BETWEEN DATE '{CHART_START}' AND DATE '{CHART_END}'
 
 
 def symbol_trend(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
-    """All mart rows of one symbol, newest first."""
-    return dashboard.symbol_trend(Inputs(spark, data_dir).read("raw_prices"), symbol)
+    """All mart rows of one symbol, newest first. A warehouse serves them from its stored mart."""
+    inputs = Inputs(spark, data_dir)
+    if inputs.keeps(tables.MART.name):
+        return serving.trend(inputs, symbol)
+    return dashboard.symbol_trend(inputs.read("raw_prices"), symbol)
 
 
 SYMBOL_TREND_SQL = f"""
@@ -70,9 +74,16 @@ FROM {series_sql()} s WHERE symbol = '{LEAD_SYMBOL}' ORDER BY 1"""
 
 
 def raw_vs_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw close beside its 20-row average and momentum, newest first."""
-    raw = Inputs(spark, data_dir).read("raw_prices")
-    return dashboard.compare_raw_to_features(raw, price_series(raw))
+    """Each raw close beside its 20-row average and momentum, newest first.
+
+    A warehouse serves them from its stored features.
+    """
+    inputs = Inputs(spark, data_dir)
+    if inputs.keeps(tables.FEATURES.name):
+        pairs = serving.raw_against_features(inputs)
+    else:
+        pairs = dashboard.compare_raw_to_features(inputs.read("raw_prices"))
+    return pairs.select("symbol", "price_date", "raw_close", "sma_20", "momentum_5d_pct")
 
 
 RAW_VS_FEATURES_SQL = f"""

@@ -120,7 +120,8 @@ WHERE NOT EXISTS (
 
 def prices_as_of(spark: SparkSession, data_dir: str, moment: datetime = THEN) -> DataFrame:
     """The price table as the history knew it at a past instant."""
-    return audits.prices_as_of(Inputs(spark, data_dir).read("price_history"), moment)
+    lasting = Inputs(spark, data_dir).read("price_history", versions.lasts_until(moment))
+    return audits.prices_as_of(lasting, moment)
 
 
 def _as_of_sql(moment: datetime) -> str:
@@ -138,7 +139,8 @@ def signal_restatements(
     spark: SparkSession, data_dir: str, then: datetime = THEN, now: datetime = NOW
 ) -> DataFrame:
     """Where late and revised bars changed indicators that had already been published."""
-    return audits.signal_restatements(Inputs(spark, data_dir).read("price_history"), then, now)
+    lasting = Inputs(spark, data_dir).read("price_history", versions.lasts_until(min(then, now)))
+    return audits.signal_restatements(lasting, then, now)
 
 
 def _published_sql(moment: datetime) -> str:

@@ -1,6 +1,6 @@
 """From ticker lists and provider downloads to the raw price table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -139,3 +139,22 @@ def ingested_sql(stored: str, run_date: date) -> str:
 
 
 INGEST_PRICES_SQL = f"SELECT * FROM {ingested_sql('raw_prices', RUN_DATE)}"
+
+
+def load_pending_handoffs(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The raw table after two days' extracts and, only then, the loads of those and the next."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, raw="raw_prices")
+    days = [run_date + timedelta(days=offset) for offset in (-1, 0, 1)]
+    for day in days[:2]:
+        ingest.extract(warehouse, ingest.Feed.landed(inputs), day)
+    for day in days:
+        ingest.load_handoff(warehouse, day)
+    return warehouse.table(tables.RAW_PRICES).read()
+
+
+LOAD_PENDING_HANDOFFS_SQL = f"""
+WITH first_raw AS {ingested_sql("raw_prices", RUN_DATE - timedelta(days=1))}
+SELECT * FROM {ingested_sql("first_raw", RUN_DATE)}"""

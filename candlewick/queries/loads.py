@@ -12,8 +12,8 @@ from candlewick.queries.sql_parts import (
 )
 from candlewick.queries.trial import trial_warehouse
 from candlewick.schemas import MEASURES
-from candlewick.sources.handoff import parse_price_files
 from candlewick.sources.inputs import Inputs
+from candlewick.sources.price_files import parse_price_files
 
 
 def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators.columns import stack
+from candlewick.operators.columns import conform, stack
 from candlewick.operators.quality import DataQualityError, require_passed
-from candlewick.plans import daily, models, tables
+from candlewick.plans import daily, models, serving, tables
 from candlewick.plans.ingest import Feed
-from candlewick.plans.load import runs_in_order
+from candlewick.plans.load import load_batches, runs_in_order
 from candlewick.queries.history import snapshot_sql
 from candlewick.queries.ingest import ingested_sql
 from candlewick.queries.sql_parts import MART_LIST, MEASURE_LIST, MERGED_BATCHES_SQL, series_sql
-from candlewick.queries.trial import RUN_DATE, trial_warehouse
+from candlewick.queries.trial import LEAD_SYMBOL, RUN_DATE, trial_warehouse
 from candlewick.runtime import side_by_side
+from candlewick.schemas import MART, MEASURE, schema
 from candlewick.sources.inputs import Inputs
+from candlewick.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +56,7 @@ def check_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     def verdicts(source: str) -> DataFrame:
         warehouse = trial_warehouse(Inputs(spark, data_dir), raw=source)
         models.build_models(warehouse)
-        checks = models.model_checks(warehouse)
+        checks = materialize(models.model_checks(warehouse))
         try:
             require_passed(checks)
         except DataQualityError as error:
@@ -123,6 +125,33 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_MART_REFRESH_SQL = f"SELECT {MART_LIST} FROM {series_sql(MERGED_BATCHES_SQL)}"
 
 
+def serve_stored_models(spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL) -> DataFrame:
+    """A trend and the raw closes against the features, served between a load and the next build."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, raw="raw_prices")
+    models.build_models(warehouse)
+    load_batches(warehouse, inputs.read("price_batches"))
+
+    stored = Inputs(spark, warehouse.root)
+    columns = schema(schema(MART[:2], raw_close=MEASURE), MART[2:])
+    answers = {
+        "trend": conform(serving.trend(stored, symbol), columns),
+        "compare": conform(serving.raw_against_features(stored), columns),
+    }
+    return stack(answers, "request")
+
+
+SERVE_STORED_MODELS_SQL = f"""
+WITH mart AS (SELECT {MART_LIST} FROM {series_sql()})
+SELECT 'trend' AS request, symbol, price_date, NULL::DECIMAL(38, 8) AS raw_close,
+    * EXCLUDE (symbol, price_date)
+FROM mart WHERE symbol = '{LEAD_SYMBOL}'
+UNION ALL
+SELECT 'compare', symbol, price_date, raw.close, mart.close, sma_5, sma_20, sma_50,
+    momentum_5d_pct, NULL
+FROM {MERGED_BATCHES_SQL} raw JOIN mart USING (symbol, price_date)"""
+
+
 def daily_price_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The mart with each bar's version counts, after the daily runs of two days up to a date."""
     inputs = Inputs(spark, data_dir)

@@ -30,7 +30,7 @@ def stream_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, raw="raw_prices")
     prices.stream_files(warehouse, inputs.stream("price_files"))
-    return warehouse.table(tables.FILE_LEDGER).read()
+    return warehouse.table(tables.FILE_LEDGER).read().drop("path")
 
 
 STREAM_FILE_LOADS_SQL = f"""

@@ -31,9 +31,13 @@ BATCH_BAR = schema(schema(row_id=LONG, run_date=DATE), BAR)
 VERSION = schema(BAR, updated_at=TIME, valid_from=TIME, valid_to=TIME, scd_id=TEXT)
 TIMELINE = schema(UNSTAMPED_BAR, valid_from=TIME, valid_to=TIME)
 
-# Orders the loads of one key: by run, then by batch row or file, then by line.
+# Orders the loads of one key: by run, then by the number of the batch row or file, then by line.
 LOAD_RANK = "_load_rank"
-RANKED_BAR = schema(BAR, **{LOAD_RANK: schema(run_date=DATE, source_id=LONG, line_no=INT)})
+RANK = schema(run_date=DATE, source_id=LONG, file_id=LONG, line_no=LONG)
+RANKED_BAR = schema(BAR, **{LOAD_RANK: RANK})
+
+# The second quarter of 2025 is 20252, and that of a bar without a date 0.
+QUARTER = "coalesce(year(price_date) * 10 + quarter(price_date), 0)"
 
 FEATURES = schema(
     symbol=TEXT,
@@ -72,3 +76,4 @@ INPUTS = {
     "user_session_channel": SESSION_CHANNEL,
     "session_timestamp": SESSION_EVENT,
 }
+MODELS = {"price_features": FEATURES, "price_mart": MART}

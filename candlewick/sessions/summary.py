@@ -4,28 +4,20 @@ Both inputs are reduced per session before they meet, so a session with many cha
 events never multiplies out.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.skew import Split, split_hot
 from candlewick.schemas import SESSION_SUMMARY
 
 HAS_ID = "sessionid IS NOT NULL"
-
-
-def claim() -> Column:
-    """A channel row's claim on its session. The least wins: by user, then channel, nulls last."""
-    return F.struct(
-        F.col("userid").isNull().alias("anonymous"),
-        "userid",
-        F.col("channel").isNull().alias("unattributed"),
-        "channel",
-    )
+# A channel row's claim on its session. The least wins: by user, then channel, nulls last.
+CLAIM = "struct(userid IS NULL AS anonymous, userid, channel IS NULL AS unattributed, channel)"
 
 
 def session_owners(channels: DataFrame) -> DataFrame:
     """``sessionid, userid, channel``: the winning claim on every session."""
-    winners = channels.where(HAS_ID).groupBy("sessionid").agg(F.min(claim()).alias("owner"))
+    winners = channels.where(HAS_ID).groupBy("sessionid").agg(F.min(F.expr(CLAIM)).alias("owner"))
     return winners.select("sessionid", "owner.userid", "owner.channel")
 
 

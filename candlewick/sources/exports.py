@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlewick.functions.text import ticker_symbol
 from candlewick.functions.times import instant
 from candlewick.operators.columns import flatten_groups, normalize_columns, union_as
 from candlewick.schemas import INPUTS
+from candlewick.sources.file_order import FILE, POSITION, with_origin, with_positions
+from candlewick.sources.scratch import materialize
 
 _NAMES = {"date": "price_date", "ticker": "symbol"}
 
@@ -23,7 +26,8 @@ def read_export(spark: SparkSession, path: str, file_format: str = "csv") -> Dat
     Spark binds CSV fields by position, so a file with another header fails the read rather than
     swapping values silently. Read each layout by itself.
     """
-    return spark.read.load(path, file_format, header=True, enforceSchema=False, escape='"')
+    scan = spark.read.load(path, file_format, header=True, enforceSchema=False, escape='"')
+    return with_positions(with_origin(scan)).drop(FILE)
 
 
 def as_downloads(
@@ -32,18 +36,24 @@ def as_downloads(
     """The downloads and lines that any number of exports of differing layouts amount to.
 
     A two-level header is one struct column per ticker. An export without dates counts as failed.
-    Exports have no order among them: if two hold the same bar, either may win.
+    Of several rows for one bar, that of the last export wins, then that of the last file by name,
+    then the last in the file.
     """
     downloads, lines = [], []
+    hash_bits = 63 - len(exports).bit_length()
     for number, export in enumerate(exports):
+        if POSITION not in export.columns:
+            export = materialize(export.withColumn(POSITION, F.monotonically_increasing_id()))
         rows = normalize_columns(_one_level(export), _NAMES)
-        titles = [name for name in rows.columns if name not in _NAMES.values()]
+        titles = [name for name in rows.columns if name not in (*_NAMES.values(), POSITION)]
         dated = "price_date" in rows.columns
-        download_id = F.xxhash64(F.lit(number), "symbol").alias("download_id")
+        # The greater id wins, so the export's number goes in front of the symbol's hash.
+        symbol_hash = F.shiftrightunsigned(F.xxhash64(ticker_symbol("symbol")), 64 - hash_bits)
+        download_id = (symbol_hash + (number << hash_bits)).alias("download_id")
         downloads.append(
             rows.select(
                 download_id,
-                F.col("symbol").alias("ticker"),
+                ticker_symbol("symbol").alias("ticker"),
                 F.lit(run_date).alias("run_date"),
                 instant(fetched_at).alias("fetched_at"),
                 F.lit(None if dated else "no date column").alias("error_text"),
@@ -53,7 +63,7 @@ def as_downloads(
         lines.append(
             rows.select(
                 download_id,
-                F.monotonically_increasing_id().alias("line_no"),
+                F.col(POSITION).alias("line_no"),
                 (F.col("price_date") if dated else F.lit(None)).alias("date_text"),
                 F.array(*(F.col(f"`{name}`").cast("string") for name in titles)).alias("cells"),
             )

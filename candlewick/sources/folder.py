@@ -40,14 +40,18 @@ class Folder:
 
     def add_note(self, name: str, content: dict) -> None:
         """Write a new note, which appears complete or not at all."""
-        draft = self._entry(f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._entry(name)):
-            raise FileExistsError(f"another writer has already added {self.path}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another relative path, which must be free."""
+        if self.holds(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"another writer has already added {self.path}/{new_name}")
 
     def new_temporary_child(self, prefix: str) -> str:
         """Make a fresh subfolder that is removed when the Spark application ends."""

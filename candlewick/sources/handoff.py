@@ -1,19 +1,16 @@
-"""Hand-off CSV: the files that carry bars from an extract to a load."""
+"""Hand-off CSV: the dated folders that carry bars from an extract to a load."""
 
+from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.csv_text import csv_fields, csv_records
-from candlewick.functions.parsing import parse_date, parse_measure, parse_utc_time
-from candlewick.functions.text import position_of, strip
 from candlewick.operators.columns import conform, empty_frame
-from candlewick.operators.quality import has_null
-from candlewick.schemas import BAR, BAR_KEY, MEASURES, PRICE_FILE, schema
+from candlewick.prices.bars import Extent, load_rank
+from candlewick.schemas import BAR, LOAD_RANK, RANKED_BAR, schema
 from candlewick.sources.folder import Folder
-from candlewick.sources.inputs import file_stream
 
 _AS_WRITTEN = schema(**{field.name.upper(): field.dataType for field in BAR})
 _DIALECT = {
@@ -24,113 +21,53 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _COMPLETE = "_complete.json"
-_LANDED_NAME = r"(\d{8})(?:_(\d+))?\.csv$"
-_WHOLE_CSV_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
+# Spark's readers pass over a folder whose name starts with an underscore.
+_SET_ASIDE = "_superseded"
 
 
-def write_handoff(bars: DataFrame, folder: str, run_date: date) -> str:
-    """Write a run's bars as CSV with an upper-case header, and return where.
+@dataclass(frozen=True)
+class Handoff:
+    """A run's ranked bars, of which the last line of the last file wins, and their extent."""
 
-    Without bars, only the header is written. A rerun writes beside the earlier output and takes
-    its place once complete, so a load never sees half of an extract.
-    """
-    attempts = _attempts(bars.sparkSession, folder, run_date)
-    path = f"{attempts.path}/{max(map(int, attempts.names()), default=0) + 1:06d}"
-    conform(bars, BAR).toDF(*_AS_WRITTEN.names).write.options(**_DIALECT).csv(path)
-    Folder(bars.sparkSession, path).add_note(_COMPLETE, {"run_date": run_date.isoformat()})
-    return path
-
-
-def read_handoff(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
-    """The bars that :func:`write_handoff` last wrote for a run date; none if it never did."""
-    attempts = _attempts(spark, folder, run_date)
-    complete = [name for name in attempts.names() if attempts.holds(f"{name}/{_COMPLETE}")]
-    if not complete:
-        return empty_frame(spark, BAR)
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(f"{attempts.path}/{complete[-1]}", _AS_WRITTEN).toDF(*BAR.names)
+    bars: DataFrame
+    extent: Extent
 
 
-def landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files that other extracts have put in a folder, as rows with a body.
+def write_handoff(bars: DataFrame, folder: str, run_date: date) -> str:
+    """Write a run's bars, in their order, as CSV with an upper-case header, and return where.
 
-    A name that ends in ``<yyyymmdd>.csv`` or ``<yyyymmdd>_<file id>.csv`` gives the run date;
-    otherwise it is the day on which the file was written. A path that doesn't exist holds no files.
+    Without bars, only the header is written. A rerun's output takes the dated folder once it is
+    whole, and the earlier one is kept among the superseded. A closing note marks the hand-off as
+    complete and tells its extent, so that the load has to parse it only once.
     """
-    try:
-        return _as_price_files(spark.read.text(path, **_WHOLE_CSV_FILES))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty_frame(spark, PRICE_FILE)
-
+    root, name = Folder(bars.sparkSession, folder), _dated_name(run_date)
+    draft, observation = f"{_SET_ASIDE}/{name}-{uuid4().hex}", Observation()
+    observed = conform(bars, BAR).observe(observation, *Extent.aggregates())
+    observed.toDF(*_AS_WRITTEN.names).write.options(**_DIALECT).csv(f"{folder}/{draft}")
+    if root.holds(name):
+        root.move(name, f"{_SET_ASIDE}/{name}-{uuid4().hex}")
+    root.move(draft, name)
+    Folder(bars.sparkSession, f"{folder}/{name}").add_note(_COMPLETE, observation.get)
+    return f"{folder}/{name}"
+
+
+def read_handoff(spark: SparkSession, folder: str, run_date: date) -> Handoff:
+    """What :func:`write_handoff` last completed for a run date; no bars if it never did."""
+    dated = Folder(spark, f"{folder}/{_dated_name(run_date)}")
+    if not dated.holds(_COMPLETE):
+        return Handoff(empty_frame(spark, RANKED_BAR), Extent([], 0))
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    file_no = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    rank = load_rank(F.lit(run_date), file_no, line_no=F.monotonically_increasing_id())
+    bars = reader.csv(dated.path, _AS_WRITTEN).withColumn(LOAD_RANK, rank).toDF(*RANKED_BAR.names)
+    return Handoff(bars, Extent(**dated.read_note(_COMPLETE)))
 
-def landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`landed_files`, as a stream."""
-    return _as_price_files(file_stream(spark).text(path, **_WHOLE_CSV_FILES))
 
+def superseded_handoffs(spark: SparkSession, folder: str) -> list[str]:
+    """The output of extracts that were repeated or broke off, for a retention job to remove."""
+    set_aside = Folder(spark, f"{folder}/{_SET_ASIDE}")
+    return [f"{set_aside.path}/{name}" for name in set_aside.names()]
 
-def parse_price_files(files: DataFrame) -> DataFrame:
-    """One typed bar per data line, with its ``file_id``, ``run_date`` and ``line_no``.
 
-    Each file is read under its own header: fields are bound by name, whatever their order, case or
-    padding. Absent columns, missing fields and junk give nulls; extra columns are dropped.
-    """
-    origin = ("file_id", "run_date")
-    names = F.transform(csv_fields(F.get("records", 0)), lambda name: F.lower(strip(name)))
-    positions = F.struct(*(position_of("names", name).alias(name) for name in BAR.names))
-    lines = (
-        files.select(*origin, csv_records(F.col("body")).alias("records"))
-        .withColumn("names", names)
-        .withColumn("positions", positions)
-        .select(*origin, "positions", F.posexplode_outer("records").alias("line_no", "record"))
-        .where("line_no > 0")
-        # Typing the fields is most of the work; this shares out that of a very large file.
-        .repartition("file_id", "line_no")
-        .withColumn("fields", csv_fields(F.col("record")))
-    )
-
-    def field(name: str) -> Column:
-        return F.try_element_at("fields", f"positions.{name}")
-
-    return lines.select(
-        *origin,
-        "line_no",
-        F.nullif(field("symbol"), F.lit("")).alias("symbol"),
-        parse_date(field("price_date")).alias("price_date"),
-        *(parse_measure(field(measure)).alias(measure) for measure in MEASURES),
-        parse_utc_time(field("ingested_at")).alias("ingested_at"),
-    )
-
-
-def file_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every file's outcome, given its parsed lines. One line without a key rejects the file."""
-    tallies = lines.groupBy("file_id").agg(
-        F.count("*").alias("n_lines"), F.count_if(has_null(BAR_KEY)).alias("n_bad_keys")
-    )
-    status = (
-        F.when(F.col("missing"), "missing")
-        .when(F.col("n_lines").isNull(), "empty")
-        .when(F.col("n_bad_keys") > 0, "rejected")
-        .otherwise("loaded")
-    )
-    return (
-        files.select("file_id", "run_date", F.col("body").isNull().alias("missing"))
-        .join(tallies, "file_id", "left")
-        .select("file_id", "run_date", status.alias("status"), "n_lines", "n_bad_keys")
-        .fillna(0, ["n_lines", "n_bad_keys"])
-    )
-
-
-def _as_price_files(texts: DataFrame) -> DataFrame:
-    name, written_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-    day, number = (F.regexp_extract(name, _LANDED_NAME, group) for group in (1, 2))
-    return texts.select(
-        F.coalesce(number.try_cast("long"), F.xxhash64(name)).alias("file_id"),
-        F.coalesce(F.try_to_date(day, "yyyyMMdd"), written_at.cast("date")).alias("run_date"),
-        F.col("value").alias("body"),
-    )
-
-
-def _attempts(spark: SparkSession, folder: str, run_date: date) -> Folder:
-    return Folder(spark, f"{folder}/prices_{run_date:%Y%m%d}")
+def _dated_name(run_date: date) -> str:
+    return f"prices_{run_date:%Y%m%d}"

@@ -1,12 +1,14 @@
 """The landed input tables, read with their declared schemas."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from candlewick.schemas import INPUTS
+from candlewick.operators.columns import empty_frame
+from candlewick.schemas import INPUTS, MODELS
 from candlewick.sources.table_files import TableFiles
 
 # Keeps the first increment after a long stop from taking on the whole backlog at once.
@@ -36,14 +38,24 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def paths(self, table: str) -> list[str]:
-        """Where a table lies."""
-        kept = TableFiles(self.spark, f"{self.folder}/{table}")
-        return kept.paths(kept.current()) or [f"{self.folder}/{table}.parquet"]
-
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
-        return self.spark.read.schema(INPUTS[table]).parquet(*self.paths(table))
+    def keeps(self, table: str) -> bool:
+        """Whether the jobs keep this table here."""
+        return self._files(table).current().number > 0
+
+    def paths(self, table: str, wanted: Callable[[str], bool] | None = None) -> list[str]:
+        """Where a table lies. Of a kept table, only the partitions with ``wanted`` names count."""
+        files = self._files(table)
+        version = files.current()
+        if not version.number:
+            return [f"{self.folder}/{table}.parquet"]
+        return files.paths(version, list(filter(wanted, version.partitions)))
+
+    def read(self, table: str, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The rows of an input table or stored model; at least those of ``wanted`` partitions."""
+        schema = (INPUTS | MODELS)[table]
+        if paths := self.paths(table, wanted):
+            return self.spark.read.schema(schema).parquet(*paths)
+        return empty_frame(self.spark, schema)
 
     def ticker_lists(self, tickers: str | None = None) -> DataFrame:
         """The configured ticker lists, unless a comma-separated ``tickers`` takes their place."""
@@ -54,3 +66,6 @@ class Inputs:
         reader = file_stream(self.spark, files_per_increment).schema(INPUTS[table])
         # A stream refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+
+    def _files(self, table: str) -> TableFiles:
+        return TableFiles(self.spark, f"{self.folder}/{table}")

@@ -20,7 +20,7 @@ from candlewick.operators.columns import conform, empty_frame
 from candlewick.operators.merge import upsert
 from candlewick.operators.ordered import sort_evenly
 from candlewick.sources.folder import Folder
-from candlewick.sources.scratch import materialize, scratch_folder
+from candlewick.sources.scratch import scratch_folder
 from candlewick.sources.table_files import Partitions, TableFiles, Version
 
 _PARTITION = "part"
@@ -33,7 +33,7 @@ class TableSpec:
 
     ``partition_by`` is SQL that gives each row one of a few non-null numbers, dates or flags, whose
     text names its partition. ``sort_by`` orders the rows of every write across its files. Columns
-    whose names start with an underscore are bookkeeping, and the catalog doesn't show them.
+    whose names start with an underscore are bookkeeping, which only changes get to see.
     """
 
     name: str
@@ -41,6 +41,11 @@ class TableSpec:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
 
+    @property
+    def shown(self) -> StructType:
+        """The columns that readers see."""
+        return StructType([field for field in self.schema if not field.name.startswith("_")])
+
 
 class Warehouse:
     """A folder of tables and the catalog namespace that shows them; both are made if absent."""
@@ -117,6 +122,10 @@ class Table:
         """The names of the partitions that have been written."""
         return sorted(self._files.current().partitions)
 
+    def n_folders(self) -> int:
+        """How many folders the current rows lie in."""
+        return len(self._files.paths(self._files.current()))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall into."""
         values = rows.select(self.partition.alias(_PARTITION)).distinct()
@@ -137,7 +146,7 @@ class Table:
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of the table, or of some partitions. Later changes don't affect them."""
         version = self._files.current()
-        rows = self._scan(version, partitions)
+        rows = self._scan(version, partitions).select(self.spec.shown.names)
         if version.seed and partitions is not None:
             return rows.where(self.partition.isin(*partitions))
         return rows
@@ -172,14 +181,16 @@ class Table:
         """Add rows without rewriting any."""
         self.rewrite(lambda stored: conform(rows, self.spec.schema).union(stored), [], increment)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], increment: str | None = None) -> None:
-        """Merge in one row per key. All rows of a key, stored or new, must share a partition."""
-        if not self._files.paths(self._files.current()):
-            self.append(rows, increment)
-            return
-        staged = materialize(conform(rows, self.spec.schema))
-        if touched := self.partitions_of(staged):
-            self.rewrite(lambda stored: upsert(stored, staged, keys), touched, increment)
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Merge in one row per key. All rows of a key, stored or new, must share a partition.
+
+        ``rows`` may be read twice, so it should be stored if it is costly.
+        """
+        staged = conform(rows, self.spec.schema)
+        if not self.n_folders():
+            self.append(staged)
+        elif touched := self.partitions_of(staged):
+            self.rewrite(lambda stored: upsert(stored, staged, keys), touched)
 
     def consolidate(self) -> None:
         """Rewrite the partitions that additions have scattered over several folders."""
@@ -220,8 +231,7 @@ class Table:
         self._show(version)
 
     def _show(self, version: Version) -> None:
-        shown = StructType([f for f in self.spec.schema if not f.name.startswith("_")])
-        name, paths = self.spec.name, self._files.paths(version)
+        name, shown, paths = self.spec.name, self.spec.shown, self._files.paths(version)
         if version.seed:
             # A seed may be a single file, which as a partition would read as empty.
             scans = (f"SELECT {', '.join(shown.names)} FROM parquet.`{path}`" for path in paths)

@@ -4,6 +4,6 @@ Each processes what has arrived and stops; run again, it carries on from its che
 don't depend on how the stream is cut, ordered or interrupted.
 
 No row is too late for any of them, so a watermark could never evict anything from Spark's state
-store, and every run would have to load all of it. Their state is therefore kept in partitioned
-tables, of which an increment reads only the periods that its rows fall into.
+store, and every run would have to load all of it. Their state is therefore kept in tables, which
+an increment either only adds to or reads for the periods that its rows fall into.
 """

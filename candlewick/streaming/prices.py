@@ -1,29 +1,38 @@
 """Streams of bars. The stored tables are their only state."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from candlewick.history.versions import fit_versions
 from candlewick.plans import tables
-from candlewick.plans.load import merge_batches, merge_files
-from candlewick.plans.models import symbols_in
-from candlewick.prices.mart import newest_mart_rows
+from candlewick.plans.load import load_batches, load_delivery
+from candlewick.plans.models import last_stored_closes, symbols_in
+from candlewick.prices.mart import LEAD_IN_ROWS, newest_mart_rows
+from candlewick.sources.price_files import Delivery, landing_text
+from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Warehouse
 from candlewick.streaming.increments import drain
 
 
 def stream_upserts(warehouse: Warehouse, batches: DataFrame) -> None:
     """Keep the raw table current from a stream of batch rows; the last load of a key wins."""
-    raw = warehouse.table(tables.RANKED_PRICES)
-    drain(warehouse, "price_upserts", batches, lambda rows, _: merge_batches(warehouse, raw, rows))
 
+    def load(rows: DataFrame, _: str) -> None:
+        load_batches(warehouse, rows, overrule=False)
 
-def stream_files(warehouse: Warehouse, files: DataFrame, name: str = "file_loads") -> None:
-    """Load hand-off files as they land. A rejected file is set aside and the stream goes on.
+    drain(warehouse, "price_upserts", batches, load)
+
+
+def stream_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Load hand-off files as they land. A rejected file is set aside and the stream goes on."""
+    _stream_deliveries(warehouse, "file_loads", files, Delivery.of_bodies)
 
-    Each source of files needs a ``name`` of its own, under which its progress is kept.
-    """
-    raw = warehouse.table(tables.RANKED_PRICES)
-    drain(warehouse, name, files, lambda landed, _: merge_files(warehouse, raw, landed))
+
+def stream_csv(warehouse: Warehouse, path: str) -> None:
+    """Like :func:`stream_files`, for the CSV files that land in a folder."""
+    text = landing_text(warehouse.spark, path)
+    _stream_deliveries(warehouse, "csv_loads", text, Delivery.of_text)
 
 
 def stream_timeline(warehouse: Warehouse, batches: DataFrame) -> None:
@@ -42,18 +51,28 @@ def stream_signals(warehouse: Warehouse, batches: DataFrame) -> None:
     The signal table starts with all stored symbols. After that, only the symbols in an increment
     are recomputed.
     """
-    raw, signals = warehouse.table(tables.RANKED_PRICES), warehouse.table(tables.LATEST_SIGNALS)
+    raw, signals = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.LATEST_SIGNALS)
 
     def create_signals() -> None:
         signals.replace(newest_mart_rows(raw.read()))
 
     def refresh(rows: DataFrame, _: str) -> None:
-        merge_batches(warehouse, raw, rows)
+        load_batches(warehouse, rows, overrule=False)
         if signals.exists():
-            signals.upsert(newest_mart_rows(raw.read(), symbols_in(rows)), ["symbol"])
+            closes = last_stored_closes(raw, raw.partitions(), symbols_in(rows), LEAD_IN_ROWS + 1)
+            signals.upsert(materialize(newest_mart_rows(closes)), ["symbol"])
         else:
             create_signals()
 
     drain(warehouse, "latest_signals", batches, refresh)
     if not signals.exists():
         create_signals()
+
+
+def _stream_deliveries(
+    warehouse: Warehouse, name: str, stream: DataFrame, parse: Callable[[DataFrame], Delivery]
+) -> None:
+    def load(rows: DataFrame, _: str) -> None:
+        load_delivery(warehouse, parse(rows), overrule=False)
+
+    drain(warehouse, name, stream, load)

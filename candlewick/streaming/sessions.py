@@ -5,6 +5,8 @@ adds only the new ones to its totals. As adding isn't repeatable, every change t
 the id of its increment, and after a restart a table that already has it is passed over.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +14,28 @@ from candlewick.functions.times import hour_start
 from candlewick.operators.columns import union_as
 from candlewick.plans import tables
 from candlewick.schemas import SESSION_SUMMARY
-from candlewick.sessions.summary import claim, distinct_events, session_owners, session_spans
+from candlewick.sessions.summary import CLAIM, distinct_events, session_owners, session_spans
+from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Table, Warehouse
 from candlewick.streaming.increments import drain
 
+# After this many increments, their rows of each session are merged into one.
+INCREMENTS_PER_COMPACTION = 30
+
 
 def create_summary_view(warehouse: Warehouse) -> None:
     """Define the live summary: the streamed sessions that have both a channel row and an event."""
-    sessions = warehouse.table(tables.LIVE_SESSIONS).create_if_absent()
-    columns, source = ", ".join(SESSION_SUMMARY.names), warehouse.qualified(sessions.spec.name)
-    query = f"SELECT {columns} FROM {source} WHERE claimed AND event_count > 0"
+    warehouse.table(tables.LIVE_SESSIONS).create_if_absent()
+    columns, sessions = ", ".join(SESSION_SUMMARY.names), _merged_sessions(warehouse)
+    query = f"SELECT {columns} FROM ({sessions}) WHERE claimed AND event_count > 0"
     warehouse.create_view(tables.LIVE_SUMMARY_VIEW, query)
 
 
 def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame) -> None:
     """Keep the session summary current from a stream of channel rows and a stream of events.
 
-    Both feed one stored row per session instead of being joined, so either side may come first.
+    An increment only adds what it has learnt of its sessions, and the summary view merges that with
+    the earlier rows. So either side may come first, and no stored session has to be read.
     """
     create_summary_view(warehouse)
     sessions, seen = map(warehouse.table, (tables.LIVE_SESSIONS, tables.SUMMARY_EVENTS))
@@ -38,7 +45,10 @@ def stream_summary(warehouse: Warehouse, channels: DataFrame, events: DataFrame)
             spans = session_spans(_first_sightings(seen, rows.where("claimed IS NULL"), increment))
             owners = session_owners(rows.where("claimed")).withColumn("claimed", F.lit(True))
             news = union_as(warehouse.spark, [spans, owners], sessions.spec.schema)
-            sessions.upsert(_changed_sessions(sessions.read(), news), ["sessionid"], increment)
+            sessions.append(news, increment)
+        if sessions.n_folders() > INCREMENTS_PER_COMPACTION:
+            merged = warehouse.spark.sql(_merged_sessions(warehouse))
+            sessions.rewrite(lambda _: merged, increment=increment)
 
     both = channels.withColumn("claimed", F.lit(True)).unionByName(events, allowMissingColumns=True)
     drain(warehouse, "session_summary", both, add)
@@ -49,13 +59,18 @@ def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: Dat
     traffic = warehouse.table(tables.HOURLY_TRAFFIC).create_if_absent()
     seen_events, seen_hours = map(warehouse.table, (tables.TRAFFIC_EVENTS, tables.TRAFFIC_HOURS))
 
+    @cache
+    def owners() -> DataFrame:
+        return materialize(session_owners(channels).drop("userid"))
+
     def add(rows: DataFrame, increment: str) -> None:
         if traffic.increment() != increment:
             new_events = _first_sightings(seen_events, rows.where("ts IS NOT NULL"), increment)
             by_hour = new_events.withColumn("ts", hour_start(F.col("ts")))
             added = _hourly_counts(by_hour, _first_sightings(seen_hours, by_hour, increment))
-            owned = added.join(session_owners(channels), "sessionid")
-            traffic.rewrite(lambda stored: _add_counts(stored, owned), increment=increment)
+            owned = materialize(_sum_counts(added.join(owners(), "sessionid")))
+            days = traffic.partitions_of(owned)
+            traffic.rewrite(lambda stored: _sum_counts(stored.unionByName(owned)), days, increment)
 
     drain(warehouse, "hourly_traffic", events, add)
 
@@ -73,21 +88,15 @@ def _first_sightings(seen: Table, events: DataFrame, increment: str) -> DataFram
     return seen.read(periods).where(F.col("increment") == increment).drop("increment")
 
 
-def _changed_sessions(stored: DataFrame, news: DataFrame) -> DataFrame:
-    """The sessions of which there is news, with that added to what is stored of them."""
-    return (
-        stored.join(news.select("sessionid"), "sessionid", "left_semi")
-        .unionByName(news.withColumn("arrived_on", F.current_date()))
-        .groupBy("sessionid")
-        .agg(
-            F.min(F.when(F.col("claimed"), claim())).alias("owner"),
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("event_count").alias("event_count"),
-            F.min("arrived_on").alias("arrived_on"),
-        )
-        .select("*", "owner.userid", "owner.channel", F.col("owner").isNotNull().alias("claimed"))
-    )
+def _merged_sessions(warehouse: Warehouse) -> str:
+    """SQL for one row per streamed session, from all that the increments have learnt of it."""
+    return f"""
+        SELECT *, owner.userid, owner.channel, owner IS NOT NULL AS claimed
+        FROM (
+            SELECT sessionid, min(if(claimed, {CLAIM}, NULL)) AS owner,
+                min(session_start) AS session_start, max(session_end) AS session_end,
+                sum(event_count) AS event_count
+            FROM {warehouse.qualified(tables.LIVE_SESSIONS.name)} GROUP BY sessionid)"""
 
 
 def _hourly_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -103,9 +112,7 @@ def _hourly_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def _add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return (
-        stored.union(added.select(stored.columns))
-        .groupBy("hour_start", "channel")
-        .agg(F.sum("n_events").alias("n_events"), F.sum("n_sessions").alias("n_sessions"))
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "channel").agg(
+        F.sum("n_events").alias("n_events"), F.sum("n_sessions").alias("n_sessions")
     )

@@ -1,10 +1,12 @@
 """The command line, run in the tests' Spark session."""
 
+from datetime import timedelta
 from inspect import Parameter, signature
 
 import pytest
 
 from candlewick.cli import TABLE_JOBS, main
+from candlewick.functions.times import utc_now
 from tests.rows import bar, day, land, values
 
 
@@ -40,6 +42,21 @@ def test_an_export_is_ingested_transformed_and_queried(spark, run, tmp_path, cap
     assert "/price_history/data/" in folder
 
 
+def test_extract_and_load_run_as_separate_commands(run, small_data, capsys):
+    def has_bars() -> bool:
+        assert run("sql", "SELECT count(*) > 0 FROM raw_prices") == 0
+        return "true" in capsys.readouterr().out
+
+    assert run("extract", "--inputs", small_data, "--run-date", "2025-07-01") == 0
+    assert run("load", "--run-date", "2025-06-30") == 0 and not has_bars()
+    assert run("load", "--run-date", "2025-07-01") == 0 and has_bars()
+
+
+def test_recent_rows_are_counted_from_today(spark, small_data, capsys):
+    assert main(["query", "recent_row_count", "--inputs", small_data], spark) == 0
+    assert str(utc_now().date() - timedelta(days=365)) in capsys.readouterr().out
+
+
 def test_a_failed_check_gives_a_failing_exit_status(run, tmp_path, caplog):
     land(tmp_path, "raw_prices", [bar("A", None, 1)])
     land(tmp_path, "price_history", [])

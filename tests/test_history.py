@@ -8,9 +8,11 @@ from candlewick.history.versions import IS_OPEN, snapshot_changes
 from candlewick.plans import tables
 from candlewick.plans.history import backfill_history, compact_history, edit_history, snapshot
 from candlewick.plans.load import merge_bars
+from candlewick.queries.history import prices_as_of
 from candlewick.schemas import BAR, VERSION
 from candlewick.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
+from tests.reads import folders_read
 from tests.rows import bar, batch_row, frame, hour, values
 
 
@@ -147,6 +149,15 @@ def test_a_version_holds_from_its_start_until_just_before_its_end(spark):
     assert known == [[], [1], [2]]
 
 
+def test_a_past_state_needs_no_version_that_ended_in_an_earlier_month(spark, warehouse):
+    spans = [(1, 0, 24), (2, 24, 24 * 40), (3, 24 * 40, 24 * 70), (4, 24 * 70, None)]
+    stored = frame(spark, VERSION, [version("A", *span) for span in spans])
+    warehouse.table(tables.HISTORY).replace(stored)
+    with folders_read() as folders:
+        assert values(prices_as_of(spark, warehouse.root, hour(24 * 65)), "close") == [3]
+    assert [path.rpartition("=")[2] for path in folders] == ["202503", "open"]
+
+
 def test_every_kind_of_broken_timeline_is_named(either_spark):
     intervals = {
         "healthy": [(0, 1), (1, 2), (2, 3), (3, None)],

@@ -6,12 +6,24 @@ from pathlib import Path
 import pytest
 
 from candlewick.plans import tables
-from candlewick.plans.ingest import Feed, audit_downloads, extract, ingest
+from candlewick.plans.ingest import (
+    Feed,
+    audit_downloads,
+    extract,
+    handoff_folder,
+    ingest,
+    load_handoff,
+)
+from candlewick.plans.load import load_delivery
+from candlewick.prices.bars import Extent
 from candlewick.schemas import BAR
 from candlewick.sources.exports import as_downloads, read_export
 from candlewick.sources.handoff import read_handoff, write_handoff
 from candlewick.sources.inputs import ticker_list
+from candlewick.sources.price_files import landed_files
+from candlewick.sources.warehouse import Table, Warehouse
 from tests.compare import assert_same_rows
+from tests.outages import Outage, stop_after
 from tests.rows import bar, day, frame, hour, values
 
 RUN = day(9)
@@ -106,16 +118,57 @@ def test_a_hand_off_is_read_back_exactly_except_that_empty_text_is_null(spark, t
     bars = frame(spark, BAR, [bar(symbol, 1, at=1610.5000001, **extremes) for symbol in symbols])
     write_handoff(bars, str(tmp_path), RUN)
     expected = bars.replace("", None)
-    assert_same_rows(read_handoff(spark, str(tmp_path), RUN).collect(), expected.collect())
+    read_back = read_handoff(spark, str(tmp_path), RUN).bars.select(BAR.names)
+    assert_same_rows(read_back.collect(), expected.collect())
 
 
 def test_a_rerun_replaces_the_hand_off_even_by_a_bare_header(spark, tmp_path):
-    assert read_handoff(spark, str(tmp_path), RUN).collect() == []
+    assert read_handoff(spark, str(tmp_path), RUN).bars.collect() == []
     write_handoff(frame(spark, BAR, [bar("A", 1, 1)]), str(tmp_path), RUN)
     path = Path(write_handoff(frame(spark, BAR, []), str(tmp_path), RUN))
-    assert path.parent.name == "prices_20250110"
-    assert {file.read_text() for file in path.glob("*.csv")} == {HEADER}
-    assert read_handoff(spark, str(tmp_path), RUN).collect() == []
+    assert path.name == "prices_20250110"
+    assert {file.read_text() for file in path.rglob("*.csv")} == {HEADER}
+    assert read_handoff(spark, str(tmp_path), RUN).bars.collect() == []
+
+
+def test_a_failed_load_is_retried_from_the_hand_off_alone(skewed_spark):
+    spark, warehouse = skewed_spark, Warehouse.scratch(skewed_spark)
+    raw, earlier = warehouse.table(tables.RAW_PRICES), {"fetched_at": hour(0)}
+    repeats = [download("A", *(line(8, f"{n}{m}") for m in range(9))) for n in range(1, 6)]
+    landed = feed(spark, *repeats, download("A", line(8, "1"), line(7, "2"), **earlier))
+    assert extract(warehouse, landed, RUN).count() == 47 and not raw.exists()
+
+    with stop_after(Table, "_write"), pytest.raises(Outage):
+        load_handoff(warehouse, RUN)
+    assert not raw.exists()
+    assert load_handoff(warehouse, RUN, today=day(373)) == 1
+    assert load_handoff(warehouse, day(10)) == 0
+    assert values(raw.read(), "close") == [2, 58]
+
+    elsewhere = Warehouse.scratch(spark)
+    load_delivery(elsewhere, landed_files(spark, handoff_folder(warehouse)))
+    assert values(elsewhere.table(tables.RAW_PRICES).read(), "close") == [2, 58]
+
+
+def test_a_hand_off_tells_its_extent_without_being_parsed(spark, tmp_path):
+    write_handoff(frame(spark, BAR, [bar("A", 1), bar(None, 100)]), str(tmp_path), RUN)
+    assert read_handoff(spark, str(tmp_path), RUN).extent == Extent([20251, 20252], 1)
+
+
+def test_the_last_export_then_the_last_file_then_the_last_line_wins(spark, warehouse, tmp_path):
+    files = {
+        "first/z.csv": ["A,1", "B,1", "C,1"],
+        "second/a.csv": ["A,2", "B,2"],
+        "second/b.csv": ["A,3"] * 50 + ["a,4"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        rows = "".join(f"{line},2025-01-08\n" for line in lines)
+        (tmp_path / name).write_text(f"Ticker,Close,Date,Open,High,Low\n{rows}")
+    exports = [read_export(spark, str(tmp_path / name)) for name in ("first", "second")]
+    ingest(warehouse, export_feed(spark, *exports), RUN)
+    stored = values(warehouse.table(tables.RAW_PRICES).read(), "symbol", "close")
+    assert stored == [("A", 4), ("B", 2), ("C", 1)]
 
 
 def test_exports_of_differing_layouts_are_cleaned_like_the_feed(spark, warehouse, tmp_path):

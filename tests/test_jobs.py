@@ -15,6 +15,7 @@ from candlewick.schemas import BAR
 from candlewick.sources.inputs import Inputs
 from tests.compare import Result, assert_matches_sql, assert_same_rows, duck
 from tests.outages import Outage, stop_after
+from tests.reads import folders_read
 from tests.rows import bar, batch_row, closes, frame, values
 
 DAY_BEFORE = RUN_DATE - timedelta(days=1)
@@ -47,6 +48,18 @@ def test_a_refresh_equals_a_rebuild_and_leaves_earlier_quarters_alone(spark, war
     assert mart.read(["20251"]).inputFiles() == first_quarter
 
 
+@pytest.mark.parametrize("step, quarters", [(1, 3), (30, 7)])
+def test_a_refresh_looks_back_only_as_far_as_the_averages_reach(spark, warehouse, step, quarters):
+    raw, mart = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.MART)
+    raw.replace(closes(spark, range(600 // step), step=step))
+    mart.replace(price_mart(raw.read()))
+    batch = frame(spark, "price_batches", [batch_row(1, 601, "A", 600, 7)])
+    with folders_read() as folders:
+        models.load_and_refresh_mart(warehouse, batch)
+    assert len({path.rpartition("=")[2] for path in folders}) == quarters
+    assert_same_rows(mart.read().collect(), price_mart(raw.read()).collect())
+
+
 def test_a_refresh_does_not_recompute_untouched_symbols(spark, warehouse):
     mart = warehouse.table(tables.MART)
     warehouse.table(tables.RAW_PRICES).replace(closes(spark, [1], "B"))

@@ -1,11 +1,13 @@
 """Loading batches and hand-off files. Symbols and corrupted lines are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators.quality import DataQualityError
 from candlewick.plans import load, tables
 from candlewick.schemas import BAR
-from candlewick.sources.handoff import landed_files, parse_price_files
+from candlewick.sources.price_files import landed_files, parse_price_files
+from candlewick.sources.warehouse import Warehouse
 from tests.rows import bar, batch_row, day, frame, values
 
 
@@ -74,20 +76,48 @@ def test_landed_files_load_in_run_order_and_a_keyless_line_rejects_its_file(
     files = {
         "prices_20250111_1.csv": "CLOSE,PRICE_DATE,SYMBOL\n3,2025-01-06,A\n4,2025-01-06,A\n",
         "prices_20250110_2.csv": "SYMBOL,PRICE_DATE,CLOSE\nA,2025-01-06,5\nB,2025-01-06,6\n",
-        "prices_20250112_3.csv": "SYMBOL,PRICE_DATE,CLOSE\nA,2025-01-06,7\n,2025-01-06,8\n",
+        "prices_20250112_1.csv": "SYMBOL,PRICE_DATE,CLOSE\nA,2025-01-06,7\n,2025-01-06,8\n",
         "prices_20250112_4.csv": "SYMBOL,PRICE_DATE,CLOSE\n",
+        "prices_20250113_1.csv": 'PRICE_DATE,SYMBOL\n2025-01-06,"C\n2025-01-06,D"\n',
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    load.load_files(warehouse, landed_files(spark, str(tmp_path)))
+    load.load_delivery(warehouse, landed_files(spark, str(tmp_path)))
 
     assert values(raw.read(), "close") == [1, 4, 6]
-    ledger = values(warehouse.table(tables.FILE_LEDGER).read(), "file_id", "status")
-    assert ledger == [(1, "loaded"), (2, "loaded"), (3, "rejected"), (4, "empty")]
-    rejected = warehouse.table(tables.REJECTED_FILES).read()
-    assert values(rejected, "body") == [files["prices_20250112_3.csv"]]
+    paths = [f"file:{tmp_path}/{name}" for name in files]
+    ledger = dict(values(warehouse.table(tables.FILE_LEDGER).read(), "path", "status"))
+    assert ledger == dict(zip(paths, ["loaded", "loaded", "rejected", "empty", "rejected"]))
+    assert values(warehouse.table(tables.REJECTED_FILES).read(), "path") == [paths[2], paths[4]]
+
+
+def test_a_rejected_body_is_kept(spark, warehouse):
+    body = "SYMBOL,PRICE_DATE\n,2025-01-06\n"
+    load.load_files(warehouse, frame(spark, "price_files", [(1, day(9), body)]))
+    assert values(warehouse.table(tables.REJECTED_FILES).read(), "body") == [body]
+
+
+def test_a_large_landed_file_is_read_in_splits_and_keeps_its_line_numbers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    lines = "".join(f"A,2025-01-06,{number}\r\n\r\n" for number in range(1, 2001))
+    (tmp_path / "prices_20250110.csv").write_text(f"\ufeffsymbol,price_date,close\r\n{lines}")
+    parsed = landed_files(session, str(tmp_path)).lines
+    assert len(parsed.inputFiles()) > 5
+    assert values(parsed, "symbol", "line_no", "close") == [("A", n, n) for n in range(1, 2001)]
+
+
+def test_a_load_by_many_tasks_keeps_each_symbol_together(skewed_spark):
+    session = skewed_spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    raw = Warehouse.scratch(session).table(tables.RAW_PRICES)
+    bars = [bar(f"S{number}", on, 1) for number in range(100) for on in range(180)]
+    load.merge_bars(raw, frame(session, BAR, bars).repartition(32))
+    files_of_one = raw.read().where("symbol = 'S50'").select(F.input_file_name()).distinct()
+    assert len(raw.read().inputFiles()) in (32, 33) and files_of_one.count() <= 4
 
 
 def test_a_missing_folder_loads_nothing(spark, warehouse, raw, tmp_path):
-    load.load_files(warehouse, landed_files(spark, str(tmp_path / "absent")))
+    load.load_delivery(warehouse, landed_files(spark, str(tmp_path / "absent")))
     assert values(raw.read(), "close") == [1, 2]

@@ -56,9 +56,16 @@ def test_averages_are_exact_at_any_magnitude(either_spark):
             assert [row[name] for row in rows] == [round(sum(f) / len(f), 12) for f in frames]
 
 
-def test_an_absurd_close_nulls_only_the_averages_that_include_it(spark):
-    rows = by_date(price_mart(closes(spark, [1, 10**28, *[1] * 5])))
-    assert [row.sma_5 for row in rows] == [1, *[None] * 5, 1]
+@pytest.mark.parametrize("absurd", [10**28, 10**29, 9 * 10**29])
+def test_an_absurd_close_nulls_only_the_averages_that_include_it(spark, absurd):
+    raw = closes(spark, [1, absurd, *RAMP])
+    rows = by_date(price_mart(raw))
+    assert [row.sma_5 for row in rows] == [1, *[None] * 5, *range(3, 59)]
+    assert newest_mart_rows(raw).collect() == rows[-1:] and rows[-1].bull_signal_cross == 1
+
+
+def test_a_mean_that_fits_is_given_however_large_its_sum(spark):
+    assert values(price_mart(closes(spark, [3 * 10**24] * 60)), "sma_50") == [3 * 10**24] * 60
 
 
 def test_spellings_in_another_case_share_a_series_and_padded_ones_do_not(spark):
@@ -85,13 +92,19 @@ def test_a_trend_comes_newest_first(either_spark):
     assert symbol_trend(raw, "UNKNOWN").collect() == []
 
 
-def test_raw_rows_meet_every_feature_row_of_their_key_newest_first(spark):
-    raw = frame(spark, BAR, [bar("A", 0, 1), bar("A", 0, 2), bar("a", 0, 3), bar("A", 1, 4)])
-    rows = compare_raw_to_features(raw, price_series(raw)).collect()
+def test_raw_rows_meet_every_feature_row_of_their_key_newest_first(either_spark):
+    bars = [bar("A", 0, 1), bar("A", 0, 2), bar("a", 0, 3), bar("A", 1, 4)]
+    rows = compare_raw_to_features(frame(either_spark, BAR, bars)).collect()
     assert [row.price_date for row in rows] == [day(1)] + [day(0)] * 6
     assert sorted(row.raw_close for row in rows) == [1, 1, 1, 2, 2, 2, 4]
 
 
+def test_a_crowded_key_of_an_ordinary_symbol_gets_all_its_pairs(spark):
+    raw = frame(spark, BAR, [bar("A", 0, 1)] * 2000 + [bar("A", 1, None)] * 2)
+    per_close = compare_raw_to_features(raw).groupBy("raw_close").count()
+    assert dict(per_close.collect()) == {1: 2000 * 2000, None: 4}
+
+
 def test_crossings_streaks_and_the_screener_tell_the_same_story(either_spark):
     series = price_series(closes(either_spark, [10] * 5 + [11, 22, 1, 1, 1, 90, 99]))
     crossings = values(signals.signal_crossings(series), "crossing_no", "price_date", "direction")
@@ -120,3 +133,11 @@ def test_a_spike_is_a_jump_that_does_not_last(spark):
     prices = [900, 5, 5, 500, 5, 5, 0.05, 5, 5, 600, 600, 1]
     spikes = price_spikes(daily_closes(closes(spark, prices)))
     assert values(spikes, "price_date", "direction") == [(day(3), "up"), (day(6), "down")]
+
+
+@pytest.mark.parametrize("usual", ["0.07", "0.00000003", "1234567890123456.7"])
+def test_exactly_ten_times_is_a_spike_and_a_hair_less_is_not(spark, usual):
+    low, high = Decimal(usual), Decimal(usual) * 10
+    prices = [low, high, low, low, high - Decimal("1e-8"), low, low, 10**29, low]
+    spikes = price_spikes(daily_closes(closes(spark, prices)))
+    assert values(spikes, "price_date") == [day(1), day(7)]

@@ -11,16 +11,17 @@ from candlewick.history.versions import fit_versions, take_snapshot
 from candlewick.operators.columns import empty_frame
 from candlewick.operators.merge import upsert
 from candlewick.operators.quality import check_not_null
-from candlewick.plans.tables import PRICE_TIMELINE
+from candlewick.plans.tables import MART, PRICE_TIMELINE
 from candlewick.prices.audits import recent_row_count
-from candlewick.prices.dashboard import top_momentum
+from candlewick.prices.dashboard import compare_raw_to_features, symbol_trend, top_momentum
 from candlewick.prices.mart import newest_mart_rows, price_mart, price_series
 from candlewick.prices.signals import bullish_streaks
+from candlewick.queries import dashboard
 from candlewick.schemas import BAR_KEY
 from candlewick.sessions.summary import summarize_sessions
 from candlewick.sources.feed import value_report
-from candlewick.sources.handoff import parse_price_files
 from candlewick.sources.inputs import Inputs
+from candlewick.sources.price_files import parse_price_files
 from tests.rows import day, hour
 
 
@@ -68,6 +69,26 @@ def test_an_upsert_shuffles_each_side_once_and_reduces_the_batch_first(read):
     assert re.search(r"Exchange .*\n.*partial_max_by", plan(merged))
 
 
+def test_a_snapshot_shuffles_each_input_once(read):
+    taken = take_snapshot(read("price_history"), read("raw_prices"), generation=0)
+    assert nodes(taken, "Exchange", "SortMergeJoin") == [2, 1]
+
+
+def test_raw_closes_meet_their_features_within_the_shuffle_of_the_series(read):
+    assert nodes(compare_raw_to_features(read("raw_prices")), "Exchange", "FileScan") == [2, 1]
+
+
+def test_a_trend_goes_on_from_the_stored_rows_of_its_symbol(read):
+    assert "raw_prices" not in plan(symbol_trend(read("raw_prices"), "A"))
+
+
+def test_a_warehouse_serves_a_trend_by_a_filtered_scan_of_its_mart(spark, read, warehouse):
+    warehouse.table(MART).replace(price_mart(read("raw_prices")))
+    trend = dashboard.symbol_trend(spark, warehouse.root, "A")
+    assert "EqualTo(symbol,A)" in plan(trend) and "avg" not in plan(trend)
+    assert nodes(trend, "FileScan") == [1]
+
+
 def test_limits_per_group_apply_before_the_shuffle(read):
     raw = read("raw_prices")
     for limited in (newest_mart_rows(raw), top_momentum(price_series(raw))):

@@ -6,16 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlewick.plans import tables
+from candlewick.plans.load import load_batches
 from candlewick.queries import loads, streams
 from candlewick.queries.trial import trial_warehouse
-from candlewick.sources.handoff import landing_files
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Table, Warehouse
 from candlewick.streaming import prices, sessions
 from tests.compare import Result, assert_matches_sql, duck
 from tests.messy import messy_tables
 from tests.outages import stop_after
-from tests.rows import land, values
+from tests.reads import folders_read
+from tests.rows import batch_row, closes, frame, hour, land, values
 
 CHANNELS, EVENTS = "user_session_channel", "session_timestamp"
 
@@ -82,11 +83,22 @@ def test_a_csv_file_of_an_older_run_that_lands_late_overwrites_nothing(spark, wa
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-        prices.stream_files(warehouse, landing_files(spark, str(tmp_path)))
+        prices.stream_csv(warehouse, str(tmp_path))
     assert values(warehouse.view(tables.RAW_PRICES.name), "symbol", "close") == [("A", 2), ("B", 3)]
     assert values(warehouse.view(tables.FILE_LEDGER.name), "status") == ["loaded"] * 3
 
 
+def test_a_batch_load_keeps_the_ranks_that_guard_against_late_rows(spark, warehouse, tmp_path):
+    def stream(*rows: dict) -> None:
+        land(tmp_path, "price_batches", list(rows))
+        prices.stream_upserts(warehouse, Inputs(spark, str(tmp_path)).stream("price_batches"))
+
+    stream(batch_row(1, 12, "A", 5, 200))
+    load_batches(warehouse, frame(spark, "price_batches", [batch_row(2, 12, "B", 5, 300)]))
+    stream(batch_row(3, 11, "A", 5, 100), batch_row(4, 11, "B", 5, 100))
+    assert values(warehouse.view(tables.RAW_PRICES.name), "close") == [200, 300]
+
+
 def test_timeline(either_spark, tmp_path):
     arrivals = Arrivals(either_spark, tmp_path, prices.stream_timeline, ["price_batches"])
     arrivals.consume()
@@ -99,12 +111,14 @@ def test_signals(spark, tmp_path):
     arrivals.assert_stored(tables.LATEST_SIGNALS.name, streams.STREAM_LATEST_SIGNALS_SQL)
 
 
-def test_session_summary_after_a_stop_at_each_of_its_two_tables(spark, tmp_path):
+def test_session_summary_after_a_stop_at_each_of_its_two_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sessions, "INCREMENTS_PER_COMPACTION", 2)
     arrivals = Arrivals(spark, tmp_path, sessions.stream_summary, [CHANNELS, EVENTS])
     arrivals.consume(outages=2)
     arrivals.deliver(2)
     arrivals.run()
     arrivals.assert_stored(tables.LIVE_SUMMARY_VIEW, streams.STREAM_SESSION_SUMMARY_SQL)
+    assert arrivals.warehouse.table(tables.LIVE_SESSIONS).n_folders() == 2
 
 
 def test_starting_over_without_the_checkpoint_counts_nothing_twice(spark, tmp_path):
@@ -126,3 +140,31 @@ def test_hourly_traffic_after_a_stop_at_each_of_its_three_tables(spark, tmp_path
     arrivals.deliver(2)
     arrivals.run()
     arrivals.assert_stored(tables.HOURLY_TRAFFIC.name, streams.STREAM_CHANNEL_HOURLY_SQL)
+
+
+def test_a_day_of_events_neither_reads_nor_rewrites_other_days(spark, warehouse, tmp_path):
+    inputs = Inputs(spark, str(tmp_path))
+
+    def stream(*hours: int) -> None:
+        land(tmp_path, EVENTS, [("s", hour(at)) for at in hours])
+        sessions.stream_summary(warehouse, inputs.stream(CHANNELS), inputs.stream(EVENTS))
+        sessions.stream_hourly_traffic(warehouse, inputs.read(CHANNELS), inputs.stream(EVENTS))
+
+    land(tmp_path, CHANNELS, [(1, "s", "web")])
+    stream(1, 25, 49)
+    with folders_read() as folders:
+        stream(25, 26)
+    stored = map(warehouse.table, tables.ALL)
+    superseded = [path for table in stored for path in table.superseded_folders()]
+    assert {path.rpartition("=")[2] for path in folders + superseded} == {"2025-01-02"}
+    assert values(warehouse.view(tables.LIVE_SUMMARY_VIEW), "event_count") == [4]
+
+
+def test_a_new_bar_needs_no_old_quarter_for_its_signal(spark, warehouse, tmp_path):
+    warehouse.table(tables.RAW_PRICES).replace(closes(spark, range(300)))
+    for on in (300, 301):
+        land(tmp_path, "price_batches", [batch_row(on, on + 1, "A", on, on)])
+        with folders_read() as folders:
+            prices.stream_signals(warehouse, Inputs(spark, str(tmp_path)).stream("price_batches"))
+    assert {path[-5:] for path in folders if "/raw_prices/" in path} == {"20253", "20254"}
+    assert values(warehouse.view(tables.LATEST_SIGNALS.name), "sma_50") == [276.5]
