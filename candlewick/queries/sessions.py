@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.frequent import frequent_values
 from candlewick.plans import sessions, tables
-from candlewick.sessions import audits, scoring, summary, traffic, users
+from candlewick.sessions import audits, reviews, scoring, summary, traffic, users
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Warehouse
 
@@ -160,6 +160,13 @@ def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.robot_scores(*_inputs(spark, data_dir))
 
 
+def learned_robot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live or held-back session's chance of being a robot's, learnt from past verdicts."""
+    inputs = Inputs(spark, data_dir)
+    events = inputs.read("session_timestamp").union(inputs.read("audit_events"))
+    return reviews.learned_robot_scores(events, inputs.read("session_reviews"))
+
+
 def human_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic per channel without the sessions that score as robots."""
     return traffic.channel_daily_stats(robot_session_scores(spark, data_dir).where("NOT is_robot"))

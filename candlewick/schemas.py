@@ -75,5 +75,7 @@ INPUTS = {
     "history_edits": schema(schema(change_type=TEXT), VERSION),
     "user_session_channel": SESSION_CHANNEL,
     "session_timestamp": SESSION_EVENT,
+    "audit_events": SESSION_EVENT,
+    "session_reviews": schema(review_id=LONG, sessionid=TEXT, reviewed_on=DATE, verdict=TEXT),
 }
 MODELS = {"price_features": FEATURES, "price_mart": MART}

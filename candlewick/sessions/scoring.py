@@ -41,7 +41,7 @@ def robot_scores(channels: DataFrame, events: DataFrame) -> DataFrame:
     ]
     return (
         session_owners(channels)
-        .join(_timing_traits(events), "sessionid")
+        .join(timing_traits(events), "sessionid")
         .withColumn("robot_score", 1 - prod(1 - suspicion for suspicion in suspicions))
         .withColumn("is_robot", F.col("robot_score") > 0.5)
     )
@@ -68,7 +68,7 @@ def return_scores(sessions: DataFrame, cutoff: date, days: int = 30) -> DataFram
     return now.select("userid", "n_sessions", "came_back", p_return.alias("p_return"))
 
 
-def _timing_traits(events: DataFrame) -> DataFrame:
+def timing_traits(events: DataFrame) -> DataFrame:
     """Per session: its span, the hours of the day that it uses, and the gaps between its events."""
     ts = F.col("ts")
     hours_used = F.bit_or(F.expr("shiftleft(1, hour(ts))"))
@@ -85,6 +85,8 @@ def _timing_traits(events: DataFrame) -> DataFrame:
             F.zeroifnull(F.bit_count(hours_used)).alias("hours_of_day"),
             F.avg("gap").alias("mean_gap_seconds"),
             (F.stddev_samp("gap") / F.avg("gap")).alias("gap_variation"),
+            F.avg(F.log("gap")).alias("mean_log_gap"),
+            F.stddev_samp(F.log("gap")).alias("log_gap_spread"),
         )
     )
 

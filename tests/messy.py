@@ -31,6 +31,7 @@ CELLS = [None, "", " ", "7", " 2.5\t", "1e3", "0.123456785", "-4E-2", "NaN", "in
 TITLES = ["Open", " HIGH", "low ", "Close", "Adj Close", "Volume"]
 SESSION_IDS = [None, "", " ", "S1", *(f"s{number}" for number in range(40))]
 CHANNELS = [None, "", "ads", "Ads", "web", "紹介"]
+VERDICTS = [None, "", "unsure", "robot", "Robot", "human", "human"]
 
 
 def messy_tables(seed: int) -> dict[str, list]:
@@ -53,6 +54,11 @@ def messy_tables(seed: int) -> dict[str, list]:
         "history_edits": _repeat_some(random, [*edits, {"change_type": "insert", "scd_id": "x"}]),
         "user_session_channel": _repeat_some(random, [_claim(random) for _ in range(70)]),
         "session_timestamp": _repeat_some(random, [_event(random) for _ in range(250)]),
+        "audit_events": [_event(random) for _ in range(60)],
+        "session_reviews": [
+            (number, random.choice(SESSION_IDS), RUN_DATES[0], random.choice(VERDICTS))
+            for number in range(90)
+        ],
     }
 
 

@@ -149,3 +149,9 @@ def test_a_stale_symbol_gets_a_wider_interval(spark):
     last_day = forecast_closes(daily_closes(raw)).where("horizon = 7")
     widths = dict(last_day.select("symbol", F.expr("ln(upper_close / lower_close)")).collect())
     assert widths["STALE"] == approx(widths["A"] * (62 / 7) ** 0.5) and widths["A"] > 0
+
+
+def test_learnt_robot_scores_agree_with_held_out_verdicts(spark, large_data):
+    scored = sessions.learned_robot_scores(spark, large_data).where("is_held_out")
+    flagged = dict(scored.groupBy("judged_robot").agg(F.avg(F.expr("int(is_robot)"))).collect())
+    assert flagged[True] > 0.75 and flagged[False] < 0.06, flagged

@@ -10,6 +10,7 @@ from candlewick.operators.components import connected_components
 from candlewick.operators.quality import DataQualityError
 from candlewick.plans import sessions, tables
 from candlewick.schemas import SESSION_CHANNEL, SESSION_EVENT, SESSION_SUMMARY
+from candlewick.sessions.reviews import settled_verdicts
 from candlewick.sessions.scoring import robot_scores
 from candlewick.sessions.summary import summarize_sessions
 from candlewick.sessions.traffic import peak_concurrency, split_into_visits
@@ -111,3 +112,10 @@ def test_each_robot_trait_is_noticed_and_people_are_not(spark):
     assert all(0 <= row.robot_score <= 1 for row in scores)
     verdicts = {row.sessionid: row.is_robot for row in scores}
     assert verdicts == {key: key.startswith("robot") for key in gap_seconds}
+
+
+def test_a_majority_of_clear_opinions_settles_a_session(spark):
+    opinions = {"a": ["Robot", "unsure"], "b": ["robot", "human"], "c": ["human", None], "d": [""]}
+    rows = [{"sessionid": key, "verdict": verdict} for key in opinions for verdict in opinions[key]]
+    settled = settled_verdicts(frame(spark, "session_reviews", rows))
+    assert dict(settled.collect()) == {"a": True, "c": False}
