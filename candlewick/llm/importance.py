@@ -54,6 +54,8 @@ def classify_quality(
 
     Labels with a null are ignored, and of conflicting ones the lower counts. Without both good and
     bad labelled documents, everything is kept. See :func:`gumbel_top_k` for ties and repeated rows.
+    Texts are weighed whole, and a null or empty one has the log weight 0. Other columns are
+    ignored, and an empty table gives no rows.
     """
     _, weights, is_drawn = _fit_and_draw(docs, labels, max_labels, seed)
     return weights.withColumn("kept", is_drawn(F.col("log_weight")))
@@ -130,8 +132,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tokens, rows = token_hashes(texts, _BYTE_CLASSES)
     runs = ngram_hashes(tokens, rows, _ECHO_TOKENS) + rows.view(np.uint64)
     is_new = ~pd.Series(runs).duplicated().to_numpy()
-    unigrams = np.where(is_new, tokens >> 64 - _BUCKET_BITS, _ECHO_BUCKET)
-    bigrams = ngram_hashes(tokens, rows, 2)[is_new] >> 64 - _BUCKET_BITS
+    unigrams = np.where(is_new, tokens >> (64 - _BUCKET_BITS), _ECHO_BUCKET)
+    bigrams = ngram_hashes(tokens, rows, 2)[is_new] >> (64 - _BUCKET_BITS)
     return np.append(unigrams, bigrams).view(np.int64), np.append(rows, rows[is_new])
 
 

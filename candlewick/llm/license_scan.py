@@ -61,7 +61,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     sentences is in its entirety. ``usage`` is the most restrictive of theirs, or null without any.
 
     Null and empty texts have no licence. Rows with one ``doc_id``, null included, give one row.
-    Only ids and matches are shuffled.
+    Other columns are ignored, and an empty table gives no rows. Texts of any length are scanned
+    where they lie; only ids and matches are shuffled.
     """
     catalog = built_in_catalog(docs.sparkSession) if catalog is None else catalog
     outline = F.col("outline")

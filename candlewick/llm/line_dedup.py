@@ -39,7 +39,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1)
 
     Every row comes back, and one that loses all its lines has an empty text. Null and empty texts
     stay as they are. A null id counts as the greatest bigint. Rows equal in id and text are one
-    document and get one result; different texts with one id are ordered by their hashes.
+    document and get one result; different texts with one id are ordered by their hashes. Texts and
+    runs may have any length. Other columns are ignored, and an empty table gives no rows.
     """
     return _shorten(docs, min_chars, min_lines).select("row.doc_id", "text", "cuts")
 

@@ -75,7 +75,11 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row of ``docs``, unchanged, as often as :func:`with_copies` says."""
+    """Every row of ``docs`` as often as :func:`with_copies` says.
+
+    All columns stay as they are, whatever their names. A null or empty text is repeated like any
+    other of its source, and an empty table stays empty.
+    """
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("n_copies").cast("int")))
     return with_copies(docs, plan).select("document", repeats).select("document.*")
 

@@ -64,7 +64,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     There is one row per row of ``docs``, repeated or without an id alike, and nothing is shuffled.
     A null or empty text measures 0 throughout and fails only ``too_short``. Lines count only if
     they hold a word. ``n_repeat_words`` counts the words inside three-word windows that the text
-    has more than once, their first occurrence included.
+    has more than once, their first occurrence included, however long the text is. Other columns
+    are ignored, and an empty table gives no rows.
     """
     bits = (F.when(F.expr(fails), mask_of(rule)).otherwise(0) for rule, fails in RULES.items())
     return _measure(docs).withColumn("failed_bits", sum(bits).cast("long"))

@@ -117,7 +117,8 @@ def with_secrets(
     - ``random``: a token of 16 or more characters whose ``log_ratio`` reaches ``min_log_ratio``.
 
     Spans of one kind don't overlap; those of different kinds may. Positions count code points from
-    0, the end excluded. Every row is scanned by itself, and null or empty texts have no spans.
+    0, the end excluded. Every row is scanned whole and by itself, repeated or not. Null and empty
+    texts have no spans, and an empty table stays empty. Other columns pass through.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, log_ratio: double>>")

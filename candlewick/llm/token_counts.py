@@ -20,8 +20,8 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The count is the number of initial symbols less the number of merges. A character outside the
     vocabulary starts as one symbol per UTF-8 byte. Strings such as ``<s>`` are ordinary text.
 
-    Every row is counted by itself, repeated or not, and nothing is shuffled. Null and empty texts
-    have no tokens.
+    Every row is counted whole and by itself, repeated or not, and nothing is shuffled. Null and
+    empty texts have no tokens, and an empty table stays empty. Other columns pass through.
     """
 
     @F.arrow_udf("long")

@@ -49,7 +49,8 @@ def top_k(
 
     A row takes no part if its id, its vector or a component is null, or if its length exceeds 2^30,
     where scores might not fit a bigint. Shorter vectors count as padded with zeros. Of rows with
-    one id, the greatest vector counts, once.
+    one id, the greatest vector counts, once. Other columns are ignored, and if either table is
+    empty there are no rows.
     """
     queries, candidates = _Vectors.of(queries), _Vectors.of(candidates)
     tasks = min(queries.rows.sparkSession.sparkContext.defaultParallelism, candidates.count)
