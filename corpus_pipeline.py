@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
-tables. All but the last return the columns that they were given. An empty table passes through as
-one; the operators in ``candlewick.llm`` say what becomes of nulls, ties and repeated rows.
+tables. All but the last return the columns that they were given, whatever further ones there are.
+Every stage takes texts whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +19,34 @@ from candlewick.sources.scratch import materialize
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resampling towards the well-labelled ones draws."""
+    """Keep the documents that resampling towards the well-labelled ones draws.
+
+    A null or empty text has a neutral weight, and repeated rows share one verdict.
+    """
     return keep_good_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that had nothing else."""
+    """Delete later copies of runs of lines, and the documents that had nothing else.
+
+    Null and empty texts stay, and repeated rows are cut alike. ``n_chars`` follows the new text.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% similarity of five-word shingles, keep the least id."""
+    """Of documents linked by 80% similarity of five-word shingles, keep the least id.
+
+    Rows without words or without an id link with nothing and stay. Of repeated rows, one stays.
+    """
     return drop_near_copies(docs, Similarity(words=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents until it has its weighted share of the words."""
+    """Repeat or thin each source's documents until it has its weighted share of the words.
+
+    Copies keep their ``doc_id``. Null is a source of its own, and a source without words goes.
+    """
     sizes = mixing.word_sizes(docs)
     return mixing.mix(docs, mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS)))
 
@@ -42,7 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, source, copy_no, token_ids, n_tokens`` per row.
 
-    The copies of a document are numbered from 1, and each gets a segmentation of its own.
+    The copies of a document are numbered from 1, and each gets a segmentation of its own. A null or
+    empty text has no tokens.
     """
     counted = docs.groupBy("doc_id", "source", "text").agg(F.count("*").alias("n_copies"))
     copies = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "n_copies")))
