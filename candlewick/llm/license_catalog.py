@@ -2,7 +2,6 @@
 
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +44,12 @@ _NAMES = {
     },
 }
 
-# A notice is one choice from each of these, with a licence's name in place of the braces.
+# A notice is a licence's name, wrapped in one choice from each of these in turn.
 _NOTICE_PARTS = (
-    ("", *(f"This {thing} is" for thing in ("code", "file", "project", "software", "work"))),
-    ("available under", "distributed under", "licensed under", "released under"),
-    ("", "a", "the", "the terms of the"),
-    ("{}", "{} License"),
+    ["{}", "{} License"],
+    ["{}", "a {}", "the {}", "the terms of the {}"],
+    ["available under {}", "distributed under {}", "licensed under {}", "released under {}"],
+    ["{}", *(f"This {thing} is {{}}" for thing in ("code", "file", "project", "software", "work"))],
 )
 
 _RESERVATION = "All rights reserved."
@@ -117,11 +116,17 @@ WORDINGS = {
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
     """The usual one-sentence notices of common licences, and the wordings of the short ones."""
-    entries = [("LicenseRef-All-Rights-Reserved", "restricted", _RESERVATION)]
+    names, texts = [], [["LicenseRef-All-Rights-Reserved", "restricted", _RESERVATION]]
     for usage, licenses in _NAMES.items():
-        for spdx_id, names in licenses.items():
-            entries += [(spdx_id, usage, text) for text in _texts(spdx_id, names)]
-    return spark.createDataFrame(pa.table(list(zip(*entries)), ["license", "usage", "text"]))
+        for spdx_id, other_names in licenses.items():
+            names += [[spdx_id, usage, name] for name in (spdx_id, *other_names)]
+            texts += [[spdx_id, usage, text] for text in _fixed_texts(spdx_id)]
+    notices = _as_catalog(spark, names)
+    for choices in _NOTICE_PARTS:
+        worded = F.replace("choice", F.lit("{}"), "text").alias("text")
+        notices = notices.withColumn("choice", F.explode(F.lit(choices)))
+        notices = notices.select("license", "usage", worded)
+    return notices.union(_as_catalog(spark, texts))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,10 +144,14 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _texts(spdx_id: str, names: list[str]) -> list[str]:
-    notices = [" ".join(parts) for parts in product(*_NOTICE_PARTS)]
-    texts = [notice.format(name) for notice in notices for name in (spdx_id, *names)]
-    texts.append(f"SPDX-License-Identifier: {spdx_id}")
+def _as_catalog(spark: SparkSession, rows: list[list[str]]) -> DataFrame:
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(rows)).alias("row"))
+    return listed.selectExpr("row[0] AS license", "row[1] AS usage", "row[2] AS text")
+
+
+def _fixed_texts(spdx_id: str) -> list[str]:
+    """A licence's tag and, under each usual heading, its wording."""
+    texts = [f"SPDX-License-Identifier: {spdx_id}"]
     if spdx_id in WORDINGS:
         title = f"{spdx_id} License"
         titles = ("", title, f"The {title}", f"The {title} ({spdx_id})")

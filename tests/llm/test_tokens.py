@@ -85,6 +85,8 @@ def test_broken_utf8_and_repeated_rows_are_counted(spark, vocabulary, sentencepi
     assert values(with_token_counts(docs, vocabulary), "n_tokens") == [expected] * 2
 
 
-def test_empty_tables(spark, vocabulary):
-    encoded = encode(with_token_counts(documents(spark, []), vocabulary), vocabulary)
-    assert decode(encoded, vocabulary).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_a_table_without_any_text(spark, vocabulary, texts):
+    encoded = encode(with_token_counts(documents(spark, texts), vocabulary), vocabulary)
+    found = values(decode(encoded, vocabulary), "n_tokens", "token_ids", "decoded_text")
+    assert found == [(0, [], "")] * len(texts)
