@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,5 +33,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Every step runs to its end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

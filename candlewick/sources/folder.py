@@ -53,12 +53,18 @@ class Folder:
         if self.holds(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(f"another writer has already added {self.path}/{new_name}")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a fresh subfolder that is removed when the Spark application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return f"{self.path.rstrip('/')}/{name}"
-
     def _entry(self, name: str):
         return self._hadoop_path(self._here, name)
+
+
+class TemporaryFolder(Folder):
+    """A freshly made subfolder that is removed when the Spark application ends, or earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/candlewick-{uuid4().hex}")
+        self._fs.mkdirs(self._here)
+        self._fs.deleteOnExit(self._here)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._here, True)

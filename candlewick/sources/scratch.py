@@ -1,17 +1,37 @@
 """Intermediate results in shared storage, where they outlive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.sources.folder import Folder
+from candlewick.sources.folder import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_folders")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).new_temporary_child("candlewick")
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _SHORT_LIVED.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """The scratch folders made inside this context last only until it ends."""
+    made: list[TemporaryFolder] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from candlewick.sources.folder import Folder
+from candlewick.sources.scratch import short_lived_scratch
 from candlewick.sources.warehouse import Warehouse
 
 
@@ -21,7 +22,8 @@ def drain(
     def apply_with_id(rows: DataFrame, number: int) -> None:
         # A new checkpoint counts from zero again, so the number alone isn't enough.
         stream_id = checkpoint.read_note("metadata")["id"]
-        apply(rows, f"{stream_id[:8]}-{number}")
+        with short_lived_scratch():
+            apply(rows, f"{stream_id[:8]}-{number}")
 
     query = (
         stream.writeStream.foreachBatch(apply_with_id)

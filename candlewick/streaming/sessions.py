@@ -5,8 +5,6 @@ adds only the new ones to its totals. As adding isn't repeatable, every change t
 the id of its increment, and after a restart a table that already has it is passed over.
 """
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +56,14 @@ def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: Dat
     """Keep the events and sessions per hour and channel current. ``channels`` is a fixed table."""
     traffic = warehouse.table(tables.HOURLY_TRAFFIC).create_if_absent()
     seen_events, seen_hours = map(warehouse.table, (tables.TRAFFIC_EVENTS, tables.TRAFFIC_HOURS))
-
-    @cache
-    def owners() -> DataFrame:
-        return materialize(session_owners(channels).drop("userid"))
+    owners = materialize(session_owners(channels).drop("userid"))
 
     def add(rows: DataFrame, increment: str) -> None:
         if traffic.increment() != increment:
             new_events = _first_sightings(seen_events, rows.where("ts IS NOT NULL"), increment)
             by_hour = new_events.withColumn("ts", hour_start(F.col("ts")))
             added = _hourly_counts(by_hour, _first_sightings(seen_hours, by_hour, increment))
-            owned = materialize(_sum_counts(added.join(owners(), "sessionid")))
+            owned = materialize(_sum_counts(added.join(owners, "sessionid")))
             days = traffic.partitions_of(owned)
             traffic.rewrite(lambda stored: _sum_counts(stored.unionByName(owned)), days, increment)
 

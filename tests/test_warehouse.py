@@ -7,8 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.runtime import side_by_side
 from candlewick.schemas import INT, TEXT, schema
-from candlewick.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from candlewick.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+)
 from candlewick.sources.warehouse import TableSpec, Warehouse
 from tests.rows import frame, values
 
@@ -139,6 +145,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_only_the_scratch_made_in_a_short_lived_context_goes_with_it(spark):
+    before = scratch_folder(spark)
+    with short_lived_scratch():
+        inside = [scratch_folder(spark), *side_by_side(spark, lambda: scratch_folder(spark))]
+    folders = [before, *inside, scratch_folder(spark)]
+    assert [Path(folder).exists() for folder in folders] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
