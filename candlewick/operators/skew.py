@@ -99,8 +99,13 @@ def split_hot(df: DataFrame, keys: Sequence[str], like: DataFrame | None = None)
     If ``df`` is costly to compute, ``like`` is a table with much the same keys to sample instead.
     """
     sampled = (df if like is None else like).select(*keys)
-    hot_groups = _find_hot_groups(sampled, hot_group_rows(df.sparkSession))
-    return Split(keys, *hot_groups.divide(df), hot_groups) if hot_groups else Split(keys, df)
+    return _split(df, keys, _find_hot_groups(sampled, hot_group_rows(df.sparkSession)))
+
+
+def split_counted(df: DataFrame, keys: Sequence[str], sizes: DataFrame) -> Split:
+    """Like :func:`split_hot` without a sample, as ``sizes`` already has every key's ``n_rows``."""
+    sizes = sizes.select(*keys, F.col("n_rows").alias("_size"))
+    return _split(df, keys, _largest_groups(sizes, hot_group_rows(df.sparkSession)))
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -156,6 +161,10 @@ def broadcast_join(df: DataFrame, bounded: DataFrame, keys: Sequence[str], how:
     return df.join(renamed, same_key, how).drop(*twins.values())
 
 
+def _split(df: DataFrame, keys: Sequence[str], hot_groups: HotGroups | None) -> Split:
+    return Split(keys, *hot_groups.divide(df), hot_groups) if hot_groups else Split(keys, df)
+
+
 def _join_shares(left: DataFrame, right: DataFrame, keys: list[str], share_rows: int) -> DataFrame:
     tasks = _shuffle_partitions(left.sparkSession)
 
@@ -185,22 +194,20 @@ def _find_hot_groups(keys: DataFrame, limit: int) -> HotGroups | None:
 
     This runs one job, which reads the key columns and shuffles a small sample of them.
     """
-    spark, fraction = keys.sparkSession, min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
-    # A second draw could differ, so the list is fixed here for both routes to go by.
-    largest = (
-        keys.sample(fraction, seed=0)
-        .groupBy(keys.columns)
-        .agg(F.count("*").alias("_sampled"))
-        .where(F.col("_sampled") > limit * fraction)
-        .orderBy(F.desc("_sampled"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    if not largest.num_rows:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
+    sampled = keys.sample(fraction, seed=0).groupBy(keys.columns)
+    return _largest_groups(sampled.agg((F.count("*") / fraction).alias("_size")), limit)
+
+
+def _largest_groups(sizes: DataFrame, limit: int) -> HotGroups | None:
+    # A second sample could differ, so the list is fixed here for both routes to go by.
+    largest = sizes.where(F.col("_size") > limit).orderBy(F.desc("_size")).limit(MAX_HOT_KEYS)
+    spark, listed = sizes.sparkSession, largest.toArrow()
+    if not listed.num_rows:
         return None
-    hot_rows = sum(largest["_sampled"].to_pylist()) / fraction
+    hot_rows = sum(listed["_size"].to_pylist())
     return HotGroups(
-        keys=spark.createDataFrame(largest.drop_columns("_sampled"), keys.schema),
+        keys=spark.createDataFrame(listed.drop_columns("_size"), sizes.drop("_size").schema),
         tasks=min(ceil(hot_rows / piece_rows(spark)), _shuffle_partitions(spark)),
     )
 

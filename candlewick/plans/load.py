@@ -125,8 +125,7 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery, overrule: bool = Tru
     The ledger comes last, so it never calls a file loaded before it is.
     """
     raw, set_aside = map(warehouse.table, (tables.RAW_PRICES, tables.REJECTED_FILES))
-    ledger = materialize(delivery.ledger())
-    rejected = ledger.where("status = 'rejected'").select("file_id")
+    rejected = materialize(delivery.lines.where(has_null(BAR_KEY)).select("file_id").distinct())
     sound_lines = lookup_join(delivery.lines, rejected, ["file_id"], "left_anti")
     n_rejected, *_ = side_by_side(
         warehouse.spark,
@@ -134,7 +133,7 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery, overrule: bool = Tru
         lambda: merge_bars(raw, sound_lines, file_rank(), overrule),
         lambda: set_aside.upsert(delivery.files.join(rejected, "file_id"), ["file_id"]),
     )
-    warehouse.table(tables.FILE_LEDGER).upsert(ledger, ["file_id"])
+    warehouse.table(tables.FILE_LEDGER).upsert(delivery.ledger(), ["file_id"])
     if n_rejected:
         log.warning("%d files have lines without a key; see %s", n_rejected, set_aside.spec.name)
 

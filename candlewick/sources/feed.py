@@ -11,11 +11,12 @@ from candlewick.functions.parsing import parse_date, parse_measure
 from candlewick.functions.text import header_name, is_blank, position_of, ticker_symbol
 from candlewick.functions.times import LOOKBACK_DAYS, in_lookback
 from candlewick.operators.quality import has_null
-from candlewick.operators.skew import lookup_join
+from candlewick.operators.skew import lookup_join, split_counted
 from candlewick.schemas import BAR, MEASURES
 
 REQUIRED_MEASURES = ("open", "high", "low", "close")
 POSITIONS = {measure: f"{measure}_at" for measure in MEASURES}
+_BY_ID = ["download_id"]
 
 
 def download_layouts(downloads: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def triage_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
 def skipped_lines(triaged: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of unusable downloads, each with its download's run date and status."""
     skipped = triaged.where("status <> 'ok'").select("download_id", "run_date", "status")
-    return _with_download(lines, skipped)
+    return split_counted(lines, _BY_ID, triaged).lookup(skipped, "inner").rows()
 
 
 def usable_lines(
@@ -82,7 +83,9 @@ def usable_lines(
     cells = {measure: _cell(measure) for measure in MEASURES}
     cells["volume"] = F.when(F.isnull(POSITIONS["volume"]), "0").otherwise(cells["volume"])
     return (
-        _with_download(lines, usable)
+        split_counted(lines, _BY_ID, triaged)
+        .lookup(usable, "inner")
+        .rows()
         .withColumn("price_date", _line_date())
         .where(in_lookback(F.col("price_date"), F.col("run_date"), lookback_days))
         .withColumns({**cells, "ingested_at": F.col("fetched_at")})
@@ -112,7 +115,7 @@ def value_report(downloads: DataFrame, lines: DataFrame) -> DataFrame:
         )
 
     return (
-        _with_download(lines, download_layouts(downloads))
+        lookup_join(lines, download_layouts(downloads), _BY_ID, "inner")
         .groupBy("symbol")
         .agg(F.array(*map(tally, MEASURES)).alias("tallies"))
         .select("symbol", F.inline("tallies"))
@@ -125,7 +128,3 @@ def _line_date() -> Column:
 
 def _cell(measure: str) -> Column:
     return F.try_element_at("cells", POSITIONS[measure])
-
-
-def _with_download(lines: DataFrame, downloads: DataFrame) -> DataFrame:
-    return lookup_join(lines, downloads, ["download_id"], "inner")
