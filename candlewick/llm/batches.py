@@ -6,14 +6,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
+
 # Working arrays take some tens of bytes per byte of text, so a batch is taken in parts this large.
 PART_BYTES = 2**20
 
 _LOW_64_BITS = 2**64 - 1
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Set the session's size of Arrow batches, unless it has been chosen already.
+
+    Spark's own 64 MB of text are held several times over outside the heap, by the executor and by
+    its Python worker, and their allocators keep much of that memory afterwards.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def parts_of(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of whole texts, none longer than ``PART_BYTES`` and one more text."""
     sizes = pc.binary_length(texts).to_numpy()

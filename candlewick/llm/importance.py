@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import ngram_hashes, parts_of, token_hashes
+from candlewick.llm.batches import keep_batches_small, ngram_hashes, parts_of, token_hashes
 from candlewick.llm.columns import WHITE_SPACE, uniform_draw, whole_text
 from candlewick.llm.joins import attach
 from candlewick.sources.scratch import materialize
@@ -77,6 +77,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame) -> np.ndarray:
 
     If either has no tokens, all ratios are 1.
     """
+    keep_batches_small(raw.sparkSession)
     wanted, found = _bucket_counts(target), _bucket_counts(raw)
     if not found.any():
         return np.zeros(_BUCKETS)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from candlewick.llm.batches import keep_batches_small
 from candlewick.llm.columns import uniform_draw, whole_text
 from candlewick.llm.joins import attach
 from candlewick.llm.shingles import BAND_MASK, Similarity, aligned_bitmaps, bitmap, overlap
@@ -88,6 +89,7 @@ class _Tiles:
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity, block_rows: int) -> "_Tiles":
+        keep_batches_small(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         classed = _with_classes(materialize(_signatures(texts, similarity)))
         seats = materialize(_seats(classed.where("doc_id = class_id")))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import parts_of, scramble
+from candlewick.llm.batches import keep_batches_small, parts_of, scramble
 from candlewick.llm.columns import whole_text
 from candlewick.llm.pieces import Vocabulary
 
@@ -46,6 +46,7 @@ def encode(
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability")
+    keep_batches_small(docs.sparkSession)
     encoder = _Encoder(vocabulary, dropout)
 
     @F.arrow_udf("array<int>")
@@ -63,6 +64,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty list gives the empty text. Begin and end marks spell nothing. A null or unknown
     id, or bytes that are no UTF-8, give the replacement character U+FFFD.
     """
+    keep_batches_small(encoded.sparkSession)
     spellings = ["�".encode()] * (vocabulary.size + 1)
     for piece, id_ in vocabulary.ids.items():
         spellings[id_] = piece.encode()

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import keep_batches_small
 from candlewick.llm.columns import uniform_draw, whole_text
 
 # In the order in which spans with one start are listed.
@@ -120,6 +121,7 @@ def with_secrets(
     0, the end excluded. Every row is scanned whole and by itself, repeated or not. Null and empty
     texts have no spans, and an empty table stays empty. Other columns pass through.
     """
+    keep_batches_small(docs.sparkSession)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, log_ratio: double>>")
     def scan(texts: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import keep_batches_small
 from candlewick.llm.columns import whole_text
 from candlewick.llm.pieces import MERGE_UNIT, SPACE_MARK, Vocabulary
 
@@ -23,6 +24,7 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every row is counted whole and by itself, repeated or not, and nothing is shuffled. Null and
     empty texts have no tokens, and an empty table stays empty. Other columns pass through.
     """
+    keep_batches_small(docs.sparkSession)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
