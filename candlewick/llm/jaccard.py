@@ -34,6 +34,7 @@ _MAX_COMMON_SHINGLES = 200_000
 _COMMON_TABLE_MASK = 2**24 - 1
 
 _TILE = ["band", "tile"]
+_CELL = [*_TILE, "low", "high"]
 
 
 def similar_pairs(
@@ -263,7 +264,8 @@ def _screen(cells: DataFrame, similarity: Similarity, nearest_only: bool) -> Dat
         pairs = np.hstack(pairs)
         return pa.table({"left_id": pairs.min(axis=0), "right_id": pairs.max(axis=0)})
 
-    by_cell = cells.groupBy(*_TILE, "low", "high")
+    # The join by tile would satisfy the grouping, and leave all cells of a tile to one task.
+    by_cell = cells.repartition(*_CELL).groupBy(_CELL)
     return by_cell.applyInArrow(screen_cell, "left_id long, right_id long").distinct()
 
 
@@ -280,8 +282,10 @@ def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         needed = attach(named, candidates.select(key).distinct(), [key], "left_semi", n_candidates)
         pairs = pairs.join(needed, key)
     n_shared, size_sum = F.col("n_shared"), F.col("left_size") + F.col("right_size")
+    # The mark keeps the optimizer from intersecting once for the filter and again for the result.
+    count_once = count_shared.asNondeterministic()
     return (
-        pairs.withColumn("n_shared", count_shared.asNondeterministic()("left", "right"))
+        pairs.withColumn("n_shared", count_once("left", "right"))
         .where(similarity.is_reached(n_shared, size_sum))
         .withColumn("jaccard", n_shared / (size_sum - n_shared))
         .select("left_id", "right_id", "n_shared", "jaccard")
