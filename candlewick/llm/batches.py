@@ -13,7 +13,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**21
 
 # Working arrays take some tens of bytes per byte of text, so a batch is taken in parts this large.
-PART_BYTES = 2**20
+PART_BYTES = 2**19
 
 _LOW_64_BITS = 2**64 - 1
 

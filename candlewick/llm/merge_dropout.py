@@ -21,7 +21,13 @@ from candlewick.llm.columns import whole_text
 from candlewick.llm.pieces import Vocabulary
 
 _NO_PIECE, _ABSORBED = -1, -2
-_NO_CANDIDATE = np.iinfo(np.int32).max
+
+# A candidate merge is one number: its rank, then the cell of its left symbol, then its piece. The
+# least is the one to pop.
+_FIELD_BITS = 20
+_FIELD_MASK = 2**_FIELD_BITS - 1
+_NO_CANDIDATE = np.iinfo(np.int64).max
+_CELLS_AT_ONCE = 2**16
 
 # Stretches with lengths between two of these are merged side by side. Longer ones get a heap each.
 _AGENDA_WIDTHS = (1, 4, 8, 16, 64)
@@ -89,11 +95,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _PairTable:
-    """A mapping from pairs of ids to ids that answers whole arrays at a time."""
+    """A mapping from pairs of ids to numbers that answers whole arrays at a time."""
 
-    def __init__(self, entries: dict[tuple[int, int], int]):
+    def __init__(self, entries: dict[tuple[int, int], int], default: int):
         self._pairs = pd.Index([(left << 32) + right for left, right in entries], np.int64)
-        self._values = np.array([*entries.values(), _NO_PIECE])
+        self._values = np.array([*entries.values(), default])
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._values[self._pairs.get_indexer((left << 32) + right)]
@@ -117,13 +123,14 @@ class _Encoder:
 
         # Two characters that no piece holds side by side are never merged, so the text falls apart
         # into stretches, mostly words, that each have an agenda of their own.
-        is_edge = np.append(True, self._neighbours(symbols[:-1], symbols[1:]) == _NO_PIECE)
+        is_edge = np.append(True, ~self._may_join(symbols[:-1], symbols[1:]))
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         starts, ends, lengths = edges[:-1], edges[1:], np.diff(edges)
         for shorter, width in pairwise(_AGENDA_WIDTHS):
-            fits = (shorter < lengths) & (lengths <= width)
-            self._merge_side_by_side(symbols, places, starts[fits], ends[fits], width)
+            fitting = np.flatnonzero((shorter < lengths) & (lengths <= width))
+            for some in np.array_split(fitting, len(fitting) * width // _CELLS_AT_ONCE + 1):
+                self._merge_side_by_side(symbols, places, starts[some], lengths[some])
         for long_one in np.flatnonzero(lengths > _WIDEST):
             stretch = slice(starts[long_one], ends[long_one])
             self._merge_by_heap(symbols[stretch], places[stretch], chars[stretch])
@@ -132,38 +139,38 @@ class _Encoder:
     def _is_skipped(self, place, piece):
         return scramble(place + (piece << 40)) >> 32 < self._skip_below
 
-    def _merge_side_by_side(self, symbols, places, starts, ends, width: int) -> None:
-        """Work through many agendas in step: each pops its best candidate, then its next best."""
-        agendas = np.full((width, len(starts)), _NO_CANDIDATE, np.int32)
-        following, preceding = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
-        proposed = np.empty_like(symbols)
-
-        def propose(stretch: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-            proposed[left] = piece = self._merged(symbols[left], symbols[right])
-            slot = left - starts[stretch]
-            is_valid = (piece != _NO_PIECE) & (right < ends[stretch])
-            priority = self._ranks[piece] * _WIDEST + slot
-            agendas[slot, stretch] = np.where(is_valid, priority, _NO_CANDIDATE)
-
-        for offset in range(int((ends - starts).max(initial=0)) - 1):
-            stretch = np.flatnonzero(ends - starts > offset + 1)
-            propose(stretch, starts[stretch] + offset, starts[stretch] + offset + 1)
-
-        while len(stretch := np.flatnonzero((best := agendas.min(axis=0)) != _NO_CANDIDATE)):
-            slot = best[stretch] & (_WIDEST - 1)
-            agendas[slot, stretch] = _NO_CANDIDATE
-            left = starts[stretch] + slot
-            goes_ahead = ~self._is_skipped(places[left], proposed[left].view(np.uint64))
-            stretch, left = stretch[goes_ahead], left[goes_ahead]
-
-            right, before, start = following[left], preceding[left], starts[stretch]
+    def _merge_side_by_side(self, symbols, places, starts, lengths) -> None:
+        """Work through many agendas in step: each pops its best candidate, then its next best.
+
+        Each stretch is a column of a grid, with an empty cell above and below it.
+        """
+        offsets = np.arange(-1, lengths.max(initial=0) + 1)[:, None]
+        filled = np.flatnonzero((offsets >= 0) & (offsets < lengths))
+        origins = (starts + offsets).ravel()
+        cells, cell_places = np.full(len(origins), _NO_PIECE), places.take(origins, mode="clip")
+        cells[filled] = symbols[origins[filled]]
+        following = np.arange(len(cells)) + len(starts)
+        preceding = following - 2 * len(starts)
+        agendas = np.full(len(cells), _NO_CANDIDATE)
+        by_column = agendas.reshape(len(offsets), len(starts))
+
+        def propose(left: np.ndarray, right: np.ndarray) -> None:
+            agendas[left] = self._candidates(cells[left], cells[right]) | (left << _FIELD_BITS)
+
+        paired = filled[cells[following[filled]] != _NO_PIECE]
+        propose(paired, following[paired])
+        while len(popped := (best := by_column.min(axis=0))[best != _NO_CANDIDATE]):
+            piece, left = popped & _FIELD_MASK, (popped >> _FIELD_BITS) & _FIELD_MASK
+            agendas[left] = _NO_CANDIDATE
+            goes_ahead = np.flatnonzero(~self._is_skipped(cell_places[left], piece.view(np.uint64)))
+            piece, left = piece[goes_ahead], left[goes_ahead]
+
+            right = following[left]
             after = following[right]
-            symbols[left], symbols[right] = proposed[left], _ABSORBED
+            cells[left], cells[right], agendas[right] = piece, _ABSORBED, _NO_CANDIDATE
             following[left], preceding[after] = after, left
-            agendas[right - start, stretch] = _NO_CANDIDATE
-            propose(stretch, left, after)
-            inner = np.flatnonzero(left > start)
-            propose(stretch[inner], before[inner], left[inner])
+            propose(np.append(preceding[left], left), np.append(left, after))
+        symbols[origins[filled]] = cells[filled]
 
     def _merge_by_heap(self, symbols: np.ndarray, places: np.ndarray, chars: str) -> None:
         ids = self._vocabulary.ids
@@ -192,21 +199,16 @@ class _Encoder:
         return table
 
     @cached_property
-    def _ranks(self) -> np.ndarray:
-        ids, ranks = self._vocabulary.ids, self._vocabulary.ranks
-        table = np.zeros(self._vocabulary.size, np.int64)
-        table[[ids[piece] for piece in ranks]] = list(ranks.values())
-        return table
-
-    @cached_property
-    def _merged(self) -> _PairTable:
-        ids = self._vocabulary.ids
-        halves = ((piece[:at], piece[at:]) for piece in ids for at in range(1, len(piece)))
-        merges = ((a, b) for a, b in halves if a in ids and b in ids)
-        return _PairTable({(ids[a], ids[b]): ids[a + b] for a, b in merges})
+    def _candidates(self) -> _PairTable:
+        ids, entries = self._vocabulary.ids, {}
+        for piece, rank in self._vocabulary.ranks.items():
+            for left, right in ((piece[:at], piece[at:]) for at in range(1, len(piece))):
+                if left in ids and right in ids:
+                    entries[ids[left], ids[right]] = (rank << 2 * _FIELD_BITS) | ids[piece]
+        return _PairTable(entries, _NO_CANDIDATE)
 
     @cached_property
-    def _neighbours(self) -> _PairTable:
+    def _may_join(self) -> _PairTable:
         ids = self._vocabulary.ids
-        holders = {(ids[a], ids[b]): ids[piece] for piece in ids for a, b in pairwise(piece)}
-        return _PairTable(holders)
+        neighbours = {pair for piece in ids for pair in pairwise(piece)}
+        return _PairTable({(ids[left], ids[right]): True for left, right in neighbours}, False)
