@@ -1,4 +1,7 @@
-"""Licences to look for: tables of ``license`` (an SPDX id), ``usage`` and ``text``."""
+"""Licences to look for: tables of ``license`` (an SPDX id), ``usage`` and ``text``.
+
+A row may give the ``digest`` of its canonical text in place of the text.
+"""
 
 from itertools import product
 
@@ -30,10 +33,15 @@ _NAMES = {
         "AGPL-3.0": ["AGPLv3", "GNU Affero General Public License, version 3"],
         "CC-BY-SA-3.0": [f"{_COMMONS}-ShareAlike 3.0 Unported"],
         "CC-BY-SA-4.0": [f"{_COMMONS}-ShareAlike 4.0 International"],
+        "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+        "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+        "GPL-1.0": [],
         "GPL-2.0": ["GPLv2", f"{_GNU}, version 2", f"{_GNU} v2.0"],
         "GPL-3.0": ["GPLv3", f"{_GNU}, version 3", f"{_GNU} v3.0"],
+        "LGPL-2.0": [],
         "LGPL-2.1": ["LGPLv2.1", "GNU Lesser General Public License, version 2.1"],
         "LGPL-3.0": ["LGPLv3", "GNU Lesser General Public License, version 3"],
+        "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, version 1.1"],
         "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
     },
     "restricted": {
@@ -52,9 +60,66 @@ _NOTICE_PARTS = (
     ["{}", *(f"This {thing} is {{}}" for thing in ("code", "file", "project", "software", "work"))],
 )
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
 _RESERVATION = "All rights reserved."
 
-# The published wordings of the short licences. Long ones are read from files.
+# The granting sentences of the headers that licences prescribe for source files.
+_APACHE_GRANT = """under the Apache License, Version 2.0 (the "License"); you may not use this file
+except in compliance with the License."""
+_GNU_GRANT = """This {} is free software: you can redistribute it and/or modify it under the terms
+of the GNU {} Public License as published by the Free Software Foundation, either version {} of the
+License, or (at your option) any later version."""
+_MOZILLA_GRANT = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
+_HEADERS = {
+    "AGPL-3.0": [_GNU_GRANT.format("program", "Affero General", "3")],
+    "Apache-2.0": [
+        f"Licensed {_APACHE_GRANT}",
+        f"The ASF licenses this file to You {_APACHE_GRANT}",
+    ],
+    "GPL-2.0": [_GNU_GRANT.format("program", "General", "2")],
+    "GPL-3.0": [_GNU_GRANT.format("program", "General", "3")],
+    "LGPL-2.1": [_GNU_GRANT.format("library", "Lesser General", "2.1")],
+    "LGPL-3.0": [_GNU_GRANT.format(work, "Lesser General", "3") for work in ("library", "program")],
+    "MPL-2.0": [_MOZILLA_GRANT],
+}
+
+# What ``license_digests`` gives for the published texts of the long licences. Three digests
+# stand for the full text and for its terms alone, with and without their closing line.
+# They must be computed anew whenever the canonical form changes.
+_LONG_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "ad08a391c46c4057922b2b91f3861acb91729157eade99bfc0b7871bb9971652",
+        "904931d886e43dc64e25e6d9aa2f9c31b1eb9cb7122d2bd4e29e5e8b3f441376",
+        "7c4b6c1249e4654f097d360652e0948ac15696b5675a2f4767435a27a672d2cb",
+    ],
+    "CC0-1.0": ["9ceb56d5cb5eda7cb5f71cf4bf78d3466de981496b8ba0b7fe5d8852d5e96c0d"],
+    "GFDL-1.2": ["ae09820b118a5fa41bf91a0cb5504db8f42e96ee2229b0f764e964b525dca63d"],
+    "GFDL-1.3": ["7804fa04ee2f19064ee534ce0a3688d91c07f3cccc35da434a1cdeb738723e62"],
+    "GPL-1.0": ["b67004cee9758e54229f0007613579c9ff59739e99a99ad745bee9028b78ecdd"],
+    "GPL-2.0": [
+        "b3ec891c366b6bc30578ba53983739f61ae6f4f06238287b22f3ae953140bc07",
+        "e3d846e7e9da4fe2b55aa8dae512845907d629a9c8322e1d1ab4041337235bd4",
+        "7b6cfb139a63bbd1f98ca88b2c93118808f21447b82dc104524135c580670915",
+    ],
+    "GPL-3.0": [
+        "6a254905d236f3bbaf1366502bd052628b0cd131e4a044f7194c4cbd28d61815",
+        "c50be90109f7b2a6d0a8e01481587449d5291a566401dd6df9a648d879e8cda7",
+        "6dd16e486ba163aafba3821912b75eb70282d2ddd9df1a27f4aae582d67f5a87",
+    ],
+    "LGPL-2.0": ["b7bc019c1519eb23867c6aa687db39014b94e33b8f01cf0aabf3b977e895adeb"],
+    "LGPL-2.1": [
+        "ae0172a4e41032e5974a908d84e711a4320386c44daa6c5b37d3c56f6e0236b0",
+        "1d4ef54acce92cc4bee2d36125fda591c91dc0a0de36d5122a89b479565fa703",
+        "1a35278f5bcac81cb735a31cd7e0498f5fae4b180c7b850eee0b67be4e9ccb96",
+    ],
+    "LGPL-3.0": ["271881c4b1dec726383afcd8decc3c0edea3fabc7b3e67d74ac233903ea1eac0"],
+    "MPL-1.1": ["afb886344c1788e95637a11dbe14efc048332b3935f6d4d9049f46089ef05f64"],
+    "MPL-2.0": ["afd54c1bf349dbfe2f81c39750fd8574a7d1ed2085b79ced9ec156702e471bea"],
+}
+
+# The published wordings of the short licences.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -115,18 +180,21 @@ WORDINGS = {
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """The usual one-sentence notices of common licences, and the wordings of the short ones."""
-    names, texts = [], [["LicenseRef-All-Rights-Reserved", "restricted", _RESERVATION]]
+    """Common licences: their full texts, their file headers and the usual one-sentence notices."""
+    names, texts, digests = [], [[RESERVED, "restricted", _RESERVATION]], []
     for usage, licenses in _NAMES.items():
         for spdx_id, other_names in licenses.items():
             names += [[spdx_id, usage, name] for name in (spdx_id, *other_names)]
             texts += [[spdx_id, usage, text] for text in _fixed_texts(spdx_id)]
+            digests += [[spdx_id, usage, known] for known in _LONG_TEXT_DIGESTS.get(spdx_id, [])]
     notices = _as_catalog(spark, names)
     for choices in _NOTICE_PARTS:
         worded = F.replace("choice", F.lit("{}"), "text").alias("text")
         notices = notices.withColumn("choice", F.explode(F.lit(choices)))
         notices = notices.select("license", "usage", worded)
-    return notices.union(_as_catalog(spark, texts))
+    long_texts = _as_catalog(spark, digests).withColumnRenamed("text", "digest")
+    spelled_out = notices.union(_as_catalog(spark, texts))
+    return spelled_out.unionByName(long_texts, allowMissingColumns=True)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +218,11 @@ def _as_catalog(spark: SparkSession, rows: list[list[str]]) -> DataFrame:
 
 
 def _fixed_texts(spdx_id: str) -> list[str]:
-    """A licence's tag and, under each usual heading, its wording."""
-    texts = [f"SPDX-License-Identifier: {spdx_id}"]
+    """A licence's tags, its headers and, under each usual heading, its wording."""
+    is_gnu = spdx_id.startswith(("AGPL", "GFDL", "GPL", "LGPL"))
+    endings = ("", "-only", "-or-later") if is_gnu else ("",)
+    texts = [f"SPDX-License-Identifier: {spdx_id}{ending}" for ending in endings]
+    texts += _HEADERS.get(spdx_id, [])
     if spdx_id in WORDINGS:
         title = f"{spdx_id} License"
         titles = ("", title, f"The {title}", f"The {title} ({spdx_id})")

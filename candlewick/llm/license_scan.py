@@ -1,8 +1,9 @@
 """Recognising licences by the digests of canonical texts.
 
 Texts that the SPDX matching guidelines call equivalent get one canonical form: case, white space,
-punctuation, list markers, copyright lines and regional spellings make no difference. Any other
-change does, so "not licensed under ..." or a licence with an added clause is no match.
+punctuation, list markers, copyright lines, the holder's name and regional spellings make no
+difference. Any other change does, so "not licensed under ..." or a licence with an added clause is
+no match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.columns import whole_text
 from candlewick.llm.joins import attach
-from candlewick.llm.license_catalog import USAGES, built_in_catalog
+from candlewick.llm.license_catalog import RESERVED, USAGES, built_in_catalog
 from candlewick.sources.scratch import materialize
 
 # Equivalent spellings. Both sides are rewritten, so it does no harm that some rules reach too far.
@@ -37,6 +38,13 @@ _COPYRIGHT = r"(?:copyright *(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\) *\d{4}).*?(?=all
 _LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
 _LINE_OPENING = rf"(?md)^[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT}|{_LIST_MARKER})"
 
+# The phrases between which a licence names its holder, in up to 100 characters.
+_AROUND_HOLDER = (
+    ("neither the name of", "nor the names of"),
+    ("software is provided by", "as is"),
+    ("event shall", "be liable"),
+)
+
 # All but letters, digits, line breaks and the full stops that end sentences.
 _INSIGNIFICANT = r"[^\p{L}\p{N}\n.]+|\.(?=[\p{L}\p{N}])"
 
@@ -46,8 +54,10 @@ _PASSAGE_ENDS = ("\n\n", "\n", r"\.|\n\n", r"[.\n]")
 
 def license_digests(catalog: DataFrame) -> DataFrame:
     """``digest, license, usage`` per canonical text; if licences share one, the first by id."""
+    given = F.col("digest") if "digest" in catalog.columns else F.lit(None)
     texts = catalog.dropna(subset=["license"]).select(
-        _digest(_outline(whole_text())).alias("digest"), F.struct("license", "usage").alias("entry")
+        F.coalesce(given, _digest(_outline(whole_text()))).alias("digest"),
+        F.struct("license", "usage").alias("entry"),
     )
     known = texts.where(F.col("digest") != _digest(F.lit("")))
     return known.groupBy("digest").agg(F.min("entry").alias("entry")).select("digest", "entry.*")
@@ -59,6 +69,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     The entire text is looked up first. If it is a licence, ``is_license_text`` is true and that is
     its only one. Otherwise ``licenses`` lists, in order, those that one of its paragraphs, lines or
     sentences is in its entirety. ``usage`` is the most restrictive of theirs, or null without any.
+    "All rights reserved" counts only where no licence is found, as most copyright lines say it.
 
     Null and empty texts have no licence. Rows with one ``doc_id``, null included, give one row.
     Other columns are ignored, and an empty table gives no rows. Texts of any length are scanned
@@ -86,7 +97,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         )
     )
     is_license_text = F.size("whole") > 0
-    findings = F.when(is_license_text, F.col("whole")).otherwise(F.col("inside"))
+    granted = F.filter("inside", lambda found: found.license != RESERVED)
+    inside = F.when(F.size(granted) > 0, granted).otherwise(F.col("inside"))
+    findings = F.when(is_license_text, F.col("whole")).otherwise(inside)
     return per_document.select(
         "doc_id",
         F.sort_array(F.array_distinct(findings["license"])).alias("licenses"),
@@ -98,6 +111,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 def _outline(text: Column) -> Column:
     """The canonical text, but with the ends of its lines and sentences still marked."""
     text = F.regexp_replace(F.lower(text), _LINE_OPENING, "")
+    for before, after in _AROUND_HOLDER:
+        named = rf"(?s){before} .{{1,100}}?\b{after}\b".replace(" ", r"\W++")
+        text = F.regexp_replace(text, named, f"{before} the holder {after}")
     for variant, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return F.regexp_replace(text, _INSIGNIFICANT, "")

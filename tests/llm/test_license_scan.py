@@ -1,7 +1,11 @@
 """Canonical digests of licences and notices. The copyright holders here are made up."""
 
+from pathlib import Path
 from textwrap import fill, indent
 
+import pyspark
+import pytest
+
 from candlewick.llm.license_catalog import WORDINGS, read_catalog
 from candlewick.llm.license_scan import scan_licenses
 from tests.llm.corpus import documents
@@ -9,6 +13,7 @@ from tests.rows import values
 
 NOTHING = ([], None, False)
 RESERVED = "LicenseRef-All-Rights-Reserved"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def whole(spdx_id: str, usage: str = "permissive") -> tuple:
@@ -46,6 +51,50 @@ def test_equivalent_texts_match_and_altered_ones_do_not(any_spark):
     assert findings(any_spark, list(expected)) == list(expected.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {name: name for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    files |= {f"{name}.0": name for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    apache = (SYSTEM_LICENSES / "Apache-2.0").read_text()
+    expected = {
+        apache: whole("Apache-2.0"),
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Example"): whole("Apache-2.0"),
+        apache.split("APPENDIX")[0].upper(): whole("Apache-2.0"),
+        apache.split("END OF TERMS")[0]: whole("Apache-2.0"),
+        apache.split("APPENDIX")[0].replace("irrevocable", "revocable"): NOTHING,
+        (SYSTEM_LICENSES / "CC0-1.0").read_text(): whole("CC0-1.0"),
+    }
+    for spdx_id, name in files.items():
+        expected[(SYSTEM_LICENSES / name).read_text()] = whole(spdx_id, "copyleft")
+    assert findings(spark, list(expected)) == list(expected.values())
+
+
+def test_the_headers_of_source_files(spark):
+    header = """Copyright (C) 2020 Example. All rights reserved.
+
+    This program is free software; you can redistribute it and/or modify it under the terms of the
+    GNU General Public License as published by the Free Software Foundation; either version 2 of
+    the License, or (at your option) any later version."""
+    expected = {
+        Path(pyspark.__file__).read_text(): inside("Apache-2.0"),
+        f"{indent(header, '// ')}\nint x;": inside("GPL-2.0", usage="copyleft"),
+        "// SPDX-License-Identifier: GPL-3.0-or-later\nint x;": inside("GPL-3.0", usage="copyleft"),
+        "© 2020 Example. All rights reserved.\nLicensed under the MIT License.": inside("MIT"),
+    }
+    assert findings(spark, list(expected)) == list(expected.values())
+
+
+def test_a_licence_may_name_its_holder(spark):
+    named = (
+        WORDINGS["BSD-3-Clause"]
+        .replace("name of the copyright holder", "name\nof Example, Inc.")
+        .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "ADA EXAMPLE")
+        .replace("THE COPYRIGHT HOLDER OR", "THE EXAMPLE\nPROJECT OR ITS")
+    )
+    text = f"Copyright (c) 2020 Example, Inc.\nAll rights reserved.\n\n{named}"
+    assert findings(spark, [text]) == [whole("BSD-3-Clause")]
+
+
 def test_a_catalog_of_files(spark, tmp_path):
     (tmp_path / "Example-1.0.txt").write_text("Do as you like,\nbut keep this licence.")
     (tmp_path / "MPL-2.0").write_text("A stand-in for a long text.")
