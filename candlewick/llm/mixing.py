@@ -85,8 +85,11 @@ def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _source_key() -> Column:
-    """The source in a form that is never null, so that plain joins match it."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key")
+    """A digest of the source that is never null, so that plain joins match it.
+
+    However long the names are, a bound on the rows of a broadcast then bounds its bytes.
+    """
+    return F.coalesce(F.sha2(F.col("source").cast("string"), 256), F.lit("")).alias("source_key")
 
 
 def _copies(seed: Column) -> Column:
