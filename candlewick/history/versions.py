@@ -49,7 +49,8 @@ def take_snapshot(history: DataFrame, raw: DataFrame, generation: int) -> DataFr
     """
     scd_id = F.coalesce(F.when(F.col("change_type") == "insert", version_id(generation)), "scd_id")
     reviewed = _review(history.where(IS_OPEN), raw).withColumn("scd_id", scd_id)
-    return reviewed.select(VERSION.names).unionByName(history.where(IS_CLOSED))
+    # Closed versions fan out over many months, so their tasks write longest and should start first.
+    return history.where(IS_CLOSED).select(VERSION.names).union(reviewed.select(VERSION.names))
 
 
 def apply_edits(history: DataFrame, edits: DataFrame, known: DataFrame | None = None) -> DataFrame:
