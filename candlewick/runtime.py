@@ -12,7 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A bar shrinks to a few bytes in a shuffle, yet its decimals are slow to work on. With Spark's
     # minimum of 1 MB, a day's load would be left to one core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A daily run compiles more than the default 100 classes, and would evict those it needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column costs several calls to the JVM each.
