@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.quality import duplicate_keys
 from candlewick.operators.skew import lookup_join
-from candlewick.sources.scratch import materialize
+from candlewick.sources.scratch import RollingTable
 
 LINKS_PER_TASK = 1_000_000
 MIN_TASKS = 4
@@ -26,15 +26,17 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``edges`` has two bigint columns. Direction and repeats don't matter, and loops are ignored.
     """
     ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = materialize(links.where("parent < node").distinct())
+    graph = RollingTable(edges.select(F.greatest(*ends), F.least(*ends)).toDF("node", "parent"))
+    links = graph.advance(lambda rows: rows.where("parent < node").distinct())
     tasks = max(links.count() // links_per_task + 1, MIN_TASKS)
 
     # At first a hub may be the node of any number of links. After a contraction it is the node of
     # at most one per task, so partitioning by node is even from then on.
-    links = materialize(_contract(links.repartition(tasks, "node", "parent")))
+    links = graph.advance(lambda rows: _contract(rows.repartition(tasks, "node", "parent")))
     while not _are_stars(links):
-        links = materialize(_contract(_skip_a_generation(links).repartition(tasks, "node")))
+        links = graph.advance(
+            lambda rows: _contract(_skip_a_generation(rows).repartition(tasks, "node"))
+        )
 
     centres = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.union(centres).withColumnRenamed("parent", "component")

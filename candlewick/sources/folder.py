@@ -68,3 +68,4 @@ class TemporaryFolder(Folder):
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._here, True)
+        self._fs.cancelDeleteOnExit(self._here)

@@ -1,7 +1,7 @@
 """Intermediate results in shared storage, where they outlive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,9 +16,7 @@ _SHORT_LIVED: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_folder
 
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = TemporaryFolder(spark, _shared_root(spark))
-    _SHORT_LIVED.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -36,7 +34,43 @@ def short_lived_scratch() -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into scratch Parquet files and continue from those."""
-    path = f"{scratch_folder(df.sparkSession)}/rows"
+    return _store(df, _new_folder(df.sparkSession))
+
+
+def materialize_step(step: Callable[[DataFrame], DataFrame], df: DataFrame) -> DataFrame:
+    """Store what ``step`` makes of ``df``, and free the scratch tables that it made on the way."""
+    return RollingTable(df).advance(step)
+
+
+class RollingTable:
+    """Rows that each pass of a loop replaces. Only their latest state takes up room."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store and return what ``step`` makes of the rows. If that fails, they stay as they are.
+
+        The state that the pass before has stored is freed, as are the scratch tables of ``step``.
+        """
+        folder = _new_folder(self.rows.sparkSession)
+        with short_lived_scratch():
+            self.rows = _store(step(self.rows), folder)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return self.rows
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _SHORT_LIVED.get([]).append(folder)
+    return folder
+
+
+def _store(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

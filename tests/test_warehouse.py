@@ -11,6 +11,7 @@ from candlewick.runtime import side_by_side
 from candlewick.schemas import INT, TEXT, schema
 from candlewick.sources.scratch import (
     CHECKPOINT_SETTING,
+    RollingTable,
     materialize,
     scratch_folder,
     short_lived_scratch,
@@ -153,6 +154,23 @@ def test_only_the_scratch_made_in_a_short_lived_context_goes_with_it(spark):
     assert [Path(folder).exists() for folder in folders] == [True, False, False, True]
 
 
+def test_a_rolling_table_keeps_only_its_source_and_its_latest_state(spark):
+    source, on_the_way = materialize(spark.range(3)), []
+
+    def double(rows):
+        on_the_way.append(materialize(rows))
+        return on_the_way[-1].selectExpr("2 * id AS id")
+
+    table = RollingTable(source)
+    first, second = table.advance(double), table.advance(double)
+    with pytest.raises(Exception, match="broken pass"):
+        table.advance(lambda rows: double(rows).selectExpr("bigint(raise_error('broken pass'))"))
+
+    files = (rows.inputFiles()[0] for rows in (source, second, first, *on_the_way))
+    assert [Path(urlparse(file).path).exists() for file in files] == [True] * 2 + [False] * 4
+    assert values(table.rows, "id") == [0, 4, 8]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
