@@ -22,11 +22,12 @@ from candlewick.sources.scratch import materialize
 
 BLOCK_ROWS = 16_384
 
+# Up to this, the difference of any two scores fits a bigint.
+MAX_SCORE = 2**61 - 1
+
 _BIN_BITS = 10
 _SCORES_AT_ONCE = 2**21
-
-# Below this, the difference of any two scores fits a bigint.
-_MAX_SQUARED_NORM = 2.0**60
+_EXACT_IN_DOUBLES = 2**52
 _NO_SCORE = -(2**62)
 
 # From some queries' scores and lower bounds: rows, their columns or bins, and a value for each.
@@ -34,7 +35,10 @@ Reduction = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null if one of them is null or not finite."""
+    """``floor(scale * x)`` for each component; null if one of them is null or not finite.
+
+    A result beyond the range of a bigint is the nearest bigint.
+    """
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -47,19 +51,18 @@ def top_k(
     Both tables have ``vec_id`` and an integer array ``vector``. A query is not matched with its own
     id. Ranks count from 1, and ties go to the smaller ``vec_id``.
 
-    A row takes no part if its id, its vector or a component is null, or if its length exceeds 2^30,
-    where scores might not fit a bigint. Shorter vectors count as padded with zeros. Of rows with
-    one id, the greatest vector counts, once. Other columns are ignored, and if either table is
-    empty there are no rows.
+    A row takes no part if its id, its vector or a component is null. Components may have any size,
+    and a score beyond ``MAX_SCORE`` either way counts as that. Shorter vectors count as padded with
+    zeros. Of rows with one id, the greatest vector counts, once. Other columns are ignored, and if
+    either table is empty there are no rows.
     """
     queries, candidates = _Vectors.of(queries), _Vectors.of(candidates)
     tasks = min(queries.rows.sparkSession.sparkContext.defaultParallelism, candidates.count)
-    bound = ceil(sqrt(queries.max_squared_norm * candidates.max_squared_norm) * 1.001)
+    bound = min(ceil(queries.max_norm * candidates.max_norm * 1.001), MAX_SCORE)
     tiles = _Tiles(
         candidates.rows,
         query_blocks=max(ceil(queries.count / block_rows), 1),
         candidate_blocks=max(ceil(candidates.count / block_rows), tasks, 1),
-        number_type=np.float64 if bound < 2**53 else np.int64,
     )
 
     # Each query's kth score lies in the 2^open_bits values from its ``low`` on.
@@ -80,17 +83,16 @@ class _Vectors:
 
     rows: DataFrame
     count: int
-    max_squared_norm: float
+    max_norm: float
 
     @classmethod
     def of(cls, table: DataFrame) -> "_Vectors":
         squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
         typed = table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        one_each = typed.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-        measured = materialize(one_each.withColumn("squared_norm", squared_norm))
-        usable = measured.dropna().where(F.col("squared_norm") <= _MAX_SQUARED_NORM)
-        count, largest = usable.agg(F.count("*"), F.max("squared_norm")).first()
-        return cls(usable.drop("squared_norm"), count, largest or 0.0)
+        whole = F.when(F.forall("vector", lambda x: x.isNotNull()), F.col("vector"))
+        usable = materialize(typed.groupBy("vec_id").agg(F.max(whole).alias("vector"))).dropna()
+        count, largest = usable.agg(F.count("*"), F.max(squared_norm)).first()
+        return cls(usable, count, sqrt(largest or 0))
 
 
 @dataclass(frozen=True)
@@ -100,12 +102,10 @@ class _Tiles:
     candidates: DataFrame
     query_blocks: int
     candidate_blocks: int
-    number_type: type
 
     def reduce(self, queries: DataFrame, reduction: Reduction, key: str, value: str) -> DataFrame:
         """Score all tiles and return ``query_id``, ``key`` and ``value`` as ``reduction`` says."""
         blocks = {"query_block": self.query_blocks, "candidate_block": self.candidate_blocks}
-        number_type = self.number_type
 
         def dealt(rows: DataFrame, id_: str, own: str, other: str) -> GroupedData:
             placed = rows.withColumn(own, F.pmod(F.hash(id_), F.lit(blocks[own])))
@@ -114,7 +114,7 @@ class _Tiles:
 
         def reduce_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
             found = [np.empty((3, 0), np.int64)]
-            found += _reduced_scores(asked, offered.sort_by("vec_id"), reduction, number_type)
+            found += _reduced_scores(asked, offered.sort_by("vec_id"), reduction)
             return pa.table(list(np.hstack(found)), ["query_id", key, value])
 
         asking = queries.withColumnsRenamed({"vec_id": "query_id", "vector": "query"})
@@ -142,27 +142,48 @@ def _narrow(tiles: _Tiles, ranges: DataFrame, k: int, bin_bits: int) -> DataFram
 
 
 def _reduced_scores(
-    asked: pa.Table, offered: pa.Table, reduction: Reduction, number_type: type
+    asked: pa.Table, offered: pa.Table, reduction: Reduction
 ) -> Iterator[np.ndarray]:
     if not (asked.num_rows and offered.num_rows):
         return
-    queries = _matrix(asked["query"], number_type)
-    candidates = _matrix(offered["vector"], number_type)
+    queries, candidates = _matrix(asked["query"]), _matrix(offered["vector"])
     shared = min(queries.shape[1], candidates.shape[1])
+    score = _scorer(candidates[:, :shared])
     query_ids, lows = asked["query_id"].to_numpy(), asked["low"].to_numpy()
     ids = offered["vec_id"].to_numpy()
     step = ceil(_SCORES_AT_ONCE / (len(candidates) + 2**_BIN_BITS))
     for start in range(0, len(queries), step):
         some = slice(start, start + step)
-        scores = (queries[some, :shared] @ candidates[:, :shared].T).astype(np.int64)
+        scores = score(queries[some, :shared])
         scores[query_ids[some, None] == ids] = _NO_SCORE
         rows, keys, values = reduction(scores, lows[some, None], ids)
         yield np.stack([query_ids[some][rows], keys, values])
 
 
-def _matrix(vectors: pa.ChunkedArray, number_type: type) -> np.ndarray:
+def _scorer(candidates: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives some queries' exact scores with these candidates.
+
+    The product of two norms bounds every partial sum, so it tells where doubles are exact, where
+    bigints are needed, and which single pairs need Python's integers.
+    """
+    doubles, norms = candidates.astype(float), np.linalg.norm(candidates, axis=1)
+
+    def score(queries: np.ndarray) -> np.ndarray:
+        own_norms = np.linalg.norm(queries, axis=1)
+        if own_norms.max() * norms.max() < _EXACT_IN_DOUBLES:
+            return (queries.astype(float) @ doubles.T).astype(np.int64)
+        scores = queries @ candidates.T
+        for row, column in np.argwhere(np.outer(own_norms, norms) > MAX_SCORE / 2):
+            exact = queries[row].astype(object) @ candidates[column].astype(object)
+            scores[row, column] = min(max(exact, -MAX_SCORE), MAX_SCORE)
+        return scores
+
+    return score
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), number_type)
+    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 

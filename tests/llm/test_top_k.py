@@ -5,17 +5,21 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.llm.top_k import quantize, top_k
+from candlewick.llm.top_k import MAX_SCORE, quantize, top_k
 from tests.rows import frame, values
 
 VECTORS = "vec_id long, vector array<long>"
 
 
+def inner_product(one: list, other: list) -> int:
+    return min(max(sum(a * b for a, b in zip(one, other)), -MAX_SCORE), MAX_SCORE)
+
+
 def by_sorting(queries: list, candidates: list, k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
         others = ((id_, vector) for id_, vector in candidates if id_ != query_id)
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), id_) for id_, vector in others)
+        scored = sorted((-inner_product(query, vector), id_) for id_, vector in others)
         found += [(query_id, rank, id_, -score) for rank, (score, id_) in enumerate(scored[:k], 1)]
     return found
 
@@ -29,19 +33,30 @@ def test_matches_sorting_with_ties_and_huge_scores(spark, largest):
     assert values(found, *found.columns) == by_sorting(rows[::10], rows, 5)
 
 
+def test_vectors_of_any_size_take_part(spark):
+    random = Random(0)
+    rows = [(at, [random.randint(-300, 300) for _ in range(3)]) for at in range(40)]
+    # The terms of the last two overflow a bigint, yet they cancel out to a score of 35.
+    huge = [[2**40 + 1, 0, 1], [-(2**63), 2**63 - 1, 0], [2**50, 2**50, 5], [2**50, -(2**50), 7]]
+    rows += enumerate(huge, 40)
+    table = frame(spark, VECTORS, rows)
+    found = top_k(table, table, 42, block_rows=16)
+    assert values(found, *found.columns) == by_sorting(rows, rows, 42)
+
+
 def test_odd_rows_and_fewer_candidates_than_k(spark):
-    usable = [(1, [2, -3]), (2, [5]), (3, []), (4, [-1, 1, 7])]
-    odd = [usable[0], (None, [1, 1]), (5, None), (6, [1, None]), (7, [2**62, 1])]
+    usable = [(1, [2, -3]), (2, [5]), (3, []), (4, [-1, 1, 7]), (7, [2**62, 1])]
+    odd = [usable[0], (None, [1, 1]), (5, None), (6, [1, None]), (2, [9, None])]
     table = frame(spark, VECTORS, usable + odd).withColumns({"low": F.lit(""), "score": F.lit("")})
     found = top_k(table, table, 5)
     assert values(found, *found.columns) == by_sorting(usable, usable, 5)
 
 
 def test_quantizing_rounds_down_and_refuses_non_finite_components(spark):
-    vectors = [[0.5, -0.001], [float("nan")], [float("-inf")], [None], None]
+    vectors = [[0.5, -0.001, -3e38], [float("nan")], [float("-inf")], [None], None]
     table = frame(spark, "n int, v array<float>", list(enumerate(vectors)))
     found = values(table.withColumn("v", quantize(F.col("v"))), "n", "v")
-    assert [vector for _, vector in found] == [[128, -1], None, None, None, None]
+    assert [vector for _, vector in found] == [[128, -1, -(2**63)], None, None, None, None]
 
 
 def test_empty_tables(spark):
