@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, whatever furth
 Every stage takes texts whole, and turns an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from candlewick.llm.line_dedup import drop_repeated_lines
 from candlewick.llm.pieces import Vocabulary
 from candlewick.llm.queries import SOURCE_WEIGHTS, read_table
 from candlewick.llm.shingles import Similarity
-from candlewick.sources.scratch import materialize
+from candlewick.sources.scratch import RollingTable
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +76,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table of documents. Each reads what the one before it has stored."""
-    docs = read_table(spark, sf_dir)
+    """Apply all stages to the table of documents.
+
+    Each reads what the one before it has stored, and frees that once its own result is stored.
+    """
+    docs = RollingTable(read_table(spark, sf_dir))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        docs.advance(partial(stage, spark, sf_dir=sf_dir))
+    return docs.rows
