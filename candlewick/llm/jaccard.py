@@ -24,7 +24,7 @@ from candlewick.llm.shingles import BAND_MASK, Similarity, aligned_bitmaps, bitm
 from candlewick.operators.components import connected_components
 from candlewick.operators.quality import duplicate_keys
 from candlewick.operators.skew import split_hot
-from candlewick.sources.scratch import materialize
+from candlewick.sources.scratch import materialize, materialize_step
 
 BLOCK_ROWS = 1_000
 
@@ -58,10 +58,14 @@ def similar_groups(
     A text that is null or has no word has the empty set and no link. A row without an id has no
     link and no component. Rows with one id are one document, with the links of all their texts.
     """
-    tiles = _Tiles.of(docs, similarity, block_rows)
-    grouped = attach(tiles.members, tiles.components(), ["doc_id"], "left")
-    component_id = F.coalesce("component", "doc_id").alias("component_id")
-    return grouped.select("doc_id", "n_shingles", component_id)
+
+    def find_groups(rows: DataFrame) -> DataFrame:
+        tiles = _Tiles.of(rows, similarity, block_rows)
+        grouped = attach(tiles.members, materialize(tiles.components()), ["doc_id"], "left")
+        component_id = F.coalesce("component", "doc_id").alias("component_id")
+        return grouped.select("doc_id", "n_shingles", component_id)
+
+    return materialize_step(find_groups, docs)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -69,10 +73,13 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Of rows equal in id and text, one stays.
     """
-    components = _Tiles.of(docs, similarity, BLOCK_ROWS).components()
-    copies = components.where("doc_id != component").select("doc_id")
+
+    def find_copies(rows: DataFrame) -> DataFrame:
+        components = _Tiles.of(rows, similarity, BLOCK_ROWS).components()
+        return components.where("doc_id != component").select("doc_id")
+
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    kept = attach(rows, copies, ["doc_id"], "left_anti")
+    kept = attach(rows, materialize_step(find_copies, docs), ["doc_id"], "left_anti")
     if duplicate_keys(docs, ["doc_id"]).isEmpty():
         return kept.select("row.*")
     return kept.select("row.*").dropDuplicates(["doc_id", "text"])
@@ -101,7 +108,7 @@ class _Tiles:
         return cls(members, seats, sets, similarity, block_rows)
 
     def components(self) -> DataFrame:
-        """A stored table of ``doc_id, component`` for the documents that have a link or a copy.
+        """``doc_id, component`` for the documents that have a link or a copy.
 
         First each class is tried with its most promising neighbours only, which connects most near
         copies at linear cost. Then all pairs are tried that are not connected yet.
@@ -111,7 +118,7 @@ class _Tiles:
         connected = materialize(connected_components(first_links).toDF("doc_id", "component"))
         copies = self.members.select("doc_id", "class_id").where("doc_id != class_id")
         edges = connected.union(self.links(connected).select(*ends)).union(copies)
-        return materialize(connected_components(edges).toDF("doc_id", "component"))
+        return connected_components(edges).toDF("doc_id", "component")
 
     def links(self, connected: DataFrame | None = None, nearest_only: bool = False) -> DataFrame:
         """The similar pairs, but for those that ``connected`` puts into one component."""

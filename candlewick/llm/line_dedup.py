@@ -15,7 +15,7 @@ from candlewick.llm.suffix_array import ranked, sort_suffixes
 from candlewick.operators.ordered import ROW_NO, earlier_rows, in_order, rows_so_far
 from candlewick.operators.quality import duplicate_keys
 from candlewick.operators.skew import lookup_join, split_hot
-from candlewick.sources.scratch import materialize
+from candlewick.sources.scratch import materialize, materialize_step
 
 MIN_CHARS = 20
 
@@ -58,7 +58,7 @@ def _shorten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """Each ``row`` as a struct, beside its new ``text``, its ``cuts`` and ``is_emptied``."""
     if min(min_chars, min_lines) < 1:
         raise ValueError("a run has at least one line and one character")
-    cuts = materialize(_merge_runs(_later_copies(docs, min_chars, min_lines)))
+    cuts = materialize_step(lambda df: _merge_runs(_later_copies(df, min_chars, min_lines)), docs)
     listed = F.sort_array(F.collect_list(F.struct("line_no", "n_lines", "source_doc_id")))
     n_cut = F.sum("n_lines").alias("n_cut")
     per_document = cuts.groupBy(_DOCUMENT).agg(listed.alias("cuts"), n_cut)

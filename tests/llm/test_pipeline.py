@@ -1,8 +1,10 @@
 """The stages from documents to tokens, on planted cases."""
 
+from pathlib import Path
 from random import Random
 
 import corpus_pipeline
+from candlewick.sources.scratch import CHECKPOINT_SETTING
 from tests.llm.corpus import documents, prose
 from tests.rows import frame, values
 
@@ -41,8 +43,11 @@ def test_every_stage_takes_effect(spark, tmp_path, sentencepiece):
     assert len({tuple(ids) for _, ids in tokens if ids}) == sum(bool(ids) for _, ids in tokens)
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
+def test_an_empty_corpus_gives_no_tokens_and_only_the_result_stays_stored(spark, tmp_path):
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     frame(spark, columns, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(shared.iterdir()) ^ before) == 1
