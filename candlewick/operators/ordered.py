@@ -8,15 +8,21 @@ put the ranges back together.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import Split, broadcast_join, piece_rows
+from candlewick.operators.skew import Split, broadcast_join, hot_group_rows, piece_rows
 from candlewick.sources.scratch import materialize
 
 ROW_NO = "row_no"
 
+# Bounds the list of groups that a counted sort collects and broadcasts.
+_MAX_COUNTED_GROUPS = 50_000
+_ROWS_PER_SORT_TASK = 1_000_000
+
 Order = Sequence[Column | str]
 
 
@@ -40,6 +46,31 @@ def sort_evenly(df: DataFrame, order: Order, tasks: int | None = None) -> DataFr
     return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
+def sort_counted(df: DataFrame, groups: Sequence[str], within: Order) -> DataFrame:
+    """Sort across partitions by ``groups``, which are few, such as days, and then ``within`` them.
+
+    To find its ranges, :func:`sort_evenly` works out every column of every row a second time.
+    Counting the groups reads only their own columns. Where they turn out too many to list, or one
+    is too large for a task, that sort takes over.
+    """
+    spark, order = df.sparkSession, [*groups, *within]
+    counts = df.groupBy(*groups).agg(F.count("*").alias("_size"))
+    listed = counts.orderBy(*groups).limit(_MAX_COUNTED_GROUPS + 1).toArrow()
+    sizes, cores = listed["_size"].to_pylist(), spark.sparkContext.defaultParallelism
+    n_rows = sum(sizes)
+    too_large = max(hot_group_rows(spark), n_rows / cores)
+    if not 0 < len(sizes) <= _MAX_COUNTED_GROUPS or max(sizes) > too_large:
+        return sort_evenly(df, order)
+
+    waves = ceil(n_rows / (cores * _ROWS_PER_SORT_TASK))
+    tasks = min(cores * waves, ceil(n_rows / piece_rows(spark)))
+    places = [before * tasks // n_rows for before in accumulate(sizes[:-1], initial=0)]
+    ranges = spark.createDataFrame(listed.drop_columns("_size").append_column("_range", [places]))
+    placed = broadcast_join(df, ranges, groups, "left")
+    ranged = placed.repartitionById(tasks, F.zeroifnull("_range").cast("int"))
+    return ranged.drop("_range").sortWithinPartitions(*order)
+
+
 def in_order(split: Split, order: Order) -> "Series":
     """Order every group and add ``row_no``, from 1. Rows that tie are numbered in any order."""
     window = Window.partitionBy(*split.keys).orderBy(*order)

@@ -64,14 +64,16 @@ def load_handoff(
     run_date: date,
     today: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    unique_keys: bool = False,
 ) -> int:
     """Upsert a run's hand-off, if it has one. This needs no feed, so it can be retried by itself.
 
     Returns how many stored bars lie within the lookback from ``today``, by default the current day.
+    Knowing that the hand-off has ``unique_keys`` spares choosing among its lines.
     """
     raw = warehouse.table(tables.RAW_PRICES)
     handoff = read_handoff(warehouse.spark, handoff_folder(warehouse), run_date)
-    merge_bars(raw, handoff.bars, F.col(LOAD_RANK), extent=handoff.extent)
+    merge_bars(raw, handoff.bars, None if unique_keys else F.col(LOAD_RANK), extent=handoff.extent)
 
     since, n_recent = recent_row_count(raw.read(), today or utc_now().date(), lookback_days).first()
     log.info("run %s: %d stored bars are dated %s or later", run_date, n_recent, since)
@@ -83,7 +85,7 @@ def ingest(warehouse: Warehouse, feed: Feed, run_date: date) -> int:
     # Lines that would lose anyway needn't be typed, written and parsed.
     winners = greatest_per_key(_clean(warehouse, feed, run_date), BAR_KEY, FETCH_ORDER)
     write_handoff(as_bars(winners), handoff_folder(warehouse), run_date)
-    return load_handoff(warehouse, run_date, run_date, feed.lookback_days)
+    return load_handoff(warehouse, run_date, run_date, feed.lookback_days, unique_keys=True)
 
 
 def audit_downloads(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.returns import percent_change
+from candlewick.operators.means import moving_means, with_summands
 from candlewick.operators.ordered import Series, in_order
 from candlewick.operators.skew import lookup_join, split_hot
 from candlewick.schemas import BAR_KEY, FEATURES, MART, MEASURES
@@ -33,8 +34,7 @@ def moving_averages(df: DataFrame, series: WindowSpec, lengths: Mapping[str, int
     A mean of more than 26 whole digits, which only a corrupt close can cause, is null instead of
     failing the job. It affects no row whose frame lacks that close.
     """
-    frames = {name: series.rowsBetween(1 - length, 0) for name, length in lengths.items()}
-    return df.withColumns({name: F.try_avg("close").over(frame) for name, frame in frames.items()})
+    return moving_means(df, "close", series, lengths)
 
 
 def momentum(series: WindowSpec, rows: int = MOMENTUM_ROWS) -> Column:
@@ -76,6 +76,7 @@ def feature_series(closes: DataFrame, symbols: DataFrame | None = None) -> Serie
     split = split_hot(closes, ["symbol"])
     if symbols is not None:
         split = split.lookup(symbols, "left_semi")
+    split = split.map(lambda rows: with_summands(rows, "close"))
     series = in_order(split, [F.asc_nulls_last("price_date"), F.asc_nulls_last("close")])
     return series.sliding(_add_indicators, before=LEAD_IN_ROWS)
 
@@ -111,4 +112,6 @@ def newest_mart_rows(raw: DataFrame) -> DataFrame:
 
 
 def _add_indicators(rows: DataFrame, series: WindowSpec) -> DataFrame:
-    return moving_averages(rows, series, AVERAGES).withColumn("momentum_5d_pct", momentum(series))
+    moved = with_summands(rows, "close").withColumn("momentum_5d_pct", momentum(series))
+    averaged = moving_averages(moved, series, AVERAGES)
+    return averaged.select(*averaged.drop("momentum_5d_pct").columns, "momentum_5d_pct")

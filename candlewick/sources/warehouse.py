@@ -14,11 +14,11 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from candlewick.operators.columns import conform, empty_frame
 from candlewick.operators.merge import upsert
-from candlewick.operators.ordered import sort_evenly
+from candlewick.operators.ordered import sort_counted, sort_evenly
 from candlewick.sources.folder import Folder
 from candlewick.sources.scratch import scratch_folder
 from candlewick.sources.table_files import Partitions, TableFiles, Version
@@ -216,10 +216,16 @@ class Table:
         division = {_PARTITION: self.partition} if self.spec.partition_by else {}
         laid_out = conform(rows, self.spec.schema).withColumns(division)
         if self.spec.sort_by:
-            laid_out = sort_evenly(laid_out, [*division, *self.spec.sort_by])
+            laid_out = self._sorted(laid_out, [*division])
         laid_out.write.partitionBy(*division).parquet(f"{self._files.data}/{name}")
         return self._folders_of(name)
 
+    def _sorted(self, rows: DataFrame, division: list[str]) -> DataFrame:
+        first, *others = self.spec.sort_by
+        if isinstance(self.spec.schema[first].dataType, DateType):
+            return sort_counted(rows, [*division, first], others)
+        return sort_evenly(rows, [*division, first, *others])
+
     def _folders_of(self, write: str) -> dict[str, list[str]]:
         if not self.spec.partition_by:
             return {_WHOLE_TABLE: [write]}
