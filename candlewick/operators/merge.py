@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.skew import lookup_join
 
+PACKED = "_row"
+
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest by ``order``, nulls lowest.
@@ -19,8 +21,8 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     hot key to one row per task before the shuffle.
     """
     rest = [name for name in df.columns if name not in (*keys, *order)]
-    packed = df.select(*keys, F.struct(*order, *rest).alias("_row"))
-    return _unpack(packed.groupBy(*keys).agg(F.max("_row").alias("_row")), df.columns)
+    packed = df.select(*keys, F.struct(*order, *rest).alias(PACKED))
+    return unpack(packed.groupBy(*keys).agg(F.max(PACKED).alias(PACKED)), df.columns)
 
 
 def upsert(
@@ -29,6 +31,7 @@ def upsert(
     keys: Sequence[str],
     rank: str | None = None,
     overrule: bool = False,
+    keep_packed: bool = False,
 ) -> DataFrame:
     """``stored`` after merging in ``incoming``, which has no null key.
 
@@ -38,6 +41,8 @@ def upsert(
     Without ``rank``, ``incoming`` must hold each key once. With it, the row that is highest in that
     column wins. If ``stored`` has the column too, a stored row of higher rank isn't overwritten,
     which makes merges independent of their order, unless this one is to ``overrule`` the others.
+
+    If the result has further to travel, ``keep_packed`` leaves it to the caller to :func:`unpack`.
     """
     values = [name for name in stored.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
@@ -49,8 +54,10 @@ def upsert(
 
     packed = stored.select(*keys, F.struct(*values).alias("_old"))
     joined = lookup_join(packed, offers.select(*keys, "_new"), keys, "full")
-    return _unpack(joined.select(*keys, F.coalesce(new, old).alias("_row")), stored.columns)
+    merged = joined.select(*keys, F.coalesce(new, old).alias(PACKED))
+    return merged if keep_packed else unpack(merged, stored.columns)
 
 
-def _unpack(packed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return packed.select([name if name in packed.columns else f"_row.{name}" for name in columns])
+def unpack(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of rows that carry some or none of them in the struct ``PACKED``."""
+    return rows.select([name if name in rows.columns else f"{PACKED}.{name}" for name in columns])

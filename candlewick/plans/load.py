@@ -55,7 +55,10 @@ def merge_bars(
 
     touched, ranked_by = list(map(str, extent.quarters)), None if rank is None else LOAD_RANK
     if touched:
-        raw.rewrite(lambda stored: upsert(stored, staged, BAR_KEY, ranked_by, overrule), touched)
+        raw.rewrite(
+            lambda stored: upsert(stored, staged, BAR_KEY, ranked_by, overrule, keep_packed=True),
+            touched,
+        )
     else:
         raw.create_if_absent()
     return touched

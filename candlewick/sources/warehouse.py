@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from candlewick.operators.columns import conform, empty_frame
-from candlewick.operators.merge import upsert
+from candlewick.operators.merge import PACKED, unpack, upsert
 from candlewick.operators.ordered import sort_counted, sort_evenly
 from candlewick.sources.folder import Folder
 from candlewick.sources.scratch import scratch_folder
@@ -161,6 +161,9 @@ class Table:
 
         Resulting rows that belong to another partition are added to it. While the table still
         rests on its seed, ``change`` gets every row, and must pass on those it isn't about.
+
+        Columns that have their types and play no part in the layout may come back ``PACKED``. They
+        stay so until they are in order.
         """
         version = self._files.current()
         folders = self._write(change(self._scan(version, partitions)))
@@ -214,9 +217,12 @@ class Table:
         """Write to a fresh folder, and return where each partition went."""
         name = uuid4().hex
         division = {_PARTITION: self.partition} if self.spec.partition_by else {}
-        laid_out = conform(rows, self.spec.schema).withColumns(division)
+        is_packed = PACKED in rows.columns
+        laid_out = (rows if is_packed else conform(rows, self.spec.schema)).withColumns(division)
         if self.spec.sort_by:
             laid_out = self._sorted(laid_out, [*division])
+        if is_packed:
+            laid_out = unpack(laid_out, [*self.spec.schema.names, *division])
         laid_out.write.partitionBy(*division).parquet(f"{self._files.data}/{name}")
         return self._folders_of(name)
 

@@ -3,10 +3,12 @@
 from candlewick.operators import ordered
 from candlewick.plans import models, tables
 from candlewick.plans.ingest import Feed, ingest
-from candlewick.schemas import BAR
+from candlewick.prices.mart import price_mart
+from candlewick.schemas import BAR, BAR_KEY
 from candlewick.sources.inputs import ticker_list
 from candlewick.sources.warehouse import Warehouse
-from tests.rows import bar, day, frame, hour, values
+from tests.compare import assert_same_rows
+from tests.rows import bar, batch_row, day, frame, hour, values
 from tests.writes import plans_written, rows_by_file
 
 BARS = [bar(symbol, on, on) for on in range(200, 0, -1) for symbol in "CAB"]
@@ -34,6 +36,20 @@ def test_the_mart_is_in_order_across_its_files_without_a_sample_of_its_rows(eith
     assert [row for rows in files for row in rows] == [(None, "A"), *dated]
 
 
+def test_a_refresh_unpacks_the_merged_bars_only_once_they_are_in_order(spark, warehouse):
+    raw, mart = warehouse.table(tables.RAW_PRICES), warehouse.table(tables.MART)
+    raw.replace(frame(spark, BAR, BARS))
+    mart.replace(price_mart(raw.read()))
+    revision = frame(spark, "price_batches", [batch_row(1, 201, "A", 100, 7)])
+    with plans_written() as plans:
+        models.load_and_refresh_mart(warehouse, revision)
+    (plan,) = (plan for plan in plans.values() if "rangepartitioning" in plan)
+    after_the_sort, before_the_sort = plan.split("rangepartitioning")
+    assert ".close AS" in after_the_sort and ".close AS" not in before_the_sort
+    assert all(rows == sorted(rows) for rows in rows_by_file(raw.read(), *BAR_KEY))
+    assert_same_rows(mart.read().collect(), price_mart(raw.read()).collect())
+
+
 def test_a_counted_sort_spreads_a_crowded_group(skewed_spark):
     rows = skewed_spark.range(1000).selectExpr("id div 990 AS day", "-id AS n")
     tasks = ordered.sort_counted(rows, ["day"], ["n"]).rdd.glom().collect()
