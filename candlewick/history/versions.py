@@ -42,13 +42,18 @@ def snapshot_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
     return changes.select("change_type", *BAR.names, "valid_from", "valid_to")
 
 
-def take_snapshot(history: DataFrame, raw: DataFrame, generation: int) -> DataFrame:
+def take_snapshot(
+    history: DataFrame, raw: DataFrame, generation: int, all_open: bool = False
+) -> DataFrame:
     """``history`` with superseded versions closed and the current raw bars added.
 
     A key that has vanished from ``raw`` stays open. For ``generation``, see :func:`version_id`.
+    Knowing that the versions in ``history`` are ``all_open`` spares a scan for closed ones.
     """
     scd_id = F.coalesce(F.when(F.col("change_type") == "insert", version_id(generation)), "scd_id")
     reviewed = _review(history.where(IS_OPEN), raw).withColumn("scd_id", scd_id)
+    if all_open:
+        return reviewed.select(VERSION.names)
     # Closed versions fan out over many months, so their tasks write longest and should start first.
     return history.where(IS_CLOSED).select(VERSION.names).union(reviewed.select(VERSION.names))
 

@@ -19,7 +19,11 @@ def snapshot(warehouse: Warehouse) -> None:
     raw = warehouse.table(tables.RAW_PRICES).read()
     # No version is ever removed, so the row count tells apart all snapshots that add one.
     generation = history.read().count()
-    history.rewrite(lambda stored: take_snapshot(stored, raw, generation), tables.OPEN_VERSIONS)
+    # An adopted history has no partitions until its first change, so its closed versions come too.
+    all_open = bool(history.partitions())
+    history.rewrite(
+        lambda stored: take_snapshot(stored, raw, generation, all_open), tables.OPEN_VERSIONS
+    )
 
 
 def edit_history(warehouse: Warehouse, edits: DataFrame) -> None:

@@ -48,7 +48,9 @@ def model_checks(warehouse: Warehouse) -> DataFrame:
         "features": warehouse.table(tables.FEATURES).read(),
         "mart": warehouse.table(tables.MART).read(),
     }
-    verdicts = {name: check_not_null(model, BAR_KEY) for name, model in models.items()}
+    # Only keyless rows can fail, and a table's scan skips the row groups that have none.
+    keyless = has_null(BAR_KEY)
+    verdicts = {name: check_not_null(rows.where(keyless), BAR_KEY) for name, rows in models.items()}
     return stack(verdicts, "model").drop("n_rows")
 
 
