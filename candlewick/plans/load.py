@@ -1,7 +1,8 @@
 """Loading bars into the raw price table."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
 from candlewick.prices.bars import Extent, load_rank, reachable_winners, reload_outcomes
 from candlewick.runtime import side_by_side
-from candlewick.schemas import BAR_KEY, LOAD_RANK, RANKED_BAR
+from candlewick.schemas import BAR_KEY, LOAD_RANK, QUARTER, RANKED_BAR
 from candlewick.sources.price_files import Delivery
 from candlewick.sources.scratch import materialize
 from candlewick.sources.warehouse import Table, Warehouse
@@ -23,6 +24,15 @@ from candlewick.sources.warehouse import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Outline:
+    """A run in brief: one key per symbol and quarter, and the extent of its rows with a key."""
+
+    keys: DataFrame
+    extent: Extent
+    has_keyless: bool
+
+
 def batch_rank() -> Column:
     """Of batch rows with one key, the last row of the last run wins."""
     return load_rank(F.col("run_date"), F.col("row_id"))
@@ -64,24 +74,49 @@ def merge_bars(
     return touched
 
 
-def load_batches(warehouse: Warehouse, batches: DataFrame, overrule: bool = True) -> list[str]:
+def load_batches(
+    warehouse: Warehouse, batches: DataFrame, overrule: bool = True, outline: Outline | None = None
+) -> list[str]:
     """Merge a backlog of runs into the raw table in one pass; the last load of a key wins.
 
     Rows without a key are set aside for inspection, each once however often it is delivered.
+    Knowing the rows' ``outline`` spares the passes that look for their quarters and missing keys.
     """
     raw, set_aside = map(warehouse.table, (tables.RAW_PRICES, tables.KEYLESS_BARS))
-    keyless = has_null(BAR_KEY)
+    keyless, extent = has_null(BAR_KEY), outline.extent if outline else None
+    rejects = batches.limit(0) if outline and not outline.has_keyless else batches.where(keyless)
     touched, _ = side_by_side(
         warehouse.spark,
-        lambda: merge_bars(raw, batches.where(~keyless), batch_rank(), overrule),
-        lambda: set_aside.upsert(batches.where(keyless).distinct(), ["row_id"]),
+        lambda: merge_bars(raw, batches.where(~keyless), batch_rank(), overrule, extent),
+        lambda: set_aside.upsert(rejects.distinct(), ["row_id"]),
     )
     return touched
 
 
-def runs_in_order(batches: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each run date with its rows, oldest first."""
-    for (run_date,) in sorted(batches.select("run_date").distinct().collect()):
+def outline_runs(batches: DataFrame) -> dict[date, Outline]:
+    """The outline of every run of a backlog by its date, all from one pass over the keys."""
+    by_quarter = batches.groupBy("run_date", "symbol", F.expr(QUARTER).alias("quarter"))
+    keys = materialize(by_quarter.agg(F.min("price_date").alias("price_date")).drop("quarter"))
+    extents = keys.groupBy("run_date", has_null(BAR_KEY)).agg(*Extent.aggregates()).collect()
+    quarters = {row.run_date: row.quarters for row in extents if not row.n_keyless}
+    with_keyless = {row.run_date for row in extents if row.n_keyless}
+    return {
+        run_date: Outline(
+            keys=keys.where(F.col("run_date") == run_date),
+            extent=Extent(quarters.get(run_date, []), n_keyless=0),
+            has_keyless=run_date in with_keyless,
+        )
+        for run_date in {*quarters, *with_keyless}
+    }
+
+
+def runs_in_order(
+    batches: DataFrame, run_dates: Iterable[date] | None = None
+) -> Iterator[tuple[date, DataFrame]]:
+    """Each run date with its rows, oldest first. Knowing the ``run_dates`` spares a pass."""
+    if run_dates is None:
+        run_dates = (row.run_date for row in batches.select("run_date").distinct().collect())
+    for run_date in sorted(run_dates):
         yield run_date, batches.where(F.col("run_date") == run_date)
 
 

@@ -8,7 +8,7 @@ from candlewick.operators.quality import check_not_null, has_null, require_passe
 from candlewick.operators.skew import lookup_join
 from candlewick.plans import tables
 from candlewick.plans.history import snapshot
-from candlewick.plans.load import load_batches
+from candlewick.plans.load import Outline, load_batches
 from candlewick.prices.mart import (
     LEAD_IN_ROWS,
     STAGING_COLUMNS,
@@ -97,22 +97,28 @@ def last_stored_closes(raw: Table, quarters: list[str], symbols: DataFrame, rows
     older = dated[:-2]
     recent = raw.read([quarter for quarter in quarters if quarter not in older])
     found = materialize(last_closes_of(recent, rows, symbols))
+    if not older:
+        return found.drop("age")
     lacking = materialize(symbols.join(found.where(F.col("age") == rows), "symbol", "left_anti"))
-    if older and not lacking.isEmpty():
+    if not lacking.isEmpty():
         found = found.union(last_closes_of(raw.read(older), rows, lacking))
     return found.drop("age")
 
 
-def load_and_refresh_mart(warehouse: Warehouse, batch: DataFrame) -> None:
+def load_and_refresh_mart(
+    warehouse: Warehouse, batch: DataFrame, outline: Outline | None = None
+) -> None:
     """Merge a batch into the raw table and bring the stored mart up to date with it.
 
     Only the symbols in the batch are recomputed. Without a stored mart, all models are built.
+    Given its ``outline``, the batch is read only to store its rows.
     """
-    changed_quarters = load_batches(warehouse, batch)
+    changed_quarters = load_batches(warehouse, batch, outline=outline)
     if not warehouse.table(tables.MART).exists():
         build_models(warehouse)
     elif changed_quarters:
-        _refresh_mart(warehouse, symbols_in(batch), min(map(int, changed_quarters)))
+        symbols = symbols_in(outline.keys if outline else batch)
+        _refresh_mart(warehouse, symbols, min(map(int, changed_quarters)))
 
 
 def _refresh_mart(warehouse: Warehouse, symbols: DataFrame, first_quarter: int) -> None:

@@ -11,7 +11,7 @@ from candlewick.operators.columns import conform, stack
 from candlewick.operators.quality import DataQualityError, require_passed
 from candlewick.plans import daily, models, serving, tables
 from candlewick.plans.ingest import Feed
-from candlewick.plans.load import load_batches, runs_in_order
+from candlewick.plans.load import load_batches, outline_runs, runs_in_order
 from candlewick.queries.history import snapshot_sql
 from candlewick.queries.ingest import ingested_sql
 from candlewick.queries.sql_parts import MART_LIST, MEASURE_LIST, MERGED_BATCHES_SQL, series_sql
@@ -117,8 +117,10 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, raw="raw_prices")
     models.build_models(warehouse)
-    for _, run in runs_in_order(inputs.read("price_batches")):
-        models.load_and_refresh_mart(warehouse, run)
+    batches = inputs.read("price_batches")
+    outlines = outline_runs(batches)
+    for run_date, run in runs_in_order(batches, outlines.keys()):
+        models.load_and_refresh_mart(warehouse, run, outlines[run_date])
     return warehouse.table(tables.MART).read()
 
 

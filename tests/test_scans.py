@@ -1,10 +1,15 @@
 """The jobs read their tables no more often than they must, whatever odd rows those hold."""
 
-from candlewick.plans import history, models, tables
+from unittest.mock import patch
+
+from candlewick.plans import history, load, models, tables
+from candlewick.queries.models import INCREMENTAL_MART_REFRESH_SQL, incremental_mart_refresh
 from candlewick.queries.trial import trial_warehouse
 from candlewick.schemas import BAR
 from candlewick.sources.inputs import Inputs
-from tests.rows import bar, frame, hour, land, values
+from candlewick.sources.warehouse import Warehouse
+from tests.compare import Result, assert_matches_sql, assert_same_rows, duck
+from tests.rows import bar, batch_row, closes, frame, hour, land, values
 from tests.writes import plans_written
 
 
@@ -41,3 +46,45 @@ def test_a_snapshot_looks_for_closed_versions_only_in_an_adopted_history(either_
         (3, None),
         (9, None),
     ]
+
+
+def test_a_backlog_is_read_once_for_its_outlines_and_once_per_refresh(spark, tmp_path):
+    batches = [batch_row(run, run, "A", 100 + run, run) for run in range(3)]
+    land(tmp_path, "price_batches", batches)
+    land(tmp_path, "raw_prices", [bar("A", 0, 1)])
+    landed = Inputs(spark, str(tmp_path)).read("price_batches")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(chunks):
+        for chunk in chunks:
+            n_read.add(chunk.num_rows)
+            yield chunk
+
+    with patch.object(Inputs, "read", return_value=landed.mapInArrow(count, landed.schema)):
+        mart = Result.of(incremental_mart_refresh(spark, str(tmp_path)))
+    assert n_read.value == (1 + 3) * len(batches)
+    assert_matches_sql(mart, duck(tmp_path), INCREMENTAL_MART_REFRESH_SQL)
+
+
+def test_outlines_change_nothing_for_keyless_and_repeated_rows(spark):
+    rows = [
+        *[batch_row(1, 300, "a", 100, 7), batch_row(2, 300, None, 0, 8)] * 2,
+        batch_row(3, 300, "B", None, 9),
+        batch_row(4, 301, None, None),
+        batch_row(5, 302, "", 200),
+    ]
+    batches = frame(spark, "price_batches", rows)
+    assert load.outline_runs(batches.limit(0)) == {}
+
+    plain, outlined = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    for warehouse, outlines in ((plain, {}), (outlined, load.outline_runs(batches))):
+        raw = warehouse.table(tables.RAW_PRICES)
+        raw.replace(closes(spark, range(30), step=5))
+        models.build_models(warehouse)
+        first_quarter = raw.read(["20251"]).inputFiles()
+        for run_date, run in load.runs_in_order(batches):
+            models.load_and_refresh_mart(warehouse, run, outlines.get(run_date))
+        assert raw.read(["20251"]).inputFiles() == first_quarter
+        assert values(warehouse.table(tables.KEYLESS_BARS).read(), "row_id") == [2, 3, 4]
+    for spec in (tables.RAW_PRICES, tables.MART):
+        assert_same_rows(outlined.table(spec).read().collect(), plain.table(spec).read().collect())
