Count new events per hour once in stream_channel_hourly

Symptom: Each increment read its recorded events four times, and shuffled and sorted them again to find each session's hours.
Evidence: At 10 times sf0.1 those scans were 17,494,920 of the 32,862,614 rows read, for only 534,312 session hours.
Fix: New events are counted per session and hour in one pass. Both the record of seen hours and the totals go on from those counts.
Effect: at 1 GB of input CPU 701 -> 590 s, shuffle 2.41 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.63 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 2952 -> 2314 s, shuffle 14.35 -> 14.48 GB, spill 2.73 -> 0.00 GB, read 19.77 -> 15.79 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1242 -> 738 MB; with hot keys, at 1 GB of input CPU 727 -> 661 s, shuffle 2.40 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -61,8 +61,10 @@ def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: Dat
     def add(rows: DataFrame, increment: str) -> None:
         if traffic.increment() != increment:
             new_events = _first_sightings(seen_events, rows.where("ts IS NOT NULL"), increment)
-            by_hour = new_events.withColumn("ts", hour_start(F.col("ts")))
-            added = _hourly_counts(by_hour, _first_sightings(seen_hours, by_hour, increment))
+            by_hour = new_events.groupBy("sessionid", hour_start(F.col("ts")).alias("ts"))
+            hours = materialize(by_hour.agg(F.count("*").alias("n_events")))
+            new_hours = _first_sightings(seen_hours, hours, increment, are_distinct=True)
+            added = _hourly_counts(hours, new_hours)
             owned = materialize(_sum_counts(added.join(owners, "sessionid")))
             days = traffic.partitions_of(owned)
             traffic.rewrite(lambda stored: _sum_counts(stored.unionByName(owned)), days, increment)
@@ -70,11 +72,17 @@ def stream_hourly_traffic(warehouse: Warehouse, channels: DataFrame, events: Dat
     drain(warehouse, "hourly_traffic", events, add)
 
 
-def _first_sightings(seen: Table, events: DataFrame, increment: str) -> DataFrame:
-    """Record the distinct events that no earlier increment had, and return them as recorded."""
+def _first_sightings(
+    seen: Table, events: DataFrame, increment: str, are_distinct: bool = False
+) -> DataFrame:
+    """Record the distinct events that no earlier increment had, and return them as recorded.
+
+    Knowing that ``events`` already ``are_distinct`` spares their shuffle.
+    """
     periods = seen.partitions_of(events) if seen.exists() else None
     if seen.increment() != increment:
-        arrived = distinct_events(events).rows()
+        events = events.select("sessionid", "ts")
+        arrived = events if are_distinct else distinct_events(events).rows()
         known = seen.read(periods).select("sessionid", "ts").toDF("known_id", "known_ts")
         same = F.expr("sessionid = known_id AND ts <=> known_ts")
         # Both sides are distinct. This way round, a small increment spares the record a shuffle.
@@ -94,16 +102,13 @@ def _merged_sessions(warehouse: Warehouse) -> str:
             FROM {warehouse.qualified(tables.LIVE_SESSIONS.name)} GROUP BY sessionid)"""
 
 
-def _hourly_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per session and hour, how many rows each of the two tables has."""
+def _hourly_counts(hours: DataFrame, new_hours: DataFrame) -> DataFrame:
+    """Per session and hour, its new events, and one session if it is new in that hour."""
     return (
-        events.withColumn("is_event", F.lit(True))
-        .union(sessions.withColumn("is_event", F.lit(False)))
+        hours.withColumn("n_sessions", F.lit(0))
+        .unionByName(new_hours.withColumns({"n_events": F.lit(0), "n_sessions": F.lit(1)}))
         .groupBy("sessionid", F.col("ts").alias("hour_start"))
-        .agg(
-            F.count_if("is_event").alias("n_events"),
-            F.count_if(~F.col("is_event")).alias("n_sessions"),
-        )
+        .agg(F.sum("n_events").alias("n_events"), F.sum("n_sessions").alias("n_sessions"))
     )
 
 

@@ -8,6 +8,7 @@ from candlewick.queries.trial import trial_warehouse
 from candlewick.schemas import BAR
 from candlewick.sources.inputs import Inputs
 from candlewick.sources.warehouse import Warehouse
+from candlewick.streaming.sessions import stream_hourly_traffic
 from tests.compare import Result, assert_matches_sql, assert_same_rows, duck
 from tests.rows import bar, batch_row, closes, frame, hour, land, values
 from tests.writes import plans_written
@@ -88,3 +89,24 @@ def test_outlines_change_nothing_for_keyless_and_repeated_rows(spark):
         assert values(warehouse.table(tables.KEYLESS_BARS).read(), "row_id") == [2, 3, 4]
     for spec in (tables.RAW_PRICES, tables.MART):
         assert_same_rows(outlined.table(spec).read().collect(), plain.table(spec).read().collect())
+
+
+def test_hourly_traffic_reads_its_new_events_once(either_spark, tmp_path):
+    inputs, warehouse = Inputs(either_spark, str(tmp_path)), Warehouse.scratch(either_spark)
+    claims = [(1, "s", "web"), (2, "s", "ad"), (None, "", None), (3, None, "ad")]
+    land(tmp_path, "user_session_channel", claims * 2)
+    odd = [("s", None), (None, hour(1)), ("unclaimed", hour(1)), ("", hour(1))]
+    for times in ([1, 1.25, 2], [1.25, 1.5, 0]):
+        land(tmp_path, "session_timestamp", [*odd, *(("s", hour(at)) for at in times)] * 2)
+        channels, events = inputs.read("user_session_channel"), inputs.stream("session_timestamp")
+        with plans_written() as plans:
+            stream_hourly_traffic(warehouse, channels, events)
+        # One scan of the recorded events, and one of the recorded hours.
+        assert sum(plan.count("EqualTo(increment,") for plan in plans.values()) == 2
+    traffic = warehouse.table(tables.HOURLY_TRAFFIC).read()
+    assert values(traffic, *traffic.columns) == [
+        (hour(0), "web", 1, 1),
+        (hour(1), None, 1, 1),
+        (hour(1), "web", 3, 1),
+        (hour(2), "web", 1, 1),
+    ]
